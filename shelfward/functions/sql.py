@@ -41,6 +41,16 @@ def choose(selector: str, branches: Mapping[str, str | int], otherwise: str = "N
     return f"CASE {selector} {cases} ELSE {otherwise} END" if cases else otherwise
 
 
+def record(**fields: str | int) -> str:
+    """A struct with these fields."""
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+
+
+def empty_array(fields: str) -> str:
+    """An empty array of structs with fields such as ``"day INT, qty BIGINT"``."""
+    return f"CAST(array() AS ARRAY<STRUCT<{fields}>>)"
+
+
 def total(amount: str, where: str | None = None) -> str:
     """An aggregate that sums the amount, skips nulls and is 0 when there is nothing to add."""
     return f"coalesce(sum({amount}){f' FILTER (WHERE {where})' if where else ''}, 0)"

@@ -8,7 +8,7 @@ the pool columns added by :func:`with_pools`.
 from pyspark.sql import DataFrame
 
 from shelfward.functions.quantities import overlap
-from shelfward.functions.sql import choose, literal, one_of, total
+from shelfward.functions.sql import choose, empty_array, literal, one_of, record, total
 from shelfward.operators.freight import MAY_SHIP, TOTAL_NEED
 from shelfward.operators.relational import (
     MAX_GROUP_ROWS,
@@ -158,17 +158,18 @@ def cross_site_borrowing(items: DataFrame, pools: DataFrame) -> DataFrame:
     borrower = f"CAST(array_position(state.balances, {lowest}) AS INT) - 1"
     lender = f"CAST(array_position(state.balances, {highest}) AS INT) - 1"
     qty = f"least(-{lowest}, {highest})"
-    no_moves = "CAST(array() AS ARRAY<STRUCT<step: INT, from_site: STRING, to_site: STRING, qty: BIGINT>>)"
-    moves = f"""aggregate(
-        sequence(1, {len(sites) - 1}),
-        named_struct('balances', array({balances}), 'moves', {no_moves}),
-        (state, step) -> if({qty} <= 0, state, named_struct(
-            'balances', transform(state.balances, (balance, i) ->
-                balance + CASE i WHEN {borrower} THEN {qty} WHEN {lender} THEN -{qty} ELSE 0 END),
-            'moves', array_append(state.moves, named_struct(
-                'step', step, 'from_site', {names}[{lender}], 'to_site', {names}[{borrower}],
-                'qty', {qty})))),
-        state -> state.moves)"""
+    move = record(step="step", from_site=f"{names}[{lender}]", to_site=f"{names}[{borrower}]", qty=qty)
+    change = f"CASE i WHEN {borrower} THEN {qty} WHEN {lender} THEN -{qty} ELSE 0 END"
+    before = record(
+        balances=f"array({balances})",
+        moves=empty_array("step INT, from_site STRING, to_site STRING, qty BIGINT"),
+    )
+    after = record(
+        balances=f"transform(state.balances, (balance, i) -> balance + {change})",
+        moves=f"array_append(state.moves, {move})",
+    )
+    moves = f"""aggregate(sequence(1, {len(sites) - 1}), {before},
+        (state, step) -> if({qty} > 0, {after}, state), state -> state.moves)"""
     return needs.join(pools, "sku").selectExpr("scenario", "sku", f"inline({moves})")
 
 
@@ -181,8 +182,7 @@ def _faster_needs(mode: str) -> str:
 def _needs(items: DataFrame) -> DataFrame:
     """One row per item and mode with a positive ``need``."""
     modes = ", ".join(
-        f"named_struct('priority', {priority}, 'mode', '{mode}', 'need', {mode},"
-        f" 'faster', {_faster_needs(mode)})"
+        record(priority=priority, mode=literal(mode), need=mode, faster=_faster_needs(mode))
         for priority, mode in enumerate(MODES)
     )
     return items.selectExpr("*", f"inline(array({modes}))").where("need > 0")

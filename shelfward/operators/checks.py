@@ -6,9 +6,10 @@ from shelfward.functions.identifiers import tracked_shipment_id
 from shelfward.functions.quantities import denoised
 from shelfward.functions.sql import all_present, total, totals
 from shelfward.operators.demand import HAS_SHARES
-from shelfward.operators.inventory import warehouse_sites, with_freight_mode
+from shelfward.operators.inventory import with_freight_mode
 from shelfward.operators.logistics import inspection_entries
 from shelfward.operators.relational import attach, repeated_keys, stack, summarize
+from shelfward.operators.settings import LogisticsSettings
 from shelfward.operators.shipments import LISTS_PAIR_UP
 from shelfward.vocabulary import (
     ITEM,
@@ -49,7 +50,7 @@ def tracking_duplicates(tracking_log: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_freight_methods(transfer_lines: DataFrame, settings: DataFrame) -> DataFrame:
+def unmapped_freight_methods(transfer_lines: DataFrame, settings: LogisticsSettings) -> DataFrame:
     """Methods on transfers of any status that belong to no freight mode, and how much uses them."""
     return summarize(
         with_freight_mode(transfer_lines, settings).where("mode IS NULL"),
@@ -60,13 +61,14 @@ def unmapped_freight_methods(transfer_lines: DataFrame, settings: DataFrame) ->
     )
 
 
-def warehouse_map_drift(own_stock: DataFrame, settings: DataFrame) -> DataFrame:
+def warehouse_map_drift(own_stock: DataFrame, settings: LogisticsSettings) -> DataFrame:
     """Overseas warehouses with stock rows but no site, or with a site but no stock rows."""
     stocked = summarize(
         own_stock.where("kind = 'overseas'"), ["warehouse"], "count(*) AS stock_rows"
     )
+    mapped = settings.sheet("warehouse_sites", "warehouse", "site").where("site IS NOT NULL")
     return (
-        stocked.join(warehouse_sites(settings), "warehouse", "full")
+        stocked.join(mapped, "warehouse", "full")
         .where("site IS NULL OR stock_rows IS NULL")
         .selectExpr(
             "warehouse",

@@ -10,16 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.quantities import overlap, truncated
-from shelfward.functions.sql import all_present, literal
+from shelfward.functions.quantities import truncated
+from shelfward.functions.sql import all_present, empty_array, literal, record
 from shelfward.functions.text import segment_length
 from shelfward.operators.relational import attach, derive, derive_once, first_per_key, summarize
 from shelfward.vocabulary import ITEM, LISTING
 
 HAS_SHARES = all_present(["style_share", "sku_share"])
 
-_SEGMENTS_TYPE = "ARRAY<STRUCT<segment: INT, rate: DOUBLE, days: INT, first_day: INT>>"
-
 
 def current_months(forecasts: DataFrame, as_of: date) -> DataFrame:
     """The usable forecast rows from the run date's month on, each month given as its first day."""
@@ -59,9 +57,8 @@ def manual_schedules(forecasts: DataFrame) -> DataFrame:
     """
     numbers = segment_numbers(forecasts.columns)
     if not numbers:
-        return forecasts.where("false").selectExpr(
-            *LISTING, f"CAST(NULL AS {_SEGMENTS_TYPE}) AS segments", "0 AS manual_days"
-        )
+        none = empty_array("segment INT, rate DOUBLE, days INT, first_day INT")
+        return forecasts.limit(0).selectExpr(*LISTING, f"{none} AS segments", "0 AS manual_days")
     cells = [f"{kind}_{n}" for n in numbers for kind in ("rate", "days")]
     filled = " OR ".join(f"{cell} IS NOT NULL" for cell in cells)
     first_cells = summarize(
@@ -75,11 +72,10 @@ def manual_schedules(forecasts: DataFrame) -> DataFrame:
     }
     segments, elapsed = [], "0"
     for n in numbers:
-        segments.append(f"struct({n}, rate_{n}, length_{n}, {elapsed})")
+        segments.append(record(segment=n, rate=f"rate_{n}", days=f"length_{n}", first_day=elapsed))
         elapsed += f" + length_{n}"
-    typed = ", ".join(f"CAST(array({segment}) AS {_SEGMENTS_TYPE})" for segment in segments)
     return derive_once(first_cells, **lengths).selectExpr(
-        *LISTING, f"filter(concat({typed}), s -> s.days > 0) AS segments", f"{elapsed} AS manual_days"
+        *LISTING, f"filter(array({', '.join(segments)}), s -> s.days > 0) AS segments", f"{elapsed} AS manual_days"
     )
 
 
@@ -100,11 +96,11 @@ def listing_curves(calendar: DataFrame, schedules: DataFrame) -> DataFrame:
         f"sort_array(collect_list({month})) AS months",
         "CAST(sum(days) AS INT) AS forecast_days",
     )
-    overlaid = """concat(
-        transform(segments, s -> named_struct(
-            'first_day', s.first_day, 'end_day', s.first_day + s.days, 'rate', s.rate)),
-        transform(filter(months, m -> m.end_day > manual_days), m -> named_struct(
-            'first_day', greatest(m.first_day, manual_days), 'end_day', m.end_day, 'rate', m.rate)))"""
+    segment = record(first_day="s.first_day", end_day="s.first_day + s.days", rate="s.rate")
+    rest = record(first_day="greatest(m.first_day, manual_days)", end_day="m.end_day", rate="m.rate")
+    overlaid = f"""concat(
+        transform(segments, s -> {segment}),
+        transform(filter(months, m -> m.end_day > manual_days), m -> {rest}))"""
     return forecast.join(schedules, list(LISTING), "left").selectExpr(
         *LISTING,
         "months",
@@ -119,51 +115,49 @@ def curve_length(horizon: str | int) -> str:
     return f"greatest(if({HAS_SHARES}, manual_days, 0), least({horizon}, forecast_days))"
 
 
-def with_demand(items: DataFrame, curves: DataFrame) -> DataFrame:
-    """Give each item with a forecast its share of the listing's steps, and its ``curve_days``.
+def item_share(listing_units: str) -> str:
+    """An item's part of its listing's demand; null if a share is missing."""
+    return f"({listing_units} * style_share * sku_share)"
+
 
-    ``demand`` runs to the end of the forecast, since days of cover look beyond the item's horizon.
-    Its rates are null if a share is missing.
+def with_curves(items: DataFrame, curves: DataFrame) -> DataFrame:
+    """Give each item whose listing has a forecast that listing's steps, and its ``curve_days``.
+
+    The steps run to the end of the forecast, since days of cover look beyond the item's horizon.
     """
-    return derive(
-        attach(items, curves, LISTING, "inner"),
-        demand=_item_share_of("steps"),
-        curve_days=curve_length("horizon"),
-    )
+    return derive(attach(items, curves, LISTING, "inner"), curve_days=curve_length("horizon"))
 
 
 def demand_between(steps: str, first_day: str, end_day: str) -> str:
-    """The units demanded from ``first_day`` up to, but not including, ``end_day``."""
-    days = overlap("step.first_day", "step.end_day", first_day, end_day)
-    return f"aggregate({steps}, 0D, (units, step) -> units + step.rate * {days})"
+    """An item's demand from ``first_day`` up to, but not including, ``end_day``."""
+    outside = f"step.first_day >= {end_day} OR step.end_day <= {first_day}"
+    days = f"(least(step.end_day, {end_day}) - greatest(step.first_day, {first_day}))"
+    added = f"if({outside}, units, units + step.rate * {days})"
+    units = f"if({first_day} < {end_day}, aggregate({steps}, 0D, (units, step) -> {added}), 0D)"
+    return item_share(units)
 
 
 def daily_demand(items: DataFrame) -> DataFrame:
-    """Spell out the curves of :func:`with_demand` as one row per item and day."""
+    """Spell out the curves of :func:`with_curves` as one row per item and day."""
     return (
-        items.selectExpr(
-            *ITEM,
-            "curve_days",
-            f"if({HAS_SHARES}, manual_days, 0) AS manual_days",
-            "inline_outer(demand)",
-        )
+        items.selectExpr("*", "inline_outer(steps)")
         .where("first_day < curve_days")
         .selectExpr("*", "explode(sequence(first_day, least(end_day, curve_days) - 1)) AS day")
-        .selectExpr(*ITEM, "day", "rate AS demand", "day < manual_days AS manual")
+        .selectExpr(
+            *ITEM,
+            "day",
+            f"{item_share('rate')} AS demand",
+            f"{HAS_SHARES} AND day < manual_days AS manual",
+        )
     )
 
 
 def horizon_demand(items: DataFrame) -> DataFrame:
     """Each item's forecast units within its horizon, without hand-set rates."""
-    units = demand_between(_item_share_of("months"), "0", "horizon")
+    units = demand_between("months", "0", "horizon")
     return items.selectExpr(
         *ITEM,
         "horizon",
         "least(horizon, forecast_days) AS forecast_days",
         f"{truncated(units)} AS units",
     )
-
-
-def _item_share_of(steps: str) -> str:
-    return f"""transform({steps}, s -> named_struct(
-        'first_day', s.first_day, 'end_day', s.end_day, 'rate', s.rate * style_share * sku_share))"""

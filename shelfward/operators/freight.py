@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfward.functions.quantities import whole_units
+from shelfward.functions.sql import record
 from shelfward.operators.demand import demand_between
 from shelfward.operators.relational import derive, derive_once
 from shelfward.vocabulary import DO_NOT_SHIP, MODES
@@ -43,9 +44,9 @@ def with_freight_needs(projected: DataFrame) -> DataFrame:
 
 
 def _units(first_day: str, last_day: str) -> str:
-    periods = f"""transform(stockouts, run -> named_struct(
-        'first_day', {first_day}, 'end_day', least({last_day} + 1L, curve_days)))"""
-    return f"""aggregate(
-        filter({periods}, period -> period.first_day < period.end_day),
-        0D,
-        (sent, period) -> sent + {demand_between("demand", "period.first_day", "period.end_day")})"""
+    period = record(
+        first_day=f"int(least({first_day}, curve_days))",
+        end_day=f"int(least({last_day} + 1L, curve_days))",
+    )
+    units = demand_between("steps", "period.first_day", "period.end_day")
+    return f"aggregate(transform(stockouts, run -> {period}), 0D, (sent, period) -> sent + {units})"

@@ -1,8 +1,11 @@
 """The inbound table: every line on its way to the marketplace, from three sources in one layout."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from shelfward.functions.identifiers import PLATFORM_PREFIX, fba_warehouse
+from shelfward.operators.lines import graced_eta
 from shelfward.operators.relational import attach
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import (
@@ -30,12 +33,12 @@ _COLUMNS = (
 )
 
 
-def shipment_inbound(active_lines: DataFrame) -> DataFrame:
+def shipment_inbound(lines: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Moving shipment lines. Overdue ones get their grace and stay even if still overdue."""
     return _in_layout(
-        active_lines.where("handling = 'moving'"),
+        lines.where("handling = 'moving'"),
         "shipment",
-        eta="new_eta",
+        eta=graced_eta(as_of, policy),
         transfer_id="CAST(NULL AS STRING)",
     )
 

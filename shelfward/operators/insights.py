@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.quantities import truncated, whole_units
-from shelfward.functions.sql import literal, total, totals, zero_filled
+from shelfward.functions.sql import literal, record, total, totals, zero_filled
 from shelfward.operators.allocation import SHORTFALL
 from shelfward.operators.freight import MAY_SHIP, TOTAL_NEED
-from shelfward.operators.projection import closing_stock, lost_in, project, with_stockout_risk
+from shelfward.operators.projection import (
+    SPAN_CLOSING,
+    SPAN_LOSS,
+    SPAN_RUNS_DRY,
+    walk_spans,
+    with_stockout_risk,
+    with_stockouts,
+)
 from shelfward.operators.relational import attach, derive, derive_once, summarize
 from shelfward.vocabulary import ITEM, MODES, OFFER, SHIPMENT, YES
 
@@ -88,9 +95,10 @@ def arrival_delay_impact(
 ) -> DataFrame:
     """Stockouts and lost sales per scenario and site if all freight came so many days late."""
     variants = derive(outlook, delay_days=f"explode(array({', '.join(map(literal, delays))}))")
-    delayed = derive(variants, arrivals="transform_keys(arrivals, (day, qty) -> day + delay_days)")
+    shifted = derive_once(variants, late="transform_keys(arrivals, (day, qty) -> day + delay_days)")
+    delayed = derive(shifted, arrivals="late")
     return summarize(
-        with_stockout_risk(project(delayed), as_of),
+        with_stockout_risk(with_stockouts(delayed), as_of),
         ["scenario", "site", "delay_days"],
         "count(*) AS item_count",
         "count_if(episodes > 0) AS items_out",
@@ -98,7 +106,7 @@ def arrival_delay_impact(
     )
 
 
-def expedite_candidates(projected: DataFrame, inbound: DataFrame, as_of: date) -> DataFrame:
+def expedite_candidates(outlook: DataFrame, inbound: DataFrame, as_of: date) -> DataFrame:
     """Shipments whose items run out before they land, and the sales that landing today would save.
 
     Each shipment is judged alone, so two may claim the same loss.
@@ -109,9 +117,10 @@ def expedite_candidates(projected: DataFrame, inbound: DataFrame, as_of: date) -
         [*SHIPMENT, "eta", *OFFER],
         *totals("qty"),
     )
-    losses = f"transform(spans, span -> struct(span.first_day AS day, {lost_in('span')} AS lost))"
-    at_risk = derive_once(projected, losses=f"filter({losses}, loss -> loss.lost > 0)")
-    at_risk = at_risk.where("size(losses) > 0").selectExpr(*ITEM, "losses")
+    loss = record(day="span.first_day", lost=SPAN_LOSS)
+    walked = walk_spans(outlook, "spans", "day INT, lost DOUBLE", loss, where=f"{SPAN_LOSS} > 0")
+    at_risk = derive_once(walked, losses="spans").where("size(losses) > 0")
+    at_risk = at_risk.selectExpr(*ITEM, "losses")
     # Every arrival opens a span, so the spans that begin before a load lands also end before it.
     exposure = f"""aggregate(losses, 0D,
         (units, loss) -> units + if(loss.day < datediff(eta, {today}), loss.lost, 0))"""
@@ -125,13 +134,14 @@ def expedite_candidates(projected: DataFrame, inbound: DataFrame, as_of: date) -
     )
 
 
-def excess_stock(projected: DataFrame) -> DataFrame:
+def excess_stock(outlook: DataFrame) -> DataFrame:
     """Items that never run out and end their horizon with a ``surplus`` of at least one unit."""
-    surplus = truncated(closing_stock("try_element_at(spans, -1)"))
-    return (
-        projected.where("size(stockouts) = 0")
-        .selectExpr(
-            *ITEM, "curve_days", "opening", "arriving", f"{surplus} AS surplus", "long_term"
-        )
-        .where("surplus >= 1")
+    outcome = record(is_dry=SPAN_RUNS_DRY, closing=SPAN_CLOSING)
+    walked = derive_once(
+        walk_spans(outlook, "spans", "is_dry BOOLEAN, closing DOUBLE", outcome),
+        runs_out="array_contains(spans.is_dry, true)",
+        surplus=truncated("try_element_at(spans, -1).closing"),
+    )
+    return walked.where("NOT runs_out AND surplus >= 1").selectExpr(
+        *ITEM, "curve_days", "opening", "arriving", "surplus", *zero_filled("long_term")
     )

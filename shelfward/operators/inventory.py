@@ -14,8 +14,8 @@ from shelfward.functions.sql import (
     totals,
     zero_filled,
 )
-from shelfward.operators.logistics import lookup
 from shelfward.operators.relational import attach, derive, first_per_key, stack, summarize
+from shelfward.operators.settings import LogisticsSettings
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import (
     APPROVED,
@@ -103,12 +103,12 @@ def normalize_product_stock(product_stock: DataFrame, policy: Policy = DEFAULT_P
     )
 
 
-def with_freight_mode(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def with_freight_mode(rows: DataFrame, settings: LogisticsSettings) -> DataFrame:
     """Add the ``mode`` that the row's freight ``method`` belongs to, null if it is unmapped."""
-    return attach(rows, lookup(settings, "modes", "method", "mode"), ["method"])
+    return settings.look_up(rows, "modes", "method", "mode")
 
 
-def reservations_by_mode(transfer_lines: DataFrame, settings: DataFrame) -> DataFrame:
+def reservations_by_mode(transfer_lines: DataFrame, settings: LogisticsSettings) -> DataFrame:
     """Reserved units per shop and MSKU: by freight mode, and those picked for the marketplace."""
     reserved = transfer_lines.where(f"{IS_RESERVATION} AND {all_present(['to_warehouse', 'msku'])}")
     picked = f"pick_status = '{PICKED}' AND {is_fba('to_warehouse')}"
@@ -136,13 +136,8 @@ def local_stock_pools(own_stock: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_sites(settings: DataFrame) -> DataFrame:
-    """The overseas warehouses that are assigned to a site."""
-    return lookup(settings, "warehouse_sites", "warehouse", "site").where("site IS NOT NULL")
-
-
 def overseas_position(
-    own_stock: DataFrame, transfer_lines: DataFrame, settings: DataFrame
+    own_stock: DataFrame, transfer_lines: DataFrame, settings: LogisticsSettings
 ) -> DataFrame:
     """Per overseas warehouse with a site and SKU, the ``stock`` held and the units picked for it."""
     held = own_stock.where("kind = 'overseas'")
@@ -154,9 +149,8 @@ def overseas_position(
         picked.selectExpr("to_warehouse AS warehouse", "sku", "qty AS reserved"),
     ).where("sku IS NOT NULL")
     summed = summarize(both, ["warehouse", "sku"], *totals("stock", "reserved"))
-    return attach(summed, warehouse_sites(settings), ["warehouse"], "inner").selectExpr(
-        "site", "warehouse", "sku", "stock", "reserved"
-    )
+    sited = settings.look_up(summed, "warehouse_sites", "warehouse", "site")
+    return sited.where("site IS NOT NULL").selectExpr("site", *summed.columns)
 
 
 def overseas_by_warehouse(overseas: DataFrame, warehouses: Sequence[str]) -> DataFrame:

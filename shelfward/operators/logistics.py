@@ -3,40 +3,23 @@
 from pyspark.sql import DataFrame
 
 from shelfward.functions.identifiers import mentioned_shipment_id, tracked_shipment_id
-from shelfward.functions.sql import literal, one_of
+from shelfward.functions.sql import one_of
 from shelfward.functions.text import clean, date_in, day_count, strip_space
-from shelfward.operators.relational import attach, derive, first_per_key, summarize
+from shelfward.operators.relational import derive, first_per_key, summarize
+from shelfward.operators.settings import LogisticsSettings
 from shelfward.vocabulary import LANE, LEGS, MILESTONES, NO, YES
 
 MILESTONE_DATES = tuple(f"{milestone}_date" for milestone in MILESTONES)
 
 
-def lookup(settings: DataFrame, sheet: str, key: str, value: str) -> DataFrame:
-    """A two-column sheet of the settings under the given column names. A key's first row wins."""
-    return summarize(
-        settings.where(f"sheet = {literal(sheet)} AND lookup_key IS NOT NULL"),
-        [f"lookup_key AS {key}"],
-        f"min_by(lookup_value, source_row) AS {value}",
-    )
-
-
-def resolve_aliases(rows: DataFrame, settings: DataFrame, *columns: str) -> DataFrame:
-    """Replace a cleaned ``country`` or ``carrier`` by its standard spelling, where it has one."""
-    for column in columns:
-        aliases = lookup(settings, f"{column}_aliases", column, "_standard")
-        spelled = {column: f"coalesce(_standard, {column})"}
-        rows = derive(attach(rows, aliases, [column]), **spelled).drop("_standard")
-    return rows
-
-
-def standard_lanes(settings: DataFrame) -> DataFrame:
+def standard_lanes(settings: LogisticsSettings) -> DataFrame:
     """The standard days of each leg, per lane. Legs that are not plain numbers become null."""
-    lanes = settings.where("sheet = 'lanes'").selectExpr(
+    lanes = settings.rows.where("sheet = 'lanes'").selectExpr(
         *(f"{clean(key)} AS {key}" for key in LANE),
         *(f"{day_count(leg)} AS {leg}" for leg in LEGS),
         "source_row",
     )
-    return first_per_key(resolve_aliases(lanes, settings, "country", "carrier"), LANE)
+    return first_per_key(settings.resolve_aliases(lanes, "country", "carrier"), LANE)
 
 
 def tracking_entries(tracking_log: DataFrame) -> DataFrame:
@@ -50,9 +33,9 @@ def tracking_entries(tracking_log: DataFrame) -> DataFrame:
     ).where("shipment_id != ''")
 
 
-def tracking_milestones(entries: DataFrame, settings: DataFrame) -> DataFrame:
+def tracking_milestones(entries: DataFrame, settings: LogisticsSettings) -> DataFrame:
     """Each shipment's first tracking entry, with the days from each milestone to the next."""
-    first = resolve_aliases(first_per_key(entries, ["shipment_id"]), settings, "carrier")
+    first = settings.resolve_aliases(first_per_key(entries, ["shipment_id"]), "carrier")
     legs = [
         f"datediff({end}, {start}) AS {leg}"
         for leg, start, end in zip(LEGS, MILESTONE_DATES, MILESTONE_DATES[1:])

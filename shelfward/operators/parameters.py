@@ -43,7 +43,8 @@ def item_settings(shares: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
     Items with an incomplete key or without a positive horizon are left out.
     """
-    first = first_per_key(with_shop_site(shares).where(all_present(ITEM)), ITEM)
+    # Spark sorts these rows to aggregate them, which is fastest with the most telling key first.
+    first = first_per_key(with_shop_site(shares).where(all_present(ITEM)), ITEM[::-1])
     return derive(
         first,
         horizon=_horizon(policy),

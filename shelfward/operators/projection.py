@@ -1,29 +1,26 @@
-"""How long stock lasts, when it runs out and how many sales that loses.
+"""When an item's stock runs out, and how many sales that loses.
 
 The rule is daily: arrivals land, the day's demand is served, and demand that finds no stock is lost
-for good. Between two days on which the rate changes or freight lands, stock follows a straight
-line until it hits zero. So an item's future is a handful of *spans* that are each solved with
-arithmetic, inside the item's own row. Nothing is expanded to days, sorted or shuffled, and no item
-can be larger than its horizon.
+for good. But between two days on which the rate changes or freight lands, stock follows a straight
+line until it hits zero. So an item's future is a handful of *spans*, each solved with arithmetic
+inside the item's own row. Nothing is expanded to days, sorted or shuffled.
 
-The operators take items that carry ``demand`` and ``curve_days`` along with their offer's supply.
+The operators take an *outlook*: items with their listing's curve and their offer's supply.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.quantities import NEGLIGIBLE, denoised, rounded_ratio, whole_units
-from shelfward.functions.sql import literal
-from shelfward.operators.demand import HAS_SHARES, curve_length
+from shelfward.functions.quantities import NEGLIGIBLE, denoised, whole_units
+from shelfward.functions.sql import empty_array, literal, record
+from shelfward.operators.demand import HAS_SHARES, item_share
 from shelfward.operators.relational import derive, derive_once
-from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import ITEM, NO_STOCKOUT
 
 # Without a stock row or a share nothing can be said about an item, so nothing is suggested for it.
 IS_PROJECTABLE = f"(opening IS NOT NULL AND {HAS_SHARES})"
 
-COVER_COLUMNS = ("cover_on_hand", "cover_fba", "cover_all", "cover_local", "implied_rate")
 RISK_COLUMNS = (
     "missing_input",
     "stockout_days",
@@ -33,130 +30,95 @@ RISK_COLUMNS = (
     "episode_text",
 )
 
-_SPANS = "ARRAY<STRUCT<first_day: INT, end_day: INT, rate: DOUBLE, landed: BIGINT, balance: DOUBLE>>"
-_STOCKOUTS = "ARRAY<STRUCT<first_day: INT, end_day: INT, lost: DOUBLE>>"
+# A span runs from `span.first_day` up to `span_end`, at `span.rate` units a day. `span.stock` is
+# what the span before left plus what has just landed. Only that can be negative, and its deficit is
+# written off on the first day, so the straight line starts from that day's closing stock.
+_FIRST_BALANCE = "(span.stock - span.rate)"
+_LINE_START = f"greatest(0D, {_FIRST_BALANCE})"
+_LINE_END = f"({_LINE_START} - (span_end - span.first_day - 1) * span.rate)"
+_STARTS_DRY = f"{_FIRST_BALANCE} < {NEGLIGIBLE}"
+_ENDS_DRY = f"{_LINE_END} < {NEGLIGIBLE}"
+SPAN_RUNS_DRY = f"({_STARTS_DRY} OR {_ENDS_DRY})"
+SPAN_CLOSING = f"greatest(0D, {_LINE_END})"
+SPAN_LOSS = f"(greatest(0D, -{_FIRST_BALANCE}) + greatest(0D, -{_LINE_END}))"
 
+_RUN = "first_day INT, end_day INT, lost DOUBLE"
 
-def with_cover(items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add the days of demand covered by stock on hand, with inbound, and with locked local stock.
 
-    Arrival dates play no part. An item without any such stock has no cover, even without demand.
+def walk_spans(
+    outlook: DataFrame, name: str, fields: str, value: str, where: str = "true"
+) -> DataFrame:
+    """Walk each item's spans in order, and add the array ``name`` of a struct ``value`` per span.
+
+    ``fields`` declares the struct. Spans that fail ``where`` are skipped, and so are all spans of an
+    item that cannot be projected.
     """
-    nothing_on_hand = f"NOT {IS_PROJECTABLE} OR opening = 0"
-    nothing_sent = f"NOT {IS_PROJECTABLE} OR (opening = 0 AND shipped = 0)"
-    nothing_at_all = f"NOT {IS_PROJECTABLE} OR (opening = 0 AND shipped = 0 AND locked = 0)"
-    on_hand = _cover("opening", policy.on_hand_cover_horizon)
-    with_inbound = _cover("opening + arriving", policy.fba_cover_horizon)
-    with_locked = _cover("opening + arriving + locked", policy.all_cover_horizon)
-    covered = derive_once(
-        items,
-        cover_on_hand=f"if({nothing_on_hand}, 0, {on_hand})",
-        cover_fba=f"if({nothing_sent}, 0, {with_inbound})",
-        cover_all=f"if({nothing_at_all}, 0, {with_locked})",
-    )
-    return derive(
-        covered,
-        cover_local="cover_all - cover_fba",
-        implied_rate=rounded_ratio("opening", "cover_on_hand"),
+    turning_points = "array_union(steps.first_day, array_append(map_keys(arrivals), curve_days))"
+    prepared = derive_once(
+        outlook,
+        _cuts=f"sort_array({turning_points})",
+        _rate_from="map_from_arrays(steps.first_day, steps.rate)",
     )
 
+    def span_from(day: str, rate_so_far: str, stock_left: str, found: str) -> str:
+        return record(
+            first_day=day,
+            rate=f"coalesce({item_share(f'element_at(_rate_from, {day})')}, {rate_so_far})",
+            stock=f"{stock_left} + coalesce(element_at(arrivals, {day}), 0)",
+            found=found,
+        )
+
+    noted = f"if({where}, array_append(span.found, {value}), span.found)"
+    walk = f"""aggregate(
+        slice(_cuts, 2, int(array_position(_cuts, curve_days)) - 1),
+        {span_from("0", "0D", "double(opening)", empty_array(fields))},
+        (span, span_end) -> {span_from("span_end", "span.rate", SPAN_CLOSING, noted)},
+        span -> span.found)"""
+    return prepared.selectExpr(
+        "* EXCEPT (_cuts, _rate_from)", f"if({IS_PROJECTABLE}, {walk}, array()) AS {name}"
+    )
 
-def _cover(stock: str, horizon: int) -> str:
-    """The first day on which cumulative demand exceeds the stock, or the curve's length."""
-    days = "(step.end_day - step.first_day)"
-    exhausted_on = f"""CASE
-        WHEN walk.stock <= step.rate THEN step.first_day
-        WHEN walk.stock <= step.rate * {days}
-            THEN step.first_day + CAST(ceil(walk.stock / step.rate) AS INT) - 1 END"""
-    first_short_day = f"""aggregate(
-        demand,
-        named_struct('stock', {stock} + {NEGLIGIBLE}, 'day', CAST(NULL AS INT)),
-        (walk, step) -> if(walk.day IS NOT NULL, walk,
-            named_struct('stock', walk.stock - step.rate * {days}, 'day', {exhausted_on})),
-        walk -> walk.day)"""
-    return f"least({first_short_day}, {curve_length(horizon)})"
-
-
-def _stock_after_first_day(span: str) -> str:
-    return f"greatest(0D, {span}.balance)"
-
-
-def _trend_on_last_day(span: str) -> str:
-    """Where the span's straight line ends. Below zero, it is the demand unmet after day one."""
-    later_days = f"({span}.end_day - {span}.first_day - 1)"
-    return f"({_stock_after_first_day(span)} - {later_days} * {span}.rate)"
-
-
-def closing_stock(span: str) -> str:
-    """The stock left after a span's last day."""
-    return f"greatest(0D, {_trend_on_last_day(span)})"
-
-
-def lost_in(span: str) -> str:
-    """The demand that a span leaves unmet."""
-    return f"(greatest(0D, -{span}.balance) + greatest(0D, -{_trend_on_last_day(span)}))"
-
-
-def with_spans(items: DataFrame) -> DataFrame:
-    """Add ``spans``, the item's curve cut wherever the rate changes or freight lands.
 
-    Each span has the units ``landed`` on its first day and that day's ``balance``: the previous
-    closing stock plus those units minus one day's demand. Unprojectable items have no spans.
-    """
-    cuts = "sort_array(array_union(demand.first_day, map_keys(arrivals)))"
-    cut = derive(items, _cuts=f"if({IS_PROJECTABLE}, filter({cuts}, d -> d < curve_days), array())")
-    pieces = """transform(_cuts, (d, i) -> named_struct(
-        'first_day', d,
-        'end_day', coalesce(get(_cuts, i + 1), curve_days),
-        'rate', filter(demand, step -> d < step.end_day)[0].rate,
-        'landed', coalesce(try_element_at(arrivals, d), 0)))"""
-    carried = f"if(size(done) = 0, opening, {closing_stock('element_at(done, -1)')})"
-    spans = f"""aggregate({pieces}, CAST(array() AS {_SPANS}), (done, piece) -> array_append(
-        done,
-        named_struct(
-            'first_day', piece.first_day, 'end_day', piece.end_day, 'rate', piece.rate,
-            'landed', piece.landed, 'balance', {carried} + piece.landed - piece.rate)))"""
-    return derive_once(cut, spans=spans).drop("_cuts")
-
-
-def with_stockouts(items: DataFrame) -> DataFrame:
+def with_stockouts(outlook: DataFrame) -> DataFrame:
     """Add ``stockouts``, the maximal runs of days that end without stock, and what each ``lost``.
 
-    A span is dry throughout, from some day on or, if returns exceed sales, up to some day. Dry
+    A span is dry throughout, from some day on or, if returns exceed sales, up to some day. The dry
     stretches of neighbouring spans are then joined.
     """
-    starts_dry = f"span.balance < {NEGLIGIBLE}"
-    ends_dry = f"{_trend_on_last_day('span')} < {NEGLIGIBLE}"
-    crossing = f"({_stock_after_first_day('span')} - {NEGLIGIBLE}) / span.rate"
-    stretches = f"""transform(filter(spans, span -> {starts_dry} OR {ends_dry}), span -> named_struct(
-        'first_day', span.first_day + if({starts_dry}, 0, CAST(floor({crossing}) AS INT) + 1),
-        'end_day', if({ends_dry}, span.end_day, span.first_day + CAST(ceil({crossing}) AS INT)),
-        'lost', {lost_in("span")}))"""
+    crossing = f"({_LINE_START} - {NEGLIGIBLE}) / span.rate"
+    stretch = record(
+        first_day=f"span.first_day + if({_STARTS_DRY}, 0, int(floor({crossing})) + 1)",
+        end_day=f"if({_ENDS_DRY}, span_end, span.first_day + int(ceil({crossing})))",
+        lost=SPAN_LOSS,
+    )
+    walked = walk_spans(outlook, "_dry", _RUN, stretch, where=SPAN_RUNS_DRY)
+
     last = "try_element_at(runs, -1)"
-    joined = f"""aggregate({stretches}, CAST(array() AS {_STOCKOUTS}), (runs, next) -> if(
+    longer = record(first_day=f"{last}.first_day", end_day="next.end_day", lost=f"{last}.lost + next.lost")
+    joined = f"""aggregate(_dry, {empty_array(_RUN)}, (runs, next) -> if(
         {last}.end_day = next.first_day,
-        array_append(slice(runs, 1, size(runs) - 1), named_struct(
-            'first_day', {last}.first_day, 'end_day', next.end_day, 'lost', {last}.lost + next.lost)),
+        array_append(slice(runs, 1, size(runs) - 1), {longer}),
         array_append(runs, next)))"""
-    return derive_once(items, stockouts=joined)
+    return derive_once(walked, stockouts=joined).drop("_dry")
 
 
-def project(items: DataFrame) -> DataFrame:
-    """Add both ``spans`` and ``stockouts``."""
-    return with_stockouts(with_spans(items))
-
-
-def daily_projection(projected: DataFrame) -> DataFrame:
-    """Spell out the spans as one row per item and day."""
-    yesterday = "greatest(0D, greatest(0D, balance) - (day - first_day - 1) * rate)"
-    days = projected.selectExpr(*ITEM, "inline(spans)").selectExpr(
+def daily_projection(outlook: DataFrame) -> DataFrame:
+    """Spell the projection out as one row per item and day."""
+    spans = walk_spans(
+        outlook,
+        "spans",
+        "first_day INT, end_day INT, rate DOUBLE, balance DOUBLE",
+        record(first_day="span.first_day", end_day="span_end", rate="span.rate", balance=_FIRST_BALANCE),
+    )
+    days = spans.selectExpr(*ITEM, "arrivals", "inline_outer(spans)").selectExpr(
         "*", "explode(sequence(first_day, end_day - 1)) AS day"
     )
+    yesterday = "greatest(0D, greatest(0D, balance) - (day - first_day - 1) * rate)"
     return derive(days, balance=f"if(day = first_day, balance, {yesterday} - rate)").selectExpr(
         *ITEM,
         "day",
         "rate AS demand",
-        "if(day = first_day, landed, 0) AS arrivals",
+        "if(day = first_day, coalesce(element_at(arrivals, day), 0), 0) AS arrivals",
         f"{denoised('if(balance > 0, balance, 0)')} AS closing",
         f"{denoised('if(balance < 0, -balance, 0)')} AS lost",
         f"balance < {NEGLIGIBLE} AS stockout",
@@ -165,13 +127,11 @@ def daily_projection(projected: DataFrame) -> DataFrame:
 
 def episode_fields(run: str, as_of: date) -> dict[str, str]:
     """How planners read one of the ``stockouts``: by dates, length and whole units lost."""
-    start_date = f"date_add({literal(as_of)}, {run}.first_day)"
-    end_date = f"date_add({literal(as_of)}, {run}.end_day - 1)"
     return {
         "start_day": f"{run}.first_day",
         "days": f"{run}.end_day - {run}.first_day",
-        "start_date": start_date,
-        "end_date": end_date,
+        "start_date": f"date_add({literal(as_of)}, {run}.first_day)",
+        "end_date": f"date_add({literal(as_of)}, {run}.end_day - 1)",
         "lost_units": whole_units(f"{run}.lost"),
     }
 
@@ -189,15 +149,14 @@ def with_stockout_risk(projected: DataFrame, as_of: date) -> DataFrame:
 
     An item that never runs out has its curve's length as ``first_stockout_day``.
     """
-    episode = "concat_ws('|', concat({start_date}, '   ', {end_date}), {days}, {lost_units}, {start_day})"
-    described = f"transform(stockouts, run -> {episode.format(**episode_fields('run', as_of))})"
-    summed = derive(projected, _lost="aggregate(stockouts, 0D, (units, run) -> units + run.lost)")
-    return derive(
-        summed,
-        missing_input=f"NOT {IS_PROJECTABLE}",
-        stockout_days="aggregate(stockouts, 0, (days, run) -> days + run.end_day - run.first_day)",
-        first_stockout_day="coalesce(get(stockouts, 0).first_day, curve_days)",
-        lost_units=whole_units("_lost"),
-        episodes="size(stockouts)",
-        episode_text=f"if(size(stockouts) = 0, '{NO_STOCKOUT}', array_join({described}, '|'))",
-    ).drop("_lost")
+    layout = "concat_ws('|', {start_date} || '   ' || {end_date}, {days}, {lost_units}, {start_day})"
+    described = f"transform(stockouts, run -> {layout.format(**episode_fields('run', as_of))})"
+    return projected.selectExpr(
+        "*",
+        f"NOT {IS_PROJECTABLE} AS missing_input",
+        "aggregate(stockouts, 0, (n, run) -> n + run.end_day - run.first_day) AS stockout_days",
+        "coalesce(get(stockouts, 0).first_day, curve_days) AS first_stockout_day",
+        "aggregate(stockouts, 0D, (units, run) -> units + run.lost) AS lost",
+        "size(stockouts) AS episodes",
+        f"if(size(stockouts) = 0, '{NO_STOCKOUT}', array_join({described}, '|')) AS episode_text",
+    ).selectExpr("* EXCEPT (lost)", f"{whole_units('lost')} AS lost_units")

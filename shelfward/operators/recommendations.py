@@ -11,16 +11,15 @@ from shelfward.operators.allocation import (
     with_own_pool_allocation,
     with_pools,
 )
-from shelfward.operators.demand import with_demand
+from shelfward.operators.cover import COVER_COLUMNS, with_cover
+from shelfward.operators.demand import with_curves
 from shelfward.operators.freight import with_freight_needs
 from shelfward.operators.inventory import RESERVED_BY_MODE, SALES_AVERAGES, overseas_by_warehouse
 from shelfward.operators.projection import (
-    COVER_COLUMNS,
     RISK_COLUMNS,
     episode_fields,
-    project,
-    with_cover,
     with_stockout_risk,
+    with_stockouts,
 )
 from shelfward.operators.relational import attach
 from shelfward.policy import DEFAULT_POLICY, Policy
@@ -58,7 +57,7 @@ def item_outlook(settings: DataFrame, supply: DataFrame, curves: DataFrame) -> D
 
     The curves, being the widest, are joined last so that they never pass through a shuffle per item.
     """
-    return with_demand(settings.join(supply, list(OFFER), "left"), curves)
+    return with_curves(settings.join(supply, list(OFFER), "left"), curves)
 
 
 def replenishment_plan(
@@ -69,7 +68,7 @@ def replenishment_plan(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The plan for all scenarios, from an outlook whose settings include the catalog facts."""
-    risks = with_stockout_risk(project(with_cover(outlook, policy)), as_of)
+    risks = with_stockout_risk(with_stockouts(with_cover(outlook, policy)), as_of)
     allocated = with_own_pool_allocation(with_pools(with_freight_needs(risks), pools))
     complete = attach(allocated, overseas_by_warehouse(overseas, []), ["site", "sku"])
     return complete.selectExpr(

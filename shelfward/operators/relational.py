@@ -13,8 +13,10 @@ MAX_GROUP_ROWS = 1_000_000
 
 
 def derive(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add or replace columns, each given as a SQL expression."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+    """Add or replace columns, each given as a SQL expression over the old ones. They go last."""
+    replaced = [name for name in columns if name in rows.columns]
+    kept = f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"
+    return rows.selectExpr(kept, *(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def derive_once(rows: DataFrame, **columns: str) -> DataFrame:
@@ -54,11 +56,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     that come from an aggregation on the same keys would lend the join theirs. Joining on a hash of
     the keys as well rules that out, and lets the sort compare numbers instead of texts.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        facts.selectExpr("*", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    theirs = {key: f"_{key}_of_facts" for key in keys}
+    equalities = [
+        f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})",
+        *(f"{ours} = {other}" for ours, other in theirs.items()),
+    ]
+    renamed = facts.toDF(*(theirs.get(column, column) for column in facts.columns))
+    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*theirs.values())
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:

@@ -1,26 +1,13 @@
-"""Freight orders on their way to the marketplace: when they arrive and what they carry."""
-
-from datetime import date
+"""Freight orders on their way to the marketplace, and when they will arrive."""
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.identifiers import is_fba, warehouse_shop_site
-from shelfward.functions.sql import all_present, literal, one_of, totals
+from shelfward.functions.identifiers import is_fba
+from shelfward.functions.sql import one_of
 from shelfward.functions.text import clean, date_in
-from shelfward.operators.logistics import lookup, resolve_aliases
-from shelfward.operators.relational import attach, derive, stack, summarize
-from shelfward.policy import DEFAULT_POLICY, Policy
-from shelfward.vocabulary import (
-    CANCELLED,
-    LANE,
-    LEGS,
-    OFFER,
-    OUTSIDE_US,
-    PICKUP,
-    RECEIVING,
-    SHIPMENT,
-    SHIPPED,
-)
+from shelfward.operators.relational import attach, derive
+from shelfward.operators.settings import LogisticsSettings
+from shelfward.vocabulary import CANCELLED, LANE, LEGS, OUTSIDE_US, PICKUP, RECEIVING, SHIPPED
 
 _SHIPMENT_IDS = "split(coalesce(shipment_ids, ''), ',')"
 _CENTRES = "split(coalesce(centres, ''), ',')"
@@ -29,11 +16,11 @@ _CENTRES = "split(coalesce(centres, ''), ',')"
 LISTS_PAIR_UP = f"size({_SHIPMENT_IDS}) = size({_CENTRES})"
 
 
-def order_shipments(headers: DataFrame, settings: DataFrame) -> DataFrame:
-    """Split orders into one row per shipment, with its centre, region and cleaned route.
+def split_orders(headers: DataFrame) -> DataFrame:
+    """One row per order and shipment, with the texts cleaned and the dates read.
 
     An id that an order repeats keeps its first centre. Orders whose lists do not pair up give no
-    rows. Only US centres have regions; a US centre that the settings lack has a null one.
+    rows. A shipment is ``active`` from its pickup until the marketplace has received it.
     """
     under_way = f"{one_of('status', [PICKUP, SHIPPED, RECEIVING])} AND {is_fba('destination')}"
     orders = headers.where(LISTS_PAIR_UP).selectExpr(
@@ -48,12 +35,19 @@ def order_shipments(headers: DataFrame, settings: DataFrame) -> DataFrame:
         ))) AS pieces""",
     )
     # Sorting brought an order's repeated ids together, so they are dropped without a shuffle.
-    shipments = resolve_aliases(orders, settings, "country", "carrier").selectExpr(
-        "*", "inline(filter(pieces, (p, i) -> NOT p.shipment_id <=> get(pieces, i - 1).shipment_id))"
-    )
-    located = attach(shipments, lookup(settings, "regions", "centre", "region"), ["centre"])
-    return located.selectExpr(
-        *SHIPMENT,
+    is_first = "NOT piece.shipment_id <=> get(pieces, i - 1).shipment_id"
+    return orders.selectExpr("* EXCEPT (pieces)", f"inline(filter(pieces, (piece, i) -> {is_first}))")
+
+
+def with_routes(shipments: DataFrame, settings: LogisticsSettings) -> DataFrame:
+    """Spell country and carrier the standard way, and add the centre's ``region``.
+
+    Only US centres have regions; a US centre that the settings lack has a null one.
+    """
+    spelled = settings.resolve_aliases(shipments, "country", "carrier")
+    return settings.look_up(spelled, "regions", "centre", "region").selectExpr(
+        "order_id",
+        "shipment_id",
         "centre",
         "country",
         f"if(country = 'US', region, '{OUTSIDE_US}') AS region",
@@ -71,11 +65,13 @@ def with_eta(journeys: DataFrame, lanes: DataFrame) -> DataFrame:
 
     The ``eta`` is null if the ship date or a leg is still unknown.
     """
-    standards = lanes.selectExpr(*LANE, *(f"{leg} AS standard_{leg}" for leg in LEGS))
-    legs = {leg: f"coalesce({leg}, standard_{leg})" for leg in LEGS}
-    eta = f"date_add(ship_date, {' + '.join(legs.values())})"
-    estimated = derive(attach(journeys, standards, LANE), **legs, eta=eta)
-    return estimated.drop(*(f"standard_{leg}" for leg in LEGS))
+    standards = lanes.selectExpr(*LANE, f"struct({', '.join(LEGS)}) AS standard")
+    days = [f"coalesce({leg}, standard.{leg})" for leg in LEGS]
+    return attach(journeys, standards, LANE).selectExpr(
+        f"* EXCEPT (standard, {', '.join(LEGS)})",
+        *(f"{value} AS {leg}" for leg, value in zip(LEGS, days)),
+        f"date_add(ship_date, {' + '.join(days)}) AS eta",
+    )
 
 
 def shipment_etas(shipments: DataFrame, milestones: DataFrame, lanes: DataFrame) -> DataFrame:
@@ -86,125 +82,35 @@ def shipment_etas(shipments: DataFrame, milestones: DataFrame, lanes: DataFrame)
     tracking = milestones.selectExpr(
         "shipment_id", "carrier AS tracked_carrier", "channel", "intake_date", *LEGS
     )
-    routed = derive(
-        attach(shipments.where("active"), tracking, ["shipment_id"]),
-        tracked="tracked_carrier IS NOT NULL",
-        carrier="coalesce(tracked_carrier, carrier)",
-        channel="coalesce(channel, method)",
-        ship_date="coalesce(intake_date, pickup_date)",
+    routed = attach(shipments.where("active"), tracking, ["shipment_id"]).selectExpr(
+        "* EXCEPT (carrier, tracked_carrier, channel, intake_date)",
+        "tracked_carrier IS NOT NULL AS tracked",
+        "coalesce(tracked_carrier, carrier) AS carrier",
+        "coalesce(channel, method) AS channel",
+        "coalesce(intake_date, pickup_date) AS ship_date",
     )
-    return with_eta(routed, lanes).drop("tracked_carrier", "intake_date")
+    return with_eta(routed, lanes)
 
 
-def apply_inspections(etas: DataFrame, rules: DataFrame) -> DataFrame:
-    """Sort shipments by ``handling`` into receiving, held and moving, and apply customs' dates.
+def with_handling(shipments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Sort active shipments by ``handling`` into receiving, held and moving.
 
-    A shipment that the marketplace is already receiving is past customs. Being held beats a date.
+    A shipment that the marketplace is already receiving is past customs, and being held beats being
+    given a date. So only moving shipments get an ``override_eta``.
     """
     handling = (
         f"CASE WHEN status = '{RECEIVING}' THEN 'receiving' WHEN held THEN 'held' ELSE 'moving' END"
     )
-    return derive(
-        attach(etas, rules, ["shipment_id"]),
-        handling=handling,
-        eta=f"if({handling} = 'moving', coalesce(override_eta, eta), eta)",
-    ).drop("held", "override_eta")
-
-
-def clean_lines(shipment_lines: DataFrame) -> DataFrame:
-    """Shipment lines with keys that match those of shipments and offers."""
-    return shipment_lines.selectExpr(
-        "order_id",
-        f"{clean('shipment_id')} AS shipment_id",
-        f"{warehouse_shop_site('warehouse')} AS shop_site",
-        "sku",
-        "msku",
-        "qty",
-        "variance",
+    return attach(shipments, rules, ["shipment_id"]).selectExpr(
+        "* EXCEPT (held, override_eta)",
+        f"{handling} AS handling",
+        f"if({handling} = 'moving', override_eta, NULL) AS override_eta",
     )
 
 
-def active_lines(
-    shipments: DataFrame, lines: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The cleaned lines of inspected shipments; a shipment without lines gives one empty row.
-
-    Adds what the run date means for each line. ``new_eta`` gives an overdue arrival one period of
-    grace. ``credited`` says that a line arrived so recently (``age_days``) that its missing units
-    are probably just not booked yet, and count as sellable.
-    """
-    today = literal(as_of)
-    # Spark cannot split a hot key on the optional side of an outer join, so this one is spelled as
-    # an inner join plus the leftovers.
-    matched = attach(lines, shipments, SHIPMENT, "inner")
-    empty = shipments.join(lines.selectExpr(*SHIPMENT).distinct(), list(SHIPMENT), "left_anti")
-    age_days = f"coalesce(datediff({today}, arrived_date), 0)"
-    recent = f"{age_days} <= {policy.receiving_credit_days}"
-    return derive(
-        stack(matched, empty),
-        new_eta=f"if(eta < {today}, date_add(eta, {policy.overdue_grace_days}), eta)",
-        age_days=age_days,
-        credited=f"coalesce(status = '{RECEIVING}' AND {recent} AND variance > 0, false)",
-    )
-
-
-def receiving_detail(lines: DataFrame) -> DataFrame:
-    """The active lines that the marketplace is receiving."""
-    return lines.where(f"status = '{RECEIVING}'").selectExpr(
-        *SHIPMENT,
-        "method",
-        *OFFER,
-        "qty",
-        "variance",
-        "qty - variance AS received",
-        "ship_date",
-        "eta",
-        "arrived_date",
-        "age_days",
-        "credited",
-    )
-
-
-def receiving_summary(detail: DataFrame) -> DataFrame:
-    """Sent, missing and received units per offer, split by whether they count as sellable."""
-    known = detail.where(all_present(OFFER))
-    return summarize(known, [*OFFER, "credited"], *totals("qty", "variance", "received"))
-
-
-def held_lines(lines: DataFrame) -> DataFrame:
-    """The active lines that customs keeps out of supply."""
-    return lines.where("handling = 'held'").selectExpr(
-        *SHIPMENT, "status", "method", *OFFER, "qty", "variance", "ship_date", "eta"
-    )
-
-
-def held_summary(held: DataFrame) -> DataFrame:
-    """Held units per offer, and the number of shipments they are on."""
-    known = held.where(all_present(OFFER))
-    return summarize(known, OFFER, *totals("qty"), "count(DISTINCT shipment_id) AS shipments")
-
-
-def overdue_detail(lines: DataFrame, as_of: date) -> DataFrame:
-    """Moving lines that should have arrived; ``counted`` if grace brings them back into the plan."""
-    today = literal(as_of)
-    return lines.where(f"handling = 'moving' AND eta < {today}").selectExpr(
-        *SHIPMENT,
-        "status",
-        "method",
-        *OFFER,
-        "qty",
-        "variance",
-        "ship_date",
-        "eta",
-        "new_eta",
-        f"new_eta >= {today} AS counted",
-    )
-
-
-def overdue_summary(detail: DataFrame) -> DataFrame:
-    """Overdue units per offer, split by whether they are still counted."""
-    known = detail.where(all_present(OFFER))
-    return summarize(known, [*OFFER, "counted"], *totals("qty", "variance"))
+def apply_inspections(etas: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``handling``, and let the dates given by customs replace the estimates."""
+    return derive(with_handling(etas, rules), eta="coalesce(override_eta, eta)")
 
 
 def handed_over(shipments: DataFrame) -> DataFrame:

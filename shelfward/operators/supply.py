@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from shelfward.functions.sql import all_present, literal, total, totals
 from shelfward.operators.inventory import first_per_offer
+from shelfward.operators.lines import graced_eta, is_credited
 from shelfward.operators.relational import derive, stack, summarize
+from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import NOT_DISPATCHED, OFFER, PICKUP, RECEIVING, SHIPPED
 
 _MOVEMENT = (*OFFER, "status", "eta", "qty")
@@ -30,10 +32,16 @@ def published_movements(inbound: DataFrame, receiving_summary: DataFrame) -> Dat
     return stack(inbound.selectExpr(*_MOVEMENT), credited)
 
 
-def line_movements(active_lines: DataFrame, transfer_inbound: DataFrame) -> DataFrame:
-    """The same movements without those tables, in a single pass over the shipment lines."""
-    from_shipments = active_lines.where("handling = 'moving' OR credited").selectExpr(
-        *OFFER, "status", "if(credited, NULL, new_eta) AS eta", "if(credited, variance, qty) AS qty"
+def line_movements(
+    lines: DataFrame, transfer_inbound: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The same movements without those tables, in a single pass over the active lines."""
+    moving = "handling = 'moving'"
+    from_shipments = lines.where(f"{moving} OR {is_credited(as_of, policy)}").selectExpr(
+        *OFFER,
+        "status",
+        f"if({moving}, {graced_eta(as_of, policy)}, NULL) AS eta",
+        f"if({moving}, qty, variance) AS qty",
     )
     return stack(from_shipments, transfer_inbound.selectExpr(*_MOVEMENT))
 
@@ -49,7 +57,7 @@ def arrival_schedule(inbound: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def item_supply(position: DataFrame, movements: DataFrame, as_of: date) -> DataFrame:
+def item_supply(stock_rows: DataFrame, movements: DataFrame, as_of: date) -> DataFrame:
     """One row per offer that has a stock row or inbound lines, with that stock row's columns.
 
     ``opening`` is available plus credited stock, and null without a stock row: unknown stock is not
@@ -71,11 +79,12 @@ def item_supply(position: DataFrame, movements: DataFrame, as_of: date) -> DataF
         *totals(*_STATUS_TOTALS),
         "bool_or(has_inbound) AS has_inbound",
     )
-    stock = first_per_offer(position).drop("source_row", "site")
+    has_stock = "source_row IS NOT NULL"
+    offers = first_per_offer(stock_rows).join(by_offer, list(OFFER), "full")
     return derive(
-        stock.join(by_offer, list(OFFER), "full").where("fba_available IS NOT NULL OR has_inbound"),
-        opening="fba_available + coalesce(credited_variance, 0)",
+        offers.where(f"{has_stock} OR has_inbound"),
+        opening=f"if({has_stock}, coalesce(fba_available, 0) + coalesce(credited_variance, 0), NULL)",
+        credited_variance=f"if({has_stock}, coalesce(credited_variance, 0), 0)",
         arrivals="coalesce(arrivals, map())",
-        credited_variance="if(fba_available IS NULL, 0, coalesce(credited_variance, 0))",
-        **{n: f"coalesce({n}, 0)" for n in ("locked", "arriving", "shipped", "reserved", "pickup")},
-    ).drop("has_inbound")
+        **{name: f"coalesce({name}, 0)" for name in ("arriving", "shipped", "reserved", "pickup")},
+    ).drop("source_row", "site", "has_inbound")

@@ -8,8 +8,8 @@ from shelfward.functions.identifiers import is_fba, warehouse_country, warehouse
 from shelfward.functions.sql import literal, totals, zero_filled
 from shelfward.functions.text import clean, date_in
 from shelfward.operators.inventory import IS_RESERVATION
-from shelfward.operators.logistics import resolve_aliases
 from shelfward.operators.relational import summarize
+from shelfward.operators.settings import LogisticsSettings
 from shelfward.operators.shipments import with_eta
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import LEGS
@@ -17,7 +17,7 @@ from shelfward.vocabulary import LEGS
 
 def reservation_etas(
     transfer_headers: DataFrame,
-    settings: DataFrame,
+    settings: LogisticsSettings,
     lanes: DataFrame,
     as_of: date,
     policy: Policy = DEFAULT_POLICY,
@@ -43,7 +43,7 @@ def reservation_etas(
         f"coalesce(datediff({literal(as_of)}, ship_date), 0) AS age_days",
         f"age_days > {policy.stale_reservation_days} AS stale",
     )
-    return with_eta(resolve_aliases(journeys, settings, "country"), lanes)
+    return with_eta(settings.resolve_aliases(journeys, "country"), lanes)
 
 
 def stale_reservations(reservations: DataFrame, transfer_lines: DataFrame) -> DataFrame:

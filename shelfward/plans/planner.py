@@ -12,6 +12,7 @@ from shelfward.operators import (
     freight_history,
     inbound,
     inventory,
+    lines,
     logistics,
     parameters,
     projection,
@@ -21,16 +22,14 @@ from shelfward.operators import (
     transfers,
 )
 from shelfward.operators.relational import stack
+from shelfward.operators.settings import LogisticsSettings
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.sources.inputs import Inputs
+from shelfward.vocabulary import OFFER
 
 
 class Planner:
-    """Knows which operator feeds which. Each property is a DataFrame and computes nothing by itself.
-
-    The tables are as wide as their widest reader needs. Catalyst drops the columns, and with them
-    the joins and inputs, that a particular result does not use.
-    """
+    """Knows which operator feeds which. Asking for a table builds only the plans that it needs."""
 
     def __init__(self, inputs: Inputs, policy: Policy = DEFAULT_POLICY):
         self.inputs = inputs
@@ -65,7 +64,7 @@ class Planner:
 
     @cached_property
     def item_demand(self) -> DataFrame:
-        return demand.with_demand(self.item_settings, self.curves)
+        return demand.with_curves(self.item_settings, self.curves)
 
     # Stock
 
@@ -100,9 +99,9 @@ class Planner:
 
     # Inbound
 
-    @property
-    def settings(self) -> DataFrame:
-        return self.inputs["logistics_settings"]
+    @cached_property
+    def settings(self) -> LogisticsSettings:
+        return LogisticsSettings(self.inputs["logistics_settings"])
 
     @cached_property
     def lanes(self) -> DataFrame:
@@ -117,9 +116,13 @@ class Planner:
     def inspection_rules(self) -> DataFrame:
         return logistics.inspection_rules(self.inputs["inspections"])
 
+    @cached_property
+    def split_orders(self) -> DataFrame:
+        return shipments.split_orders(self.inputs["shipment_headers"])
+
     @cached_property
     def shipments(self) -> DataFrame:
-        return shipments.order_shipments(self.inputs["shipment_headers"], self.settings)
+        return shipments.with_routes(self.split_orders, self.settings)
 
     @cached_property
     def journeys(self) -> DataFrame:
@@ -130,37 +133,30 @@ class Planner:
         return shipments.shipment_etas(self.shipments, self.milestones, self.lanes)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return shipments.clean_lines(self.inputs["shipment_lines"])
-
-    @cached_property
-    def active_lines(self) -> DataFrame:
-        inspected = shipments.apply_inspections(self.shipment_etas, self.inspection_rules)
-        return shipments.active_lines(inspected, self.lines, self.as_of, self.policy)
-
-    @cached_property
-    def receiving_detail(self) -> DataFrame:
-        return shipments.receiving_detail(self.active_lines)
+    def inspected_shipments(self) -> DataFrame:
+        return shipments.apply_inspections(self.shipment_etas, self.inspection_rules)
 
     @cached_property
-    def receiving_summary(self) -> DataFrame:
-        return shipments.receiving_summary(self.receiving_detail)
+    def lines(self) -> DataFrame:
+        return lines.clean_lines(self.inputs["shipment_lines"])
 
     @cached_property
-    def overdue_detail(self) -> DataFrame:
-        return shipments.overdue_detail(self.active_lines, self.as_of)
+    def active_lines(self) -> DataFrame:
+        return lines.active_lines(self.inspected_shipments, self.lines)
 
     @cached_property
-    def overdue_summary(self) -> DataFrame:
-        return shipments.overdue_summary(self.overdue_detail)
+    def carried_lines(self) -> DataFrame:
+        """The active lines without the empty rows, which count in no total per offer."""
+        return lines.lines_of(self.inspected_shipments, self.lines)
 
     @cached_property
-    def held_lines(self) -> DataFrame:
-        return shipments.held_lines(self.active_lines)
+    def undated_lines(self) -> DataFrame:
+        """The same for totals that depend on neither arrival dates nor customs."""
+        return lines.lines_of(self.split_orders.where("active"), self.lines)
 
     @cached_property
-    def held_summary(self) -> DataFrame:
-        return shipments.held_summary(self.held_lines)
+    def receiving_summary(self) -> DataFrame:
+        return lines.receiving_summary(self.undated_lines, self.as_of, self.policy)
 
     @cached_property
     def reservations(self) -> DataFrame:
@@ -173,10 +169,6 @@ class Planner:
     def stale_reservations(self) -> DataFrame:
         return transfers.stale_reservations(self.reservations, self.inputs["transfer_lines"])
 
-    @cached_property
-    def shipment_inbound(self) -> DataFrame:
-        return inbound.shipment_inbound(self.active_lines)
-
     @cached_property
     def reservation_inbound(self) -> DataFrame:
         return inbound.reservation_inbound(self.reservations, self.inputs["transfer_lines"])
@@ -191,7 +183,7 @@ class Planner:
     @cached_property
     def movements(self) -> DataFrame:
         from_transfers = stack(self.reservation_inbound, self.dispatched_inbound)
-        return supply.line_movements(self.active_lines, from_transfers)
+        return supply.line_movements(self.carried_lines, from_transfers, self.as_of, self.policy)
 
     @cached_property
     def supply(self) -> DataFrame:
@@ -199,11 +191,14 @@ class Planner:
 
     @cached_property
     def outlook(self) -> DataFrame:
-        return recommendations.item_outlook(self.item_settings, self.supply, self.curves)
+        """Items with their demand and just the supply that a projection needs."""
+        stock = self.fba_snapshot.selectExpr("source_row", *OFFER, "fba_available", "long_term")
+        offers = supply.item_supply(stock, self.movements, self.as_of)
+        return recommendations.item_outlook(self.item_settings, offers, self.curves)
 
     @cached_property
     def projected(self) -> DataFrame:
-        return projection.project(self.outlook)
+        return projection.with_stockouts(self.outlook)
 
     @cached_property
     def risks(self) -> DataFrame:

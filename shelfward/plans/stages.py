@@ -7,7 +7,8 @@
 
 from functools import partial
 
-from shelfward.operators import checks, parameters, recommendations, scenarios, supply
+from shelfward.operators import checks, lines, parameters, recommendations, scenarios, supply
+from shelfward.operators.inbound import shipment_inbound
 from shelfward.operators.relational import stack
 from shelfward.plans.run import Run
 from shelfward.session import concurrently
@@ -40,7 +41,7 @@ def publish_inventory(run: Run) -> Publication:
     units would be missing from the totals.
     """
     planner = run.planner("fba_stock", "product_stock", "transfer_lines", "logistics_settings")
-    lines = planner.inputs["transfer_lines"]
+    transfers, settings = planner.inputs["transfer_lines"], planner.settings
     return run.publish(
         "inventory",
         {
@@ -49,8 +50,8 @@ def publish_inventory(run: Run) -> Publication:
             "overseas_position": planner.overseas,
         },
         checks={
-            "unmapped_freight_methods": checks.unmapped_freight_methods(lines, planner.settings),
-            "warehouse_map_drift": checks.warehouse_map_drift(planner.own_stock, planner.settings),
+            "unmapped_freight_methods": checks.unmapped_freight_methods(transfers, settings),
+            "warehouse_map_drift": checks.warehouse_map_drift(planner.own_stock, settings),
         },
     )
 
@@ -69,20 +70,21 @@ def publish_inbound(run: Run) -> Publication:
         "transfer_lines",
         "logistics_settings",
     )
-    inputs = planner.inputs
+    inputs, rules = planner.inputs, (run.as_of, run.policy)
     with staging(run.spark) as stage:
         # Seven tables start from the active lines, so the largest join is done only once.
-        planner.active_lines = stage(planner.active_lines)
+        active = stage(lines.active_lines(stage(planner.inspected_shipments), planner.lines))
+        overdue, held = lines.overdue_detail(active, *rules), lines.held_lines(active)
         return run.publish(
             "inbound",
             {
-                "inbound": stack(planner.shipment_inbound, planner.reservation_inbound),
-                "receiving_detail": planner.receiving_detail,
-                "receiving_summary": planner.receiving_summary,
-                "overdue_detail": planner.overdue_detail,
-                "overdue_summary": planner.overdue_summary,
-                "held_lines": planner.held_lines,
-                "held_summary": planner.held_summary,
+                "inbound": stack(shipment_inbound(active, *rules), planner.reservation_inbound),
+                "receiving_detail": lines.receiving_detail(active, *rules),
+                "receiving_summary": lines.receiving_summary(active, *rules),
+                "overdue_detail": overdue,
+                "overdue_summary": lines.overdue_summary(overdue),
+                "held_lines": held,
+                "held_summary": lines.held_summary(held),
                 "stale_reservations": planner.stale_reservations,
             },
             checks={

@@ -30,7 +30,7 @@ def lane_performance(spark: SparkSession, folder: str, **options) -> DataFrame:
 def inbound_reconciliation(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Offers for which the marketplace expects other units than the seller has sent."""
     planner = open_planner(spark, folder, **options)
-    return freight_history.inbound_reconciliation(planner.fba_snapshot, planner.active_lines)
+    return freight_history.inbound_reconciliation(planner.fba_snapshot, planner.undated_lines)
 
 
 def approx_transit_percentiles(spark: SparkSession, folder: str, **options) -> DataFrame:

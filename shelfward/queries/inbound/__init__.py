@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import supply
+from shelfward.operators import lines, supply
+from shelfward.operators.shipments import with_handling
 from shelfward.plans.stages import merge_dispatched, publish_all_inbound, publish_inbound
 from shelfward.queries import open_planner, trial_run
-from shelfward.vocabulary import LANE, LEGS, OFFER, SHIPMENT
+from shelfward.vocabulary import LANE, LEGS, SHIPMENT
 
 
 def inbound_job(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -57,15 +58,13 @@ def reservation_etas(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def active_shipment_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The lines of active shipments, sorted into moving, receiving and held."""
-    return open_planner(spark, folder, **options).active_lines.selectExpr(
-        *(*SHIPMENT, "handling", "status", "method"),
-        *(*OFFER, "qty", "variance", "ship_date", "arrived_date", "eta"),
-    )
+    return open_planner(spark, folder, **options).active_lines
 
 
 def receiving_detail(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The lines being received, and whether their missing units already count as sellable."""
-    return open_planner(spark, folder, **options).receiving_detail
+    planner = open_planner(spark, folder, **options)
+    return lines.receiving_detail(planner.active_lines, planner.as_of, planner.policy)
 
 
 def receiving_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -75,17 +74,22 @@ def receiving_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def held_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The units per offer that customs keeps out of supply."""
-    return open_planner(spark, folder, **options).held_summary
+    planner = open_planner(spark, folder, **options)
+    shipments = with_handling(planner.split_orders.where("active"), planner.inspection_rules)
+    return lines.held_summary(lines.held_lines(lines.lines_of(shipments, planner.lines)))
 
 
 def overdue_detail(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Moving lines that should have arrived already, with their date after the grace period."""
-    return open_planner(spark, folder, **options).overdue_detail
+    planner = open_planner(spark, folder, **options)
+    return lines.overdue_detail(planner.active_lines, planner.as_of, planner.policy)
 
 
 def overdue_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Overdue units per offer, split by whether the plan still counts on them."""
-    return open_planner(spark, folder, **options).overdue_summary
+    planner = open_planner(spark, folder, **options)
+    overdue = lines.overdue_detail(planner.carried_lines, planner.as_of, planner.policy)
+    return lines.overdue_summary(overdue)
 
 
 def stale_reservations(spark: SparkSession, folder: str, **options) -> DataFrame:

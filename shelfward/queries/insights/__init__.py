@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.operators import insights
-from shelfward.operators.projection import with_spans
+from shelfward.operators.inbound import shipment_inbound
 from shelfward.queries import open_planner
 
 
@@ -32,11 +32,10 @@ def arrival_delay_impact(spark: SparkSession, folder: str, **options) -> DataFra
 def expedite_candidates(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Shipments worth hurrying, with the sales that their arrival today would save."""
     planner = open_planner(spark, folder, **options)
-    return insights.expedite_candidates(
-        with_spans(planner.outlook), planner.shipment_inbound, planner.as_of
-    )
+    inbound = shipment_inbound(planner.carried_lines, planner.as_of, planner.policy)
+    return insights.expedite_candidates(planner.outlook, inbound, planner.as_of)
 
 
 def excess_stock(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Items that still hold stock at the end of their horizon without ever running out."""
-    return insights.excess_stock(open_planner(spark, folder, **options).projected)
+    return insights.excess_stock(open_planner(spark, folder, **options).outlook)

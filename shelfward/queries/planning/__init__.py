@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import projection
+from shelfward.operators import cover, projection
+from shelfward.operators.recommendations import item_outlook
 from shelfward.operators.scenarios import COMPARED
 from shelfward.plans.stages import plan_from_inputs, run_all
 from shelfward.queries import open_planner, trial_run
@@ -12,22 +13,21 @@ from shelfward.vocabulary import ITEM, MODES, OFFER, SHOP_OFFER
 def item_supply(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each offer's opening stock, locked local stock and inbound units by status."""
     return open_planner(spark, folder, **options).supply.selectExpr(
-        *OFFER, "opening", "credited_variance", "locked", "arriving", "shipped", "reserved", "pickup"
+        *OFFER, "opening", "credited_variance", "coalesce(locked, 0) AS locked", "arriving", "shipped", "reserved", "pickup"
     )
 
 
 def days_of_cover(spark: SparkSession, folder: str, **options) -> DataFrame:
     """How many days of demand each item's stock covers: on hand, with inbound, and with local."""
     planner = open_planner(spark, folder, **options)
-    covered = projection.with_cover(planner.outlook, planner.policy)
-    return covered.selectExpr(*ITEM, *projection.COVER_COLUMNS)
+    outlook = item_outlook(planner.item_settings, planner.supply, planner.curves)
+    covered = cover.with_cover(outlook, planner.policy)
+    return covered.selectExpr(*ITEM, *cover.COVER_COLUMNS)
 
 
 def projected_inventory(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Every item's marketplace stock and lost demand, day by day."""
-    return projection.daily_projection(
-        projection.with_spans(open_planner(spark, folder, **options).outlook)
-    )
+    return projection.daily_projection(open_planner(spark, folder, **options).outlook)
 
 
 def stockout_episodes(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfward.functions.sql import totals
+from shelfward.operators.lines import clean_lines
 from shelfward.operators.logistics import (
     INSPECTION_VERDICT,
     inspection_entries,
@@ -14,13 +15,8 @@ from shelfward.operators.logistics import (
     tracking_milestones,
 )
 from shelfward.operators.relational import attach, stack, summarize
-from shelfward.operators.shipments import (
-    apply_inspections,
-    clean_lines,
-    handed_over,
-    order_shipments,
-    shipment_etas,
-)
+from shelfward.operators.settings import LogisticsSettings
+from shelfward.operators.shipments import apply_inspections, handed_over, shipment_etas
 from shelfward.session import checkpointed
 from shelfward.sources.inputs import empty_table
 from shelfward.sources.keyed_table import KeyedTable
@@ -37,10 +33,10 @@ class WeeklyShippedUnits:
         self._table = KeyedTable(spark, folder, _WEEK)
 
     def follow(
-        self, lines: DataFrame, headers: DataFrame, settings: DataFrame, interval: str | None = None
+        self, lines: DataFrame, shipments: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Start or resume adding a stream of shipment lines, against headers that stand still."""
-        weeks = handed_over(order_shipments(headers, settings)).selectExpr(
+        """Start or resume adding a stream of shipment lines, against shipments that stand still."""
+        weeks = handed_over(shipments).selectExpr(
             *SHIPMENT, "date_sub(pickup_date, weekday(pickup_date)) AS week_start", "country", "method"
         )
         return maintain(
@@ -70,17 +66,17 @@ class ShipmentEtas:
         self,
         tracking_log: DataFrame,
         inspections: DataFrame,
-        headers: DataFrame,
-        settings: DataFrame,
+        shipments: DataFrame,
+        settings: LogisticsSettings,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Start or resume updating from both streams, against headers that stand still.
+        """Start or resume updating from both streams, against shipments that stand still.
 
         The table starts out with standard lead times for everything. From then on, each batch
         estimates only the shipments that it mentions.
         """
-        spark = headers.sparkSession
-        active = checkpointed(order_shipments(headers, settings).where("active"))
+        spark = shipments.sparkSession
+        active = checkpointed(shipments.where("active"))
         lanes = checkpointed(standard_lanes(settings))
 
         def revise(news: DataFrame) -> DataFrame:
@@ -112,7 +108,7 @@ def _news(tracking_log: DataFrame, inspections: DataFrame) -> DataFrame:
 
 
 def _estimates(
-    shipments: DataFrame, news: DataFrame, lanes: DataFrame, settings: DataFrame
+    shipments: DataFrame, news: DataFrame, lanes: DataFrame, settings: LogisticsSettings
 ) -> DataFrame:
     milestones = tracking_milestones(news.where("entry IS NOT NULL").select("entry.*"), settings)
     etas = shipment_etas(shipments, milestones, lanes).selectExpr("*", "eta AS computed_eta")
