@@ -1,5 +1,6 @@
 """Putting Python values and lists of columns into Spark SQL expressions."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -9,7 +10,8 @@ def literal(value: str | int | date) -> str:
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # A brace is escaped so that Spark does not take ${...} for one of its variables.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return str(int(value))
 
 

@@ -153,6 +153,11 @@ def overseas_position(
     return sited.where("site IS NOT NULL").selectExpr("site", *summed.columns)
 
 
+def overseas_warehouses(overseas: DataFrame) -> list[str]:
+    """The warehouses in an overseas position, sorted. Each is a row of a hand-kept settings sheet."""
+    return sorted(name for (name,) in overseas.selectExpr("warehouse").distinct().collect())
+
+
 def overseas_by_warehouse(overseas: DataFrame, warehouses: Sequence[str]) -> DataFrame:
     """Widen the overseas position to one row per site and SKU, for people to read.
 

@@ -9,7 +9,9 @@ WITH facts AS (
     FROM offer_shares
     GROUP BY scenario, sku
 )
-SELECT s.* EXCLUDE (source_file), s.shop || ':' || s.site AS shop_site,
+SELECT s.* EXCLUDE (source_file)
+        REPLACE ({number(style_share)} AS style_share, {number(sku_share)} AS sku_share),
+    s.shop || ':' || s.site AS shop_site,
     f.brand, f.fnsku, f.storage_type, f.category, f.category_a, f.category_b,
     l.tier_labels, l.demand_labels
 FROM offer_shares s

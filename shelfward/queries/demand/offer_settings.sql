@@ -5,8 +5,8 @@ SELECT * REPLACE (
         coalesce(express_day, 5) AS express_day,
         coalesce(air_day, 20) AS air_day,
         coalesce(sea_day, 60) AS sea_day,
-        nullif(style_share, 'NaN') AS style_share,
-        nullif(sku_share, 'NaN') AS sku_share),
+        {number(style_share)} AS style_share,
+        {number(sku_share)} AS sku_share),
     shop || ':' || site AS shop_site,
     row_number() OVER (PARTITION BY scenario, shop || ':' || site, sku, msku ORDER BY source_row) > 1
         AS repeated

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfward.operators import inventory
 from shelfward.plans import stock_history
 from shelfward.plans.stages import publish_inventory
 from shelfward.queries import open_planner, trial_run
@@ -37,6 +38,12 @@ def overseas_position(spark: SparkSession, folder: str, **options) -> DataFrame:
     return open_planner(spark, folder, **options).overseas
 
 
+def overseas_by_warehouse(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The same with one row per site and SKU, and two columns for each warehouse."""
+    overseas = open_planner(spark, folder, **options).overseas
+    return inventory.overseas_by_warehouse(overseas, inventory.overseas_warehouses(overseas))
+
+
 def snapshot_backfill(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Build the stock history as a recovery drill, and sum it up per snapshot and site.
 

@@ -3,7 +3,7 @@ SELECT source_row, snapshot_date,
     inbound_processing + inbound_shipped AS sent, inbound_receiving AS receiving,
     centre_transfer, centre_processing, sellable, available AS fba_available,
     coalesce(age_271_330, 0) + coalesce(age_331_365, 0) + coalesce(age_over_365, 0) AS long_term,
-    nullif(avg_7d, 'NaN') AS avg_7d, nullif(avg_15d, 'NaN') AS avg_15d,
-    nullif(avg_30d, 'NaN') AS avg_30d
+    {number(avg_7d)} AS avg_7d, {number(avg_15d)} AS avg_15d,
+    {number(avg_30d)} AS avg_30d
 FROM fba_stock
 WHERE NOT contains(warehouse, 'MX_FBA') AND NOT contains(coalesce(msku, ''), 'amzn')

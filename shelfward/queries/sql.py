@@ -24,6 +24,7 @@ SNIPPETS = {
         "@, '[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}'), '/', '-'), '^0000', 'x'), '%Y-%m-%d')::DATE"
     ),
     "day_count": r"TRY_CAST(regexp_extract(@, '^ *([0-9]{1,4})(\.[0-9]+)? *$', 1) AS INTEGER)",
+    "number": "if(isnan(@), NULL, @)",
     "shop_site": "regexp_replace(regexp_replace(@, '_FBA$', ''), ':EU$', ':DE')",
     "total": "coalesce(sum(@), 0)::BIGINT",
     "whole_units": "if(round(@, 6) > 0 AND round(@, 6) < 1, 1, trunc(round(@, 6)))::BIGINT",

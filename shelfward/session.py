@@ -12,6 +12,20 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing depends on these for its results.
+_TUNING = {
+    # Split hot join keys even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One plan compiles more classes than the default cache holds, and stages share most of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Sizing is left to the deployment."""
+    return SparkSession.builder.appName("shelfward").config(map=_TUNING)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and which outlives them.

@@ -1,35 +1,86 @@
 """CSV as spreadsheets and ERP systems write it: a header line, doubled quotes, multi-line cells."""
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
-MALFORMED_LINE = "_malformed_line"
+from shelfward.functions.sql import contains_any, literal, one_of
+from shelfward.operators.relational import summarize
+from shelfward.sources.schemas import Field, MissingColumns
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_FILES = "*.{csv,csv.gz}"
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def read_csv_texts(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The UTF-8 ``.csv`` files of one export as text columns, named by their headers.
+def read_csv_texts(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
+    """These fields of the UTF-8 ``.csv`` files in a folder, as text.
 
-    A file whose headers differ from the others' fails the job rather than being misread. A line with
-    too few or too many cells is also kept whole in the column :data:`MALFORMED_LINE`. Line ends are
-    detected, and normalised inside cells too, unless ``line_end`` names them.
+    Each file is read by its own header line, where a field goes by its name or its source header.
+    Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells.
 
     Cells may hold line breaks, so files cannot be split: a large export should come in many files.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, pathGlobFilter="*.{csv,csv.gz}"
-    )
-    headers = reader.csv(str(folder), lineSep=line_end).columns
-    schema = StructType([StructField(name, StringType()) for name in [*headers, MALFORMED_LINE]])
-    return reader.csv(str(folder), schema, columnNameOfCorruptRecord=MALFORMED_LINE)
+    layouts = _files_by_header_line(spark, folder, fields)
+    if not layouts:
+        raise FileNotFoundError(f"{folder} has no CSV files")
+    readers = [
+        _read_layout(spark, folder, fields, header_line, files if len(layouts) > 1 else None)
+        for header_line, files in layouts.items()
+    ]
+    return reduce(DataFrame.union, readers)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write the rows in the same dialect to a folder that must not exist yet."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(str(folder))
+    rows.write.options(**_DIALECT).csv(str(folder), header=True, lineSep="\n")
+
+
+def _files_by_header_line(
+    spark: SparkSession, folder: str, fields: Sequence[Field]
+) -> dict[str, list[str]]:
+    """Group the files by their first line that names a field, or under '' if none does."""
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES)
+    names = [name for field in fields for name in (field.name, field.header) if name]
+    candidates = lines.where(f"_metadata.file_block_start = 0 AND {contains_any('value', names)}")
+    numbered = candidates.selectExpr("_metadata.file_path", "*", "monotonically_increasing_id() AS n")
+    header_lines = dict(summarize(numbered, ["file_path"], "min_by(value, n)").collect())
+    layouts = {}
+    listing = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_FILES)
+    for (file,) in listing.selectExpr("_metadata.file_path").collect():
+        layouts.setdefault(header_lines.get(file, ""), []).append(file)
+    return layouts
+
+
+def _read_layout(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[Field],
+    header_line: str,
+    only_files: list[str] | None,
+) -> DataFrame:
+    headers = [cell.strip() for cell in next(csv.reader([header_line.lstrip(_BYTE_ORDER_MARK)]))]
+    if missing := [f.header or f.name for f in fields if not {f.name, f.header} & set(headers)]:
+        raise MissingColumns(only_files[0] if only_files else folder, missing)
+
+    cells = [f"cell{place}" for place in range(len(headers))]
+    rows = spark.read.options(**_DIALECT).csv(
+        str(folder),
+        schema=", ".join(f"{column} string" for column in [*cells, "malformed"]),
+        header=True,
+        multiLine=True,
+        # Naming the line end also keeps the parser from rewriting line breaks inside cells.
+        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+        columnNameOfCorruptRecord="malformed",
+        pathGlobFilter=_FILES,
+    )
+    if only_files:
+        rows = rows.where(one_of("_metadata.file_path", only_files))
+    dialect = ", ".join(literal(word) for option in _DIALECT.items() for word in option)
+    return rows.selectExpr(
+        *(f"cell{headers.index(f.name if f.name in headers else f.header)} AS {f.name}" for f in fields),
+        f"coalesce(malformed, to_csv(struct({', '.join(cells)}), map({dialect}))) AS raw_text",
+        "malformed IS NOT NULL AS is_malformed",
+    )

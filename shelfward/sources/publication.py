@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfward.functions.sql import identifier
+from shelfward.operators.relational import derive
 from shelfward.session import concurrently
 from shelfward.sources.folders import Folder
 
 MAIN_PART = "main"
 
+# Spark files an empty text in the same partition as null, so it is stored under this name.
+_EMPTY_TEXT = "'__EMPTY__'"
+
 
 class NotPublished(LookupError):
     """A table was asked for before the job that makes it has finished."""
@@ -42,7 +46,7 @@ class Publication:
         partition_by: Mapping[str, str] | None = None,
         part: str = MAIN_PART,
     ) -> None:
-        """Replace everything by these tables. ``partition_by`` names a column for some of them."""
+        """Replace everything by these tables. ``partition_by`` names a text column for some of them."""
         number, _ = self._current()
         columns = partition_by or {}
         writes = [partial(self._write, name, rows, columns.get(name)) for name, rows in tables.items()]
@@ -79,13 +83,18 @@ class Publication:
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> dict:
         folder = f"{table}/{uuid.uuid4().hex}"
+        entry = {"folder": folder, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
+        if partition_by:
+            rows = _swapped(rows, partition_by, "''", _EMPTY_TEXT)
         rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
-        return {"folder": folder, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
+        return entry
 
     def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['folder']}")
-        return rows.selectExpr(*map(identifier, schema.names)) if entry["partition_by"] else rows
+        if column := entry["partition_by"]:
+            rows = _swapped(rows, column, _EMPTY_TEXT, "''").selectExpr(*map(identifier, schema.names))
+        return rows
 
     def _current(self) -> tuple[int, dict]:
         releases = [name for name in self._releases.names() if name.endswith(".json")]
@@ -96,3 +105,7 @@ class Publication:
 
     def _release(self, number: int, tables: dict) -> None:
         self._releases.create_text(f"{number:010d}.json", json.dumps(tables, ensure_ascii=False))
+
+
+def _swapped(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
+    return derive(rows, **{column: f"if({column} = {old}, {new}, {column})"})
