@@ -21,6 +21,12 @@ def whole_units(quantity: str) -> str:
     return f"if({exact} > 0 AND {exact} < 1, 1L, {truncated(quantity)})"
 
 
+def whole_total(array: str, element: str, quantity: str) -> str:
+    """Add up a quantity over an array, whose entries it calls ``element``, then make it whole."""
+    added = f"(units, {element}) -> units + {quantity}"
+    return f"aggregate({array}, 0D, {added}, units -> {whole_units('units')})"
+
+
 def rounded_ratio(numerator: str, denominator: str) -> str:
     """A ratio to two decimals: 0 if a side is missing or the numerator is 0, null for x / 0."""
     return f"""CASE

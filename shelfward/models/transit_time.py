@@ -12,8 +12,8 @@ from shelfward.operators.relational import attach
 from shelfward.session import checkpointed
 from shelfward.vocabulary import LANE, LEGS, SHIPMENT
 
-# Where a lane has standard times, what is left to learn is how far its carrier and channel stray
-# from them. Where it has none, the whole duration has to come from channel and country.
+# Where a lane has standard times, what is left to learn is by what factor its carrier and channel
+# stray from them. Where it has none, the whole duration has to come from channel and country.
 _FEATURES = {
     "has_standard": "standard_days IS NOT NULL",
     "by_carrier": "carrier",
@@ -40,14 +40,15 @@ def predict_transit_times(
         *SHIPMENT,
         "intake_date",
         "actual_days",
-        "greatest(0D, coalesce(standard_days, 0) + correction) AS predicted_days",
+        "greatest(0D, expm1(log_standard + correction)) AS predicted_days",
     )
 
 
 def _described(journeys: DataFrame, standard_days: str) -> DataFrame:
     rows = journeys.selectExpr("*", f"{standard_days} AS standard_days").selectExpr(
         "*",
-        "actual_days - coalesce(standard_days, 0) AS error",
+        "log1p(coalesce(standard_days, 0)) AS log_standard",
+        "log1p(actual_days) - log_standard AS error",
         *(f"{value} AS {name}" for name, value in _FEATURES.items()),
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.quantities import whole_units
+from shelfward.functions.quantities import whole_total
 from shelfward.functions.sql import record
 from shelfward.operators.demand import demand_between
-from shelfward.operators.relational import derive, derive_once
+from shelfward.operators.relational import derive_once
 from shelfward.vocabulary import DO_NOT_SHIP, MODES
 
 TOTAL_NEED = f"({' + '.join(MODES)})"
@@ -38,9 +38,7 @@ def with_freight_needs(projected: DataFrame) -> DataFrame:
 
     Demand is added up over all of an item's stockouts, and only then made whole.
     """
-    exact = {f"_{mode}": _units(*_DAYS_SERVED[mode]) for mode in MODES}
-    whole = {mode: whole_units(f"_{mode}") for mode in MODES}
-    return derive(derive_once(projected, **exact), **whole).drop(*exact)
+    return derive_once(projected, **{mode: _units(*_DAYS_SERVED[mode]) for mode in MODES})
 
 
 def _units(first_day: str, last_day: str) -> str:
@@ -49,4 +47,4 @@ def _units(first_day: str, last_day: str) -> str:
         end_day=f"int(least({last_day} + 1L, curve_days))",
     )
     units = demand_between("steps", "period.first_day", "period.end_day")
-    return f"aggregate(transform(stockouts, run -> {period}), 0D, (sent, period) -> sent + {units})"
+    return whole_total(f"transform(stockouts, run -> {period})", "period", units)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.functions.quantities import truncated, whole_units
+from shelfward.functions.quantities import truncated, whole_total
 from shelfward.functions.sql import literal, record, total, totals, zero_filled
 from shelfward.operators.allocation import SHORTFALL
 from shelfward.operators.freight import MAY_SHIP, TOTAL_NEED
@@ -122,10 +122,9 @@ def expedite_candidates(outlook: DataFrame, inbound: DataFrame, as_of: date) ->
     at_risk = derive_once(walked, losses="spans").where("size(losses) > 0")
     at_risk = at_risk.selectExpr(*ITEM, "losses")
     # Every arrival opens a span, so the spans that begin before a load lands also end before it.
-    exposure = f"""aggregate(losses, 0D,
-        (units, loss) -> units + if(loss.day < datediff(eta, {today}), loss.lost, 0))"""
-    exposed = derive_once(attach(loads, at_risk, OFFER, "inner"), exposure=exposure)
-    saving = derive(exposed, saving=f"least(qty, {whole_units('exposure')})").where("saving > 0")
+    exposure = whole_total("losses", "loss", f"if(loss.day < datediff(eta, {today}), loss.lost, 0)")
+    exposed = attach(loads, at_risk, OFFER, "inner")
+    saving = derive_once(exposed, saving=f"least(qty, {exposure})").where("saving > 0")
     return summarize(
         saving,
         ["scenario", *SHIPMENT, "eta"],

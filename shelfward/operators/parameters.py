@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 
 from shelfward.functions.identifiers import shop_site_of
 from shelfward.functions.sql import all_present, choose
-from shelfward.operators.relational import attach, derive, first_per_key, summarize
+from shelfward.operators.relational import (
+    attach,
+    derive,
+    first_per_key,
+    first_wide_row_per_key,
+    summarize,
+)
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import ITEM, LISTING, SHOP_OFFER
 
@@ -43,8 +49,7 @@ def item_settings(shares: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
     Items with an incomplete key or without a positive horizon are left out.
     """
-    # Spark sorts these rows to aggregate them, which is fastest with the most telling key first.
-    first = first_per_key(with_shop_site(shares).where(all_present(ITEM)), ITEM[::-1])
+    first = first_wide_row_per_key(with_shop_site(shares).where(all_present(ITEM)), ITEM)
     return derive(
         first,
         horizon=_horizon(policy),

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.quantities import NEGLIGIBLE, denoised, whole_units
+from shelfward.functions.quantities import NEGLIGIBLE, denoised, whole_total, whole_units
 from shelfward.functions.sql import empty_array, literal, record
 from shelfward.operators.demand import HAS_SHARES, item_share
 from shelfward.operators.relational import derive, derive_once
@@ -156,7 +156,7 @@ def with_stockout_risk(projected: DataFrame, as_of: date) -> DataFrame:
         f"NOT {IS_PROJECTABLE} AS missing_input",
         "aggregate(stockouts, 0, (n, run) -> n + run.end_day - run.first_day) AS stockout_days",
         "coalesce(get(stockouts, 0).first_day, curve_days) AS first_stockout_day",
-        "aggregate(stockouts, 0D, (units, run) -> units + run.lost) AS lost",
+        f"{whole_total('stockouts', 'run', 'run.lost')} AS lost_units",
         "size(stockouts) AS episodes",
         f"if(size(stockouts) = 0, '{NO_STOCKOUT}', array_join({described}, '|')) AS episode_text",
-    ).selectExpr("* EXCEPT (lost)", f"{whole_units('lost')} AS lost_units")
+    )

@@ -21,7 +21,8 @@ from shelfward.operators.projection import (
     with_stockout_risk,
     with_stockouts,
 )
-from shelfward.operators.relational import attach
+from shelfward.operators.relational import attach, derive, spread
+from shelfward.operators.supply import with_supply
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import DO_NOT_SHIP, ITEM, MODES, NO, OFFER, POOLS, SHIP, YES, ZERO_SHARE
 
@@ -43,6 +44,17 @@ _DESCRIPTION = (
     "horizon",
     *(f"{mode}_{step}_days" for step in ("transit", "pack") for mode in MODES),
 )
+_STOCK_FIGURES = (
+    "credited_variance",
+    "reserved",
+    "pickup",
+    "reserved_total",
+    *RESERVED_BY_MODE,
+    "local_in_transit",
+    "ordered",
+    "produced",
+    *SALES_AVERAGES,
+)
 
 # An item that should ship but has no share of sales would silently never be restocked.
 _REPLENISH = f"""CASE
@@ -52,12 +64,14 @@ _REPLENISH = f"""CASE
     ELSE '{NO}' END"""
 
 
-def item_outlook(settings: DataFrame, supply: DataFrame, curves: DataFrame) -> DataFrame:
+def item_outlook(
+    settings: DataFrame, stock_rows: DataFrame, inbound_totals: DataFrame, curves: DataFrame
+) -> DataFrame:
     """Each plannable item with its offer's supply and its demand curve.
 
     The curves, being the widest, are joined last so that they never pass through a shuffle per item.
     """
-    return with_curves(settings.join(supply, list(OFFER), "left"), curves)
+    return with_curves(with_supply(spread(settings, OFFER), stock_rows, inbound_totals), curves)
 
 
 def replenishment_plan(
@@ -68,10 +82,14 @@ def replenishment_plan(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The plan for all scenarios, from an outlook whose settings include the catalog facts."""
-    risks = with_stockout_risk(with_stockouts(with_cover(outlook, policy)), as_of)
-    allocated = with_own_pool_allocation(with_pools(with_freight_needs(risks), pools))
+    # Columns that are only shown travel as one value, so no step has to copy them one by one.
+    shown = ", ".join([*_DESCRIPTION, *_STOCK_FIGURES])
+    packed = derive(outlook, shown=f"struct({shown})")
+    needs = with_freight_needs(with_stockouts(with_cover(packed, policy)))
+    allocated = with_own_pool_allocation(with_pools(needs, pools))
     complete = attach(allocated, overseas_by_warehouse(overseas, []), ["site", "sku"])
-    return complete.selectExpr(
+    unpacked = with_stockout_risk(complete, as_of).selectExpr(f"* EXCEPT ({shown})", "shown.*")
+    return unpacked.selectExpr(
         *ITEM,
         *_DESCRIPTION,
         f"{_REPLENISH} AS replenish",

@@ -48,6 +48,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "source_row
     return summarize(rows, keys, *(f"min_by({column}, {order}) AS {column}" for column in values))
 
 
+def first_wide_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same by ranking, which is faster than aggregating many text columns one by one.
+
+    Spark keeps only each task's best row per key before the shuffle, so hot keys are harmless here
+    too. The hash in front lets the sort compare numbers instead of texts.
+    """
+    listed = ", ".join(keys)
+    rank = f"row_number() OVER (PARTITION BY xxhash64({listed}), {listed} ORDER BY source_row)"
+    return derive(rows, _rank=rank).where("_rank = 1").drop("_rank")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to facts that have one row per key. The keys must have equal types.
 
@@ -65,6 +76,16 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*theirs.values())
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys at the full width of a shuffle, ahead of much work per row.
+
+    Adaptive execution merges partitions by their bytes, and would leave that work to a few tasks.
+    """
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Every row that shares its key with another, where null equals null.
 

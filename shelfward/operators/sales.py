@@ -5,13 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.sql import literal
+from shelfward.functions.sql import literal, record
+from shelfward.operators.demand import curve_length
 from shelfward.operators.inventory import SALES_AVERAGES, first_per_offer
 from shelfward.operators.relational import attach, derive, summarize
 from shelfward.vocabulary import LISTING, OFFER
 
 SALES_WINDOWS = (15, 30)
 
+# Recent sales say nothing about the time beyond a year, whatever an item's horizon.
+EXTRAPOLATED_DAYS = 365
+
 
 def with_recent_sales(items: DataFrame, fba_snapshot: DataFrame) -> DataFrame:
     """Add the offer's average daily sales, as 0 where they are unknown or negative."""
@@ -25,9 +29,8 @@ def recent_sales_shares(items: DataFrame, windows: Sequence[int] = SALES_WINDOWS
 
     Takes the items of one scenario with their recent sales. A null style is a style of its own.
     """
-    rates = ", ".join(f"struct({days} AS window_days, avg_{days}d AS item_rate)" for days in windows)
     sold = items.selectExpr(
-        *OFFER, "site", "listing", "style", "struct(style) AS style_key", f"inline(array({rates}))"
+        *OFFER, "site", "listing", "style", "struct(style) AS style_key", _per_window(windows)
     )
     listing = ["window_days", "site", "listing"]
     styles = summarize(sold, [*listing, "style_key"], "sum(item_rate) AS style_rate")
@@ -46,6 +49,24 @@ def recent_sales_shares(items: DataFrame, windows: Sequence[int] = SALES_WINDOWS
     )
 
 
+def selling_as_before(items: DataFrame, windows: Sequence[int] = SALES_WINDOWS) -> DataFrame:
+    """Scenarios such as ``sales15`` in which every item keeps its rate of the last 15 days.
+
+    Takes the items of one scenario with their recent sales, and gives them flat demand curves that
+    need no forecast and no shares.
+    """
+    flat = derive(
+        items.selectExpr("*", _per_window(windows)),
+        scenario="concat('sales', window_days)",
+        steps=f"array({record(first_day=0, end_day=EXTRAPOLATED_DAYS, rate='item_rate')})",
+        forecast_days=str(EXTRAPOLATED_DAYS),
+        manual_days="0",
+        style_share="1D",
+        sku_share="1D",
+    )
+    return derive(flat, curve_days=curve_length("horizon"))
+
+
 def forecast_vs_recent_sales(items: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """Each listing's forecast for the current month against its items' last 30 days of sales."""
     sold = summarize(items, LISTING, "count(*) AS item_count", "sum(avg_30d) AS recent_rate")
@@ -57,3 +78,8 @@ def forecast_vs_recent_sales(items: DataFrame, calendar: DataFrame, as_of: date)
         "recent_rate",
         "try_divide(daily_units, recent_rate) AS ratio",
     )
+
+
+def _per_window(windows: Sequence[int]) -> str:
+    rates = ", ".join(record(window_days=days, item_rate=f"avg_{days}d") for days in windows)
+    return f"inline(array({rates}))"

@@ -16,7 +16,7 @@ from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import NOT_DISPATCHED, OFFER, PICKUP, RECEIVING, SHIPPED
 
 _MOVEMENT = (*OFFER, "status", "eta", "qty")
-_STATUS_TOTALS = {
+_STATUSES = {
     "credited_variance": RECEIVING,
     "shipped": SHIPPED,
     "reserved": NOT_DISPATCHED,
@@ -57,34 +57,56 @@ def arrival_schedule(inbound: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def item_supply(stock_rows: DataFrame, movements: DataFrame, as_of: date) -> DataFrame:
-    """One row per offer that has a stock row or inbound lines, with that stock row's columns.
+def inbound_totals(movements: DataFrame, as_of: date) -> DataFrame:
+    """Per offer, the units by status, all dated units as ``arriving``, and its ``arrivals``.
 
-    ``opening`` is available plus credited stock, and null without a stock row: unknown stock is not
-    the same as none. ``arriving`` totals all dated inbound, overdue too, while ``arrivals`` maps
-    each day from the run date on to the units that land on it, so the calendar bounds its size.
+    ``arriving`` includes what is overdue. ``arrivals`` maps each day from the run date on to the
+    units that land on it, so the calendar bounds its size.
     """
+    by_status = {name: total("qty", f"status = '{code}'") for name, code in _STATUSES.items()}
     by_day = summarize(
         movements.where(all_present(OFFER)),
         [*OFFER, f"datediff(eta, {literal(as_of)}) AS day"],
         *totals("qty"),
-        *(f"{total('qty', f'status = {literal(s)}')} AS {name}" for name, s in _STATUS_TOTALS.items()),
+        *(f"{units} AS {name}" for name, units in by_status.items()),
         f"bool_or(status != '{RECEIVING}') AS has_inbound",
     )
-    by_offer = summarize(
+    return summarize(
         by_day,
         OFFER,
         f"{total('qty', 'day IS NOT NULL')} AS arriving",
         "map_from_entries(collect_list(struct(day, qty)) FILTER (WHERE day >= 0)) AS arrivals",
-        *totals(*_STATUS_TOTALS),
+        *totals(*_STATUSES),
         "bool_or(has_inbound) AS has_inbound",
     )
-    has_stock = "source_row IS NOT NULL"
-    offers = first_per_offer(stock_rows).join(by_offer, list(OFFER), "full")
+
+
+def item_supply(stock_rows: DataFrame, inbound: DataFrame) -> DataFrame:
+    """The supply of every offer that has a stock row or inbound lines.
+
+    ``opening`` is available plus credited stock. It is null without a stock row, because unknown
+    stock is not the same as none.
+    """
+    offers = _stock(stock_rows).join(inbound, list(OFFER), "full")
+    return _with_opening(offers.where("fba_available IS NOT NULL OR has_inbound"))
+
+
+def with_supply(items: DataFrame, stock_rows: DataFrame, inbound: DataFrame) -> DataFrame:
+    """Add the columns of :func:`item_supply` to items, of which an offer has one per scenario."""
+    stocked = items.join(_stock(stock_rows), list(OFFER), "left")
+    return _with_opening(stocked.join(inbound, list(OFFER), "left"))
+
+
+def _stock(stock_rows: DataFrame) -> DataFrame:
+    first = first_per_offer(stock_rows.drop("site")).drop("source_row")
+    return derive(first, fba_available="coalesce(fba_available, 0)")
+
+
+def _with_opening(offers: DataFrame) -> DataFrame:
     return derive(
-        offers.where(f"{has_stock} OR has_inbound"),
-        opening=f"if({has_stock}, coalesce(fba_available, 0) + coalesce(credited_variance, 0), NULL)",
-        credited_variance=f"if({has_stock}, coalesce(credited_variance, 0), 0)",
+        offers,
+        opening="fba_available + coalesce(credited_variance, 0)",
+        credited_variance="if(fba_available IS NULL, 0, coalesce(credited_variance, 0))",
         arrivals="coalesce(arrivals, map())",
         **{name: f"coalesce({name}, 0)" for name in ("arriving", "shipped", "reserved", "pickup")},
-    ).drop("source_row", "site", "has_inbound")
+    )

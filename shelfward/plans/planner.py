@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfward.functions.sql import literal
 from shelfward.operators import (
     allocation,
+    cover,
     demand,
     freight,
     freight_history,
@@ -76,6 +77,11 @@ class Planner:
     def fba_snapshot(self) -> DataFrame:
         return self.fba_stock.where(f"snapshot_date = {literal(self.as_of)}")
 
+    @cached_property
+    def on_hand(self) -> DataFrame:
+        """As much of the position as a projection needs, which takes no joins."""
+        return self.fba_snapshot.selectExpr("source_row", *OFFER, "fba_available", "long_term")
+
     @cached_property
     def own_stock(self) -> DataFrame:
         return inventory.normalize_product_stock(self.inputs["product_stock"], self.policy)
@@ -185,16 +191,21 @@ class Planner:
         from_transfers = stack(self.reservation_inbound, self.dispatched_inbound)
         return supply.line_movements(self.carried_lines, from_transfers, self.as_of, self.policy)
 
+    @cached_property
+    def inbound_totals(self) -> DataFrame:
+        return supply.inbound_totals(self.movements, self.as_of)
+
     @cached_property
     def supply(self) -> DataFrame:
-        return supply.item_supply(self.position, self.movements, self.as_of)
+        return supply.item_supply(self.position, self.inbound_totals)
 
     @cached_property
     def outlook(self) -> DataFrame:
-        """Items with their demand and just the supply that a projection needs."""
-        stock = self.fba_snapshot.selectExpr("source_row", *OFFER, "fba_available", "long_term")
-        offers = supply.item_supply(stock, self.movements, self.as_of)
-        return recommendations.item_outlook(self.item_settings, offers, self.curves)
+        return self._outlook(self.item_settings, self.on_hand)
+
+    @cached_property
+    def covered(self) -> DataFrame:
+        return cover.with_cover(self._outlook(self.item_settings, self.position), self.policy)
 
     @cached_property
     def projected(self) -> DataFrame:
@@ -215,7 +226,10 @@ class Planner:
     @cached_property
     def plan(self) -> DataFrame:
         settings = parameters.with_catalog_facts(self.item_settings, self.inputs["offer_catalog"])
-        outlook = recommendations.item_outlook(settings, self.supply, self.curves)
+        outlook = self._outlook(settings, self.position)
         return recommendations.replenishment_plan(
             outlook, self.pools, self.overseas, self.as_of, self.policy
         )
+
+    def _outlook(self, settings: DataFrame, stock_rows: DataFrame) -> DataFrame:
+        return recommendations.item_outlook(settings, stock_rows, self.inbound_totals, self.curves)

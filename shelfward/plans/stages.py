@@ -124,7 +124,8 @@ def publish_plan(run: Run) -> Publication:
     )
     outlook = recommendations.item_outlook(
         parameters.item_settings(shares, run.policy),
-        supply.item_supply(inventory.read("position"), movements, run.as_of),
+        inventory.read("position"),
+        supply.inbound_totals(movements, run.as_of),
         planner.curves,
     )
     pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.sql import literal
 from shelfward.operators import freight_history, sales
+from shelfward.operators.freight import with_freight_needs
+from shelfward.operators.projection import with_stockout_risk, with_stockouts
+from shelfward.operators.supply import with_supply
 from shelfward.queries import open_planner
+from shelfward.vocabulary import ITEM, MODES
 
 
 def recent_sales_shares(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -14,6 +18,19 @@ def recent_sales_shares(spark: SparkSession, folder: str, **options) -> DataFram
     return sales.recent_sales_shares(sales.with_recent_sales(items, planner.fba_snapshot))
 
 
+def recent_sales_freight(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Stockouts and freight needs if every offer keeps selling as in the last 15 or 30 days.
+
+    This needs no forecast, so it also covers the offers that planners have not forecast.
+    """
+    planner = open_planner(spark, folder, **options)
+    offers = planner.item_settings.where(f"scenario = {literal(planner.policy.base_scenario)}")
+    sold = sales.with_recent_sales(offers, planner.fba_snapshot)
+    outlook = sales.selling_as_before(with_supply(sold, planner.on_hand, planner.inbound_totals))
+    needs = with_freight_needs(with_stockout_risk(with_stockouts(outlook), planner.as_of))
+    return needs.selectExpr(*ITEM, "item_rate", "first_stockout_day", "lost_units", *MODES)
+
+
 def forecast_vs_recent_sales(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each listing's forecast for this month against its sales of the last 30 days."""
     planner = open_planner(spark, folder, **options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import lines, supply
+from shelfward.operators import checks, lines, supply
 from shelfward.operators.shipments import with_handling
 from shelfward.plans.stages import merge_dispatched, publish_all_inbound, publish_inbound
 from shelfward.queries import open_planner, trial_run
@@ -37,8 +37,12 @@ def inspection_rules(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def order_shipments(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Every freight order's shipments. The inbound stage rejects the orders that cannot be split."""
-    return open_planner(spark, folder, **options).shipments
+    """Every freight order's shipments. Orders that cannot be split are written out as rejects."""
+    run = trial_run(spark, folder, **options)
+    planner = run.planner()
+    unequal = checks.unequal_order_lists(planner.inputs["shipment_headers"])
+    run.rejects("shipments").publish({"unequal_order_lists": unequal})
+    return planner.shipments
 
 
 def shipment_etas(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -72,6 +76,11 @@ def receiving_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     return open_planner(spark, folder, **options).receiving_summary
 
 
+def held_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The lines of the shipments that customs holds."""
+    return lines.held_lines(open_planner(spark, folder, **options).active_lines)
+
+
 def held_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The units per offer that customs keeps out of supply."""
     planner = open_planner(spark, folder, **options)

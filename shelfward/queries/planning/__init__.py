@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.operators import cover, projection
-from shelfward.operators.recommendations import item_outlook
 from shelfward.operators.scenarios import COMPARED
 from shelfward.plans.stages import plan_from_inputs, run_all
 from shelfward.queries import open_planner, trial_run
@@ -19,10 +18,7 @@ def item_supply(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def days_of_cover(spark: SparkSession, folder: str, **options) -> DataFrame:
     """How many days of demand each item's stock covers: on hand, with inbound, and with local."""
-    planner = open_planner(spark, folder, **options)
-    outlook = item_outlook(planner.item_settings, planner.supply, planner.curves)
-    covered = cover.with_cover(outlook, planner.policy)
-    return covered.selectExpr(*ITEM, *cover.COVER_COLUMNS)
+    return open_planner(spark, folder, **options).covered.selectExpr(*ITEM, *cover.COVER_COLUMNS)
 
 
 def projected_inventory(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -1,8 +1,12 @@
+from calendar import monthrange
 from datetime import date
 
-from shelfward import Policy
+from shelfward import Planner, Policy
 from shelfward.operators import demand, parameters
-from tests.builders import planner_over, values
+from shelfward.queries import history, open_planner
+from shelfward.vocabulary import OFFER
+from tests.builders import planner_over, table, values
+from tests.comparison import assert_same_rows
 
 LISTING = {"scenario": "base", "site": "US", "listing": "L"}
 ITEM = LISTING | {"shop": "A", "sku": "k", "msku": "m", "style_share": 1.0, "sku_share": 1.0}
@@ -59,6 +63,30 @@ def test_the_policy_supplies_defaults(spark):
     assert thresholds == [(40, 5, 25, 45)]
 
 
+def test_planning_on_recent_sales_equals_planning_on_a_flat_forecast_of_them(spark, messy_inputs):
+    result = history.recent_sales_freight(spark, messy_inputs)
+    planner = open_planner(spark, messy_inputs)
+    base = planner.item_settings.where("scenario = 'base'").drop("scenario", "source_row")
+    shares = [
+        item.asDict() | {"listing": str(number), "style_share": 1, "sku_share": 1}
+        | {"horizon": min(item.horizon, 365)}
+        for number, item in enumerate(result.join(base, list(OFFER)).collect())
+    ]
+    forecasts = [
+        item | {"month": date(year, n, 1), "monthly_units": item["item_rate"] * monthrange(year, n)[1]}
+        for item in shares
+        for year in (2026, 2027)
+        for n in range(1, 13)
+    ]
+    inputs = planner.inputs.replace(
+        offer_shares=table(spark, "offer_shares", *shares),
+        listing_forecasts=table(spark, "listing_forecasts", *forecasts),
+    )
+    assert len(shares) == 2 * base.count()
+    figures = result.drop("item_rate")
+    assert_same_rows(figures, Planner(inputs).assessed.select(figures.columns))
+
+
 def test_every_settings_row_is_planned_or_explained(spark):
     shares = [
         ITEM | {"horizon": 9},

@@ -46,6 +46,7 @@ TIDY_INPUTS = {
     "shipment_lines": [
         _PRODUCT | {"order_id": "O", "shipment_id": "FBA1", "warehouse": "A:JP_FBA", "qty": 200}
     ],
+    "tracking_log": [{"raw_id": "FBA1", "channel": "海运", "intake_text": str(TODAY)}],
     "logistics_settings": [
         {"sheet": "lanes", "country": "JP", "channel": "海运", "region": "非美国"}
         | {"leg1": "3", "leg2": "10", "leg3": "2"},
