@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfward COMMAND``, or ``spark-submit`` with the same arguments."""
+"""The command line, for ``python -m shelfward COMMAND`` and for ``spark-submit``."""
 
 import argparse
 import inspect
@@ -68,7 +68,9 @@ def ready_made_queries() -> dict[str, Callable]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfward", description="Replenishment planning on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="shelfward", description="Replenishment planning on Spark."
+    )
     parser.set_defaults(date=date.today(), policy=DEFAULT_POLICY, lenient=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -176,7 +178,9 @@ def _follow(run: Run, args: argparse.Namespace) -> None:
         sources = [stream("shipment_lines"), planner.shipments]
     elif args.table == "shipment-etas":
         table = ShipmentEtas(spark, args.output)
-        sources = [stream("tracking_log"), stream("inspections"), planner.shipments, planner.settings]
+        sources = [
+            stream("tracking_log"), stream("inspections"), planner.shipments, planner.settings
+        ]
     else:
         kind = LatestStock if args.table == "latest-stock" else StockAlerts
         table, sources = kind(spark, args.output, run.policy), [stream("fba_stock")]

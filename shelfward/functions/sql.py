@@ -16,7 +16,7 @@ def literal(value: str | int | date) -> str:
 
 
 def identifier(name: str) -> str:
-    """A reference to a column whose name may hold any character."""
+    """A column name quoted so that it may hold any character."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -28,7 +28,9 @@ def predict_sales_rates(fba_stock: DataFrame, target: date) -> DataFrame:
     ``last_rate`` is the week before's, and ``actual_rate`` the truth if its snapshot is there yet.
     """
     last = literal(target - timedelta(days=SNAPSHOT_INTERVAL_DAYS))
-    readings = first_per_offer(fba_stock.where(f"snapshot_date <= {literal(target)}"), "snapshot_date")
+    readings = first_per_offer(
+        fba_stock.where(f"snapshot_date <= {literal(target)}"), "snapshot_date"
+    )
     next_week = f"""PARTITION BY {", ".join(OFFER)} ORDER BY snapshot_date RANGE
         BETWEEN {SNAPSHOT_INTERVAL_DAYS} FOLLOWING AND {SNAPSHOT_INTERVAL_DAYS} FOLLOWING"""
     weeks = readings.where("avg_7d >= 0").selectExpr(
@@ -45,5 +47,8 @@ def predict_sales_rates(fba_stock: DataFrame, target: date) -> DataFrame:
     training = described.where(f"date_add(snapshot_date, {SNAPSHOT_INTERVAL_DAYS}) <= {last}")
     cases = described.where(f"snapshot_date = {last}")
     return with_correction(training.where("error IS NOT NULL"), cases, prior_rows=0.1).selectExpr(
-        *OFFER, "last_rate", "actual_rate", "greatest(0D, expm1(level + correction)) AS predicted_rate"
+        *OFFER,
+        "last_rate",
+        "actual_rate",
+        "greatest(0D, expm1(level + correction)) AS predicted_rate",
     )

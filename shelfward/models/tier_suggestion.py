@@ -33,9 +33,12 @@ def suggest_tiers(
     )
     label = choose("tier", {tier: number for number, tier in enumerate(tiers)})
     offers = first_per_key(
-        base.selectExpr(*OFFER, "source_row", f"{label} AS label", "style_share", "sku_share"), OFFER
+        base.selectExpr(*OFFER, "source_row", f"{label} AS label", "style_share", "sku_share"),
+        OFFER,
+    )
+    history = summarize(
+        fba_stock, OFFER, *(f"{v} AS {name}" for name, v in _STOCK_FEATURES.items())
     )
-    history = summarize(fba_stock, OFFER, *(f"{v} AS {name}" for name, v in _STOCK_FEATURES.items()))
     # A tree can tell -1, which stands for unknown, from every real value.
     described = checkpointed(
         offers.join(history, list(OFFER), "left").selectExpr(
@@ -45,7 +48,8 @@ def suggest_tiers(
             *(f"coalesce({feature}, -1) AS {feature}" for feature in _FEATURES),
         )
     )
-    described = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(described)
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    described = assembler.transform(described)
     training, cases = described.where("is_example"), described.where("NOT is_example")
     if training.isEmpty():
         predicted = cases.selectExpr("*", "0 AS prediction")

@@ -25,7 +25,7 @@ _FEATURES = {
 def predict_transit_times(
     journeys: DataFrame, lanes: DataFrame, cutoff: date, as_of: date
 ) -> DataFrame:
-    """``predicted_days`` for journeys begun from ``cutoff`` on, learned from deliveries before it."""
+    """``predicted_days`` for journeys begun from ``cutoff`` on, learned from earlier deliveries."""
     standards = lanes.selectExpr(*LANE, f"{' + '.join(LEGS)} AS standard")
     known = checkpointed(
         attach(journeys.where("intake_date IS NOT NULL"), standards, LANE).selectExpr(

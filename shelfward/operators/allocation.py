@@ -35,7 +35,7 @@ def with_pools(items: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def with_own_pool_allocation(items: DataFrame) -> DataFrame:
-    """Serve express, then air, then sea from the own pool, and flag where another site could lend."""
+    """Serve express, then air, then sea from the own pool, and flag where others could lend."""
     columns = {}
     for mode in MODES:
         left = f"greatest(0, own_pool - {_faster_needs(mode)})"
@@ -158,7 +158,9 @@ def cross_site_borrowing(items: DataFrame, pools: DataFrame) -> DataFrame:
     borrower = f"CAST(array_position(state.balances, {lowest}) AS INT) - 1"
     lender = f"CAST(array_position(state.balances, {highest}) AS INT) - 1"
     qty = f"least(-{lowest}, {highest})"
-    move = record(step="step", from_site=f"{names}[{lender}]", to_site=f"{names}[{borrower}]", qty=qty)
+    move = record(
+        step="step", from_site=f"{names}[{lender}]", to_site=f"{names}[{borrower}]", qty=qty
+    )
     change = f"CASE i WHEN {borrower} THEN {qty} WHEN {lender} THEN -{qty} ELSE 0 END"
     before = record(
         balances=f"array({balances})",

@@ -143,7 +143,7 @@ def plan_key_conflicts(items: DataFrame, receiving_summary: DataFrame) -> DataFr
 
 
 def share_sum_audit(items: DataFrame) -> DataFrame:
-    """Listings whose items' shares are incomplete or don't add up, so demand is lost or inflated."""
+    """Listings whose shares are incomplete or do not add up, so demand is lost or inflated."""
     lowest, highest = SHARE_TOTAL_RANGE
     return summarize(
         items,

@@ -75,7 +75,9 @@ def manual_schedules(forecasts: DataFrame) -> DataFrame:
         segments.append(record(segment=n, rate=f"rate_{n}", days=f"length_{n}", first_day=elapsed))
         elapsed += f" + length_{n}"
     return derive_once(first_cells, **lengths).selectExpr(
-        *LISTING, f"filter(array({', '.join(segments)}), s -> s.days > 0) AS segments", f"{elapsed} AS manual_days"
+        *LISTING,
+        f"filter(array({', '.join(segments)}), s -> s.days > 0) AS segments",
+        f"{elapsed} AS manual_days",
     )
 
 
@@ -97,7 +99,9 @@ def listing_curves(calendar: DataFrame, schedules: DataFrame) -> DataFrame:
         "CAST(sum(days) AS INT) AS forecast_days",
     )
     segment = record(first_day="s.first_day", end_day="s.first_day + s.days", rate="s.rate")
-    rest = record(first_day="greatest(m.first_day, manual_days)", end_day="m.end_day", rate="m.rate")
+    rest = record(
+        first_day="greatest(m.first_day, manual_days)", end_day="m.end_day", rate="m.rate"
+    )
     overlaid = f"""concat(
         transform(segments, s -> {segment}),
         transform(filter(months, m -> m.end_day > manual_days), m -> {rest}))"""

@@ -11,10 +11,10 @@ from shelfward.vocabulary import DO_NOT_SHIP, MODES
 TOTAL_NEED = f"({' + '.join(MODES)})"
 MAY_SHIP = f"NOT ship_policy <=> '{DO_NOT_SHIP}'"
 
-# The first and last day, both included, on which each mode serves the stockout `run`. Every day goes
-# to the cheapest mode that lands in time. As a safety margin, cover runs through `run.end_day`, the
-# first day back in stock, and a day further if express does it alone. A stockout that begins before
-# express could land and is over before air could is not worth a shipment.
+# The first and last day, both included, on which each mode serves the stockout `run`. Every day
+# goes to the cheapest mode that lands in time. As a safety margin, cover runs through
+# `run.end_day`, the first day back in stock, and a day further if express does it alone. A stockout
+# that begins before express could land and is over before air could is not worth a shipment.
 _DAYS_SERVED = {
     "express": (
         "greatest(run.first_day, express_day + 1L)",

@@ -61,7 +61,7 @@ def normalize_fba_stock(fba_stock: DataFrame, policy: Policy = DEFAULT_POLICY) -
 
 
 def first_per_offer(stock: DataFrame, *within: str) -> DataFrame:
-    """Each fully identified offer's first stock row. Later rows are corrections that don't count."""
+    """Each fully identified offer's first stock row. Later ones repeat it and do not count."""
     return first_per_key(stock.where(all_present(OFFER)), [*OFFER, *within])
 
 
@@ -139,7 +139,7 @@ def local_stock_pools(own_stock: DataFrame) -> DataFrame:
 def overseas_position(
     own_stock: DataFrame, transfer_lines: DataFrame, settings: LogisticsSettings
 ) -> DataFrame:
-    """Per overseas warehouse with a site and SKU, the ``stock`` held and the units picked for it."""
+    """Per mapped overseas warehouse and SKU, the ``stock`` held and the units picked for it."""
     held = own_stock.where("kind = 'overseas'")
     picked = transfer_lines.where(
         f"{IS_RESERVATION} AND pick_status = '{PICKED}' AND NOT {is_fba('to_warehouse')}"
@@ -154,7 +154,7 @@ def overseas_position(
 
 
 def overseas_warehouses(overseas: DataFrame) -> list[str]:
-    """The warehouses in an overseas position, sorted. Each is a row of a hand-kept settings sheet."""
+    """The warehouses in an overseas position, sorted. Each is a row of the hand-kept settings."""
     return sorted(name for (name,) in overseas.selectExpr("warehouse").distinct().collect())
 
 

@@ -87,7 +87,7 @@ def held_summary(held: DataFrame) -> DataFrame:
 
 
 def overdue_detail(lines: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Moving lines that should have arrived; ``counted`` if grace brings them back into the plan."""
+    """Moving lines that should have arrived; ``counted`` if grace keeps them in the plan."""
     return lines.where(f"handling = 'moving' AND eta < {literal(as_of)}").selectExpr(
         *SHIPMENT,
         "status",

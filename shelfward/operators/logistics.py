@@ -46,7 +46,7 @@ def tracking_milestones(entries: DataFrame, settings: LogisticsSettings) -> Data
 
 
 def inspection_entries(inspections: DataFrame) -> DataFrame:
-    """The customs register with each row's ``shipment_id``, ``answer`` and ``override_eta`` read."""
+    """The customs register with each row's ``shipment_id``, ``answer`` and ``override_eta``."""
     return derive(
         inspections,
         shipment_id=mentioned_shipment_id("raw_id"),

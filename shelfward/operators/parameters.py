@@ -31,7 +31,7 @@ def with_catalog_facts(offers: DataFrame, catalog: DataFrame) -> DataFrame:
 def cross_site_labels(shares: DataFrame) -> DataFrame:
     """Per scenario and SKU, how each site ranks the product, such as ``DE：长尾;US：短尾``."""
     labels = [
-        f"nullif(array_join(sort_array(collect_set(concat(site, '：', {column}))), ';'), '') AS {name}"
+        f"nullif(array_join(sort_array(collect_set(site || '：' || {column})), ';'), '') AS {name}"
         for name, column in LABELS.items()
     ]
     return summarize(shares, ["scenario", "sku"], *labels)

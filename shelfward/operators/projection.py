@@ -43,6 +43,9 @@ SPAN_CLOSING = f"greatest(0D, {_LINE_END})"
 SPAN_LOSS = f"(greatest(0D, -{_FIRST_BALANCE}) + greatest(0D, -{_LINE_END}))"
 
 _RUN = "first_day INT, end_day INT, lost DOUBLE"
+_EPISODE_TEXT = (
+    "concat_ws('|', {start_date} || '   ' || {end_date}, {days}, {lost_units}, {start_day})"
+)
 
 
 def walk_spans(
@@ -50,8 +53,8 @@ def walk_spans(
 ) -> DataFrame:
     """Walk each item's spans in order, and add the array ``name`` of a struct ``value`` per span.
 
-    ``fields`` declares the struct. Spans that fail ``where`` are skipped, and so are all spans of an
-    item that cannot be projected.
+    ``fields`` declares the struct. Spans that fail ``where`` are skipped, and so are all spans of
+    an item that cannot be projected.
     """
     turning_points = "array_union(steps.first_day, array_append(map_keys(arrivals), curve_days))"
     prepared = derive_once(
@@ -94,7 +97,9 @@ def with_stockouts(outlook: DataFrame) -> DataFrame:
     walked = walk_spans(outlook, "_dry", _RUN, stretch, where=SPAN_RUNS_DRY)
 
     last = "try_element_at(runs, -1)"
-    longer = record(first_day=f"{last}.first_day", end_day="next.end_day", lost=f"{last}.lost + next.lost")
+    longer = record(
+        first_day=f"{last}.first_day", end_day="next.end_day", lost=f"{last}.lost + next.lost"
+    )
     joined = f"""aggregate(_dry, {empty_array(_RUN)}, (runs, next) -> if(
         {last}.end_day = next.first_day,
         array_append(slice(runs, 1, size(runs) - 1), {longer}),
@@ -108,7 +113,9 @@ def daily_projection(outlook: DataFrame) -> DataFrame:
         outlook,
         "spans",
         "first_day INT, end_day INT, rate DOUBLE, balance DOUBLE",
-        record(first_day="span.first_day", end_day="span_end", rate="span.rate", balance=_FIRST_BALANCE),
+        record(
+            first_day="span.first_day", end_day="span_end", rate="span.rate", balance=_FIRST_BALANCE
+        ),
     )
     days = spans.selectExpr(*ITEM, "arrivals", "inline_outer(spans)").selectExpr(
         "*", "explode(sequence(first_day, end_day - 1)) AS day"
@@ -149,8 +156,8 @@ def with_stockout_risk(projected: DataFrame, as_of: date) -> DataFrame:
 
     An item that never runs out has its curve's length as ``first_stockout_day``.
     """
-    layout = "concat_ws('|', {start_date} || '   ' || {end_date}, {days}, {lost_units}, {start_day})"
-    described = f"transform(stockouts, run -> {layout.format(**episode_fields('run', as_of))})"
+    episode = _EPISODE_TEXT.format(**episode_fields("run", as_of))
+    described = f"transform(stockouts, run -> {episode})"
     return projected.selectExpr(
         "*",
         f"NOT {IS_PROJECTABLE} AS missing_input",

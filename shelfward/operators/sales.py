@@ -6,16 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfward.functions.sql import literal, record
-from shelfward.operators.demand import curve_length
 from shelfward.operators.inventory import SALES_AVERAGES, first_per_offer
 from shelfward.operators.relational import attach, derive, summarize
 from shelfward.vocabulary import LISTING, OFFER
 
 SALES_WINDOWS = (15, 30)
 
-# Recent sales say nothing about the time beyond a year, whatever an item's horizon.
-EXTRAPOLATED_DAYS = 365
-
 
 def with_recent_sales(items: DataFrame, fba_snapshot: DataFrame) -> DataFrame:
     """Add the offer's average daily sales, as 0 where they are unknown or negative."""
@@ -55,16 +51,14 @@ def selling_as_before(items: DataFrame, windows: Sequence[int] = SALES_WINDOWS)
     Takes the items of one scenario with their recent sales, and gives them flat demand curves that
     need no forecast and no shares.
     """
-    flat = derive(
+    return derive(
         items.selectExpr("*", _per_window(windows)),
         scenario="concat('sales', window_days)",
-        steps=f"array({record(first_day=0, end_day=EXTRAPOLATED_DAYS, rate='item_rate')})",
-        forecast_days=str(EXTRAPOLATED_DAYS),
-        manual_days="0",
+        steps=f"array({record(first_day=0, end_day='horizon', rate='item_rate')})",
+        curve_days="horizon",
         style_share="1D",
         sku_share="1D",
     )
-    return derive(flat, curve_days=curve_length("horizon"))
 
 
 def forecast_vs_recent_sales(items: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:

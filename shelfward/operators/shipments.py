@@ -36,7 +36,9 @@ def split_orders(headers: DataFrame) -> DataFrame:
     )
     # Sorting brought an order's repeated ids together, so they are dropped without a shuffle.
     is_first = "NOT piece.shipment_id <=> get(pieces, i - 1).shipment_id"
-    return orders.selectExpr("* EXCEPT (pieces)", f"inline(filter(pieces, (piece, i) -> {is_first}))")
+    return orders.selectExpr(
+        "* EXCEPT (pieces)", f"inline(filter(pieces, (piece, i) -> {is_first}))"
+    )
 
 
 def with_routes(shipments: DataFrame, settings: LogisticsSettings) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each offer has to sell: stock on the run date and the arrivals after it.
 
 Supply is summed from *movements*, rows of offer, ``status``, ``eta`` and ``qty``. An inbound line
-is one. So are credited units, which have the status "receiving" and no date: they are there already.
+is one. So are credited units, which have the status "receiving" and no date: they are there
+already.
 """
 
 from datetime import date
@@ -47,7 +48,7 @@ def line_movements(
 
 
 def arrival_schedule(inbound: DataFrame, as_of: date) -> DataFrame:
-    """Units due per offer and date. ``day`` counts from the run date and is negative for the past."""
+    """Units due per offer and date. ``day`` counts from the run date and may be negative."""
     keys = [*OFFER, "eta"]
     return summarize(
         inbound.where(all_present(keys)),

@@ -88,7 +88,7 @@ class Planner:
 
     @cached_property
     def reserved_units(self) -> DataFrame:
-        return inventory.reservations_by_mode(self.inputs["transfer_lines"], self.settings)
+        return inventory.reservations_by_mode(self._transfer_lines, self.settings)
 
     @cached_property
     def pools(self) -> DataFrame:
@@ -96,8 +96,7 @@ class Planner:
 
     @cached_property
     def overseas(self) -> DataFrame:
-        lines = self.inputs["transfer_lines"]
-        return inventory.overseas_position(self.own_stock, lines, self.settings)
+        return inventory.overseas_position(self.own_stock, self._transfer_lines, self.settings)
 
     @cached_property
     def position(self) -> DataFrame:
@@ -173,16 +172,16 @@ class Planner:
 
     @cached_property
     def stale_reservations(self) -> DataFrame:
-        return transfers.stale_reservations(self.reservations, self.inputs["transfer_lines"])
+        return transfers.stale_reservations(self.reservations, self._transfer_lines)
 
     @cached_property
     def reservation_inbound(self) -> DataFrame:
-        return inbound.reservation_inbound(self.reservations, self.inputs["transfer_lines"])
+        return inbound.reservation_inbound(self.reservations, self._transfer_lines)
 
     @cached_property
     def dispatched_inbound(self) -> DataFrame:
-        headers, lines = self.inputs["transfer_headers"], self.inputs["transfer_lines"]
-        return inbound.dispatched_inbound(headers, lines, self.policy)
+        headers = self.inputs["transfer_headers"]
+        return inbound.dispatched_inbound(headers, self._transfer_lines, self.policy)
 
     # Plan
 
@@ -231,5 +230,9 @@ class Planner:
             outlook, self.pools, self.overseas, self.as_of, self.policy
         )
 
+    @property
+    def _transfer_lines(self) -> DataFrame:
+        return self.inputs["transfer_lines"]
+
     def _outlook(self, settings: DataFrame, stock_rows: DataFrame) -> DataFrame:
         return recommendations.item_outlook(settings, stock_rows, self.inbound_totals, self.curves)

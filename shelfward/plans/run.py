@@ -69,7 +69,7 @@ class Run:
     strict: bool = True
 
     def planner(self, *tables: str) -> Planner:
-        """A planner over the run's inputs, after making sure the named tables have their columns."""
+        """A planner over the run's inputs, once the named tables prove to have all columns."""
         inputs = Inputs(self.spark, self.input_folder, self.as_of)
         inputs.verify(*tables)
         return Planner(inputs, self.policy)

@@ -70,17 +70,20 @@ def publish_inbound(run: Run) -> Publication:
         "transfer_lines",
         "logistics_settings",
     )
-    inputs, rules = planner.inputs, (run.as_of, run.policy)
+    inputs, as_of, policy = planner.inputs, run.as_of, run.policy
     with staging(run.spark) as stage:
         # Seven tables start from the active lines, so the largest join is done only once.
-        active = stage(lines.active_lines(stage(planner.inspected_shipments), planner.lines))
-        overdue, held = lines.overdue_detail(active, *rules), lines.held_lines(active)
+        shipments = stage(planner.inspected_shipments)
+        active = stage(lines.active_lines(shipments, planner.lines))
+        moving = shipment_inbound(active, as_of, policy)
+        overdue = lines.overdue_detail(active, as_of, policy)
+        held = lines.held_lines(active)
         return run.publish(
             "inbound",
             {
-                "inbound": stack(shipment_inbound(active, *rules), planner.reservation_inbound),
-                "receiving_detail": lines.receiving_detail(active, *rules),
-                "receiving_summary": lines.receiving_summary(active, *rules),
+                "inbound": stack(moving, planner.reservation_inbound),
+                "receiving_detail": lines.receiving_detail(active, as_of, policy),
+                "receiving_summary": lines.receiving_summary(active, as_of, policy),
                 "overdue_detail": overdue,
                 "overdue_summary": lines.overdue_summary(overdue),
                 "held_lines": held,
@@ -91,7 +94,7 @@ def publish_inbound(run: Run) -> Publication:
                 "unequal_order_lists": checks.unequal_order_lists(inputs["shipment_headers"]),
                 "missing_regions": checks.missing_regions(planner.shipments),
                 "missing_lead_times": checks.missing_lead_times(
-                    planner.shipment_etas, planner.reservations, planner.inspection_rules
+                    shipments, planner.reservations, planner.inspection_rules
                 ),
                 "missing_override_dates": checks.missing_override_dates(inputs["inspections"]),
             },
@@ -103,6 +106,7 @@ def merge_dispatched(run: Run) -> Publication:
     """Merge dispatched transfers into the run date's published ``inbound`` table.
 
     They form a part of their own, so a second merge replaces the first and no other row is touched.
+    Publishing the inbound tables anew drops that part, so this job has to follow each time.
     """
     output = run.output("inbound")
     columns = output.read("inbound").columns
@@ -129,10 +133,11 @@ def publish_plan(run: Run) -> Publication:
         planner.curves,
     )
     pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")
+    plan = recommendations.replenishment_plan(outlook, pools, overseas, run.as_of, run.policy)
     left_out = parameters.unplannable_items(shares, planner.forecast_months, run.policy)
     return run.publish(
         "plan",
-        {"plan": recommendations.replenishment_plan(outlook, pools, overseas, run.as_of, run.policy)},
+        {"plan": plan},
         checks={},
         notices={"unplannable_items": left_out},
         partition_by={"plan": "scenario"},
@@ -140,7 +145,7 @@ def publish_plan(run: Run) -> Publication:
 
 
 def publish_report(run: Run) -> Publication:
-    """Publish the ``main`` table, the ``comparisons`` by other scenario, and the inbound exceptions.
+    """Publish the ``main`` table, the scenario ``comparisons`` and the inbound exceptions.
 
     Rejects offers under several SKUs, which cannot be compared one to one.
     """

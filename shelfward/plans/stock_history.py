@@ -25,8 +25,8 @@ def backfill(
 ) -> list[date]:
     """Publish each snapshot from ``first`` to ``last``, oldest first, and return their dates.
 
-    A date counts as soon as it is written. Finished dates are skipped, so a stopped backfill resumes
-    where it was, unless ``replace`` asks for them again.
+    A date counts as soon as it is written. Finished dates are skipped, so a stopped backfill
+    resumes where it was, unless ``replace`` asks for them again.
     """
     inputs = Inputs(spark, input_folder, last)
     inputs.verify("fba_stock")

@@ -1,7 +1,7 @@
 """Ready-made results, each a function of a session and a folder of input tables.
 
-They also take the keyword options ``as_of`` and ``policy``. Beside most of them lies a ``.sql`` file
-that states the same result for DuckDB in the plainest way; see :mod:`shelfward.queries.sql`.
+They also take the keyword options ``as_of`` and ``policy``. Beside most of them lies a ``.sql``
+file that states the same result for DuckDB in the plainest way; see :mod:`shelfward.queries.sql`.
 """
 
 from datetime import date
@@ -14,6 +14,7 @@ from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.sources.folders import new_work_folder
 from shelfward.sources.inputs import Inputs
 
+# A fixed default keeps results repeatable. Jobs and the command line always pass their own date.
 DEFAULT_RUN_DATE = date(2026, 6, 10)
 
 

@@ -7,7 +7,8 @@ WITH needs AS (
     FROM needs
     LEFT JOIN site_pools USING (sku)
 ), draws AS (
-    SELECT *, greatest(0, least(needed, stocked) - greatest(needed - need, stocked - stock)) AS drawn
+    SELECT *,
+        greatest(0, least(needed, stocked) - greatest(needed - need, stocked - stock)) AS drawn
     FROM offered
 )
 SELECT scenario, shop_site, sku, msku, mode, need,

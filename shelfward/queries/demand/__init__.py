@@ -10,7 +10,9 @@ from shelfward.vocabulary import ITEM
 
 def share_parameters_job(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Run the parameters stage and return the enriched settings that it published."""
-    return publish_parameters(trial_run(spark, folder, **options)).read("shares").drop("source_file")
+    return publish_parameters(trial_run(spark, folder, **options)).read("shares").drop(
+        "source_file"
+    )
 
 
 def forecast_calendar(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -8,6 +8,6 @@ SELECT * REPLACE (
         {number(style_share)} AS style_share,
         {number(sku_share)} AS sku_share),
     shop || ':' || site AS shop_site,
-    row_number() OVER (PARTITION BY scenario, shop || ':' || site, sku, msku ORDER BY source_row) > 1
+    source_row > min(source_row) OVER (PARTITION BY scenario, shop || ':' || site, sku, msku)
         AS repeated
 FROM offer_shares

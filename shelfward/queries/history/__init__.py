@@ -57,7 +57,7 @@ def approx_transit_percentiles(spark: SparkSession, folder: str, **options) -> D
 
 
 def approx_distinct_shipped(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """How many different SKUs and shipments went to each country, monthly and overall, estimated."""
+    """Estimates of the different SKUs and shipments sent to each country, monthly and overall."""
     planner = open_planner(spark, folder, **options)
     return freight_history.distinct_shipped(planner.lines, planner.shipments)
 

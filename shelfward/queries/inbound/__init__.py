@@ -15,7 +15,7 @@ def inbound_job(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def dispatched_transfers_job(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The complete inbound table, after dispatched transfers were merged in and the merge retried."""
+    """The complete inbound table, after merging in dispatched transfers and retrying the merge."""
     run = trial_run(spark, folder, **options)
     publish_all_inbound(run)
     return merge_dispatched(run).read("inbound")

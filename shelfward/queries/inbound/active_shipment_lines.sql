@@ -2,7 +2,7 @@ SELECT order_id, shipment_id,
     CASE WHEN e.status = '入库中' THEN 'receiving' WHEN held THEN 'held' ELSE 'moving' END
         AS handling,
     e.status, method, shop_site, sku, msku, qty, variance, ship_date, arrived_date,
-    CASE WHEN handling = 'moving' AND override_eta IS NOT NULL THEN override_eta ELSE e.eta END AS eta
+    if(handling = 'moving' AND override_eta IS NOT NULL, override_eta, e.eta) AS eta
 FROM shipment_etas e
 JOIN order_shipments USING (order_id, shipment_id)
 LEFT JOIN cleaned_shipment_lines USING (order_id, shipment_id)

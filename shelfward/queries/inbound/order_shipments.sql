@@ -11,7 +11,8 @@ WITH orders_listed AS (
         ON b.sheet = 'carrier_aliases' AND b.lookup_key = {cleaned(h.carrier)}
 ), pieces AS (
     SELECT *, {cleaned(ids[i])} AS shipment_id, {cleaned(places[i])} AS centre
-    FROM (SELECT *, generate_subscripts(ids, 1) AS i FROM orders_listed WHERE len(ids) = len(places))
+    FROM (SELECT *, generate_subscripts(ids, 1) AS i FROM orders_listed)
+    WHERE len(ids) = len(places)
 )
 SELECT order_id, shipment_id, centre, country,
     CASE WHEN country = 'US' THEN lookup_value ELSE '非美国' END AS region, carrier, method, status,

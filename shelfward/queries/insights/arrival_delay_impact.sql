@@ -15,7 +15,8 @@ WITH RECURSIVE variants AS MATERIALIZED (
     UNION ALL
     SELECT f.source_row, f.delay_days, f.day, greatest(w.balance, 0) + f.arrivals - f.demand
     FROM walk w
-    JOIN flows f ON f.source_row = w.source_row AND f.delay_days = w.delay_days AND f.day = w.day + 1
+    JOIN flows f
+        ON f.source_row = w.source_row AND f.delay_days = w.delay_days AND f.day = w.day + 1
 ), risks AS (
     SELECT source_row, delay_days, count(*) FILTER (round(balance, 6) <= 0) AS dry_days,
         {whole_units(sum(greatest(-balance, 0)))} AS lost_units

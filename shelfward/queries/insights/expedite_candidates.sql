@@ -10,7 +10,8 @@ WITH loads AS (
     WHERE {as_of} + day < eta
     GROUP BY scenario, order_id, shipment_id, eta, shop_site, sku, msku, qty
 )
-SELECT scenario, order_id, shipment_id, eta, count(*) AS items_at_risk, {total(saving)} AS saved_units
+SELECT scenario, order_id, shipment_id, eta,
+    count(*) AS items_at_risk, {total(saving)} AS saved_units
 FROM savings
 WHERE saving > 0
 GROUP BY scenario, order_id, shipment_id, eta

@@ -6,7 +6,8 @@ WITH needs AS (
     GROUP BY scenario, sku
 ), covered AS (
     SELECT scenario, sku, need, {total(net_available)} AS local_stock,
-        {total(in_transit)} AS in_transit, {total(ordered)} AS ordered, {total(produced)} AS produced
+        {total(in_transit)} AS in_transit, {total(ordered)} AS ordered,
+        {total(produced)} AS produced
     FROM needs
     LEFT JOIN (SELECT * FROM product_stock_normalized WHERE kind = 'local') USING (sku)
     GROUP BY scenario, sku, need

@@ -1,6 +1,7 @@
 SELECT scenario, site,
     (row_number() OVER (
-        PARTITION BY scenario, site ORDER BY lost_units DESC, first_stockout_day, shop_site, sku, msku
+        PARTITION BY scenario, site
+        ORDER BY lost_units DESC, first_stockout_day, shop_site, sku, msku
     ))::INTEGER AS "position",
     shop_site, sku, msku, owner, lost_units, first_stockout_day, stockout_days
 FROM stockout_summary

@@ -12,7 +12,14 @@ from shelfward.vocabulary import ITEM, MODES, OFFER, SHOP_OFFER
 def item_supply(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each offer's opening stock, locked local stock and inbound units by status."""
     return open_planner(spark, folder, **options).supply.selectExpr(
-        *OFFER, "opening", "credited_variance", "coalesce(locked, 0) AS locked", "arriving", "shipped", "reserved", "pickup"
+        *OFFER,
+        "opening",
+        "credited_variance",
+        "coalesce(locked, 0) AS locked",
+        "arriving",
+        "shipped",
+        "reserved",
+        "pickup",
     )
 
 
@@ -43,7 +50,7 @@ def freight_split(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def replenishment_plan(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The whole plan for every scenario, straight from the inputs and without publishing anything."""
+    """The whole plan for every scenario, straight from the inputs, publishing nothing."""
     return open_planner(spark, folder, **options).plan
 
 

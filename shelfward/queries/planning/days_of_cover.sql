@@ -16,7 +16,8 @@ WITH curves AS (
 SELECT scenario, shop_site, sku, msku,
     if(unknown OR opening = 0, 0, on_hand)::INTEGER AS cover_on_hand,
     if(unknown OR (opening = 0 AND shipped = 0), 0, with_inbound)::INTEGER AS cover_fba,
-    if(unknown OR (opening = 0 AND shipped = 0 AND locked = 0), 0, with_locked)::INTEGER AS cover_all,
+    if(unknown OR (opening = 0 AND shipped = 0 AND locked = 0), 0, with_locked)::INTEGER
+        AS cover_all,
     cover_all - cover_fba AS cover_local,
     if(coalesce(opening, 0) = 0, 0, round_even(opening / nullif(cover_on_hand, 0) * 100, 0) / 100)
         AS implied_rate

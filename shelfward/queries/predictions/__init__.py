@@ -25,7 +25,7 @@ def sales_rate_model(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def inspection_risk_model(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The risk of a customs inspection for the shipments picked up since the start of last month."""
+    """The risk of a customs inspection for shipments picked up since the start of last month."""
     planner = open_planner(spark, folder, **options)
     cutoff = _start_of_last_month(planner.as_of)
     return score_inspection_risk(planner.shipments, planner.inspection_rules, cutoff)

@@ -17,7 +17,8 @@ _SPACE = r"[\t-\r\x85\pZ]"
 SNIPPETS = {
     "stripped": f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
     "cleaned": (
-        f"""regexp_extract(coalesce(@, ''), '(?s)^{_SPACE}*"*{_SPACE}*(.*?){_SPACE}*"*{_SPACE}*$', 1)"""
+        "regexp_extract(coalesce(@, ''), "
+        f"'(?s)^{_SPACE}*\"*{_SPACE}*(.*?){_SPACE}*\"*{_SPACE}*$', 1)"
     ),
     "date_in": (
         "try_strptime(regexp_replace(replace(regexp_extract("

@@ -18,6 +18,10 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One plan compiles more classes than the default cache holds, and stages share most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streams keep a row per offer or shipment, which should not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

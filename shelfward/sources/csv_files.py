@@ -45,7 +45,9 @@ def _files_by_header_line(
     lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES)
     names = [name for field in fields for name in (field.name, field.header) if name]
     candidates = lines.where(f"_metadata.file_block_start = 0 AND {contains_any('value', names)}")
-    numbered = candidates.selectExpr("_metadata.file_path", "*", "monotonically_increasing_id() AS n")
+    numbered = candidates.selectExpr(
+        "_metadata.file_path", "*", "monotonically_increasing_id() AS n"
+    )
     header_lines = dict(summarize(numbered, ["file_path"], "min_by(value, n)").collect())
     layouts = {}
     listing = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_FILES)
@@ -80,7 +82,10 @@ def _read_layout(
         rows = rows.where(one_of("_metadata.file_path", only_files))
     dialect = ", ".join(literal(word) for option in _DIALECT.items() for word in option)
     return rows.selectExpr(
-        *(f"cell{headers.index(f.name if f.name in headers else f.header)} AS {f.name}" for f in fields),
+        *(
+            f"cell{headers.index(f.name if f.name in headers else f.header)} AS {f.name}"
+            for f in fields
+        ),
         f"coalesce(malformed, to_csv(struct({', '.join(cells)}), map({dialect}))) AS raw_text",
         "malformed IS NOT NULL AS is_malformed",
     )

@@ -22,8 +22,8 @@ class Inputs:
     """Tables read by name with their declared schemas: ``inputs["fba_stock"]``.
 
     A table is either plain Parquet, ``NAME.parquet``, or a folder ``NAME`` published by an import
-    job. It is looked for in ``FOLDER/as_of=DATE`` first and then in ``FOLDER``, so daily exports can
-    pile up beside sheets that rarely change, and a run never touches the files of another date.
+    job. It is looked for in ``FOLDER/as_of=DATE`` first and then in ``FOLDER``, so daily exports
+    can pile up beside sheets that rarely change, and a run never touches the files of another date.
     """
 
     def __init__(
@@ -61,7 +61,9 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         if self._is_left_out(name):
             return empty_table(self.spark, name)
-        fields = fields_of(name, self._as_stored(name).columns if name == "listing_forecasts" else ())
+        fields = fields_of(
+            name, self._as_stored(name).columns if name == "listing_forecasts" else ()
+        )
         path = self._path(name)
         if path.endswith(".parquet"):
             return without_nan(self.spark.read.schema(ddl(fields)).parquet(path), fields)

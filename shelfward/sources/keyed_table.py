@@ -14,8 +14,8 @@ class KeyedTable:
     """One row per key, where an update costs as much as the rows it changes.
 
     Each update is published as a part of its own under a rising revision number, and the newest
-    revision of a key wins on reading. When there are ``max_parts`` parts, the next update folds them
-    into one. Keys must not be null.
+    revision of a key wins on reading. When there are ``max_parts`` parts, the next update folds
+    them into one. Keys must not be null.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = 8):
@@ -30,7 +30,7 @@ class KeyedTable:
         return max(map(int, self._publication.parts(_ROWS)), default=None)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``matching`` on its key columns."""
+        """The current rows, or those that agree with a row of ``matching`` on all its columns."""
         parts = self._publication.read_parts(_ROWS)
         if matching is not None:
             parts = [part.join(matching, matching.columns, "left_semi") for part in parts]

@@ -46,14 +46,18 @@ class Publication:
         partition_by: Mapping[str, str] | None = None,
         part: str = MAIN_PART,
     ) -> None:
-        """Replace everything by these tables. ``partition_by`` names a text column for some of them."""
+        """Replace everything by these tables. ``partition_by`` may name a text column for each."""
         number, _ = self._current()
         columns = partition_by or {}
-        writes = [partial(self._write, name, rows, columns.get(name)) for name, rows in tables.items()]
+        writes = [
+            partial(self._write, name, rows, columns.get(name)) for name, rows in tables.items()
+        ]
         written = concurrently(self.spark, writes)
         self._release(number + 1, {name: {part: entry} for name, entry in zip(tables, written)})
 
-    def amend(self, table: str, part: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def amend(
+        self, table: str, part: str, rows: DataFrame, partition_by: str | None = None
+    ) -> None:
         """Add or replace one part of a table, without reading or rewriting anything else."""
         number, tables = self._current()
         tables.setdefault(table, {})[part] = self._write(table, rows, partition_by)
@@ -93,7 +97,9 @@ class Publication:
         schema = StructType.fromJson(entry["schema"])
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['folder']}")
         if column := entry["partition_by"]:
-            rows = _swapped(rows, column, _EMPTY_TEXT, "''").selectExpr(*map(identifier, schema.names))
+            rows = _swapped(rows, column, _EMPTY_TEXT, "''").selectExpr(
+                *map(identifier, schema.names)
+            )
         return rows
 
     def _current(self) -> tuple[int, dict]:

@@ -31,8 +31,8 @@ def maintain(
 ) -> StreamingQuery:
     """Upsert each batch of the stream, or the ``changes`` that it causes, into the table.
 
-    The query handles what has arrived and stops, or keeps running at an ``interval`` such as
-    ``"5 minutes"``. Its progress is saved in the table's folder. A batch's number is its revision, so
+    The query handles what has arrived and stops, or keeps running at an ``interval`` such as ``"5
+    minutes"``. Its progress is saved in the table's folder. A batch's number is its revision, so
     one that is replayed after a crash is recognised and not applied twice.
     """
 

@@ -37,7 +37,10 @@ class WeeklyShippedUnits:
     ) -> StreamingQuery:
         """Start or resume adding a stream of shipment lines, against shipments that stand still."""
         weeks = handed_over(shipments).selectExpr(
-            *SHIPMENT, "date_sub(pickup_date, weekday(pickup_date)) AS week_start", "country", "method"
+            *SHIPMENT,
+            "date_sub(pickup_date, weekday(pickup_date)) AS week_start",
+            "country",
+            "method",
         )
         return maintain(
             self._table, clean_lines(lines), partial(self._add, checkpointed(weeks)), interval

@@ -36,8 +36,8 @@ class LatestStock:
 class StockAlerts:
     """The snapshots in which an offer sold out or came back into stock.
 
-    The table keeps one reading per offer and date along with the previous one, because a late report
-    can fall between two others and raise or withdraw the alerts on both sides of it.
+    The table keeps one reading per offer and date along with the previous one, because a late
+    report can fall between two others and raise or withdraw the alerts on both sides of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
@@ -63,7 +63,7 @@ class StockAlerts:
         if self._table.revision is not None:
             stored = self._table.read(matching=readings.selectExpr(*OFFER).distinct())
             known = stack(known, derive(stored, is_new="false"))
-            changed = "is_new OR NOT (previous_date <=> last_date AND previous_available <=> last_units)"
+            changed += " OR NOT (previous_date <=> last_date AND previous_available <=> last_units)"
         by_date = f"OVER (PARTITION BY {', '.join(OFFER)} ORDER BY snapshot_date)"
         history = derive(
             first_per_offer(known, "snapshot_date"),

@@ -28,7 +28,7 @@ def day(offset: int) -> date:
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """An input table. Cells that are left out are null, and rows are numbered in the given order."""
+    """An input table. Cells that are left out are null, and rows are numbered in order."""
     rows = [{"source_row": number, **row} for number, row in enumerate(rows, start=1)]
     fields = fields_of(name, {column for row in rows for column in row})
     return pa.Table.from_pylist(rows, pa.schema([(f.name, _ARROW_TYPES[f.type]) for f in fields]))
@@ -46,7 +46,9 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def planner_over(spark: SparkSession, policy: Policy = Policy(), **tables: list[Mapping]) -> Planner:
+def planner_over(
+    spark: SparkSession, policy: Policy = Policy(), **tables: list[Mapping]
+) -> Planner:
     """A planner over the named tables, with all others empty."""
     frames = {name: table(spark, name, *tables.get(name, [])) for name in TABLES}
     return Planner(Inputs(spark, "", TODAY, frames), policy)

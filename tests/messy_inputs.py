@@ -1,7 +1,7 @@
 """Random input tables that keep the declared schemas and little else.
 
-All values are made up for the tests, and many are corrupted on purpose. Keys come from small sets so
-that joins and repeats are frequent; numbers may be negative, texts smudged, and most cells null.
+All values are made up for the tests, and many are corrupted on purpose. Keys come from small sets
+so that joins and repeats are frequent; numbers may be negative, texts smudged, and most cells null.
 """
 
 import random
@@ -23,7 +23,9 @@ CENTRES = ["E1", "W1", "N1", "??", ""]
 WAREHOUSES = ["广州仓-1", "广州仓-2", "TK本地仓", "供应商成品本地仓"] * 3
 WAREHOUSES += ["US海外仓", "DE.海外仓", "X海外仓", "B端广州仓", "广州仓海外", "其他"]
 SHIPMENT_IDS = [f"FBA{number:09d}" for number in range(120)]
-LENGTHS = ["0~10", "5～8", "1-10", "7.9", " 3 ~ 9.5 ", "9~3", "0", "200", "-3", "5~", "12345", "7\n", "７"]
+LENGTHS = [
+    "0~10", "5～8", "1-10", "7.9", " 3 ~ 9.5 ", "9~3", "0", "200", "-3", "5~", "12345", "7\n", "７"
+]
 NEVER_NULL = {"scenario", "source_file", "snapshot_date", "transfer_id", "order_id", "sheet"}
 NAN = float("nan")
 
@@ -73,7 +75,9 @@ class _Dice(random.Random):
         return self.choice(readable * 6 + ["待定", "", "2026-02-30 或 2026-03-02", "0000-01-01"])
 
     def units(self, most: int) -> int:
-        return self.choice([0, -self.randint(1, 9), 10 * self.randint(1, most // 10), self.randint(1, most)])
+        return self.choice(
+            [0, -self.randint(1, 9), 10 * self.randint(1, most // 10), self.randint(1, most)]
+        )
 
     def offer(self) -> dict:
         shop, site, sku, msku = self.choice(self._offers)
@@ -84,7 +88,9 @@ class _Dice(random.Random):
             "sku": sku,
             "msku": msku,
             "shop_site": f"{shop}:{site}",
-            "warehouse": f"{shop}:{region}" + self.choice(["_FBA"] * 20 + ["", "_FBA\n", ":MX_FBA"]),
+            "warehouse": f"{shop}:{region}" + self.choice(
+                ["_FBA"] * 20 + ["", "_FBA\n", ":MX_FBA"]
+            ),
             "platform_site": f"AMAZON:{shop}:{site}",
         }
 
@@ -133,7 +139,9 @@ class _Dice(random.Random):
 
     def product_stock(self) -> dict:
         counts = ["ordered", "in_transit", "reserved_unprocessed", "reserved_processed"]
-        owner = self.choice([{}, {}, {}, {"platform_site": "共享", "msku": None}, {"platform_site": "x"}])
+        owner = self.choice(
+            [{}, {}, {}, {"platform_site": "共享", "msku": None}, {"platform_site": "x"}]
+        )
         stock = {"warehouse": self.choice(WAREHOUSES), "available": self.units(700)}
         offer = self.offer()
         if offer["sku"] == SKUS[0]:

@@ -42,7 +42,9 @@ def test_own_pool_serves_faster_modes_first_and_flags_lenders(spark):
 
 
 def test_other_pools_are_drawn_on_in_order(spark):
-    items = pooled(spark, [("US", "k", "m", 30, 50, 40, 0, None)], {"k": {"US": 60, "CA": 25, "共享": 20}})
+    items = pooled(
+        spark, [("US", "k", "m", 30, 50, 40, 0, None)], {"k": {"US": 60, "CA": 25, "共享": 20}}
+    )
     result = allocation.multi_pool_allocation(items)
     assert values(result, "mode", "own_qty", "borrowed_qty", "shortfall", "note") == [
         ("air", 30, 20, 0, "CA:20  "),

@@ -64,19 +64,19 @@ def test_the_policy_supplies_defaults(spark):
 
 
 def test_planning_on_recent_sales_equals_planning_on_a_flat_forecast_of_them(spark, messy_inputs):
-    result = history.recent_sales_freight(spark, messy_inputs)
     planner = open_planner(spark, messy_inputs)
-    base = planner.item_settings.where("scenario = 'base'").drop("scenario", "source_row")
+    base = planner.item_settings.where("scenario = 'base' AND horizon < 500")
+    result = history.recent_sales_freight(spark, messy_inputs).join(base, list(OFFER), "left_semi")
+    items = result.join(base.drop("scenario", "source_row"), list(OFFER)).collect()
     shares = [
         item.asDict() | {"listing": str(number), "style_share": 1, "sku_share": 1}
-        | {"horizon": min(item.horizon, 365)}
-        for number, item in enumerate(result.join(base, list(OFFER)).collect())
+        for number, item in enumerate(items)
     ]
+    months = {date(y, m, 1): monthrange(y, m)[1] for y in (2026, 2027) for m in range(1, 13)}
     forecasts = [
-        item | {"month": date(year, n, 1), "monthly_units": item["item_rate"] * monthrange(year, n)[1]}
+        item | {"month": first, "monthly_units": item["item_rate"] * days}
         for item in shares
-        for year in (2026, 2027)
-        for n in range(1, 13)
+        for first, days in months.items()
     ]
     inputs = planner.inputs.replace(
         offer_shares=table(spark, "offer_shares", *shares),

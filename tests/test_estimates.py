@@ -62,7 +62,9 @@ def test_the_warehouse_matrix_holds_exactly_the_overseas_position(spark, messy_i
         expected[row.site, row.sku, row.warehouse] = row.stock
         expected[row.site, row.sku, f"{row.warehouse}_reserved"] = row.reserved
     matrix = inventory.overseas_by_warehouse(spark, messy_inputs)
-    cells = {(r.site, r.sku, name): r[name] for r in matrix.collect() for name in matrix.columns[4:]}
+    cells = {
+        (r.site, r.sku, name): r[name] for r in matrix.collect() for name in matrix.columns[4:]
+    }
     assert cells == dict.fromkeys(cells, 0) | expected
 
 
@@ -83,7 +85,9 @@ def test_sales_rates_beat_repeating_last_week(spark, large_sample):
 
 def test_inspection_risk_ranks_and_is_calibrated(spark, large_sample):
     scored = predictions.inspection_risk_model(spark, large_sample).toPandas()
-    margins = np.subtract.outer(*(scored.risk[scored.inspected == v].to_numpy() for v in (True, False)))
+    margins = np.subtract.outer(
+        *(scored.risk[scored.inspected == v].to_numpy() for v in (True, False))
+    )
     assert (np.sign(margins).mean() + 1) / 2 >= 0.7
     assert scored.risk.mean() == pytest.approx(scored.inspected.mean(), abs=0.03)
 
@@ -118,7 +122,9 @@ def test_predictions_do_not_depend_on_the_outcomes_they_predict(spark, sample_in
     planner, cutoff = open_planner(spark, sample_inputs / "sf0.01"), day(-40)
 
     def unaffected(predict, rows, outcome, **altered):
-        assert_same_rows(predict(derive(rows, **altered)).drop(outcome), predict(rows).drop(outcome))
+        assert_same_rows(
+            predict(derive(rows, **altered)).drop(outcome), predict(rows).drop(outcome)
+        )
 
     unaffected(
         lambda journeys: predict_transit_times(journeys, planner.lanes, cutoff, TODAY),
@@ -133,7 +139,9 @@ def test_predictions_do_not_depend_on_the_outcomes_they_predict(spark, sample_in
         avg_7d=f"if(snapshot_date = '{TODAY}', 999, avg_7d)",
     )
     unaffected(
-        lambda shipments: score_inspection_risk(shipments, planner.inspection_rules, cutoff).drop("shipment_id"),
+        lambda shipments: score_inspection_risk(shipments, planner.inspection_rules, cutoff).drop(
+            "shipment_id"
+        ),
         planner.shipments.where("shipment_id != ''"),
         "inspected",
         shipment_id=f"if(pickup_date < '{cutoff}', shipment_id, 'never inspected')",

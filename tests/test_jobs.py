@@ -54,7 +54,7 @@ def test_the_command_line_explains_a_stage_run_too_early(spark, tmp_path, capsys
     assert "is not published" in capsys.readouterr().err
 
 
-SHIPMENT = TIDY_INPUTS["shipment_headers"][0] | {"order_id": "other"}
+SHIPMENT = TIDY_INPUTS["shipment_headers"][0] | {"order_id": "other", "shipment_ids": "FBA2"}
 FAULTS = {
     "catalog_duplicates": ("parameters", "offer_catalog", {"shop_site": "A:JP", "msku": "m"}),
     "unmapped_freight_methods": ("inventory", "transfer_lines", {"transfer_id": "T"}),
@@ -112,7 +112,9 @@ def test_merging_dispatched_transfers_again_replaces_them(spark, tmp_path):
     corrected = [TIDY_INPUTS["transfer_lines"][0] | {"qty": 55}]
     write_inputs(tmp_path / "in", **TIDY_INPUTS | {"transfer_lines": corrected})
     output = stages.merge_dispatched(run)
-    assert values(output.read("inbound"), "source", "qty") == [("dispatched", 55), ("shipment", 200)]
+    assert values(output.read("inbound"), "source", "qty") == [
+        ("dispatched", 55), ("shipment", 200)
+    ]
     assert output.parts("inbound")["main"] == shipped_files
     assert output.read("overdue_summary").isEmpty()
 
@@ -169,7 +171,8 @@ def test_replanning_inspected_offers_equals_a_full_run(spark, tmp_path, sample_i
     plan.apply_inspections(planner)
     once = plan.read()
     assert_same_rows(once.select(*ITEM, *MODES), planner.assessed.select(*ITEM, *MODES))
-    assert 0 < once.where("changed").count() <= newest_update(spark, tmp_path).count() < once.count()
+    replanned = newest_update(spark, tmp_path).count()
+    assert 0 < once.where("changed").count() <= replanned < once.count()
 
     plan.apply_inspections(planner)
     assert_same_rows(plan.read(), once)

@@ -17,7 +17,8 @@ from shelfward.operators.projection import (
 )
 from tests.builders import TODAY, values
 
-OUTLOOK = """msku string, opening bigint, arrivals map<int, bigint>, curve_days int, forecast_days int,
+OUTLOOK = """
+    msku string, opening bigint, arrivals map<int, bigint>, curve_days int, forecast_days int,
     steps array<struct<first_day: int, end_day: int, rate: double>>"""
 
 
@@ -31,7 +32,13 @@ def outlook(spark, items):
     return spark.createDataFrame(rows, OUTLOOK).selectExpr(
         "*",
         *("'base' AS scenario", "'A:US' AS shop_site", "'k' AS sku", "0 AS manual_days"),
-        *("1D AS style_share", "1D AS sku_share", "0L AS shipped", "0L AS arriving", "0L AS locked"),
+        *(
+            "1D AS style_share",
+            "1D AS sku_share",
+            "0L AS shipped",
+            "0L AS arriving",
+            "0L AS locked",
+        ),
         *("5 AS express_day", "20 AS air_day", "60 AS sea_day"),
     )
 
@@ -63,7 +70,9 @@ CASES = {
 def worked(spark):
     items = {name: (case[0], case[1], 120, [(200, case[2])]) for name, case in CASES.items()}
     projected = with_stockouts(outlook(spark, items))
-    episodes = values(stockout_episodes(projected, TODAY), "msku", "start_day", "days", "lost_units")
+    episodes = values(
+        stockout_episodes(projected, TODAY), "msku", "start_day", "days", "lost_units"
+    )
     assessed = with_freight_needs(with_stockout_risk(projected, TODAY))
     return episodes, {row.msku: row for row in assessed.collect()}
 

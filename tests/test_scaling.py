@@ -62,7 +62,9 @@ def test_a_hot_shipment_is_split(hot_rows):
     cartons = keyed.selectExpr("*", *(f"payload AS {c}" for c in ("shop_site", "sku", "msku")))
     cartons = cartons.selectExpr("*", "id AS qty", "id AS variance")
     described = ("handling", "status", "method", "ship_date", "arrived_date", "eta")
-    shipments = summarize(keyed, ["order_id", "shipment_id"], *(f"min(id) AS {c}" for c in described))
+    shipments = summarize(
+        keyed, ["order_id", "shipment_id"], *(f"min(id) AS {c}" for c in described)
+    )
     assert "skew=true" in final_plan(lines.active_lines(shipments, cartons))
 
 
@@ -75,8 +77,12 @@ def test_the_plan_is_the_same_when_nothing_is_small(spark, messy_inputs, spark_s
 
 
 def test_the_plan_stays_in_the_jvm_and_does_everything_once(spark, messy_inputs, spark_settings):
-    spark_settings({"spark.sql.maxMetadataStringLength": "999", "spark.sql.debug.maxToStringFields": "999"})
-    plan = physical_plan(QUERIES["replenishment_plan"](spark, messy_inputs).where("sea > lost_units"))
+    spark_settings(
+        {"spark.sql.maxMetadataStringLength": "999", "spark.sql.debug.maxToStringFields": "999"}
+    )
+    plan = physical_plan(
+        QUERIES["replenishment_plan"](spark, messy_inputs).where("sea > lost_units")
+    )
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
     assert plan.count("shipment_lines.parquet") == 1
     assert plan.count("aggregate(slice(_cuts") == 1

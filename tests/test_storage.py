@@ -68,7 +68,9 @@ def test_keyed_table_ignores_a_replayed_revision(spark, tmp_path):
     assert (table.revision, values(table.read())) == (4, [(0, "first")])
 
 
-def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark, tmp_path, spark_settings):
+def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(
+    spark, tmp_path, spark_settings
+):
     spark_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     spark_settings({"spark.checkpoint.dir": str(tmp_path)})
     (tmp_path / "other").write_text("kept")

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfward.queries import open_planner
+from shelfward.sources.keyed_table import KeyedTable
 from shelfward.streaming.maintenance import read_stream
 from shelfward.streaming.shipments import ShipmentEtas, WeeklyShippedUnits
 from shelfward.streaming.stock import LatestStock, StockAlerts
-from shelfward.sources.keyed_table import KeyedTable
 from tests.builders import TODAY, arrow_table, day, planner_over, values
 from tests.comparison import assert_same_rows
 
@@ -24,13 +24,17 @@ class Inbox:
         self.stream = read_stream(spark, table, self._folder, files_per_batch=1)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self._table, rows), self._folder / f"{next(self._numbers)}.parquet")
+        pq.write_table(
+            arrow_table(self._table, rows), self._folder / f"{next(self._numbers)}.parquet"
+        )
         return self.stream
 
 
 def reading(source_row, days_ago, available, msku="m"):
     offer = {"warehouse": "A:US_FBA", "sku": "k", "msku": msku}
-    return offer | {"source_row": source_row, "snapshot_date": day(-days_ago), "available": available}
+    return offer | {
+        "source_row": source_row, "snapshot_date": day(-days_ago), "available": available
+    }
 
 
 def crash_after_next_write(monkeypatch, start_query):
