@@ -1,7 +1,7 @@
 """Business rules that a seller may want to change without touching code."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 # Planning horizon in days for short-tail, mid-tail, long-tail and iterating products.
 TIER_HORIZONS = {"短尾": 120, "中尾": 120, "长尾": 105, "迭代": 105}
@@ -49,5 +49,13 @@ class Policy:
     base_scenario: str = "base"
     compared_scenarios: Sequence[str] = ("last15", "last30", "last60")
 
+    def __post_init__(self):
+        for rule in fields(self):
+            value = getattr(self, rule.name)
+            if rule.type in (int, str) and not isinstance(value, rule.type):
+                raise ValueError(f"{rule.name} must be of type {rule.type.__name__}, not {value!r}")
+            if rule.type is not str and isinstance(value, str):
+                raise ValueError(f"{rule.name} must be a collection, not {value!r}")
+
 
 DEFAULT_POLICY = Policy()

@@ -61,19 +61,21 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         if self._is_left_out(name):
             return empty_table(self.spark, name)
-        fields = fields_of(
-            name, self._as_stored(name).columns if name == "listing_forecasts" else ()
-        )
-        path = self._path(name)
-        if path.endswith(".parquet"):
-            return without_nan(self.spark.read.schema(ddl(fields)).parquet(path), fields)
-        return self._as_stored(name).selectExpr(*(field.name for field in fields))
+        if self._is_imported(name):
+            return self._as_stored(name)
+        # Only forecasts have columns beyond the declared ones, so only their files are opened here.
+        stored = self._as_stored(name).columns if name == "listing_forecasts" else ()
+        fields = fields_of(name, stored)
+        return without_nan(self.spark.read.schema(ddl(fields)).parquet(self._path(name)), fields)
 
     def _as_stored(self, name: str) -> DataFrame:
+        if self._is_imported(name):
+            return Publication(self.spark, self._path(name)).read(name)
+        return self.spark.read.parquet(self._path(name))
+
+    def _is_imported(self, name: str) -> bool:
         path = self._path(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.parquet(path)
-        return Publication(self.spark, path).read(name)
+        return not path.endswith(".parquet") and name in Publication(self.spark, path).tables()
 
     def _is_left_out(self, name: str) -> bool:
         return name in OPTIONAL_TABLES and self._find(name) is None

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -14,6 +15,7 @@ from shelfward.plans.tracking_store import TrackingStore
 from shelfward.queries import open_planner
 from shelfward.sources.inputs import empty_table
 from shelfward.sources.publication import NotPublished, Publication
+from shelfward.streaming.stock import StockAlerts
 from shelfward.vocabulary import ITEM, MODES
 from tests.builders import TODAY, day, table, values, write_inputs
 from tests.comparison import assert_same_rows
@@ -54,6 +56,33 @@ def test_the_command_line_explains_a_stage_run_too_early(spark, tmp_path, capsys
     assert "is not published" in capsys.readouterr().err
 
 
+def test_the_command_line_refuses_a_mistyped_policy(tmp_path, capsys):
+    (tmp_path / "policy.json").write_text('{"hub_markers": "广州仓"}', encoding="utf-8")
+    with pytest.raises(SystemExit):
+        main(["run", "--input=a", "--output=b", f"--policy={tmp_path / 'policy.json'}"])
+    assert "hub_markers must be a collection" in capsys.readouterr().err
+
+
+def test_the_command_line_reaches_queries_and_stored_tables(spark, tmp_path):
+    inputs = run_over(spark, tmp_path).input_folder
+    (tmp_path / "arriving/fba_stock").mkdir(parents=True)
+    shutil.copy(f"{inputs}/fba_stock.parquet", tmp_path / "arriving/fba_stock")
+
+    def output_of(command, *arguments):
+        output = str(tmp_path / command)
+        assert main([command, *arguments, f"--input={inputs}", f"--output={output}"]) == 0
+        return output
+
+    pools = spark.read.parquet(output_of("query", "local_stock_pools"))
+    assert values(pools, "pool_jp") == [(90,)]
+    history = stock_history.read_history(spark, output_of("backfill", f"--first={day(-7)}"))
+    assert values(history, "fba_available") == [(100,), (170,)]
+    milestones = TrackingStore(spark, output_of("merge-tracking")).read()
+    assert values(milestones, "intake_date") == [(TODAY,)]
+    followed = output_of("follow", "stock-alerts", f"--arriving={tmp_path / 'arriving'}")
+    assert values(StockAlerts(spark, followed).read(), "alert") == [("restocked",)]
+
+
 SHIPMENT = TIDY_INPUTS["shipment_headers"][0] | {"order_id": "other", "shipment_ids": "FBA2"}
 FAULTS = {
     "catalog_duplicates": ("parameters", "offer_catalog", {"shop_site": "A:JP", "msku": "m"}),
