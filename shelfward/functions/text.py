@@ -37,7 +37,7 @@ def segment_length(text: str) -> str:
 
 def date_in(text: str) -> str:
     """The first year-month-day in free text; null if there is none or it is no calendar date."""
-    found = f"replace(regexp_extract({text}, {literal(_DATE)}, 0), '/', '-')"
+    found = f"replace(regexp_substr({text}, {literal(_DATE)}), '/', '-')"
     # Spark would accept a year 0, which the calendar does not have.
     return f"try_cast(replace({found}, '0000-', '') AS DATE)"
 

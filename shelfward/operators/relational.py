@@ -77,13 +77,16 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by the keys at the full width of a shuffle, ahead of much work per row.
+    """Give every core a share of rows that are about to be joined on the keys and cost much each.
 
-    Adaptive execution merges partitions by their bytes, and would leave that work to a few tasks.
+    Adaptive execution merges partitions by their bytes, and would leave such work to a few tasks.
+    A session with many partitions per core counts on that merging, so there it is left alone.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows if width > 4 * cores else rows.repartition(max(width, cores), *keys)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:

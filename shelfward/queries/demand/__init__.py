@@ -29,8 +29,19 @@ def planning_items(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The items that can be planned, with their horizons and freight thresholds filled in."""
     return open_planner(spark, folder, **options).items.selectExpr(
         *ITEM,
-        *("source_row", "site", "owner", "listing", "style", "tier", "ship_policy"),
-        *("style_share", "sku_share", "horizon", "express_day", "air_day", "sea_day"),
+        "source_row",
+        "site",
+        "owner",
+        "listing",
+        "style",
+        "tier",
+        "ship_policy",
+        "style_share",
+        "sku_share",
+        "horizon",
+        "express_day",
+        "air_day",
+        "sea_day",
     )
 
 

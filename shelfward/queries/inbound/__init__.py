@@ -55,8 +55,17 @@ def shipment_etas(spark: SparkSession, folder: str, **options) -> DataFrame:
 def reservation_etas(spark: SparkSession, folder: str, **options) -> DataFrame:
     """When each reserved transfer would reach the marketplace, and whether it has gone stale."""
     return open_planner(spark, folder, **options).reservations.selectExpr(
-        *("transfer_id", "shop_site", "shipment_id", "method", "country", "channel"),
-        *("ship_date", "age_days", "stale", *LEGS, "eta"),
+        "transfer_id",
+        "shop_site",
+        "shipment_id",
+        "method",
+        "country",
+        "channel",
+        "ship_date",
+        "age_days",
+        "stale",
+        *LEGS,
+        "eta",
     )
 
 

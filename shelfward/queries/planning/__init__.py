@@ -68,8 +68,15 @@ def scenario_report_job(spark: SparkSession, folder: str, **options) -> DataFram
     """Run every stage and return the key figures of the published scenario comparisons."""
     comparisons = run_all(trial_run(spark, folder, **options)).read("comparisons")
     return comparisons.selectExpr(
-        *("other_scenario", *SHOP_OFFER, "sku", "site", "owner", "listing"),
+        "other_scenario",
+        *SHOP_OFFER,
+        "sku",
+        "site",
+        "owner",
+        "listing",
         *COMPARED,
         *(f"{column}_other" for column in COMPARED),
-        *("cover_gap", "rate_ratio", "uncredited_variance"),
+        "cover_gap",
+        "rate_ratio",
+        "uncredited_variance",
     )

@@ -67,8 +67,16 @@ def unplannable_items(spark: SparkSession, folder: str, **options) -> DataFrame:
         planner.inputs["offer_shares"], planner.forecast_months, planner.policy
     )
     return left_out.selectExpr(
-        *("source_row", "source_file", "scenario", "shop", "site", "listing"),
-        *("sku", "msku", "tier", "reason"),
+        "source_row",
+        "source_file",
+        "scenario",
+        "shop",
+        "site",
+        "listing",
+        "sku",
+        "msku",
+        "tier",
+        "reason",
     )
 
 

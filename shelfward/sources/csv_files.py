@@ -3,6 +3,7 @@
 import csv
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,20 +16,25 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 
+class _Layout(NamedTuple):
+    header_line: str = ""
+    has_multi_line_cells: bool = False
+
+
 def read_csv_texts(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
     """These fields of the UTF-8 ``.csv`` files in a folder, as text.
 
     Each file is read by its own header line, where a field goes by its name or its source header.
     Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells.
 
-    Cells may hold line breaks, so files cannot be split: a large export should come in many files.
+    Large files are split among tasks, except those that have line breaks inside cells.
     """
-    layouts = _files_by_header_line(spark, folder, fields)
+    layouts = _files_by_layout(spark, folder, fields)
     if not layouts:
         raise FileNotFoundError(f"{folder} has no CSV files")
     readers = [
-        _read_layout(spark, folder, fields, header_line, files if len(layouts) > 1 else None)
-        for header_line, files in layouts.items()
+        _read_layout(spark, folder, fields, layout, files if len(layouts) > 1 else None)
+        for layout, files in layouts.items()
     ]
     return reduce(DataFrame.union, readers)
 
@@ -38,21 +44,29 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(str(folder), header=True, lineSep="\n")
 
 
-def _files_by_header_line(
+def _files_by_layout(
     spark: SparkSession, folder: str, fields: Sequence[Field]
-) -> dict[str, list[str]]:
-    """Group the files by their first line that names a field, or under '' if none does."""
-    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES)
+) -> dict[_Layout, list[str]]:
+    """Skim the files as plain text. A file's header is its first line that names a field."""
     names = [name for field in fields for name in (field.name, field.header) if name]
-    candidates = lines.where(f"_metadata.file_block_start = 0 AND {contains_any('value', names)}")
-    numbered = candidates.selectExpr(
-        "_metadata.file_path", "*", "monotonically_increasing_id() AS n"
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
+        "_metadata.file_path",
+        "value",
+        "monotonically_increasing_id() AS place",
+        f"_metadata.file_block_start = 0 AND {contains_any('value', names)} AS names_a_field",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS ends_in_quotes""",
     )
-    header_lines = dict(summarize(numbered, ["file_path"], "min_by(value, n)").collect())
-    layouts = {}
+    skimmed = summarize(
+        lines.where("names_a_field OR ends_in_quotes"),
+        ["file_path"],
+        "coalesce(min_by(value, place) FILTER (WHERE names_a_field), '')",
+        "bool_or(ends_in_quotes)",
+    )
+    found = {file: _Layout(*traits) for file, *traits in skimmed.collect()}
     listing = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_FILES)
+    layouts = {}
     for (file,) in listing.selectExpr("_metadata.file_path").collect():
-        layouts.setdefault(header_lines.get(file, ""), []).append(file)
+        layouts.setdefault(found.get(file, _Layout()), []).append(file)
     return layouts
 
 
@@ -60,21 +74,23 @@ def _read_layout(
     spark: SparkSession,
     folder: str,
     fields: Sequence[Field],
-    header_line: str,
+    layout: _Layout,
     only_files: list[str] | None,
 ) -> DataFrame:
-    headers = [cell.strip() for cell in next(csv.reader([header_line.lstrip(_BYTE_ORDER_MARK)]))]
+    (written,) = csv.reader([layout.header_line.lstrip(_BYTE_ORDER_MARK)])
+    headers = [header.strip() for header in written]
     if missing := [f.header or f.name for f in fields if not {f.name, f.header} & set(headers)]:
         raise MissingColumns(only_files[0] if only_files else folder, missing)
+    places = {f.name: headers.index(f.name if f.name in headers else f.header) for f in fields}
 
     cells = [f"cell{place}" for place in range(len(headers))]
     rows = spark.read.options(**_DIALECT).csv(
         str(folder),
         schema=", ".join(f"{column} string" for column in [*cells, "malformed"]),
         header=True,
-        multiLine=True,
+        multiLine=layout.has_multi_line_cells,
         # Naming the line end also keeps the parser from rewriting line breaks inside cells.
-        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+        lineSep="\r\n" if layout.header_line.endswith("\r") else "\n",
         columnNameOfCorruptRecord="malformed",
         pathGlobFilter=_FILES,
     )
@@ -82,10 +98,7 @@ def _read_layout(
         rows = rows.where(one_of("_metadata.file_path", only_files))
     dialect = ", ".join(literal(word) for option in _DIALECT.items() for word in option)
     return rows.selectExpr(
-        *(
-            f"cell{headers.index(f.name if f.name in headers else f.header)} AS {f.name}"
-            for f in fields
-        ),
+        *(f"{cells[place]} AS {name}" for name, place in places.items()),
         f"coalesce(malformed, to_csv(struct({', '.join(cells)}), map({dialect}))) AS raw_text",
         "malformed IS NOT NULL AS is_malformed",
     )
