@@ -11,6 +11,7 @@ from shelfward.functions.sql import literal, record, total, totals, zero_filled
 from shelfward.operators.allocation import SHORTFALL
 from shelfward.operators.freight import MAY_SHIP, TOTAL_NEED
 from shelfward.operators.projection import (
+    NOTES,
     SPAN_CLOSING,
     SPAN_LOSS,
     SPAN_RUNS_DRY,
@@ -118,9 +119,8 @@ def expedite_candidates(outlook: DataFrame, inbound: DataFrame, as_of: date) ->
         *totals("qty"),
     )
     loss = record(day="span.first_day", lost=SPAN_LOSS)
-    walked = walk_spans(outlook, "spans", "day INT, lost DOUBLE", loss, where=f"{SPAN_LOSS} > 0")
-    at_risk = derive_once(walked, losses="spans").where("size(losses) > 0")
-    at_risk = at_risk.selectExpr(*ITEM, "losses")
+    walked = walk_spans(outlook, "losses", "day INT, lost DOUBLE", loss, where=f"{SPAN_LOSS} > 0")
+    at_risk = walked.where("size(losses) > 0").selectExpr(*ITEM, "losses")
     # Every arrival opens a span, so the spans that begin before a load lands also end before it.
     exposure = whole_total("losses", "loss", f"if(loss.day < datediff(eta, {today}), loss.lost, 0)")
     exposed = attach(loads, at_risk, OFFER, "inner")
@@ -136,11 +136,11 @@ def expedite_candidates(outlook: DataFrame, inbound: DataFrame, as_of: date) ->
 def excess_stock(outlook: DataFrame) -> DataFrame:
     """Items that never run out and end their horizon with a ``surplus`` of at least one unit."""
     outcome = record(is_dry=SPAN_RUNS_DRY, closing=SPAN_CLOSING)
-    walked = derive_once(
-        walk_spans(outlook, "spans", "is_dry BOOLEAN, closing DOUBLE", outcome),
-        runs_out="array_contains(spans.is_dry, true)",
-        surplus=truncated("try_element_at(spans, -1).closing"),
+    final_stock = truncated(f"try_element_at({NOTES}, -1).closing")
+    surplus = f"if(array_contains({NOTES}.is_dry, true), 0, {final_stock})"
+    walked = walk_spans(
+        outlook, "surplus", "is_dry BOOLEAN, closing DOUBLE", outcome, result=surplus
     )
-    return walked.where("NOT runs_out AND surplus >= 1").selectExpr(
+    return walked.where("surplus >= 1").selectExpr(
         *ITEM, "curve_days", "opening", "arriving", "surplus", *zero_filled("long_term")
     )

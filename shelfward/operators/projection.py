@@ -41,6 +41,7 @@ _ENDS_DRY = f"{_LINE_END} < {NEGLIGIBLE}"
 SPAN_RUNS_DRY = f"({_STARTS_DRY} OR {_ENDS_DRY})"
 SPAN_CLOSING = f"greatest(0D, {_LINE_END})"
 SPAN_LOSS = f"(greatest(0D, -{_FIRST_BALANCE}) + greatest(0D, -{_LINE_END}))"
+NOTES = "span.notes"
 
 _RUN = "first_day INT, end_day INT, lost DOUBLE"
 _EPISODE_TEXT = (
@@ -49,12 +50,12 @@ _EPISODE_TEXT = (
 
 
 def walk_spans(
-    outlook: DataFrame, name: str, fields: str, value: str, where: str = "true"
+    outlook: DataFrame, name: str, fields: str, note: str, where: str = "true", result: str = NOTES
 ) -> DataFrame:
-    """Walk each item's spans in order, and add the array ``name`` of a struct ``value`` per span.
+    """Walk each item's spans in order, taking a ``note`` of those that satisfy ``where``.
 
-    ``fields`` declares the struct. Spans that fail ``where`` are skipped, and so are all spans of
-    an item that cannot be projected.
+    A note is a struct with the given ``fields``. The column ``name`` is added, and holds the array
+    of all :data:`NOTES` or a ``result`` made of it. An item that cannot be projected has no spans.
     """
     turning_points = "array_union(steps.first_day, array_append(map_keys(arrivals), curve_days))"
     prepared = derive_once(
@@ -63,23 +64,22 @@ def walk_spans(
         _rate_from="map_from_arrays(steps.first_day, steps.rate)",
     )
 
-    def span_from(day: str, rate_so_far: str, stock_left: str, found: str) -> str:
+    def span_from(day: str, rate_so_far: str, stock_left: str, notes: str) -> str:
         return record(
             first_day=day,
             rate=f"coalesce({item_share(f'element_at(_rate_from, {day})')}, {rate_so_far})",
             stock=f"{stock_left} + coalesce(element_at(arrivals, {day}), 0)",
-            found=found,
+            notes=notes,
         )
 
-    noted = f"if({where}, array_append(span.found, {value}), span.found)"
+    span_count = f"if({IS_PROJECTABLE}, int(array_position(_cuts, curve_days)) - 1, 0)"
+    noted = f"if({where}, array_append({NOTES}, {note}), {NOTES})"
     walk = f"""aggregate(
-        slice(_cuts, 2, int(array_position(_cuts, curve_days)) - 1),
+        slice(_cuts, 2, {span_count}),
         {span_from("0", "0D", "double(opening)", empty_array(fields))},
         (span, span_end) -> {span_from("span_end", "span.rate", SPAN_CLOSING, noted)},
-        span -> span.found)"""
-    return prepared.selectExpr(
-        "* EXCEPT (_cuts, _rate_from)", f"if({IS_PROJECTABLE}, {walk}, array()) AS {name}"
-    )
+        span -> {result})"""
+    return derive_once(prepared, **{name: walk}).drop("_cuts", "_rate_from")
 
 
 def with_stockouts(outlook: DataFrame) -> DataFrame:
@@ -94,17 +94,15 @@ def with_stockouts(outlook: DataFrame) -> DataFrame:
         end_day=f"if({_ENDS_DRY}, span_end, span.first_day + int(ceil({crossing})))",
         lost=SPAN_LOSS,
     )
-    walked = walk_spans(outlook, "_dry", _RUN, stretch, where=SPAN_RUNS_DRY)
-
     last = "try_element_at(runs, -1)"
     longer = record(
         first_day=f"{last}.first_day", end_day="next.end_day", lost=f"{last}.lost + next.lost"
     )
-    joined = f"""aggregate(_dry, {empty_array(_RUN)}, (runs, next) -> if(
+    joined = f"""aggregate({NOTES}, {empty_array(_RUN)}, (runs, next) -> if(
         {last}.end_day = next.first_day,
         array_append(slice(runs, 1, size(runs) - 1), {longer}),
         array_append(runs, next)))"""
-    return derive_once(walked, stockouts=joined).drop("_dry")
+    return walk_spans(outlook, "stockouts", _RUN, stretch, where=SPAN_RUNS_DRY, result=joined)
 
 
 def daily_projection(outlook: DataFrame) -> DataFrame:
@@ -117,7 +115,7 @@ def daily_projection(outlook: DataFrame) -> DataFrame:
             first_day="span.first_day", end_day="span_end", rate="span.rate", balance=_FIRST_BALANCE
         ),
     )
-    days = spans.selectExpr(*ITEM, "arrivals", "inline_outer(spans)").selectExpr(
+    days = spans.selectExpr(*ITEM, "arrivals", "inline(spans)").selectExpr(
         "*", "explode(sequence(first_day, end_day - 1)) AS day"
     )
     yesterday = "greatest(0D, greatest(0D, balance) - (day - first_day - 1) * rate)"

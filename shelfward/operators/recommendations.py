@@ -86,7 +86,7 @@ def replenishment_plan(
     # Columns that are only shown travel as one value, so no step has to copy them one by one.
     shown = ", ".join([*_DESCRIPTION, *_STOCK_FIGURES])
     packed = derive(outlook, shown=f"struct({shown})")
-    needs = with_freight_needs(with_stockouts(with_cover(packed, policy)))
+    needs = with_cover(with_freight_needs(with_stockouts(packed)), policy)
     allocated = with_own_pool_allocation(with_pools(needs, pools))
     complete = attach(allocated, overseas_by_warehouse(overseas, []), ["site", "sku"])
     unpacked = with_stockout_risk(complete, as_of).selectExpr(f"* EXCEPT ({shown})", "shown.*")
