@@ -115,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("follow", _follow, "--date", "--policy")
     sub.add_argument("table", choices=STREAMS)
     sub.add_argument("--arriving", required=True, metavar="FOLDER", help="has a folder per table")
+    sub.add_argument("--files-per-batch", type=int, metavar="N", help="default: all that are new")
     sub.add_argument("--interval", help='keep running, for example every "5 minutes"')
 
     sub = add("query", _query, "--date", "--policy")
@@ -171,7 +172,7 @@ def _follow(run: Run, args: argparse.Namespace) -> None:
     spark, planner = run.spark, run.planner()
 
     def stream(table: str):
-        return read_stream(spark, table, f"{args.arriving}/{table}")
+        return read_stream(spark, table, f"{args.arriving}/{table}", args.files_per_batch)
 
     if args.table == "weekly-units":
         table = WeeklyShippedUnits(spark, args.output)

@@ -72,6 +72,17 @@ class Publication:
         entries = self._current()[1].get(table, {})
         return {part: f"{self.folder}/{entry['folder']}" for part, entry in entries.items()}
 
+    def superseded(self, table: str) -> list[str]:
+        """The table's folders that the current release does not use, for whoever expires data.
+
+        While a job is running, this includes the folders that it has not released yet.
+        """
+        written = Folder(self.spark, f"{self.folder}/{table}")
+        in_use = self.parts(table).values()
+        return [
+            path for name in written.names() if (path := f"{written.path}/{name}") not in in_use
+        ]
+
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as last published, or only some of its parts."""
         union = partial(DataFrame.unionByName, allowMissingColumns=True)

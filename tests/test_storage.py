@@ -40,6 +40,7 @@ def test_amending_replaces_one_part(spark, tmp_path):
     output.amend("a", "extra", spark.range(20, 21))
     assert values(output.read("a")) == [(0,), (20,)]
     assert values(output.read("a", ["extra"])) == [(20,)]
+    assert values(spark.read.parquet(*output.superseded("a"))) == [(10,), (11,)]
 
 
 @pytest.mark.parametrize("scenarios", [[], ["base", "007", "a/b=c", " 模板 ", "NULL", "", None]])
