@@ -69,8 +69,7 @@ def item_outlook(
 ) -> DataFrame:
     """Each plannable item with its offer's supply and its demand curve.
 
-    The curves, being the widest, are joined last so that they never pass through a shuffle per
-    item.
+    The curves are the widest, so they are joined last and never shuffled once per item.
     """
     return with_curves(with_supply(spread(settings, OFFER), stock_rows, inbound_totals), curves)
 

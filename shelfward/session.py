@@ -16,8 +16,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _TUNING = {
     # Split hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Items are small but costly, so partitions should not be merged as eagerly as usual.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Collected arrays hold a few months or arrivals, so many fit in memory before sorting pays.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # One plan compiles more classes than the default cache holds, and stages share most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams keep a row per offer or shipment, which should not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

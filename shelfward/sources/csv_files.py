@@ -1,15 +1,13 @@
 """CSV as spreadsheets and ERP systems write it: a header line, doubled quotes, multi-line cells."""
 
 import csv
-from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.sql import contains_any, literal, one_of
-from shelfward.operators.relational import summarize
-from shelfward.sources.schemas import Field, MissingColumns
+from shelfward.operators.relational import stack, summarize
+from shelfward.sources.schemas import TABLES, MissingColumns, fields_of
 
 _FILES = "*.{csv,csv.gz}"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -21,22 +19,22 @@ class _Layout(NamedTuple):
     has_multi_line_cells: bool = False
 
 
-def read_csv_texts(spark: SparkSession, folder: str, fields: Sequence[Field]) -> DataFrame:
-    """These fields of the UTF-8 ``.csv`` files in a folder, as text.
+def read_csv_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table's fields from the UTF-8 ``.csv`` files in a folder, as text.
 
     Each file is read by its own header line, where a field goes by its name or its source header.
     Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells.
 
     Large files are split among tasks, except those that have line breaks inside cells.
     """
-    layouts = _files_by_layout(spark, folder, fields)
+    layouts = _files_by_layout(spark, folder, table)
     if not layouts:
         raise FileNotFoundError(f"{folder} has no CSV files")
     readers = [
-        _read_layout(spark, folder, fields, layout, files if len(layouts) > 1 else None)
+        _read_layout(spark, folder, table, layout, files if len(layouts) > 1 else None)
         for layout, files in layouts.items()
     ]
-    return reduce(DataFrame.union, readers)
+    return stack(*readers)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -44,11 +42,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(str(folder), header=True, lineSep="\n")
 
 
-def _files_by_layout(
-    spark: SparkSession, folder: str, fields: Sequence[Field]
-) -> dict[_Layout, list[str]]:
+def _files_by_layout(spark: SparkSession, folder: str, table: str) -> dict[_Layout, list[str]]:
     """Skim the files as plain text. A file's header is its first line that names a field."""
-    names = [name for field in fields for name in (field.name, field.header) if name]
+    names = [name for field in TABLES[table] for name in (field.name, field.header) if name]
     lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
         "_metadata.file_path",
         "value",
@@ -71,14 +67,11 @@ def _files_by_layout(
 
 
 def _read_layout(
-    spark: SparkSession,
-    folder: str,
-    fields: Sequence[Field],
-    layout: _Layout,
-    only_files: list[str] | None,
+    spark: SparkSession, folder: str, table: str, layout: _Layout, only_files: list[str] | None
 ) -> DataFrame:
     (written,) = csv.reader([layout.header_line.lstrip(_BYTE_ORDER_MARK)])
     headers = [header.strip() for header in written]
+    fields = fields_of(table, headers)
     if missing := [f.header or f.name for f in fields if not {f.name, f.header} & set(headers)]:
         raise MissingColumns(only_files[0] if only_files else folder, missing)
     places = {f.name: headers.index(f.name if f.name in headers else f.header) for f in fields}
