@@ -104,7 +104,7 @@ def contended_pool_allocation(items: DataFrame, max_group_rows: int = MAX_GROUP_
 def fair_share_rationing(items: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Deal each pool out evenly, a unit at a time, to the items that still need some.
 
-    That fills every item up to a common ``level``; the ``odd_units`` that do not go round go to the
+    That fills every item up to a common ``level``; the ``odd_units`` that are left over go to the
     first unsatisfied items by shop and MSKU. The level is found on a histogram of the needs.
     """
     claims = checkpointed(
