@@ -89,6 +89,12 @@ def test_the_plan_stays_in_the_jvm_and_does_everything_once(spark, messy_inputs,
     assert "EqualTo(snapshot_date,2026-06-10)" in plan
 
 
+def test_items_are_thinned_out_before_their_shuffle_and_never_broadcast(spark, messy_inputs):
+    plan = physical_plan(QUERIES["daily_demand"](spark, messy_inputs))
+    assert re.search(r"WindowGroupLimit .* 1, Partial", plan)
+    assert set(re.findall(r"(\w+), Build(\w+)", plan)) == {("LeftOuter", "Right")}
+
+
 def test_the_top_list_is_limited_before_its_shuffle(spark, messy_inputs):
     plan = physical_plan(QUERIES["top_lost_sales"](spark, messy_inputs))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
