@@ -152,8 +152,16 @@ def cross_site_borrowing(items: DataFrame, pools: DataFrame) -> DataFrame:
         ),
     )
     sites = sorted(SITE_POOLS)
-    names = f"array({', '.join(map(literal, sites))})"
     balances = ", ".join(f"greatest(0, {SITE_POOLS[s]}) - need_{SITE_POOLS[s]}" for s in sites)
+    uneven = derive_once(needs.join(pools, "sku"), balances=f"array({balances})").where(
+        "array_min(balances) < 0 AND array_max(balances) > 0"
+    )
+    return uneven.selectExpr("scenario", "sku", f"inline({_settling_moves(sites)})")
+
+
+def _settling_moves(sites: list[str]) -> str:
+    """The moves that even out the array ``balances``, which has an entry for each of the sites."""
+    names = f"array({', '.join(map(literal, sites))})"
     lowest, highest = "array_min(state.balances)", "array_max(state.balances)"
     borrower = f"CAST(array_position(state.balances, {lowest}) AS INT) - 1"
     lender = f"CAST(array_position(state.balances, {highest}) AS INT) - 1"
@@ -163,16 +171,15 @@ def cross_site_borrowing(items: DataFrame, pools: DataFrame) -> DataFrame:
     )
     change = f"CASE i WHEN {borrower} THEN {qty} WHEN {lender} THEN -{qty} ELSE 0 END"
     before = record(
-        balances=f"array({balances})",
+        balances="balances",
         moves=empty_array("step INT, from_site STRING, to_site STRING, qty BIGINT"),
     )
     after = record(
         balances=f"transform(state.balances, (balance, i) -> balance + {change})",
         moves=f"array_append(state.moves, {move})",
     )
-    moves = f"""aggregate(sequence(1, {len(sites) - 1}), {before},
+    return f"""aggregate(sequence(1, {len(sites) - 1}), {before},
         (state, step) -> if({qty} > 0, {after}, state), state -> state.moves)"""
-    return needs.join(pools, "sku").selectExpr("scenario", "sku", f"inline({moves})")
 
 
 def _faster_needs(mode: str) -> str:

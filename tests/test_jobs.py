@@ -45,6 +45,7 @@ def test_a_strict_run_from_the_command_line_to_the_planners_sheets(spark, tmp_pa
     (plan,) = csv_rows(sheets / "main")
     expected = {"FNSKU": "X1", "补货": "是", "借调": "否", "已出运": "250", "JP海外仓": "7"}
     expected |= {"dhl_pre": "80", "air_pre": "220", "sea_pre": "590", "air_pre实际可发货数": "10"}
+    expected |= {"断货开始天数1": "9", "损失销量1": "50", "断货总天数2": "81", "损失销量3": ""}
     assert {heading: plan[heading] for heading in expected} == expected
     (versus,) = csv_rows(sheets / "versus_last15")
     assert [versus[h] for h in ("FBA在库可售天数_last15", "在库天数差", "在库日均比")] == ["5", "5", "0.5"]
