@@ -8,7 +8,7 @@ from shelfward.functions.identifiers import is_fba, warehouse_country, warehouse
 from shelfward.functions.sql import literal, totals, zero_filled
 from shelfward.functions.text import clean, date_in
 from shelfward.operators.inventory import IS_RESERVATION
-from shelfward.operators.relational import summarize
+from shelfward.operators.relational import derive_once, summarize
 from shelfward.operators.settings import LogisticsSettings
 from shelfward.operators.shipments import with_eta
 from shelfward.policy import DEFAULT_POLICY, Policy
@@ -35,15 +35,16 @@ def reservation_etas(
         f"{clean('shipment_id')} AS shipment_id",
         "method",
         f"{clean(warehouse_country('to_warehouse'))} AS country",
-        "'' AS carrier",
         f"{clean('method')} AS channel",
-        "'' AS region",
         *(f"CAST(NULL AS INT) AS {leg}" for leg in LEGS),
         f"{date_in('planned_ship_text')} AS ship_date",
         f"coalesce(datediff({literal(as_of)}, ship_date), 0) AS age_days",
         f"age_days > {policy.stale_reservation_days} AS stale",
     )
-    return with_eta(settings.resolve_aliases(journeys, "country"), lanes)
+    # As plain constants these would become a filter on the lanes, which could then not be shared
+    # with the shipments' join.
+    unrouted = derive_once(settings.resolve_aliases(journeys, "country"), carrier="''", region="''")
+    return with_eta(unrouted, lanes)
 
 
 def stale_reservations(reservations: DataFrame, transfer_lines: DataFrame) -> DataFrame:
