@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shelfward.functions.sql import all_present
+from shelfward.operators.graph import components
 from shelfward.operators.relational import attach, stack, summarize
-from shelfward.session import checkpointed
 from shelfward.vocabulary import OFFER, SHOP_OFFER
 
 
@@ -21,38 +21,8 @@ def sku_links(*records: DataFrame) -> DataFrame:
 
 
 def sku_groups(links: DataFrame) -> DataFrame:
-    """Every linked SKU with the smallest SKU it can reach and the size of that group.
-
-    Alternates large-star and small-star steps until every group is a star around its smallest SKU
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The number of links
-    never grows, and the number of passes grows with the logarithm of the longest chain.
-    """
-    links = checkpointed(links)
-    while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+    """Every linked SKU with the smallest SKU it can reach and the size of that group."""
+    links = components(links)
     sizes = summarize(links, ["low"], "count(*) + 1 AS group_size")
     members = stack(attach(links, sizes, ["low"]), sizes.selectExpr("*", "low AS high"))
     return members.selectExpr("high AS sku", "low AS group_sku", "group_size")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link past its low end, at that SKU's own smallest neighbour."""
-    onward = summarize(links, ["high AS low"], "min(low) AS lowest")
-    return attach(links, onward, ["low"]).selectExpr("high", "least(low, lowest) AS low").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each SKU and all of its smaller neighbours to the smallest of them."""
-    lowest = summarize(links, ["high"], "min(low) AS lowest")
-    return (
-        attach(links, lowest, ["high"])
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every SKU that has a smaller neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (sku, is_high)")
-    degrees = summarize(ends, ["sku"], "count(*) AS links", "bool_or(is_high) AS is_high")
-    return degrees.where("is_high AND links > 1").isEmpty()

@@ -10,7 +10,7 @@ from shelfward.session import shared_folder
 
 
 class Folder:
-    """Listing, and small text files. Table data is only ever read and written by Spark."""
+    """Listing, and small files. Table data is only ever read and written by Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -37,11 +37,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. The name must not be taken."""
         draft = self._locate(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
@@ -74,10 +78,14 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     columns they need.
     """
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows in the shared folder for as long as it keeps them, for results that are lazy."""
+    return _written(rows, new_work_folder(rows.sparkSession, purpose))
 
-        def stage(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-        yield stage
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
