@@ -9,14 +9,17 @@ bound of its posterior is too high, so a few unlucky pages do not block it.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.sql import identifier, literal, one_of, record
+from shelfward.llm.beta import beta_quantile
+from shelfward.llm.runtime import ship_package
 from shelfward.operators.relational import attach, derive, derive_once, summarize
 from shelfward.sources.folders import stored
 
@@ -70,9 +73,12 @@ def judge_urls(
 
     Repeated rows get the same verdict.
     """
+    if not 0 < confidence < 1:
+        raise ValueError("The confidence must be between 0 and 1")
+    ship_package(pages.sparkSession)
     located = _located(pages.selectExpr("struct(*) AS original", "url"), suffixes)
     rated = _with_posterior(located, _located(outcomes.select("url", "bad"), suffixes))
-    rated = derive(rated, fit=_fitting_rule(rules), low=_beta_lower_bound(confidence))
+    rated = derive(rated, fit=_fitting_rule(rules)).withColumn("low", _lower_bound(confidence))
     by_reputation = f"if(low > {float(max_bad_rate)}D, 'block', 'allow')"
     results = {
         "host": "host",
@@ -171,15 +177,12 @@ def _prior_strength(members: DataFrame, parent: Sequence[str]) -> float:
     return min(_MAX_STRENGTH, max(_MIN_STRENGTH, noise / signal)) if signal > 0 else _MAX_STRENGTH
 
 
-def _beta_lower_bound(confidence: float) -> str:
-    """A lower quantile of Beta(``alpha``, ``beta``), by Paulson's approximation to the F ratio.
+def _lower_bound(confidence: float) -> Column:
+    """The rate that Beta(``alpha``, ``beta``) exceeds with this confidence."""
 
-    Where a parameter is below 1 and the approximation fails, the result errs towards 0.
-    """
-    if not 0.5 <= confidence <= 0.995:
-        raise ValueError("The confidence must be between 0.5 and 0.995")
-    z, beta = f"{NormalDist().inv_cdf(confidence)}D", "greatest(beta, 1D)"
-    c, d = "(1 / (9 * alpha))", f"(1 / (9 * {beta}))"
-    root = f"sqrt(pow(1 - {c}, 2) * {d} + pow(1 - {d}, 2) * {c} - {z} * {z} * {c} * {d})"
-    ratio = f"pow((pow(1 - {c}, 2) - {z} * {z} * {c}) / ((1 - {c}) * (1 - {d}) + {z} * {root}), 3)"
-    return f"if(alpha < 1, 0D, 1 - {beta} / (alpha * {ratio} + {beta}))"
+    def bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        pairs = np.stack((alpha.to_numpy(), beta.to_numpy()))
+        distinct, rows = np.unique(pairs, axis=1, return_inverse=True)
+        return pa.array(beta_quantile(*distinct, 1 - confidence)[rows])
+
+    return F.arrow_udf(bound, "double")("alpha", "beta")
