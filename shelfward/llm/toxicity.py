@@ -18,10 +18,15 @@ from shelfward.operators.relational import summarize
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_LENGTH = 40
 # A new term must be in this many toxic examples, and be this many times as common among them.
-_MIN_TOXIC_EXAMPLES, _MIN_LIFT = 3, 12
-# The cost of a unit of weight for a new term, and of moving away from the starting lexicon.
-_SPARSITY, _INERTIA, _BIAS_INERTIA = 0.05, 0.002, 1.0
-_EPOCHS = 40
+_MIN_TOXIC_EXAMPLES, _MIN_LIFT = 2, 4
+# What it costs to move a weight, and the bias, away from the starting lexicon.
+_INERTIA, _BIAS_INERTIA = 0.02, 1.0
+_EPOCHS = 25
+
+# The least hash of a text's longer sentences, which its near copies are likely to share.
+_FAMILY = r"""coalesce(
+    array_min(transform(split(text, '[.\n]'), part -> if(length(part) < 60, NULL, xxhash64(part)))),
+    xxhash64(text))"""
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -52,8 +57,9 @@ def fit_lexicon(
     Words and word stems that are far more common in the toxic ones are proposed as terms, and
     logistic regression with non-negative weights keeps those that are needed.
 
-    Null labels are ignored, and a document with labels that disagree is toxic. Copies of a text are
-    one example. Without examples of both classes the starting lexicon is returned.
+    Null labels are ignored, and a document with labels that disagree is toxic. Copies and most near
+    copies of a text are one example, so that its chance words do not pass for insults. Without
+    examples of both classes the starting lexicon is returned.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     sample = summarize(known, ["doc_id"], "max(boolean(toxic)) AS toxic")
@@ -61,7 +67,8 @@ def fit_lexicon(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.where("text IS NOT NULL")
     with workspace(docs.sparkSession) as stage:
-        examples = stage(summarize(labelled, ["text"], "max(toxic) AS toxic"))
+        families = summarize(labelled, [f"{_FAMILY} AS family", "toxic"], "min(text) AS text")
+        examples = stage(families.drop("family"))
         classes = dict(summarize(examples, ["toxic"], "count(*)").collect())
         if len(classes) < 2:
             return start
@@ -159,7 +166,6 @@ def _regress(examples: pa.Table, start: Lexicon) -> Lexicon:
             (rows, rates), weight, prior = columns[term], weights[term], start.weights[term]
             chance = _chance(bias + evidence[rows])
             slope = rates @ (chance - truth[rows]) + _INERTIA * (weight - prior)
-            slope += 0 if prior else _SPARSITY
             step = slope / (rates**2 @ (chance * (1 - chance)) + _INERTIA)
             weights[term] = max(0.0, weight - min(3.0, max(-3.0, float(step))))
             evidence[rows] += (weights[term] - weight) * rates
