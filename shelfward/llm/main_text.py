@@ -132,7 +132,7 @@ class _Densities:
         kept = [False] * len(elements)
         for n, element in enumerate(elements):
             is_link_list = element.tag in _LISTS and 4 * self.link_chars[n] > 3 * self.chars[n]
-            sparse = is_link_list and self.density[n] < threshold
+            sparse = is_link_list and self.density[n] <= threshold
             kept[n] = not self.furniture[n] and (n in parts or kept[parents[n]] and not sparse)
         return kept
 
