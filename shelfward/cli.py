@@ -16,13 +16,14 @@ from pyspark.sql import SparkSession
 
 from shelfward import queries
 from shelfward.plans import imports, stages, stock_history
-from shelfward.plans.export import export_report
+from shelfward.plans.export import export_report, export_stage_tables
 from shelfward.plans.replanning import FreightPlan
 from shelfward.plans.run import RejectedInput, Run
 from shelfward.plans.tracking_store import TrackingStore
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.session import session_builder
-from shelfward.sources.publication import NotPublished
+from shelfward.sources.folders import HiddenInput
+from shelfward.sources.publication import MAIN_PART, NotPublished
 from shelfward.sources.schemas import TABLES, MissingColumns
 from shelfward.streaming.maintenance import read_stream
 from shelfward.streaming.shipments import ShipmentEtas, WeeklyShippedUnits
@@ -38,6 +39,8 @@ STAGES = {
     "report": stages.publish_report,
 }
 
+EXPORTS = {"export": export_report, "export-stages": export_stage_tables}
+
 STREAMS = ("latest-stock", "stock-alerts", "weekly-units", "shipment-etas")
 
 
@@ -50,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     run = Run(spark, args.input, args.output, args.date, args.policy, strict=not args.lenient)
     try:
         args.command(run, args)
-    except (RejectedInput, MissingColumns, NotPublished, FileNotFoundError) as problem:
+    except (RejectedInput, MissingColumns, HiddenInput, NotPublished, FileNotFoundError) as problem:
         print(f"shelfward: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -86,7 +89,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, stage in STAGES.items():
         add(name, _stage, *_COMMON_OPTIONS, doc=stage.__doc__).set_defaults(stage=stage)
-    add("export", _export, "--date", "--policy")
+    for name, export in EXPORTS.items():
+        add(name, _export, "--date", "--policy", doc=export.__doc__).set_defaults(export=export)
+    add("changes", _changes, "--date").add_argument(
+        "--since", required=True, type=date.fromisoformat, help="the run date of the earlier plan"
+    )
     add("forecasts", _forecasts, "--lenient").add_argument(
         "--scenario", help="the scenario of all rows, if the sheets have no such column"
     )
@@ -128,8 +135,14 @@ def _stage(run: Run, args: argparse.Namespace) -> None:
 
 
 def _export(run: Run, args: argparse.Namespace) -> None:
-    """Write the report that a run published in the input folder as CSV sheets for planners."""
-    export_report(replace(run, output_folder=args.input), args.output)
+    sheets = args.export(replace(run, output_folder=args.input), args.output)
+    for name in sheets.tables():
+        print(name, sheets.parts(name)[MAIN_PART], sep="\t")
+
+
+def _changes(run: Run, args: argparse.Namespace) -> None:
+    """Compare the plans that two run dates published in the output folder."""
+    stages.publish_changes(run, args.since)
 
 
 def _forecasts(run: Run, args: argparse.Namespace) -> None:

@@ -28,10 +28,14 @@ _POOL_KEY = ("scenario", "site", "sku")
 
 
 def with_pools(items: DataFrame, pools: DataFrame) -> DataFrame:
-    """Add the SKU's local pools, 0 where it has none, and the item's site's as ``own_pool``."""
+    """Add the SKU's local pools and the item's own, as :func:`with_own_pool` gives them."""
+    return with_own_pool(attach(items, pools.drop("in_transit"), ["sku"]))
+
+
+def with_own_pool(items: DataFrame) -> DataFrame:
+    """Put 0 for the pools that a SKU does not have, and add the item's site's as ``own_pool``."""
     filled = {pool: f"coalesce({pool}, 0)" for pool in POOLS.values()}
-    own_pool = f"coalesce({choose('site', SITE_POOLS)}, 0)"
-    return derive(attach(items, pools.drop("in_transit"), ["sku"]), **filled, own_pool=own_pool)
+    return derive(items, **filled, own_pool=f"coalesce({choose('site', SITE_POOLS)}, 0)")
 
 
 def with_own_pool_allocation(items: DataFrame) -> DataFrame:

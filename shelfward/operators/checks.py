@@ -8,7 +8,7 @@ from shelfward.functions.sql import all_present, total, totals
 from shelfward.operators.demand import HAS_SHARES
 from shelfward.operators.inventory import with_freight_mode
 from shelfward.operators.logistics import inspection_entries
-from shelfward.operators.relational import attach, repeated_keys, stack, summarize
+from shelfward.operators.relational import attach, derive, repeated_keys, stack, summarize
 from shelfward.operators.settings import LogisticsSettings
 from shelfward.operators.shipments import LISTS_PAIR_UP
 from shelfward.vocabulary import (
@@ -18,7 +18,6 @@ from shelfward.vocabulary import (
     LEGS,
     LISTING,
     MILESTONES,
-    OFFER,
     SHIPMENT,
     SHOP_OFFER,
     YES,
@@ -126,20 +125,36 @@ def missing_override_dates(inspections: DataFrame) -> DataFrame:
     )
 
 
-def plan_key_conflicts(items: DataFrame, receiving_summary: DataFrame) -> DataFrame:
-    """Offers under several SKUs, which cannot be matched one to one when plans are compared."""
-    offers = stack(
-        items.selectExpr("'plan' AS source", *ITEM),
-        receiving_summary.where("NOT credited").selectExpr(
-            "'receiving' AS source", "'' AS scenario", *OFFER
-        ),
+def ambiguous_offers(items: DataFrame) -> DataFrame:
+    """The offers that a scenario has under several SKUs, each with its ``first_row``."""
+    counted = summarize(
+        items, ["scenario", *SHOP_OFFER], "count(*) AS sku_count", "min(source_row) AS first_row"
+    )
+    return counted.where("sku_count > 1")
+
+
+def plan_key_conflicts(
+    items: DataFrame, ambiguous: DataFrame, receiving_summary: DataFrame
+) -> DataFrame:
+    """Offers under several SKUs, which cannot be matched one to one when plans are compared.
+
+    ``ambiguous`` holds the :func:`ambiguous_offers` of the items. Offers are counted first, so that
+    SKUs are gathered only for the few that conflict. A list is never cut short.
+    """
+    keys = ["scenario", *SHOP_OFFER]
+
+    def listed(source: str, rows: DataFrame, conflicts: DataFrame) -> DataFrame:
+        return summarize(
+            attach(rows.select(*ITEM), conflicts, keys, "left_semi"),
+            [f"'{source}' AS source", *keys],
+            "count(*) AS sku_count",
+            "array_join(sort_array(collect_list(sku)), ';') AS skus",
+        )
+
+    missing = derive(receiving_summary.where("NOT credited"), scenario="''", source_row="0")
+    return stack(
+        listed("plan", items, ambiguous), listed("receiving", missing, ambiguous_offers(missing))
     )
-    return summarize(
-        offers,
-        ["source", "scenario", *SHOP_OFFER],
-        "count(*) AS sku_count",
-        "array_join(sort_array(collect_list(sku)), ';') AS skus",
-    ).where("sku_count > 1")
 
 
 def share_sum_audit(items: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ from shelfward.operators.inventory import first_per_offer
 from shelfward.operators.logistics import MILESTONE_DATES
 from shelfward.operators.relational import attach, derive, summarize
 from shelfward.operators.shipments import handed_over
-from shelfward.vocabulary import LANE, LEGS, OFFER, RECEIVING, SHIPMENT
+from shelfward.vocabulary import LANE, LEG_NAMES, LEGS, OFFER, RECEIVING, SHIPMENT
 
 # Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
+# What other journeys must share with a lane to speak for it, from the most to the least.
+_BASES = {"lane": LANE, "country": ("country", "channel"), "channel": ("channel",)}
+
 
 def transit_days(as_of: date) -> str:
     """A tracked shipment's days from intake to delivery; null unless it is plausibly delivered."""
@@ -29,24 +32,12 @@ def tracked_journeys(shipments: DataFrame, milestones: DataFrame) -> DataFrame:
 
 
 def lane_performance(journeys: DataFrame, lanes: DataFrame, as_of: date) -> DataFrame:
-    """Per lane and leg, the days that completed legs took against the standard.
-
-    Legs take whole days, so a histogram gives the exact (lower) median of any number of them.
-    """
-    legs = ", ".join(
-        f"struct({number} AS leg, {leg} AS days, {end} AS ended)"
-        for number, (leg, end) in enumerate(zip(LEGS, MILESTONE_DATES[1:]), start=1)
-    )
-    observed = journeys.selectExpr(*LANE, f"inline(array({legs}))").where(
-        f"region IS NOT NULL AND days >= 0 AND ended <= {literal(as_of)}"
-    )
+    """Per lane and leg, the days that completed legs took against the standard."""
     keys = [*LANE, "leg"]
-    histogram = summarize(observed, [*keys, "days"], "count(*) AS n")
-    per_leg = f"PARTITION BY {', '.join(keys)}"
     compared = derive(
-        attach(histogram, lanes, LANE),
+        attach(_leg_histogram(journeys, as_of), lanes, LANE),
         standard_days=f"element_at(array({', '.join(LEGS)}), leg)",
-        past_middle=f"2 * sum(n) OVER ({per_leg} ORDER BY days) >= sum(n) OVER ({per_leg})",
+        past_middle=_is_past_middle(keys),
     )
     return summarize(
         compared,
@@ -59,6 +50,44 @@ def lane_performance(journeys: DataFrame, lanes: DataFrame, as_of: date) -> Data
     )
 
 
+def lead_time_proposals(missing_lead_times: DataFrame, journeys: DataFrame, as_of: date) -> DataFrame:
+    """For each lane and leg without a standard time: how much that ``blocked``, and days to enter.
+
+    They are the median of the completed legs on the closest ``basis`` that has any: the ``lane``
+    itself, its ``country`` and channel, or its ``channel``. Otherwise the basis is ``none``.
+    """
+    absent = ", ".join(
+        f"if(contains(missing_legs, '{name}'), {number}, NULL)"
+        for number, name in enumerate(LEG_NAMES.values(), start=1)
+    )
+    legs = missing_lead_times.where("region IS NOT NULL").selectExpr(
+        *LANE, f"explode(array_compact(array({absent}))) AS leg"
+    )
+    gaps = summarize(legs, [*LANE, "leg"], "count(*) AS blocked")
+
+    each_basis = ", ".join(
+        f"struct('{basis}' AS basis, array({', '.join(texts)}) AS route)"
+        for basis, texts in _BASES.items()
+    )
+    widened, keys = f"inline(array({each_basis}))", ["basis", "route", "leg"]
+    observed = _leg_histogram(journeys, as_of).selectExpr(widened, "leg", "days", "n")
+    histogram = summarize(observed, [*keys, "days"], "sum(n) AS n")
+    medians = summarize(
+        derive(histogram, past_middle=_is_past_middle(keys)),
+        keys,
+        "sum(n) AS observations",
+        "min(days) FILTER (WHERE past_middle) AS days",
+    )
+    closest = "max_by(struct(basis, observations, days), size(route)) FILTER (WHERE observations > 0)"
+    options = attach(gaps.selectExpr("*", widened), medians, keys)
+    return summarize(options, gaps.columns, f"{closest} AS closest").selectExpr(
+        *gaps.columns,
+        "coalesce(closest.basis, 'none') AS basis",
+        "coalesce(closest.observations, 0) AS observations",
+        "closest.days AS proposed_days",
+    )
+
+
 def transit_percentiles(milestones: DataFrame, as_of: date) -> DataFrame:
     """Estimated median, 90th and 99th percentile of door-to-door days, per carrier and channel."""
     delivered = derive(milestones, days=transit_days(as_of)).where("days IS NOT NULL")
@@ -129,3 +158,24 @@ def inbound_reconciliation(fba_snapshot: DataFrame, active_lines: DataFrame) ->
         )
         .where("difference != 0")
     )
+
+
+def _leg_histogram(journeys: DataFrame, as_of: date) -> DataFrame:
+    """Per lane and leg, the number ``n`` of completed legs that took so many ``days``.
+
+    Legs take whole days, so this gives the exact median of any number of them.
+    """
+    legs = ", ".join(
+        f"struct({number} AS leg, {leg} AS days, {end} AS ended)"
+        for number, (leg, end) in enumerate(zip(LEGS, MILESTONE_DATES[1:]), start=1)
+    )
+    observed = journeys.selectExpr(*LANE, f"inline(array({legs}))").where(
+        f"region IS NOT NULL AND days >= 0 AND ended <= {literal(as_of)}"
+    )
+    return summarize(observed, [*LANE, "leg", "days"], "count(*) AS n")
+
+
+def _is_past_middle(keys: list[str]) -> str:
+    """Whether a histogram's row is at or beyond the lower median of its group."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    return f"2 * sum(n) OVER ({group} ORDER BY days) >= sum(n) OVER ({group})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfward.functions.quantities import truncated, whole_total
 from shelfward.functions.sql import literal, record, total, totals, zero_filled
-from shelfward.operators.allocation import SHORTFALL
+from shelfward.operators.allocation import SHORTFALL, with_own_pool_allocation
 from shelfward.operators.freight import MAY_SHIP, TOTAL_NEED
 from shelfward.operators.projection import (
     NOTES,
@@ -19,14 +19,15 @@ from shelfward.operators.projection import (
     with_stockout_risk,
     with_stockouts,
 )
+from shelfward.operators.recommendations import REPLENISH
 from shelfward.operators.relational import attach, derive, derive_once, summarize
 from shelfward.vocabulary import ITEM, MODES, OFFER, SHIPMENT, YES
 
 
-def freight_rollup(plan: DataFrame) -> DataFrame:
+def freight_rollup(pooled: DataFrame) -> DataFrame:
     """Items to replenish and their units at each ``level``: owner, site and all, per scenario."""
     by_owner = summarize(
-        plan.where(f"replenish = '{YES}'"),
+        with_own_pool_allocation(pooled).where(f"{REPLENISH} = '{YES}'"),
         ["scenario", "site", "coalesce(owner, '') AS owner"],
         "count(*) AS item_count",
         "count_if(borrow) AS borrow_count",

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfward.functions.sql import zero_filled
+from shelfward.functions.sql import all_present, zero_filled
 from shelfward.operators.allocation import (
     SHIPPABLE,
     SHORTFALL,
+    with_own_pool,
     with_own_pool_allocation,
-    with_pools,
 )
 from shelfward.operators.cover import COVER_COLUMNS, with_cover
 from shelfward.operators.demand import with_curves
@@ -21,7 +21,7 @@ from shelfward.operators.projection import (
     with_stockout_risk,
     with_stockouts,
 )
-from shelfward.operators.relational import attach, derive, spread
+from shelfward.operators.relational import attach, derive, spread, summarize
 from shelfward.operators.supply import with_supply
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.vocabulary import DO_NOT_SHIP, ITEM, MODES, NO, OFFER, POOLS, SHIP, YES, ZERO_SHARE
@@ -55,44 +55,64 @@ _STOCK_FIGURES = (
     "produced",
     *SALES_AVERAGES,
 )
+_OVERSEAS_FIGURES = ("overseas_stock", "overseas_reserved")
 
 # An item that should ship but has no share of sales would silently never be restocked.
-_REPLENISH = f"""CASE
+REPLENISH = f"""CASE
     WHEN ship_policy = '{SHIP}' AND coalesce(sku_share, 0) = 0 THEN '{ZERO_SHARE}'
     WHEN ship_policy = '{DO_NOT_SHIP}' THEN '{NO}'
     WHEN lost_units > 0 THEN '{YES}'
     ELSE '{NO}' END"""
 
 
+def offers_of(settings: DataFrame) -> DataFrame:
+    """The distinct offers that rows with a ``shop_site`` name in full."""
+    return settings.where(all_present(OFFER)).select(*OFFER).distinct()
+
+
+def with_own_stock(offers: DataFrame, pools: DataFrame, overseas: DataFrame) -> DataFrame:
+    """Add the SKU's local pools and ``overseas``, a map from the few sites to its units there."""
+    by_site = "collect_list(struct(site, struct(overseas_stock, overseas_reserved)))"
+    abroad = summarize(
+        overseas_by_warehouse(overseas, []), ["sku"], f"map_from_entries({by_site}) AS overseas"
+    )
+    return attach(offers, pools.drop("in_transit").join(abroad, "sku", "full"), ["sku"])
+
+
 def item_outlook(
-    settings: DataFrame, stock_rows: DataFrame, inbound_totals: DataFrame, curves: DataFrame
+    settings: DataFrame,
+    stock_rows: DataFrame,
+    inbound_totals: DataFrame,
+    curves: DataFrame,
+    offer_facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each plannable item with its offer's supply and its demand curve.
+    """Each plannable item with its offer's supply and further facts, and its demand curve.
 
-    The curves are the widest, so they are joined last and never shuffled once per item.
+    An offer has an item in every scenario, so whatever is known per offer is gathered per offer and
+    reaches the items in one shuffle. The curves are the widest, so they are joined last and never
+    shuffled once per item.
     """
-    return with_curves(with_supply(spread(settings, OFFER), stock_rows, inbound_totals), curves)
+    items = with_supply(spread(settings, OFFER), stock_rows, inbound_totals)
+    if offer_facts is not None:
+        items = items.join(offer_facts, list(OFFER), "left")
+    return with_curves(items, curves)
 
 
 def replenishment_plan(
-    outlook: DataFrame,
-    pools: DataFrame,
-    overseas: DataFrame,
-    as_of: date,
-    policy: Policy = DEFAULT_POLICY,
+    outlook: DataFrame, as_of: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The plan for all scenarios, from an outlook whose settings include the catalog facts."""
+    """The plan for all scenarios, from an outlook with catalog facts and :func:`with_own_stock`."""
+    abroad = {name: f"element_at(overseas, site).{name}" for name in _OVERSEAS_FIGURES}
     # Columns that are only shown travel as one value, so no step has to copy them one by one.
-    shown = ", ".join([*_DESCRIPTION, *_STOCK_FIGURES])
-    packed = derive(outlook, shown=f"struct({shown})")
+    shown = ", ".join([*_DESCRIPTION, *_STOCK_FIGURES, *abroad])
+    packed = derive(derive(outlook, **abroad), shown=f"struct({shown})")
     needs = with_cover(with_freight_needs(with_stockouts(packed)), policy)
-    allocated = with_own_pool_allocation(with_pools(needs, pools))
-    complete = attach(allocated, overseas_by_warehouse(overseas, []), ["site", "sku"])
+    complete = with_own_pool_allocation(with_own_pool(needs))
     unpacked = with_stockout_risk(complete, as_of).selectExpr(f"* EXCEPT ({shown})", "shown.*")
     return unpacked.selectExpr(
         *ITEM,
         *_DESCRIPTION,
-        f"{_REPLENISH} AS replenish",
+        f"{REPLENISH} AS replenish",
         "borrow",
         *COVER_COLUMNS,
         *RISK_COLUMNS,
@@ -104,7 +124,7 @@ def replenishment_plan(
         *zero_filled("reserved_total", *RESERVED_BY_MODE),
         *POOLS.values(),
         *zero_filled("locked", "local_in_transit", "ordered", "produced"),
-        *zero_filled("overseas_stock", "overseas_reserved", *SALES_AVERAGES),
+        *zero_filled(*_OVERSEAS_FIGURES, *SALES_AVERAGES),
         *_episode_columns(as_of),
     )
 

@@ -30,6 +30,7 @@ def reservation_etas(
     journeys = reservations.selectExpr(
         "transfer_id",
         "from_warehouse",
+        "to_warehouse",
         "pick_status",
         f"{warehouse_shop_site('to_warehouse')} AS shop_site",
         f"{clean('shipment_id')} AS shipment_id",
@@ -64,5 +65,7 @@ def stale_reservations(reservations: DataFrame, transfer_lines: DataFrame) -> Da
             "ship_date",
             "age_days",
             *zero_filled("line_count", "qty"),
+            "to_warehouse",
+            "shipment_id",
         )
     )

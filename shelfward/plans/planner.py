@@ -200,11 +200,11 @@ class Planner:
 
     @cached_property
     def outlook(self) -> DataFrame:
-        return self._outlook(self.item_settings, self.on_hand)
+        return self._outlook(self.on_hand)
 
     @cached_property
     def covered(self) -> DataFrame:
-        return cover.with_cover(self._outlook(self.item_settings, self.position), self.policy)
+        return cover.with_cover(self._outlook(self.position), self.policy)
 
     @cached_property
     def projected(self) -> DataFrame:
@@ -224,15 +224,17 @@ class Planner:
 
     @cached_property
     def plan(self) -> DataFrame:
-        settings = parameters.with_catalog_facts(self.item_settings, self.inputs["offer_catalog"])
-        outlook = self._outlook(settings, self.position)
-        return recommendations.replenishment_plan(
-            outlook, self.pools, self.overseas, self.as_of, self.policy
-        )
+        offers = recommendations.offers_of(parameters.with_shop_site(self.inputs["offer_shares"]))
+        described = parameters.with_catalog_facts(offers, self.inputs["offer_catalog"])
+        facts = recommendations.with_own_stock(described, self.pools, self.overseas)
+        outlook = self._outlook(self.position, facts)
+        return recommendations.replenishment_plan(outlook, self.as_of, self.policy)
 
     @property
     def _transfer_lines(self) -> DataFrame:
         return self.inputs["transfer_lines"]
 
-    def _outlook(self, settings: DataFrame, stock_rows: DataFrame) -> DataFrame:
-        return recommendations.item_outlook(settings, stock_rows, self.inbound_totals, self.curves)
+    def _outlook(self, stock_rows: DataFrame, offer_facts: DataFrame | None = None) -> DataFrame:
+        return recommendations.item_outlook(
+            self.item_settings, stock_rows, self.inbound_totals, self.curves, offer_facts
+        )

@@ -23,7 +23,7 @@ class FreightPlan:
     """Each item's current freight needs, next to the ``*_before`` values that were first stored."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ITEM)
+        self._table = KeyedTable(spark, folder, ITEM, bucket_by=OFFER)
 
     def store(self, planner: Planner) -> None:
         """Plan every item, replacing whatever was stored."""

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -58,7 +58,8 @@ class Run:
     """One planning run. Each stage publishes to ``OUTPUT/STAGE/as_of=DATE``.
 
     Its rejects go to ``OUTPUT/rejects/STAGE/as_of=DATE``. Repeating a stage replaces what it
-    published for that date and nothing else.
+    published for that date and nothing else. ``tables`` are inputs that come from elsewhere than
+    the input folder, such as a catalog or a database.
     """
 
     spark: SparkSession
@@ -67,10 +68,11 @@ class Run:
     as_of: date
     policy: Policy = DEFAULT_POLICY
     strict: bool = True
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def planner(self, *tables: str) -> Planner:
         """A planner over the run's inputs, once the named tables prove to have all columns."""
-        inputs = Inputs(self.spark, self.input_folder, self.as_of)
+        inputs = Inputs(self.spark, self.input_folder, self.as_of, self.tables)
         inputs.verify(*tables)
         return Planner(inputs, self.policy)
 

@@ -1,23 +1,31 @@
 """The stages of a planning run, each a job that can be scheduled and repeated on its own.
 
     parameters ─────────────────┐
-    inventory ──────────────────┼─ plan ── report
-    inbound ── dispatched merge ┘
+    inventory ──────────────────┼─ plan ─┬─ report
+    inbound ── dispatched merge ┘        └─ changes since an earlier plan
 """
 
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from shelfward.operators import checks, lines, parameters, recommendations, scenarios, supply
+from shelfward.operators.follow_up import plan_changes
 from shelfward.operators.inbound import shipment_inbound
-from shelfward.operators.relational import stack
+from shelfward.operators.logistics import MILESTONE_DATES
+from shelfward.operators.relational import attach, stack
 from shelfward.plans.run import Run
 from shelfward.session import concurrently
 from shelfward.sources.folders import staging
-from shelfward.sources.publication import Publication
+from shelfward.sources.publication import NotPublished, Publication
 
 # The inbound exception tables that planners want next to the plan.
 REPORT_ATTACHMENTS = ("receiving_detail", "overdue_detail", "overdue_summary", "held_lines")
 
+_DISPATCHED_PART = "dispatched"
+
 
 def publish_parameters(run: Run) -> Publication:
     """Publish ``shares`` by scenario: every offer's settings with product facts and labels.
@@ -37,17 +45,20 @@ def publish_parameters(run: Run) -> Publication:
 def publish_inventory(run: Run) -> Publication:
     """Publish the run date's ``position``, ``local_stock_pools`` and ``overseas_position``.
 
-    Rejects freight methods and overseas warehouses that the settings do not know, because their
-    units would be missing from the totals.
+    ``overseas_warehouses`` records the warehouses that had a site on that date. Rejects freight
+    methods and overseas warehouses that the settings do not know, because their units would be
+    missing from the totals.
     """
     planner = run.planner("fba_stock", "product_stock", "transfer_lines", "logistics_settings")
     transfers, settings = planner.inputs["transfer_lines"], planner.settings
+    sites = settings.sheet("warehouse_sites", "warehouse", "site")
     return run.publish(
         "inventory",
         {
             "position": planner.position,
             "local_stock_pools": planner.pools,
             "overseas_position": planner.overseas,
+            "overseas_warehouses": sites.where("site IS NOT NULL"),
         },
         checks={
             "unmapped_freight_methods": checks.unmapped_freight_methods(transfers, settings),
@@ -77,6 +88,7 @@ def publish_inbound(run: Run) -> Publication:
         active = stage(lines.active_lines(shipments, planner.lines))
         moving = shipment_inbound(active, as_of, policy)
         overdue = lines.overdue_detail(active, as_of, policy)
+        progress = planner.milestones.select("shipment_id", *MILESTONE_DATES[1:])
         held = lines.held_lines(active)
         return run.publish(
             "inbound",
@@ -84,7 +96,7 @@ def publish_inbound(run: Run) -> Publication:
                 "inbound": stack(moving, planner.reservation_inbound),
                 "receiving_detail": lines.receiving_detail(active, as_of, policy),
                 "receiving_summary": lines.receiving_summary(active, as_of, policy),
-                "overdue_detail": overdue,
+                "overdue_detail": attach(overdue, progress, ["shipment_id"]),
                 "overdue_summary": lines.overdue_summary(overdue),
                 "held_lines": held,
                 "held_summary": lines.held_summary(held),
@@ -111,10 +123,22 @@ def merge_dispatched(run: Run) -> Publication:
     output = run.output("inbound")
     columns = output.read("inbound").columns
     dispatched = run.planner("transfer_headers", "transfer_lines").dispatched_inbound
-    output.amend("inbound", "dispatched", dispatched.selectExpr(*columns))
+    output.amend("inbound", _DISPATCHED_PART, dispatched.selectExpr(*columns))
     return output
 
 
+def complete_inbound(run: Run) -> DataFrame:
+    """The published ``inbound`` table, which is refused until the dispatched transfers are in it.
+
+    A plan that did not see them would order their units a second time.
+    """
+    output = run.output("inbound")
+    inbound = output.read("inbound")
+    if _DISPATCHED_PART not in output.parts("inbound"):
+        raise NotPublished(f"The dispatched transfers are not merged into {output.folder} yet")
+    return inbound
+
+
 def publish_plan(run: Run) -> Publication:
     """Publish the ``plan`` by scenario, from the forecasts and the three earlier stages.
 
@@ -123,17 +147,17 @@ def publish_plan(run: Run) -> Publication:
     planner = run.planner("listing_forecasts")
     inventory, inbound = run.output("inventory"), run.output("inbound")
     shares = run.output("parameters").read("shares")
-    movements = supply.published_movements(
-        inbound.read("inbound"), inbound.read("receiving_summary")
-    )
+    receiving = inbound.read("receiving_summary")
+    movements = supply.published_movements(complete_inbound(run), receiving)
+    pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")
     outlook = recommendations.item_outlook(
         parameters.item_settings(shares, run.policy),
         inventory.read("position"),
         supply.inbound_totals(movements, run.as_of),
         planner.curves,
+        recommendations.with_own_stock(recommendations.offers_of(shares), pools, overseas),
     )
-    pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")
-    plan = recommendations.replenishment_plan(outlook, pools, overseas, run.as_of, run.policy)
+    plan = recommendations.replenishment_plan(outlook, run.as_of, run.policy)
     left_out = parameters.unplannable_items(shares, planner.forecast_months, run.policy)
     return run.publish(
         "plan",
@@ -152,16 +176,31 @@ def publish_report(run: Run) -> Publication:
     plan, inbound = run.output("plan").read("plan"), run.output("inbound")
     receiving = inbound.read("receiving_summary")
     uncounted = scenarios.uncounted_units(receiving, inbound.read("held_summary"))
-    return run.publish(
-        "report",
-        {
-            "main": scenarios.main_table(plan, uncounted, run.policy),
-            "comparisons": scenarios.compare_scenarios(plan, uncounted, run.policy),
-            **{name: inbound.read(name) for name in REPORT_ATTACHMENTS},
-        },
-        checks={"plan_key_conflicts": checks.plan_key_conflicts(plan, receiving)},
-        partition_by={"comparisons": "other_scenario"},
-    )
+    with staging(run.spark) as stage:
+        ambiguous = stage(checks.ambiguous_offers(plan))
+        return run.publish(
+            "report",
+            {
+                "main": scenarios.main_table(plan, uncounted, run.policy),
+                "comparisons": scenarios.compare_scenarios(plan, ambiguous, uncounted, run.policy),
+                **{name: inbound.read(name) for name in REPORT_ATTACHMENTS},
+            },
+            checks={"plan_key_conflicts": checks.plan_key_conflicts(plan, ambiguous, receiving)},
+            partition_by={"comparisons": "other_scenario"},
+        )
+
+
+def publish_changes(run: Run, since: date) -> Publication:
+    """Publish the ``changes`` from the plan of an earlier run date to this run's.
+
+    Both plans must be published. Each comparison lies in ``since=DATE`` below the later date.
+    """
+    if since >= run.as_of:
+        raise ValueError(f"The plan to compare with must be older than {run.as_of}, not of {since}")
+    earlier, later = (r.output("plan").read("plan") for r in (replace(run, as_of=since), run))
+    output = Publication(run.spark, f"{run.output('changes').folder}/since={since}")
+    output.publish({"changes": plan_changes(earlier, since, later, run.as_of)})
+    return output
 
 
 def publish_all_inbound(run: Run) -> Publication:

@@ -1,10 +1,10 @@
-"""The history of cleaned marketplace stock, published one snapshot date at a time."""
+"""The history of cleaned marketplace stock, with a part for each snapshot date."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.functions.sql import literal, totals
+from shelfward.functions.sql import literal, one_of, totals
 from shelfward.operators.inventory import normalize_fba_stock
 from shelfward.operators.relational import summarize
 from shelfward.policy import DEFAULT_POLICY, Policy
@@ -23,10 +23,11 @@ def backfill(
     replace: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> list[date]:
-    """Publish each snapshot from ``first`` to ``last``, oldest first, and return their dates.
+    """Publish the snapshots from ``first`` to ``last`` and return their dates, oldest first.
 
-    A date counts as soon as it is written. Finished dates are skipped, so a stopped backfill
-    resumes where it was, unless ``replace`` asks for them again.
+    The stock table is read once, however many dates there are. Finished dates are skipped, so a
+    backfill that was stopped after some range resumes where it was, unless ``replace`` asks for
+    them again.
     """
     inputs = Inputs(spark, input_folder, last)
     inputs.verify("fba_stock")
@@ -34,10 +35,9 @@ def backfill(
     output = _history(spark, output_folder)
     finished = () if replace else output.parts(_TABLE)
     in_range = stock.where(f"snapshot_date BETWEEN {literal(first)} AND {literal(last)}")
-    due = [day for day in snapshot_dates(in_range) if day.isoformat() not in finished]
-    for day in due:
-        output.amend(_TABLE, day.isoformat(), stock.where(f"snapshot_date = {literal(day)}"))
-    return due
+    part = "string(snapshot_date)"
+    due = in_range.where(f"NOT {one_of(part, finished)}")
+    return [date.fromisoformat(day) for day in output.amend_parts(_TABLE, due, part)]
 
 
 def snapshot_dates(stock: DataFrame) -> list[date]:

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field, fields
 # Planning horizon in days for short-tail, mid-tail, long-tail and iterating products.
 TIER_HORIZONS = {"短尾": 120, "中尾": 120, "长尾": 105, "迭代": 105}
 
+# Third-party warehouses abroad whose names do not say that they are overseas.
+PARTNER_WAREHOUSES = ("易速达美东GA仓", "顺丰SF")
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -35,9 +38,9 @@ class Policy:
 
     # Own warehouses are recognised by parts of their names.
     factory_warehouse: str = "供应商成品本地仓"
-    stock_markers: Sequence[str] = ("广州仓", "海外仓", "B端", "TK本地仓")
+    stock_markers: Sequence[str] = ("广州仓", "海外仓", "B端", "TK本地仓", *PARTNER_WAREHOUSES)
     hub_markers: Sequence[str] = ("广州仓",)
-    overseas_markers: Sequence[str] = ("海外",)
+    overseas_markers: Sequence[str] = ("海外", *PARTNER_WAREHOUSES)
     wholesale_markers: Sequence[str] = ("B端",)
 
     # Shared stock in this warehouse belongs to a sales channel of its own.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.sql import literal
-from shelfward.operators import freight_history, sales
+from shelfward.operators import checks, freight_history, sales
 from shelfward.operators.freight import with_freight_needs
 from shelfward.operators.projection import with_stockout_risk, with_stockouts
 from shelfward.operators.supply import with_supply
@@ -44,6 +44,15 @@ def lane_performance(spark: SparkSession, folder: str, **options) -> DataFrame:
     return freight_history.lane_performance(planner.journeys, planner.lanes, planner.as_of)
 
 
+def lead_time_proposals(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Days to enter, from tracked history, for the standard lead times that are missing."""
+    planner = open_planner(spark, folder, **options)
+    missing = checks.missing_lead_times(
+        planner.shipment_etas, planner.reservations, planner.inspection_rules
+    )
+    return freight_history.lead_time_proposals(missing, planner.journeys, planner.as_of)
+
+
 def inbound_reconciliation(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Offers for which the marketplace expects other units than the seller has sent."""
     planner = open_planner(spark, folder, **options)

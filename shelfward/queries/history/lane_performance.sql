@@ -1,17 +1,10 @@
-WITH observed AS (
-    SELECT s.country, t.carrier, t.channel, s.region, unnest([1, 2, 3]) AS leg,
-        unnest([t.leg1, t.leg2, t.leg3]) AS days,
-        unnest([departed_date, port_date, delivered_date]) AS ended,
-        unnest([l.leg1, l.leg2, l.leg3]) AS standard_days
-    FROM order_shipments s
-    JOIN tracking_milestones t USING (shipment_id)
-    LEFT JOIN standard_lanes l ON l.country = s.country AND l.region = s.region
-        AND l.carrier = t.carrier AND l.channel = t.channel
-    WHERE s.region IS NOT NULL
+WITH compared AS (
+    SELECT o.*, [leg1, leg2, leg3][leg] AS standard_days
+    FROM observed_legs o
+    LEFT JOIN standard_lanes USING (country, carrier, channel, region)
 )
 SELECT country, carrier, channel, region, leg, count(*) AS shipments, avg(days) AS mean_days,
     quantile_disc(days, 0.5) AS median_days, standard_days,
     avg((days > standard_days)::INTEGER) AS late_share
-FROM observed
-WHERE days >= 0 AND ended <= {as_of}
+FROM compared
 GROUP BY country, carrier, channel, region, leg, standard_days

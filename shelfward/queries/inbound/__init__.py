@@ -112,7 +112,8 @@ def overdue_summary(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def stale_reservations(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Approved transfers that are long past their planned date, with the units they tie up."""
-    return open_planner(spark, folder, **options).stale_reservations
+    stale = open_planner(spark, folder, **options).stale_reservations
+    return stale.drop("to_warehouse", "shipment_id")
 
 
 def arrival_schedule(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import insights
+from shelfward.operators import follow_up, insights
 from shelfward.operators.inbound import shipment_inbound
 from shelfward.queries import open_planner
 
 
 def freight_rollup(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Items to replenish and their units by mode: per planner, per site and overall."""
-    return insights.freight_rollup(open_planner(spark, folder, **options).plan)
+    return insights.freight_rollup(open_planner(spark, folder, **options).pooled)
 
 
 def top_lost_sales(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -39,3 +39,9 @@ def expedite_candidates(spark: SparkSession, folder: str, **options) -> DataFram
 def excess_stock(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Items that still hold stock at the end of their horizon without ever running out."""
     return insights.excess_stock(open_planner(spark, folder, **options).outlook)
+
+
+def stockouts_after_shipping(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The sales still lost once the plan's freight is sent, and those that no stock could save."""
+    planner = open_planner(spark, folder, **options)
+    return follow_up.stockouts_after_shipping(planner.pooled, planner.as_of)

@@ -8,10 +8,10 @@ WITH factory AS (
         CASE WHEN platform_site = '共享' AND warehouse = 'TK本地仓'
             THEN 'TIKTOK:TK本地仓:TK本地仓' ELSE platform_site END AS holder
     FROM product_stock
-    WHERE regexp_matches(warehouse, '广州仓|海外仓|B端|TK本地仓')
+    WHERE regexp_matches(warehouse, '广州仓|海外仓|B端|TK本地仓|易速达美东GA仓|顺丰SF')
 )
 SELECT warehouse,
-    CASE WHEN contains(warehouse, '海外') THEN 'overseas'
+    CASE WHEN regexp_matches(warehouse, '海外|易速达美东GA仓|顺丰SF') THEN 'overseas'
         WHEN contains(warehouse, 'B端') THEN 'wholesale' ELSE 'local' END AS kind,
     CASE WHEN holder = '共享' THEN holder ELSE holder[8:] END AS shop_site,
     split_part(holder, ':', -1) AS site, k.sku, k.msku, k.ordered,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import checks, parameters
+from shelfward.operators import checks, follow_up, parameters, supply
 from shelfward.operators.sku_links import sku_groups, sku_links
 from shelfward.queries import open_planner
 
@@ -57,7 +57,8 @@ def missing_override_dates(spark: SparkSession, folder: str, **options) -> DataF
 def plan_key_conflicts(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Offers that are planned or being received under several SKUs."""
     planner = open_planner(spark, folder, **options)
-    return checks.plan_key_conflicts(planner.items, planner.receiving_summary)
+    ambiguous = checks.ambiguous_offers(planner.items)
+    return checks.plan_key_conflicts(planner.items, ambiguous, planner.receiving_summary)
 
 
 def unplannable_items(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -80,6 +81,13 @@ def unplannable_items(spark: SparkSession, folder: str, **options) -> DataFrame:
     )
 
 
+def unplanned_supply(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Offers with stock or inbound units that a scenario never plans, and the row to correct."""
+    planner = open_planner(spark, folder, **options)
+    offers = supply.item_supply(planner.on_hand, planner.inbound_totals)
+    return follow_up.unplanned_supply(offers, planner.inputs["offer_shares"], planner.items)
+
+
 def share_sum_audit(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Listings whose offers' sales shares do not add up to the whole."""
     return checks.share_sum_audit(open_planner(spark, folder, **options).items)

@@ -9,6 +9,7 @@ import re
 from datetime import date
 from graphlib import TopologicalSorter
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from shelfward.queries import DEFAULT_RUN_DATE
 
@@ -30,6 +31,7 @@ SNIPPETS = {
     "total": "coalesce(sum(@), 0)::BIGINT",
     "whole_units": "if(round(@, 6) > 0 AND round(@, 6) < 1, 1, trunc(round(@, 6)))::BIGINT",
 }
+SNIPPETS["caseless"] = f"translate({SNIPPETS['cleaned']}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 _FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 

@@ -1,97 +1,155 @@
-"""CSV as spreadsheets and ERP systems write it: a header line, doubled quotes, multi-line cells."""
+"""CSV as spreadsheets and ERP systems write it: a header line, doubled quotes, multi-line cells.
 
-import csv
-from typing import NamedTuple
+Spark's own reader must be told beforehand that cells have line breaks. It then gives each file to
+one task, and a single quote that is never closed swallows the rest of that file. So exports are
+read as lines, which split anywhere, and the few records that span lines are put together afterwards.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.functions.sql import contains_any, literal, one_of
-from shelfward.operators.relational import stack, summarize
-from shelfward.sources.schemas import TABLES, MissingColumns, fields_of
+from shelfward.functions.sql import contains_any, literal
+from shelfward.functions.text import strip_space
+from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
+from shelfward.sources.folders import Folder
+from shelfward.sources.schemas import TABLES, Field, MissingColumns, fields_of
 
-_FILES = "*.{csv,csv.gz}"
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_BYTE_ORDER_MARK = chr(0xFEFF)
+# A quote that stays open for longer than this is taken for a mistake.
+MAX_RECORD_LINES = 1_000
 
+_FILES = "*.[cC][sS][vV]{,.gz}"
+_LINE = ["file", "line_no"]
+_LINES_PER_TASK = 1_000_000
+_BYTE_ORDER_MARK = literal(chr(0xFEFF))
 
-class _Layout(NamedTuple):
-    header_line: str = ""
-    has_multi_line_cells: bool = False
+# A comma and the cell after it. Quotes matter only in a cell that begins with one.
+_CELL = literal(r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,\n]*+)')
 
 
-def read_csv_texts(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_texts(
+    spark: SparkSession, folder: str, table: str, stage: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The table's fields from the UTF-8 ``.csv`` files in a folder, as text.
 
     Each file is read by its own header line, where a field goes by its name or its source header.
-    Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells.
+    Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells or
+    a quote that is not closed. Every line that is not empty ends up in exactly one row.
 
-    Large files are split among tasks, except those that have line breaks inside cells.
+    The files are read once, into a table that ``stage`` stores.
     """
-    layouts = _files_by_layout(spark, folder, table)
-    if not layouts:
-        raise FileNotFoundError(f"{folder} has no CSV files")
-    readers = [
-        _read_layout(spark, folder, table, layout, files if len(layouts) > 1 else None)
-        for layout, files in layouts.items()
-    ]
-    return stack(*readers)
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows in the same dialect to a folder that must not exist yet."""
-    rows.write.options(**_DIALECT).csv(str(folder), header=True, lineSep="\n")
+    Folder(spark, folder).refuse_hidden(_FILES)
+    lines = _numbered(stage(_lines(spark, folder, table)), table, folder, stage)
+    fields = [column.removeprefix("place_of_") for column in lines.columns if "place_of_" in column]
+    layout = ["width", *(f"place_of_{name}" for name in fields)]
+
+    joined = stage(_multi_line_records(lines, layout))
+    used = joined.selectExpr("file", "explode(sequence(line_no, last_line)) AS line_no")
+    single = lines.where(r"text NOT IN ('', '\r')").join(used, _LINE, "left_anti")
+    records = _with_cells(stack(*(rows.select("text", *layout) for rows in (single, joined))))
+    return records.selectExpr(
+        *(f"{_unquoted(f'try_element_at(cells, place_of_{name})')} AS {name}" for name in fields),
+        "raw_text",
+        "is_malformed",
+    )
 
 
-def _files_by_layout(spark: SparkSession, folder: str, table: str) -> dict[_Layout, list[str]]:
-    """Skim the files as plain text. A file's header is its first line that names a field."""
+def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Each line's ``text``, with the ``block`` of its ``file`` and a ``place`` that counts up there."""
     names = [name for field in TABLES[table] for name in (field.name, field.header) if name]
-    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
-        "_metadata.file_path",
-        "value",
+    return spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
+        "value AS text",
         f"_metadata.file_block_start = 0 AND {contains_any('value', names)} AS names_a_field",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS ends_in_quotes""",
-    )
-    skimmed = summarize(
-        lines.where("names_a_field OR ends_in_quotes"),
-        ["file_path"],
-        "coalesce(min_by(value, place) FILTER (WHERE names_a_field), '')",
-        "bool_or(ends_in_quotes)",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_odd_quotes""",
     )
-    found = {file: _Layout(*traits) for file, *traits in skimmed.collect()}
-    listing = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=_FILES)
-    layouts = {}
-    for (file,) in listing.selectExpr("_metadata.file_path").collect():
-        layouts.setdefault(found.get(file, _Layout()), []).append(file)
-    return layouts
 
 
-def _read_layout(
-    spark: SparkSession, folder: str, table: str, layout: _Layout, only_files: list[str] | None
+def _numbered(
+    lines: DataFrame, table: str, folder: str, stage: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    (written,) = csv.reader([layout.header_line.lstrip(_BYTE_ORDER_MARK)])
-    headers = [header.strip() for header in written]
-    fields = fields_of(table, headers)
-    if missing := [f.header or f.name for f in fields if not {f.name, f.header} & set(headers)]:
-        raise MissingColumns(only_files[0] if only_files else folder, missing)
-    places = {f.name: headers.index(f.name if f.name in headers else f.header) for f in fields}
-
-    cells = [f"cell{place}" for place in range(len(headers))]
-    rows = spark.read.options(**_DIALECT).csv(
-        str(folder),
-        schema=", ".join(f"{column} string" for column in [*cells, "malformed"]),
-        header=True,
-        multiLine=layout.has_multi_line_cells,
-        # Naming the line end also keeps the parser from rewriting line breaks inside cells.
-        lineSep="\r\n" if layout.header_line.endswith("\r") else "\n",
-        columnNameOfCorruptRecord="malformed",
-        pathGlobFilter=_FILES,
+    """All lines but the headers, with their ``line_no``, ``width`` and the ``place_of`` each field.
+
+    A file's header is its first line that names a field.
+    """
+    blocks = summarize(lines, ["file", "block"], "min(place) AS first", "count(*) AS size").selectExpr(
+        "file", "block", "sum(size) OVER (PARTITION BY file ORDER BY block) - size - first AS shift"
+    )
+    titles = summarize(
+        lines.where("names_a_field"),
+        ["file"],
+        "min(place) AS header_place",
+        rf"btrim(min_by(text, place), {_BYTE_ORDER_MARK} || '\r') AS header",
     )
-    if only_files:
-        rows = rows.where(one_of("_metadata.file_path", only_files))
-    dialect = ", ".join(literal(word) for option in _DIALECT.items() for word in option)
-    return rows.selectExpr(
-        *(f"{cells[place]} AS {name}" for name, place in places.items()),
-        f"coalesce(malformed, to_csv(struct({', '.join(cells)}), map({dialect}))) AS raw_text",
-        "malformed IS NOT NULL AS is_malformed",
+    headers = f"transform({_cells("coalesce(header, '')")}, cell -> {strip_space(_unquoted('cell'))})"
+    blocks = stage(derive(blocks.join(titles, "file", "left"), headers=headers))
+
+    found = [header for (header,) in blocks.selectExpr("explode(headers)").distinct().collect()]
+    if not found:
+        raise FileNotFoundError(f"{folder} has no CSV files, or only empty ones")
+    absent = ", ".join(
+        f"if({_place(field)} IS NULL, {literal(field.header or field.name)}, NULL)"
+        for field in TABLES[table]
     )
+    lacking = blocks.selectExpr("file", f"array_compact(array({absent})) AS missing")
+    if incomplete := lacking.where("size(missing) > 0").first():
+        raise MissingColumns(*incomplete)
+
+    places = (f"{_place(field)} AS place_of_{field.name}" for field in fields_of(table, found))
+    layouts = blocks.selectExpr("* EXCEPT (header, headers)", "size(headers) AS width", *places)
+    body = attach(lines, layouts, ["file", "block"]).where("NOT place <=> header_place")
+    return derive(body, line_no="place + shift")
+
+
+def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
+    """The records that run from ``line_no`` to a later ``last_line``, with their whole ``text``.
+
+    Such a record begins and ends on a line with an odd number of quotes, and has none in between.
+    Lines that lie so are one record only if together they are well formed and of the right width.
+    """
+    chunks = [f"line_no div {_LINES_PER_TASK}", f"(line_no - {MAX_RECORD_LINES}) div {_LINES_PER_TASK}"]
+    odd = _with_cells(lines.where("has_odd_quotes")).selectExpr(
+        *_LINE,
+        "array_join(cells, ',') != raw_text AS ends_in_quotes",
+        f"explode(array_distinct(array({', '.join(chunks)}))) AS chunk",
+    )
+    spans = derive(odd, last_line="lead(line_no) OVER (PARTITION BY file, chunk ORDER BY line_no)")
+    wanted = spans.where(
+        f"ends_in_quotes AND chunk = {chunks[0]} AND last_line - line_no < {MAX_RECORD_LINES}"
+    ).selectExpr("file", "line_no AS first", "last_line", "explode(sequence(line_no, last_line)) line_no")
+    candidates = summarize(
+        lines.join(wanted, _LINE),
+        ["file", "first AS line_no", "last_line", *layout],
+        r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",
+    )
+    records = _with_cells(candidates).where("NOT is_malformed").select(*candidates.columns)
+    return records.join(records.selectExpr("file", "last_line AS line_no"), _LINE, "left_anti")
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Add the ``raw_text`` without its line end, its ``cells`` as written, and ``is_malformed``."""
+    ended = derive_once(records, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)")
+    return derive(
+        derive_once(ended, cells=_cells("raw_text")),
+        is_malformed="size(cells) != width OR array_join(cells, ',') != raw_text",
+    )
+
+
+def _cells(text: str) -> str:
+    """The cells up to the first that is not well formed."""
+    quoted = f"regexp_extract_all(',' || {text}, {_CELL}, 1)"
+    return f"""if(contains({text}, '"'), {quoted}, split({text}, ','))"""
+
+
+def _unquoted(cell: str) -> str:
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""if(startswith({cell}, '"'), {inner}, {cell})"""
+
+
+def _place(field: Field) -> str:
+    """Where ``headers`` has the field, from 1, or null."""
+    names = filter(None, (field.name, field.header))
+    found = ", ".join(f"nullif(array_position(headers, {literal(name)}), 0)" for name in names)
+    return f"int(coalesce({found}))"

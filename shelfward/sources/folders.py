@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfward.session import shared_folder
 
 
+class HiddenInput(ValueError):
+    """An input file has a name that Spark would skip without a word."""
+
+
 class Folder:
     """Listing, and small files. Table data is only ever read and written by Spark."""
 
@@ -28,6 +32,16 @@ class Folder:
         """Whether there is a file or folder under this relative name."""
         return self._files.exists(self._locate(name))
 
+    def refuse_hidden(self, pattern: str) -> None:
+        """Raise :class:`HiddenInput` if a name starts with ``_`` or ``.`` and then fits the glob.
+
+        The ``._NAME`` files in which macOS keeps a file's attributes hold no data and may stay.
+        """
+        matches = self._files.globStatus(self._locate(f"[_.]{pattern}")) or []
+        names = [entry.getPath().getName() for entry in matches]
+        if hidden := [name for name in names if not name.startswith("._")]:
+            raise HiddenInput(f"Rename {', '.join(hidden)} in {self.path}: a leading _ or . hides it")
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

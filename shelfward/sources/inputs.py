@@ -37,6 +37,7 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self.as_of = as_of
         self._tables = dict(tables or {})
+        self._given = set(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -52,9 +53,8 @@ class Inputs:
         concurrently(self.spark, [partial(self._verify, name) for name in names])
 
     def _verify(self, name: str) -> None:
-        if self._is_left_out(name):
-            return
-        stored = self._as_stored(name).columns
+        is_read = name not in self._given and not self._is_left_out(name)
+        stored = (self._as_stored(name) if is_read else self[name]).columns
         if missing := [field.name for field in TABLES[name] if field.name not in stored]:
             raise MissingColumns(name, missing)
 

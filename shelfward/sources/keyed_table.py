@@ -1,67 +1,122 @@
 """A stored table whose rows are updated by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.operators.relational import derive, first_per_key, stack
-from shelfward.sources.publication import Publication
+from shelfward.sources.publication import NotPublished, Publication
 
 _ROWS = "rows"
 
 
+class _Layout(NamedTuple):
+    """What the names of the parts say: ``REVISION-BUCKET``, and one empty ``REVISION-of-BUCKETS``."""
+
+    head: str
+    revision: int
+    buckets: int
+    parts: dict[int, list[str]]
+
+
 class KeyedTable:
-    """One row per key, where an update costs as much as the rows it changes.
+    """One row per key, dealt into buckets by a hash of ``bucket_by``, by default the whole key.
 
-    Each update is published as a part of its own under a rising revision number, and the newest
-    revision of a key wins on reading. When there are ``max_parts`` parts, the next update folds
-    them into one. Keys must not be null.
+    An update writes only its own rows, as a new part of each bucket that it touches, and the newest
+    revision of a key wins on reading. A lookup reads only the buckets that it touches. A bucket
+    with more than ``max_parts`` parts is folded into one.
+
+    A new table gets ``buckets`` buckets, by default one per shuffle partition, and keeps that
+    number. Keys must not be null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        max_parts: int = 8,
+    ):
         self.key = list(key)
         self.max_parts = max_parts
+        self._hash = f"xxhash64({', '.join(bucket_by or key)})"
+        self._initial_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._publication = Publication(spark, folder)
         self.folder = self._publication.folder
 
     @property
     def revision(self) -> int | None:
         """The number of the last completed update, or None before the first."""
-        return max(map(int, self._publication.parts(_ROWS)), default=None)
+        return layout.revision if (layout := self._layout()) else None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` on all its columns."""
-        parts = self._publication.read_parts(_ROWS)
-        if matching is not None:
-            parts = [part.join(matching, matching.columns, "left_semi") for part in parts]
-        return self._newest(parts).drop("_revision")
+        """The current rows, or those that agree with a row of ``matching`` on all its columns.
+
+        ``matching`` has key columns only, among them all of ``bucket_by``.
+        """
+        if not (layout := self._layout()):
+            raise NotPublished(f"Nothing is stored in {self.folder}")
+        if matching is None:
+            return self._newest(layout, layout.parts).drop("_revision")
+        touched = matching.selectExpr(self._bucket(layout.buckets)).distinct().collect()
+        return self._newest(layout, [bucket for (bucket,) in touched], matching).drop("_revision")
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert or replace these rows, which hold each key at most once.
 
         A caller that may retry passes its own ``revision``; one that is already stored is skipped.
         """
-        stored = list(map(int, self._publication.parts(_ROWS)))
-        following = max(stored, default=-1) + 1
-        revision = following if revision is None else revision
-        if revision < following:
+        layout = self._layout() or _Layout("", -1, self._initial_buckets, {})
+        revision = layout.revision + 1 if revision is None else revision
+        if revision <= layout.revision:
             return
-        update = derive(rows, _revision=f"{revision}L")
-        if len(stored) < self.max_parts:
-            self._publication.amend(_ROWS, str(revision), update)
-        else:
-            folded = self._newest([*self._publication.read_parts(_ROWS), update])
-            self._publication.publish({_ROWS: folded}, part=str(revision))
+        self._store(rows, revision, layout.buckets, [layout.head])
+
+        layout = self._layout()
+        if full := {b: parts for b, parts in layout.parts.items() if len(parts) > self.max_parts}:
+            folded = [part for parts in full.values() for part in parts]
+            self._store(self._newest(layout, full), revision, layout.buckets, folded)
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with exactly these rows."""
-        self._publication.publish({_ROWS: derive(rows, _revision="0L")}, part="0")
+        self._store(rows, 0, self._initial_buckets, self._publication.parts(_ROWS))
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod({self._hash}, {buckets})"
+
+    def _store(self, rows: DataFrame, revision: int, buckets: int, dropped: Iterable[str]) -> None:
+        self._publication.amend_parts(
+            _ROWS,
+            derive(rows, _revision=f"{revision}L"),
+            part=f"'{revision}-' || {self._bucket(buckets)}",
+            empty=[f"{revision}-of-{buckets}"],
+            dropped=set(dropped),
+        )
+
+    def _layout(self) -> _Layout | None:
+        layout, parts = None, {}
+        for part in self._publication.parts(_ROWS):
+            revision, *is_head, number = part.split("-")
+            if is_head:
+                layout = _Layout(part, int(revision), int(number), parts)
+            else:
+                parts.setdefault(int(number), []).append(part)
+        return layout
+
+    def _newest(
+        self, layout: _Layout, buckets: Iterable[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(parts: list[str]) -> DataFrame:
+            rows = self._publication.read(_ROWS, parts or [layout.head])
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-    def _newest(self, parts: list[DataFrame]) -> DataFrame:
-        # The oldest part is usually by far the largest, and is spared the aggregation.
-        base, *updates = parts
-        if not updates:
+        # A bucket's oldest part is usually by far its largest, and is spared the aggregation.
+        histories = [layout.parts[bucket] for bucket in buckets if bucket in layout.parts]
+        base = scan([parts[0] for parts in histories])
+        if not (updates := [part for parts in histories for part in parts[1:]]):
             return base
-        latest = first_per_key(stack(*updates), self.key, order="-_revision")
-        unchanged = base.join(latest, self.key, "left_anti")
-        return stack(unchanged, latest).selectExpr(*base.columns)
+        latest = first_per_key(scan(updates), self.key, order="-_revision")
+        return stack(base.join(latest, self.key, "left_anti"), latest).selectExpr(*base.columns)

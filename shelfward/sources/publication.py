@@ -1,15 +1,16 @@
 """Publishing Parquet tables so that readers see all of a run's output or none of it."""
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfward.functions.sql import identifier
-from shelfward.operators.relational import derive
+from shelfward.operators.relational import derive, stack
 from shelfward.session import concurrently
 from shelfward.sources.folders import Folder
 
@@ -41,10 +42,7 @@ class Publication:
         self._releases = Folder(spark, f"{self.folder}/_releases")
 
     def publish(
-        self,
-        tables: Mapping[str, DataFrame],
-        partition_by: Mapping[str, str] | None = None,
-        part: str = MAIN_PART,
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
     ) -> None:
         """Replace everything by these tables. ``partition_by`` may name a text column for each."""
         number, _ = self._current()
@@ -52,8 +50,8 @@ class Publication:
         writes = [
             partial(self._write, name, rows, columns.get(name)) for name, rows in tables.items()
         ]
-        written = concurrently(self.spark, writes)
-        self._release(number + 1, {name: {part: entry} for name, entry in zip(tables, written)})
+        written = zip(tables, concurrently(self.spark, writes))
+        self._release(number + 1, {name: {MAIN_PART: entry} for name, entry in written})
 
     def amend(
         self, table: str, part: str, rows: DataFrame, partition_by: str | None = None
@@ -63,12 +61,39 @@ class Publication:
         tables.setdefault(table, {})[part] = self._write(table, rows, partition_by)
         self._release(number + 1, tables)
 
+    def amend_parts(
+        self,
+        table: str,
+        rows: DataFrame,
+        part: str,
+        empty: Collection[str] = (),
+        dropped: Collection[str] = (),
+    ) -> list[str]:
+        """Add or replace many parts in one pass over the rows, and return their names, sorted.
+
+        ``part`` is a SQL expression that names each row's part, in letters, digits and hyphens. The
+        same release adds the ``empty`` parts and forgets the ``dropped`` ones.
+        """
+        number, tables = self._current()
+        entry = self._new_entry(table, rows, None)
+        dealt = derive(rows, _part=part).hint("rebalance", "_part")
+        self._save(dealt.write.partitionBy("_part"), f"{self.folder}/{entry['folder']}")
+        written = {
+            name.removeprefix("_part="): entry | {"folder": f"{entry['folder']}/{name}"}
+            for name in Folder(self.spark, f"{self.folder}/{entry['folder']}").names()
+            if name.startswith("_part=")
+        }
+        kept = {name: old for name, old in tables.get(table, {}).items() if name not in dropped}
+        tables[table] = kept | dict.fromkeys(empty, entry | {"is_empty": True}) | written
+        self._release(number + 1, tables)
+        return list(written)
+
     def tables(self) -> list[str]:
         """The names of the published tables; none before the first release."""
         return list(self._current()[1])
 
     def parts(self, table: str) -> dict[str, str]:
-        """The table's parts, oldest first, each with the folder that holds its Parquet files."""
+        """The table's parts, oldest first, each with the folder that holds its files."""
         entries = self._current()[1].get(table, {})
         return {part: f"{self.folder}/{entry['folder']}" for part, entry in entries.items()}
 
@@ -77,37 +102,50 @@ class Publication:
 
         While a job is running, this includes the folders that it has not released yet.
         """
-        written = Folder(self.spark, f"{self.folder}/{table}")
-        in_use = self.parts(table).values()
-        return [
-            path for name in written.names() if (path := f"{written.path}/{name}") not in in_use
-        ]
+        written = Folder(self.spark, f"{self.folder}/{_as_path(table)}")
+        in_use = {
+            folder.removeprefix(f"{written.path}/").split("/")[0]
+            for folder in self.parts(table).values()
+        }
+        return [f"{written.path}/{name}" for name in written.names() if name not in in_use]
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table as last published, or only some of its parts."""
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(union, self.read_parts(table, parts))
-
-    def read_parts(self, table: str, parts: Sequence[str] | None = None) -> list[DataFrame]:
-        """The same as separate DataFrames, all from one release."""
+        """The table as last published, or only some of its parts. Parts of a kind are one scan."""
         entries = self._current()[1].get(table, {})
         wanted = list(entries if parts is None else parts)
         if not wanted or not set(wanted) <= set(entries):
             raise NotPublished(" ".join([table, *wanted, "is not published in", self.folder]))
-        return [self._read(entries[part]) for part in wanted]
+        scans = {}
+        for entry in map(entries.get, wanted):
+            # Spark discovers partitions below one root at a time.
+            root = entry["partition_by"] and entry["folder"]
+            scans.setdefault((str(entry["schema"]), root), []).append(entry)
+        return stack(*map(self._scan, scans.values()))
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
+    def _load(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+        return reader.parquet(*folders)
+
+    def _new_entry(self, table: str, rows: DataFrame, partition_by: str | None) -> dict:
+        folder = f"{_as_path(table)}/{uuid.uuid4().hex}"
+        return {"folder": folder, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> dict:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        entry = {"folder": folder, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
+        entry = self._new_entry(table, rows, partition_by)
         if partition_by:
-            rows = _swapped(rows, partition_by, "''", _EMPTY_TEXT)
-        rows.write.parquet(f"{self.folder}/{folder}", partitionBy=partition_by)
+            writer = _swapped(rows, partition_by, "''", _EMPTY_TEXT).write.partitionBy(partition_by)
+        else:
+            writer = rows.write
+        self._save(writer, f"{self.folder}/{entry['folder']}")
         return entry
 
-    def _read(self, entry: dict) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['folder']}")
-        if column := entry["partition_by"]:
+    def _scan(self, entries: Sequence[dict]) -> DataFrame:
+        schema = StructType.fromJson(entries[0]["schema"])
+        folders = [f"{self.folder}/{e['folder']}" for e in entries if not e.get("is_empty")]
+        rows = self._load(self.spark.read.schema(schema), folders)
+        if column := entries[0]["partition_by"]:
             rows = _swapped(rows, column, _EMPTY_TEXT, "''").selectExpr(
                 *map(identifier, schema.names)
             )
@@ -124,5 +162,10 @@ class Publication:
         self._releases.create_text(f"{number:010d}.json", json.dumps(tables, ensure_ascii=False))
 
 
+def _as_path(table: str) -> str:
+    """A table's name, which may come from data, as a harmless name for a folder."""
+    return re.sub(r"[^\w-]", "_", table)[:60]
+
+
 def _swapped(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
     return derive(rows, **{column: f"if({column} = {old}, {new}, {column})"})

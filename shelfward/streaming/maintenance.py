@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfward.sources.folders import Folder
 from shelfward.sources.inputs import without_nan
 from shelfward.sources.keyed_table import KeyedTable
 from shelfward.sources.schemas import TABLES, ddl
@@ -12,6 +13,13 @@ from shelfward.sources.schemas import TABLES, ddl
 # Revision 0 of a maintained table is what it holds before the first batch.
 INITIAL_REVISION = 0
 
+# Beside its rows, a table has its stream's saved progress and a copy of the id in that progress.
+_PROGRESS, _OWNER = "_progress", "_stream.json"
+
+
+class ProgressMismatch(RuntimeError):
+    """A stream's saved progress is not the one that belongs to its table."""
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -34,11 +42,24 @@ def maintain(
     The query handles what has arrived and stops, or keeps running at an ``interval`` such as ``"5
     minutes"``. Its progress is saved in the table's folder. A batch's number is its revision, so
     one that is replayed after a crash is recognised and not applied twice.
+
+    If the progress was lost, or it or the table was restored from another moment, batch numbers mean
+    something else. The query then fails with :class:`ProgressMismatch` and leaves the table alone.
     """
+    files = Folder(stream.sparkSession, table.folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        revision = INITIAL_REVISION + 1 + batch_id
-        if revision > (table.revision or INITIAL_REVISION):
+        revision, stored = INITIAL_REVISION + 1 + batch_id, table.revision or INITIAL_REVISION
+        query = files.read_text(f"{_PROGRESS}/metadata")
+        if not files.has(_OWNER) and (stored == INITIAL_REVISION or batch_id > 0):
+            files.create_text(_OWNER, query)
+        is_owner = files.has(_OWNER) and files.read_text(_OWNER) == query
+        if not is_owner or revision not in (stored, stored + 1):
+            raise ProgressMismatch(
+                f"{table.folder}/{_PROGRESS} does not belong to revision {stored} of the table."
+                " Restore both from the same moment, or build the table anew in another folder."
+            )
+        if revision > stored:
             table.upsert(changes(batch) if changes else batch, revision)
         else:
             # Spark saves its own state only for batches that were consumed.
@@ -47,7 +68,7 @@ def maintain(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.folder}/_progress")
+        .option("checkpointLocation", f"{table.folder}/{_PROGRESS}")
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()

@@ -24,6 +24,7 @@ from shelfward.streaming.maintenance import INITIAL_REVISION, maintain
 from shelfward.vocabulary import SHIPMENT
 
 _WEEK = ("week_start", "country", "method")
+_WEEKLY_TOTALS = totals("line_count", "qty")
 
 
 class WeeklyShippedUnits:
@@ -51,12 +52,15 @@ class WeeklyShippedUnits:
         return self._table.read()
 
     def _add(self, weeks: DataFrame, lines: DataFrame) -> DataFrame:
+        """The new totals of just those weeks to which the lines add."""
         # Summing per shipment first keeps the join small, however many cartons a shipment has.
         loads = summarize(lines, SHIPMENT, "count(*) AS line_count", *totals("qty"))
-        added = attach(loads, weeks, SHIPMENT, "inner").selectExpr(*_WEEK, "line_count", "qty")
-        if self._table.revision is not None:
-            added = stack(added, self._table.read())
-        return summarize(added, _WEEK, *totals("line_count", "qty"))
+        added = summarize(attach(loads, weeks, SHIPMENT, "inner"), _WEEK, *_WEEKLY_TOTALS)
+        if self._table.revision is None:
+            return added
+        added = checkpointed(added)
+        earlier = self._table.read(matching=added.select(*_WEEK))
+        return summarize(stack(added, earlier), _WEEK, *_WEEKLY_TOTALS)
 
 
 class ShipmentEtas:

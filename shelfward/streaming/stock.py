@@ -41,7 +41,7 @@ class StockAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
-        self._table = KeyedTable(spark, folder, [*OFFER, "snapshot_date"])
+        self._table = KeyedTable(spark, folder, [*OFFER, "snapshot_date"], bucket_by=OFFER)
         self._policy = policy
 
     def follow(self, fba_stock: DataFrame, interval: str | None = None) -> StreamingQuery:

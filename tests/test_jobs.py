@@ -1,7 +1,5 @@
 """What the jobs publish, refuse and leave alone."""
 
-import csv
-import json
 import shutil
 from dataclasses import replace
 
@@ -14,6 +12,7 @@ from shelfward.plans.replanning import FreightPlan
 from shelfward.plans.tracking_store import TrackingStore
 from shelfward.queries import open_planner
 from shelfward.sources.inputs import empty_table
+from shelfward.sources.keyed_table import KeyedTable
 from shelfward.sources.publication import NotPublished, Publication
 from shelfward.streaming.stock import StockAlerts
 from shelfward.vocabulary import ITEM, MODES
@@ -28,27 +27,15 @@ def run_over(spark, tmp_path, **extra_rows) -> Run:
     return Run(spark, folder, str(tmp_path / "out"), TODAY)
 
 
-def csv_rows(folder):
-    texts = [file.read_text(encoding="utf-8") for file in folder.glob("*.csv")]
-    return [row for text in texts for row in csv.DictReader(text.splitlines())]
-
-
-def test_a_strict_run_from_the_command_line_to_the_planners_sheets(spark, tmp_path):
+def test_the_plan_waits_for_dispatched_transfers_after_every_inbound_run(spark, tmp_path):
     run = run_over(spark, tmp_path)
-    (tmp_path / "policy.json").write_text(json.dumps({"compared_scenarios": ["last15"]}))
-    options = ["--date", str(TODAY), "--policy", str(tmp_path / "policy.json")]
-    assert main(["run", "--input", run.input_folder, "--output", run.output_folder, *options]) == 0
-    assert len(run.output("inbound").tables()) == 8
-
-    sheets = tmp_path / "sheets"
-    assert main(["export", "--input", run.output_folder, "--output", str(sheets), *options]) == 0
-    (plan,) = csv_rows(sheets / "main")
-    expected = {"FNSKU": "X1", "补货": "是", "借调": "否", "已出运": "250", "JP海外仓": "7"}
-    expected |= {"dhl_pre": "80", "air_pre": "220", "sea_pre": "590", "air_pre实际可发货数": "10"}
-    expected |= {"断货开始天数1": "9", "损失销量1": "50", "断货总天数2": "81", "损失销量3": ""}
-    assert {heading: plan[heading] for heading in expected} == expected
-    (versus,) = csv_rows(sheets / "versus_last15")
-    assert [versus[h] for h in ("FBA在库可售天数_last15", "在库天数差", "在库日均比")] == ["5", "5", "0.5"]
+    stages.plan_from_inputs(run)
+    stages.publish_inbound(run)
+    with pytest.raises(NotPublished, match="dispatched transfers are not merged"):
+        stages.publish_plan(run)
+    stages.merge_dispatched(run)
+    plan = stages.publish_plan(run).read("plan").where("scenario = 'base'")
+    assert values(plan, "shipped", "air") == [(250, 220)]
 
 
 def test_the_command_line_explains_a_stage_run_too_early(spark, tmp_path, capsys):
@@ -166,8 +153,24 @@ def test_a_backfill_resumes_and_replaces_single_dates(spark, tmp_path):
     assert set(one_date.inputFiles()) < set(history.inputFiles())
 
 
+def test_a_backfill_and_reading_it_cost_the_same_for_any_number_of_dates(spark, tmp_path):
+    def jobs_for(dates):
+        stock = [{"warehouse": "A:JP_FBA", "snapshot_date": day(-n)} for n in range(dates)]
+        inputs, output = write_inputs(tmp_path / str(dates), fba_stock=stock), f"{tmp_path}/{dates}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", output)
+        assert len(stock_history.backfill(spark, inputs, output)) == dates
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        history = stock_history.read_history(spark, output)
+        assert history._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        assert history.count() == dates
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(output))
+
+    assert 0 < jobs_for(40) == jobs_for(2) <= 3
+
+
 def newest_update(spark, folder):
-    return Publication(spark, folder).read_parts("rows")[-1]
+    rows, revision = Publication(spark, folder).read("rows"), KeyedTable(spark, folder, []).revision
+    return rows.where(f"_revision = {revision}")
 
 
 def test_tracking_batches_merge_in_any_order_and_replays_change_nothing(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from shelfward.cli import ready_made_queries
 from shelfward.operators import checks, lines
-from shelfward.operators.relational import attach, summarize
+from shelfward.operators.relational import attach, spread, summarize
 from shelfward.operators.settings import LogisticsSettings
 from shelfward.queries import open_planner
 from shelfward.queries.sql import statement
@@ -68,6 +68,51 @@ def test_a_hot_shipment_is_split(hot_rows):
     assert "skew=true" in final_plan(lines.active_lines(shipments, cartons))
 
 
+def test_skus_are_listed_uncut_and_only_for_offers_in_conflict(hot_rows):
+    items = hot_rows.selectExpr(
+        "id AS source_row",
+        "'base' AS scenario",
+        "'A:US' AS shop_site",
+        "payload AS sku",
+        "if(key = 'hot', key, payload) AS msku",
+    )
+    no_receipts = items.selectExpr("*", "true AS credited")
+    conflicts = checks.plan_key_conflicts(items, checks.ambiguous_offers(items), no_receipts)
+    assert re.search(r"(?s)partial_collect_list.*LeftSemi.*partial_count", physical_plan(conflicts))
+    (conflict,) = conflicts.collect()
+    assert conflict.sku_count == len(set(conflict.skus.split(";"))) == 20_000
+
+
+def test_rows_are_spread_only_where_partitions_are_few(spark, spark_settings):
+    rows, cores = spark.range(10), spark.sparkContext.defaultParallelism
+    spark_settings({"spark.sql.shuffle.partitions": "1"})
+    assert f"hashpartitioning(id, {cores})" in re.sub(r"#\d+L", "", physical_plan(spread(rows, ["id"])))
+    spark_settings({"spark.sql.shuffle.partitions": str(5 * cores)})
+    assert spread(rows, ["id"]) is rows
+
+
+def shuffles_carrying(rows, column: str) -> int:
+    """How many shuffles of the plan move a column of this name."""
+    count, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        count += node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return count
+
+
+def test_items_are_shuffled_three_times_for_the_whole_plan(spark, messy_inputs, spark_settings):
+    spark_settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    assert shuffles_carrying(QUERIES["replenishment_plan"](spark, messy_inputs), "sku_share") == 3
+
+
+def test_the_rollup_needs_neither_catalog_nor_cover(spark, messy_inputs, spark_settings):
+    spark_settings({"spark.sql.debug.maxToStringFields": "999"})
+    rollup = QUERIES["freight_rollup"](spark, messy_inputs)
+    assert not any("offer_catalog" in file for file in rollup.inputFiles())
+    assert "cover_" not in physical_plan(rollup)
+
+
 def test_the_plan_is_the_same_when_nothing_is_small(spark, messy_inputs, spark_settings):
     spark_settings(NO_BROADCASTS | {"spark.sql.shuffle.partitions": "3"})
     planner = open_planner(spark, messy_inputs)
@@ -109,7 +154,11 @@ def test_one_scenario_is_read_without_the_others(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["full_planning_run", "fair_share_rationing", "snapshot_backfill", "lane_performance"]
+    "name",
+    [
+        *("report_export_job", "stage_tables_export_job", "fair_share_rationing"),
+        *("snapshot_backfill", "lane_performance", "unplanned_supply", "stockouts_after_shipping"),
+    ],
 )
 def test_empty_inputs_give_empty_results(spark, tmp_path, name):
     assert QUERIES[name](spark, write_inputs(tmp_path)).isEmpty()

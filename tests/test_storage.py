@@ -53,7 +53,7 @@ def test_partitioned_tables_keep_their_layout_and_values(spark, tmp_path, scenar
 
 
 def test_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["id"], max_parts=3), {}
+    table, expected = KeyedTable(spark, tmp_path, ["id"], buckets=1, max_parts=3), {}
     for update in range(7):
         table.upsert(spark.range(update, update + 3).selectExpr("id", f"{update} AS version"))
         expected |= dict.fromkeys(range(update, update + 3), update)
@@ -62,6 +62,27 @@ def test_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_one_key_batch_reads_and_folds_only_its_bucket(spark, tmp_path):
+    def files_by_bucket(rows):
+        files = {}
+        for file in rows.inputFiles():
+            files.setdefault(Path(file).parent.name.rpartition("-")[2], set()).add(file)
+        return files
+
+    KeyedTable(spark, tmp_path, ["id"], buckets=5).replace(spark.range(100).selectExpr("*", "0 AS n"))
+    table, key = KeyedTable(spark, tmp_path, ["id"], buckets=99, max_parts=2), spark.range(7, 8)
+    before = files_by_bucket(table.read())
+    for n in range(1, 4):
+        earlier = table.read(matching=key)
+        (bucket,) = files_by_bucket(earlier)
+        assert values(earlier) == [(7, n - 1)]
+        table.upsert(earlier.selectExpr("id", "n + 1 AS n"))
+    after = files_by_bucket(table.read())
+    assert len(before) == 5 and not before.pop(bucket) & after.pop(bucket) and before == after
+    assert values(table.read(), "count(*)", "sum(n)") == [(100, 3)]
+    assert table.read(matching=key.limit(0)).isEmpty()
+
+
 def test_keyed_table_ignores_a_replayed_revision(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.range(1).selectExpr("id", "'first' AS value"), revision=4)

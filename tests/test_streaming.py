@@ -1,6 +1,7 @@
 """The maintained tables, fed in awkward orders and restarted between deliveries."""
 
 import random
+import shutil
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from shelfward.queries import open_planner
 from shelfward.sources.keyed_table import KeyedTable
+from shelfward.sources.publication import Publication
 from shelfward.streaming.maintenance import read_stream
 from shelfward.streaming.shipments import ShipmentEtas, WeeklyShippedUnits
 from shelfward.streaming.stock import LatestStock, StockAlerts
@@ -61,6 +63,21 @@ def test_latest_stock_is_not_replaced_by_late_or_repeated_rows(spark, tmp_path,
     assert values(latest.read(), "msku", "fba_available") == [("gone", 60), ("m", None)]
 
 
+@pytest.mark.parametrize("progress", ["lost", "older"])
+def test_a_table_refuses_progress_that_is_not_its_own(spark, tmp_path, progress):
+    inbox, table, copy = Inbox(spark, tmp_path, "fba_stock"), tmp_path / "out", tmp_path / "restored"
+    StockAlerts(spark, table).follow(inbox.deliver(reading(1, 21, 5))).awaitTermination()
+    if progress == "older":
+        shutil.copytree(table / "_progress", copy / "_progress")
+        inbox.deliver(reading(2, 14, 5))
+        StockAlerts(spark, table).follow(inbox.deliver(reading(3, 7, 5))).awaitTermination()
+    shutil.copytree(table, copy, ignore=shutil.ignore_patterns("_progress"), dirs_exist_ok=True)
+
+    with pytest.raises(Exception, match="does not belong to revision"):
+        StockAlerts(spark, copy).follow(inbox.deliver(reading(4, 0, 0))).awaitTermination()
+    assert StockAlerts(spark, copy).read().isEmpty()
+
+
 def test_late_readings_raise_move_and_withdraw_alerts(spark, tmp_path):
     inbox, alerts = Inbox(spark, tmp_path, "fba_stock"), StockAlerts(spark, tmp_path / "out")
 
@@ -97,6 +114,10 @@ def test_weekly_totals_count_a_replayed_batch_once(spark, tmp_path, monkeypatch)
     totals = values(weekly.read(), "string(week_start)", "line_count", "qty")
     assert totals == [("2026-06-01", 1, 0), ("2026-06-08", 3, 11)]
 
+    weekly.follow(inbox.deliver(line("sunday", 2)), shipments).awaitTermination()
+    last_written = Publication(spark, tmp_path / "out").read("rows").where("_revision = 3")
+    assert values(last_written, "string(week_start)", "line_count", "qty") == [("2026-06-01", 2, 2)]
+
 
 def test_streamed_arrival_dates_equal_the_batch_result(spark, tmp_path, messy_inputs):
     planner, etas = open_planner(spark, messy_inputs), ShipmentEtas(spark, tmp_path / "out")
