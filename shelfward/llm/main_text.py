@@ -15,7 +15,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfward.llm.dom import HEADINGS, Element, Page
+from shelfward.llm.dom import HEADINGS, Element, Page, Run
 from shelfward.llm.runtime import over_texts
 
 # Tags, ARIA roles, and words in a class or id, by which pages mark what is not their article.
@@ -40,6 +40,11 @@ _CONTAINERS = set("body main article section div td center form".split())
 _LISTS = {*_CONTAINERS, "ul", "ol", "dl", "table"} - {"td"}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings that open readers' comments, in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:readers?\W* )?(?:comments?|replies|kommentare?|comentarios?|commentaires?)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -91,7 +96,7 @@ class _Densities:
             own[run.element] += len(run.text.strip())
         self.chars = self._totals(own)
         self.headlines = self._totals([element.tag == "h1" for element in elements])
-        self.furniture = self._inherited(self._find_furniture())
+        self.furniture = self._inherited(self._find_furniture(page.runs))
 
         links = [e.tag == "a" and "href" in e.attributes for e in elements]
         noise = self._inherited([a or b for a, b in zip(links, self.furniture)])
@@ -104,8 +109,10 @@ class _Densities:
         ]
         # Text that stands directly in an element counts as one more child of it.
         self.sums = [composite_density(n, 1, n * noisy, 0, share) for n, noisy in zip(own, noise)]
-        for n in range(1, len(elements)):
-            self.sums[self.parents[n]] += self.density[n]
+        self.nested_sums = [0.0] * len(elements)
+        for n, element in enumerate(elements[1:], start=1):
+            self.sums[element.parent] += self.density[n]
+            self.nested_sums[element.parent] += self.density[n] * (element.tag in _CONTAINERS)
 
     def article(self) -> list[bool]:
         """For each element, whether the text that stands directly in it is main text."""
@@ -154,23 +161,35 @@ class _Densities:
         return (articles or [n for n in path if self.elements[n].tag in _CONTAINERS])[0]
 
     def _continues(self, number: int, core: int) -> bool:
-        """Whether a dense subtree is more of the article: built like the core, or nearly as rich."""
+        """Whether a dense subtree is more of the article.
+
+        It is if it is marked up like the core, or lies beside it, is nearly as rich, and is running
+        text rather than a series of posts.
+        """
         element, model = self.elements[number], self.elements[core]
         name = element.attributes.get("class")
-        if element.tag != model.tag or name != model.attributes.get("class"):
-            return element.parent == model.parent and 2 * self.sums[number] >= self.sums[core] > 0
-        return bool(name) or element.tag == "section" or 2 * self.sums[number] >= self.sums[core]
-
-    def _find_furniture(self) -> list[bool]:
+        is_twin = element.tag == model.tag and name == model.attributes.get("class")
+        if is_twin and name:
+            return True
+        is_rich = 2 * self.sums[number] >= self.sums[core] or is_twin and element.tag == "section"
+        is_text = 2 * self.nested_sums[number] < self.sums[number]
+        return element.parent == model.parent and is_rich and is_text
+
+    def _find_furniture(self, runs: list[Run]) -> list[bool]:
         """Marked elements, except wrappers around the article and the article's own header."""
         elements = self.elements
+        marked = list(map(_looks_like_furniture, elements))
+        for n, _, text in runs:
+            opens_parent = elements[n].tag in HEADINGS and self.parents[n] == n - 1 > 0
+            if opens_parent and _COMMENTS_HEADING.fullmatch(text):
+                marked[n - 1] = True
         mains = self._totals([_is_main(element) for element in elements])
         in_article = self._inherited([e.tag == "article" or _is_main(e) for e in elements])
         return [
-            _looks_like_furniture(element)
+            is_marked
             and not mains[n]
             and not (self.headlines[n] and (in_article[n] or self._wraps_page(n)))
-            for n, element in enumerate(elements)
+            for n, is_marked in enumerate(marked)
         ]
 
     def _wraps_page(self, number: int) -> bool:

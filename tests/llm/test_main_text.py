@@ -35,6 +35,11 @@ PAGES = {
         <div class="f">All rights reserved. <a href="/terms">Terms</a></div>""",
         ["Title", ONE, TWO, THREE],
     ),
+    "comments that no class gives away": (
+        f"""<div>{MENU}</div><div><h1>Title</h1>{paragraphs(*[ONE] * 9)}</div><div>{REMARKS}</div>
+        <div><h3>12 Kommentare</h3>{paragraphs(*[TWO] * 12)}</div>""",
+        ["Title", *[ONE] * 9],
+    ),
     "an article in two parts": (
         f"""<div>{MENU}</div><div><h1>Title</h1><div class="part">{paragraphs(ONE, TWO, THREE)}</div>
         <div>{MENU}</div><div class="part">{paragraphs(FOUR, ONE)}</div></div>""",
