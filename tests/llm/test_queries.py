@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfward.llm import queries
+from shelfward.llm.__main__ import main
 from tests.builders import values
 from tests.comparison import assert_same_rows
 
@@ -37,14 +38,15 @@ def test_queries_match_their_statements(spark, folder, name):
     assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
-def test_main_texts_are_the_blocks_of_the_article_element(spark, folder):
+def test_main_texts_from_the_command_line_are_the_articles_blocks(spark, folder, tmp_path):
     def article(markup):
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])
         blocks = (html.unescape(re.sub("<[^>]*>", " ", block)).split() for block in blocks)
         return "\n\n".join(" ".join(words) for words in blocks if words)
 
     pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
-    found = values(queries.page_main_texts(spark, folder), "page_id", "text", "n_chars")
+    main(["page_main_texts", f"--input={folder}", f"--output={tmp_path}/texts"])
+    found = values(spark.read.parquet(f"{tmp_path}/texts"), "page_id", "text", "n_chars")
     assert found == sorted((p["page_id"], text := article(p["html"]), len(text)) for p in pages)
 
 
