@@ -1,13 +1,13 @@
 """Comparing Spark results with DuckDB's, as unordered tables."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfward.sources.schemas import TABLES
-
 # Quantities are reported to six decimals, and the last of them may round either way.
 TOLERANCE = 1.5e-6
 
@@ -15,8 +15,8 @@ TOLERANCE = 1.5e-6
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     database = duckdb.connect()
-    for table in TABLES:
-        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    for file in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(file)).create_view(file.stem)
     return database
 
 
