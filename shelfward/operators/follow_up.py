@@ -53,8 +53,8 @@ def unplanned_supply(supply: DataFrame, shares: DataFrame, items: DataFrame) ->
     """Per scenario, the offers with stock or inbound units that are no planning item, and why.
 
     The ``reason`` names the closest settings row, which is the one to correct: ``rejected`` has the
-    offer's exact key, ``misspelt`` differs in case or stray quotes and spaces, and ``other_sku`` has
-    its shop and MSKU. Otherwise there are ``no_settings``.
+    offer's exact key, ``misspelt`` differs in case or stray quotes and spaces, and ``other_sku``
+    has its shop and MSKU. Otherwise there are ``no_settings``.
     """
     # Planners keep a handful of scenarios, and the result has rows for each.
     scenarios = [literal(name) for (name,) in shares.select("scenario").distinct().collect()]

@@ -50,7 +50,9 @@ def lane_performance(journeys: DataFrame, lanes: DataFrame, as_of: date) -> Data
     )
 
 
-def lead_time_proposals(missing_lead_times: DataFrame, journeys: DataFrame, as_of: date) -> DataFrame:
+def lead_time_proposals(
+    missing_lead_times: DataFrame, journeys: DataFrame, as_of: date
+) -> DataFrame:
     """For each lane and leg without a standard time: how much that ``blocked``, and days to enter.
 
     They are the median of the completed legs on the closest ``basis`` that has any: the ``lane``
@@ -78,7 +80,7 @@ def lead_time_proposals(missing_lead_times: DataFrame, journeys: DataFrame, as_o
         "sum(n) AS observations",
         "min(days) FILTER (WHERE past_middle) AS days",
     )
-    closest = "max_by(struct(basis, observations, days), size(route)) FILTER (WHERE observations > 0)"
+    closest = "max_by(struct(basis, observations, days), if(observations > 0, size(route), NULL))"
     options = attach(gaps.selectExpr("*", widened), medians, keys)
     return summarize(options, gaps.columns, f"{closest} AS closest").selectExpr(
         *gaps.columns,

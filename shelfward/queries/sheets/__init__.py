@@ -63,10 +63,8 @@ def stage_tables_export_job(spark: SparkSession, folder: str, **options) -> Data
     run = trial_run(spark, folder, **options)
     plan_from_inputs(run)
     sheets = export_stage_tables(run, run.output_folder)
-    names = {
-        table: name
-        for table, (name, _) in (layouts.inventory_sheets([]) | layouts.inbound_sheets(run.policy)).items()
-    }
+    described = layouts.inventory_sheets([]) | layouts.inbound_sheets(run.policy)
+    names = {table: name for table, (name, _) in described.items()}
     plan_headings = (layouts.PLAN_HEADINGS["shop_site"], layouts.PLAN_HEADINGS["lost_units"])
     lists = [name for name in sheets.tables() if name.startswith(layouts.SHIPPING_LIST_PREFIX)]
     site, _, *units = sheets.read(names["overseas_position"]).columns

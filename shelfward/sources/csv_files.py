@@ -2,7 +2,8 @@
 
 Spark's own reader must be told beforehand that cells have line breaks. It then gives each file to
 one task, and a single quote that is never closed swallows the rest of that file. So exports are
-read as lines, which split anywhere, and the few records that span lines are put together afterwards.
+read as lines, which split anywhere, and the few records that span lines are put together
+afterwards.
 """
 
 from collections.abc import Callable
@@ -55,7 +56,7 @@ def read_csv_texts(
 
 
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Each line's ``text``, with the ``block`` of its ``file`` and a ``place`` that counts up there."""
+    """Each line's ``text``, its ``file`` and ``block``, and a ``place`` that counts up there."""
     names = [name for field in TABLES[table] for name in (field.name, field.header) if name]
     return spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
         "_metadata.file_path AS file",
@@ -74,7 +75,8 @@ def _numbered(
 
     A file's header is its first line that names a field.
     """
-    blocks = summarize(lines, ["file", "block"], "min(place) AS first", "count(*) AS size").selectExpr(
+    counted = summarize(lines, ["file", "block"], "min(place) AS first", "count(*) AS size")
+    blocks = counted.selectExpr(
         "file", "block", "sum(size) OVER (PARTITION BY file ORDER BY block) - size - first AS shift"
     )
     titles = summarize(
@@ -83,7 +85,8 @@ def _numbered(
         "min(place) AS header_place",
         rf"btrim(min_by(text, place), {_BYTE_ORDER_MARK} || '\r') AS header",
     )
-    headers = f"transform({_cells("coalesce(header, '')")}, cell -> {strip_space(_unquoted('cell'))})"
+    cells = _cells("coalesce(header, '')")
+    headers = f"transform({cells}, cell -> {strip_space(_unquoted('cell'))})"
     blocks = stage(derive(blocks.join(titles, "file", "left"), headers=headers))
 
     found = [header for (header,) in blocks.selectExpr("explode(headers)").distinct().collect()]
@@ -109,7 +112,8 @@ def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
     Such a record begins and ends on a line with an odd number of quotes, and has none in between.
     Lines that lie so are one record only if together they are well formed and of the right width.
     """
-    chunks = [f"line_no div {_LINES_PER_TASK}", f"(line_no - {MAX_RECORD_LINES}) div {_LINES_PER_TASK}"]
+    # Lines are paired up in chunks of a file. A chunk also sees the first lines of the next.
+    chunks = [f"(line_no - {back}) div {_LINES_PER_TASK}" for back in (0, MAX_RECORD_LINES)]
     odd = _with_cells(lines.where("has_odd_quotes")).selectExpr(
         *_LINE,
         "array_join(cells, ',') != raw_text AS ends_in_quotes",
@@ -118,7 +122,9 @@ def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
     spans = derive(odd, last_line="lead(line_no) OVER (PARTITION BY file, chunk ORDER BY line_no)")
     wanted = spans.where(
         f"ends_in_quotes AND chunk = {chunks[0]} AND last_line - line_no < {MAX_RECORD_LINES}"
-    ).selectExpr("file", "line_no AS first", "last_line", "explode(sequence(line_no, last_line)) line_no")
+    ).selectExpr(
+        "file", "line_no AS first", "last_line", "explode(sequence(line_no, last_line)) line_no"
+    )
     candidates = summarize(
         lines.join(wanted, _LINE),
         ["file", "first AS line_no", "last_line", *layout],
@@ -130,7 +136,9 @@ def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
 
 def _with_cells(records: DataFrame) -> DataFrame:
     """Add the ``raw_text`` without its line end, its ``cells`` as written, and ``is_malformed``."""
-    ended = derive_once(records, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)")
+    ended = derive_once(
+        records, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)"
+    )
     return derive(
         derive_once(ended, cells=_cells("raw_text")),
         is_malformed="size(cells) != width OR array_join(cells, ',') != raw_text",

@@ -40,7 +40,7 @@ class Folder:
         matches = self._files.globStatus(self._locate(f"[_.]{pattern}")) or []
         names = [entry.getPath().getName() for entry in matches]
         if hidden := [name for name in names if not name.startswith("._")]:
-            raise HiddenInput(f"Rename {', '.join(hidden)} in {self.path}: a leading _ or . hides it")
+            raise HiddenInput(f"Rename the hidden files {', '.join(hidden)} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""

@@ -12,7 +12,7 @@ _ROWS = "rows"
 
 
 class _Layout(NamedTuple):
-    """What the names of the parts say: ``REVISION-BUCKET``, and one empty ``REVISION-of-BUCKETS``."""
+    """What the parts' names say: ``REVISION-BUCKET``, and one empty ``REVISION-of-BUCKETS``."""
 
     head: str
     revision: int

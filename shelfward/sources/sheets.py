@@ -17,7 +17,7 @@ CSV_DIALECT = {
 }
 
 # With any other text standing for null, an empty cell still reads as null and "" as an empty text.
-_NO_SUCH_TEXT = "￿ null ￿"
+_NO_SUCH_TEXT = "\uffff null \uffff"
 
 
 class Sheets(Publication):

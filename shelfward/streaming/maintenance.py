@@ -43,8 +43,9 @@ def maintain(
     minutes"``. Its progress is saved in the table's folder. A batch's number is its revision, so
     one that is replayed after a crash is recognised and not applied twice.
 
-    If the progress was lost, or it or the table was restored from another moment, batch numbers mean
-    something else. The query then fails with :class:`ProgressMismatch` and leaves the table alone.
+    If the progress was lost, or it or the table was restored from another moment, batch numbers
+    mean something else. The query then fails with :class:`ProgressMismatch` and leaves the table
+    alone.
     """
     files = Folder(stream.sparkSession, table.folder)
 

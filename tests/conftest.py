@@ -27,7 +27,9 @@ def spark():
 def sample_inputs() -> Path:
     """The folder that holds the sample tables at each size."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False
+        )
     return Path(os.environ["TEST_DATA_DIR"])
 
 

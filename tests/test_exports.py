@@ -24,7 +24,9 @@ def run(spark, tmp_path_factory):
     empty = TIDY_INPUTS["product_stock"][1] | {"warehouse": "US海外仓", "sku": None}
     sites = mapping_sheet("warehouse_sites", {"US海外仓": "US", "closed": None})
     more = {"product_stock": [empty], "logistics_settings": sites}
-    inputs = write_inputs(root / "in", **{n: rows + more.get(n, []) for n, rows in TIDY_INPUTS.items()})
+    inputs = write_inputs(
+        root / "in", **{n: rows + more.get(n, []) for n, rows in TIDY_INPUTS.items()}
+    )
     (root / "policy.json").write_text(json.dumps({"compared_scenarios": ["last15"]}))
     options = [f"--date={TODAY}", f"--policy={root}/policy.json"]
     assert main(["run", f"--input={inputs}", f"--output={root}/out", *options]) == 0
@@ -37,7 +39,9 @@ def exported(run, kind):
     """Each sheet's header row and its rows, as any CSV reader sees them."""
     sheets, found = Sheets(run.spark, f"{run.output_folder}/sheets/{kind}_sheets/as_of={TODAY}"), {}
     for name in sheets.tables():
-        texts = [f.read_text(encoding="utf-8") for f in Path(sheets.parts(name)["main"]).glob("*.csv")]
+        texts = [
+            f.read_text(encoding="utf-8") for f in Path(sheets.parts(name)["main"]).glob("*.csv")
+        ]
         readers = [csv.DictReader(text.splitlines()) for text in texts]
         found[name] = readers[0].fieldnames, [row for reader in readers for row in reader]
     return found
@@ -91,7 +95,9 @@ def test_every_sheet_has_a_header_row_and_no_internal_name(run, kind, count):
     assert len(sheets) == count and len(run.output("inbound").tables()) == 8
     for headings, _ in sheets.values():
         assert headings and len(set(headings)) == len(headings)
-        assert not re.search("[a-z]", re.sub("Listing|ShipmentId|(dhl|air|sea)_pre", "", "".join(headings)))
+        assert not re.search(
+            "[a-z]", re.sub("Listing|ShipmentId|(dhl|air|sea)_pre", "", "".join(headings))
+        )
 
 
 def test_an_export_needs_its_dates_report_and_can_be_repeated(run):
@@ -103,7 +109,7 @@ def test_an_export_needs_its_dates_report_and_can_be_repeated(run):
 
 
 def test_awkward_texts_and_headings_survive(spark, tmp_path):
-    texts = [None, "", " a ", '"', 'a,"b"', "x\r\ny\n", "\r", "\\", "#1", "　"]
+    texts = [None, "", " a ", '"', 'a,"b"', "x\r\ny\n", "\r", "\\", "#1", "\u3000"]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
     sheets = Sheets(spark, tmp_path)
     sheets.publish({"../a*:b": in_layout(rows, [("x.y", "a"), ("X.Y", "b"), ("ok", "a = ''")])})

@@ -8,7 +8,11 @@ from tests.builders import TODAY, day, mapping_sheet, planner_over, values, writ
 
 def order(name, status="已出运", **cells):
     route = {"country": "JP", "destination": "A:JP_FBA", "method": "boat", "status": status}
-    return route | {"order_id": name, "shipment_ids": f"FBA{name}", "pickup_text": str(TODAY)} | cells
+    return route | {
+        "order_id": name,
+        "shipment_ids": f"FBA{name}",
+        "pickup_text": str(TODAY),
+    } | cells
 
 
 def line(name, qty, variance=None, msku="m"):
@@ -25,7 +29,14 @@ def transfer(name, planned, shipment_id=None):
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     """Every journey takes ten days."""
-    lane = {"sheet": "lanes", "country": "JP", "channel": "boat", "leg1": "2", "leg2": "7", "leg3": "1"}
+    lane = {
+        "sheet": "lanes",
+        "country": "JP",
+        "channel": "boat",
+        "leg1": "2",
+        "leg2": "7",
+        "leg3": "1",
+    }
     dispatched = {"platform_site": "AMAZON:A:JP", "dispatch_status": "已出库", "method": "空运"}
     stock = {"warehouse": "A:JP_FBA", "sku": "k", "snapshot_date": TODAY, "inbound_processing": 0}
     return write_inputs(
@@ -65,8 +76,15 @@ def folder(tmp_path_factory):
             {"transfer_id": "gone", "dispatched_on": day(-20)},
         ],
         transfer_lines=[
-            *({"transfer_id": name, "qty": 3} for name in ("blank", "named", "undated", "stale", "stale")),
-            *({"transfer_id": name, "qty": qty} for name in ("named", "stale") for qty in (0, -1, None)),
+            *(
+                {"transfer_id": name, "qty": 3}
+                for name in ("blank", "named", "undated", "stale", "stale")
+            ),
+            *(
+                {"transfer_id": name, "qty": qty}
+                for name in ("named", "stale")
+                for qty in (0, -1, None)
+            ),
             dispatched | {"transfer_id": "gone", "qty": 0},
         ],
         fba_stock=[
@@ -102,7 +120,9 @@ def test_fresh_reservations_become_inbound_lines_with_stand_in_ids(spark, folder
         ("named", 3, day(12), "FBA9", "FBA9"),
         ("undated", 3, None, "预占单无ShipmentId", "预占单无发货单号"),
     ]
-    assert set(values(lines, "source", "warehouse", "status")) == {("reservation", "A:JP_FBA", "未出库")}
+    assert set(values(lines, "source", "warehouse", "status")) == {
+        ("reservation", "A:JP_FBA", "未出库")
+    }
 
 
 def test_dispatched_lines_are_named_after_their_transfer(spark, folder):
@@ -129,7 +149,9 @@ def test_the_books_are_reconciled_with_the_first_stock_row(spark, folder):
 
 def test_orders_are_split_by_position(spark):
     lists = {"a": (' y ,x,"y",', "C1,C2 ,C3,C4"), "b": (None, None), "c": ("x,y", "C1")}
-    headers = [{"order_id": n, "shipment_ids": ids, "centres": at} for n, (ids, at) in lists.items()]
+    headers = [
+        {"order_id": n, "shipment_ids": ids, "centres": at} for n, (ids, at) in lists.items()
+    ]
     shipments = planner_over(spark, shipment_headers=headers).split_orders
     assert values(shipments, "order_id", "shipment_id", "centre") == [
         ("a", "", "C4"),
@@ -145,13 +167,21 @@ def tracked(tmp_path_factory):
     journeys = [("JP", "c", 1), ("JP", "c", 2), ("JP", "c", 3), ("JP", "c", 10), ("JP", "other", 9)]
     journeys += [("UK", "c", 8), ("UK", "c", 8), ("JP", "c", -1), ("JP", "c", 11), ("US", "c", 5)]
     lane = {"sheet": "lanes", "channel": "boat", "region": "非美国", "leg2": "1", "leg3": "1"}
-    waiting = [("JP", "c", "boat"), ("JP", "other", "boat"), ("JP", "new", "boat"), ("CA", "c", "boat")]
+    waiting = [
+        ("JP", "c", "boat"),
+        ("JP", "other", "boat"),
+        ("JP", "new", "boat"),
+        ("CA", "c", "boat"),
+    ]
     waiting += [("CA", "c", "boat"), ("JP", "c", "sledge"), ("US", "c", "boat")]
     return write_inputs(
         tmp_path_factory.mktemp("tracked"),
         shipment_headers=[
             *(order(f"T{n}", "已完成", country=journey[0]) for n, journey in enumerate(journeys)),
-            *(order(f"W{n}", country=a, carrier=b, method=c) for n, (a, b, c) in enumerate(waiting)),
+            *(
+                order(f"W{n}", country=a, carrier=b, method=c)
+                for n, (a, b, c) in enumerate(waiting)
+            ),
         ],
         tracking_log=[
             {"raw_id": f"FBAT{n}", "carrier": carrier, "channel": "boat"}
@@ -187,4 +217,7 @@ def test_a_sku_dominates_from_two_percent_of_a_warehouses_lines(spark, tmp_path)
     skus = ["hot"] * 4 + [f"rare{n}" for n in range(196)] + [None] * 50
     lines = [{"warehouse": "w", "sku": sku} for sku in skus] + [{"warehouse": None, "sku": "hot"}]
     folder = write_inputs(tmp_path, shipment_lines=[*lines, {"warehouse": "W", "sku": "rare1"}])
-    assert values(history.heavy_hitter_skus(spark, folder)) == [("W", "rare1", 1, 1), ("w", "hot", 4, 200)]
+    assert values(history.heavy_hitter_skus(spark, folder)) == [
+        ("W", "rare1", 1, 1),
+        ("w", "hot", 4, 200),
+    ]

@@ -2,8 +2,8 @@
 
 The listing sells 10 a day, and each of its offers is planned for 30 days:
 
-- ``m`` gets all of that and has 100 in stock. 200 more land on day 15 and 50 on day 20. It is out of
-  stock from day 9 to 14 and loses 50, for which it needs 80 by express. Its SKU's pool holds 90.
+- ``m`` gets all of that and has 100 in stock. 200 more land on day 15 and 50 on day 20. It is out
+  of stock from day 9 to 14 and loses 50, for which it needs 80 by express. Its SKU's pool holds 90.
 - ``dry`` is the same SKU, gets half and has no stock. It loses 150, and needs 75 by express (days 6
   to 20) and 45 by air.
 - ``kept`` is just like ``dry`` but must not ship.
@@ -46,14 +46,20 @@ LISTING = TIDY_INPUTS | {
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     hub = TIDY_INPUTS["product_stock"][0]
-    elsewhere = hub | {"platform_site": "AMAZON:A:US", "available": 5, "ordered": 20, "in_transit": 1}
+    elsewhere = hub | {
+        "platform_site": "AMAZON:A:US",
+        "available": 5,
+        "ordered": 20,
+        "in_transit": 1,
+    }
     stock = {"product_stock": [*TIDY_INPUTS["product_stock"], elsewhere]}
     return write_inputs(tmp_path_factory.mktemp("listing"), **LISTING | stock)
 
 
 def test_the_replenish_flag_has_three_values(spark, folder):
     plan = planning.replenishment_plan(spark, folder)
-    assert values(plan, "msku", "replenish", "lost_units", "pool_jp", "overseas_stock", "fnsku") == [
+    facts = ("pool_jp", "overseas_stock", "fnsku")
+    assert values(plan, "msku", "replenish", "lost_units", *facts) == [
         ("dry", "是", 150, 90, 7, None),
         ("idle", "该SKU销占比为0", 0, 0, 0, None),
         ("kept", "否", 150, 90, 7, None),
@@ -71,8 +77,12 @@ def test_horizon_demand_is_the_share_of_the_forecast(spark, folder):
 
 def test_horizon_demand_ends_with_the_forecast_and_ignores_hand_set_rates(spark, tmp_path):
     june = TIDY_INPUTS["listing_forecasts"][0] | {"rate_1": 99, "days_1": "50"}
-    folder = write_inputs(tmp_path, listing_forecasts=[june], offer_shares=[SETTINGS | {"sku_share": 0.009}])
-    assert values(demand.horizon_demand(spark, folder), "horizon", "forecast_days", "units") == [(30, 21, 1)]
+    folder = write_inputs(
+        tmp_path, listing_forecasts=[june], offer_shares=[SETTINGS | {"sku_share": 0.009}]
+    )
+    assert values(demand.horizon_demand(spark, folder), "horizon", "forecast_days", "units") == [
+        (30, 21, 1)
+    ]
 
 
 def test_freight_is_rolled_up_over_the_items_to_replenish(spark, folder):
@@ -122,11 +132,14 @@ def test_expediting_saves_the_loss_before_arrival_or_the_load(spark, tmp_path, l
 
 
 def test_excess_is_what_an_item_that_never_runs_out_has_left(spark, folder):
-    assert values(insights.excess_stock(spark, folder)) == [("base", "A:JP", "k2", "slow", 30, 100, 0, 97, 40)]
+    assert values(insights.excess_stock(spark, folder)) == [
+        ("base", "A:JP", "k2", "slow", 30, 100, 0, 97, 40)
+    ]
 
 
 def test_shipping_saves_what_the_pool_can_serve(spark, folder):
-    # The pool's 90 units go to the express needs, 75 to the item that is out first and 15 to the next.
+    # The pool's 90 units go to the express needs, 75 to the item that is out first and 15 to the
+    # next.
     after = insights.stockouts_after_shipping(spark, folder).drop("scenario", "shop_site", "sku")
     assert values(after) == [
         ("dry", 120, 75, 150, 30, 75, 16, 0, 30),
@@ -139,7 +152,9 @@ def test_shipping_saves_what_the_pool_can_serve(spark, folder):
 
 
 def test_recent_sales_give_shares_by_style_and_sku(spark, folder):
-    shares = history.recent_sales_shares(spark, folder).where("window_days = 15 AND msku != 'unset'")
+    shares = history.recent_sales_shares(spark, folder).where(
+        "window_days = 15 AND msku != 'unset'"
+    )
     assert values(shares, "msku", "item_rate", "listing_rate", "style_share", "sku_share") == [
         ("dry", 2, 10, 0.8, 0.25),
         ("idle", 0, 10, 0, 0),
@@ -150,14 +165,24 @@ def test_recent_sales_give_shares_by_style_and_sku(spark, folder):
 
 
 def test_the_forecast_is_set_against_the_last_thirty_days(spark, folder):
-    assert values(history.forecast_vs_recent_sales(spark, folder)) == [("base", "JP", "L", 6, 10, 4, 2.5)]
+    assert values(history.forecast_vs_recent_sales(spark, folder)) == [
+        ("base", "JP", "L", 6, 10, 4, 2.5)
+    ]
 
 
 def test_shares_may_miss_the_whole_by_two_percent(spark, tmp_path):
-    shares = {"low": [0.5, 0.479], "least": [0.5, 0.48], "most": [1.02], "high": [1.021], "gap": [1, None]}
+    shares = {
+        "low": [0.5, 0.479],
+        "least": [0.5, 0.48],
+        "most": [1.02],
+        "high": [1.021],
+        "gap": [1, None],
+    }
     folder = write_inputs(
         tmp_path,
-        listing_forecasts=[TIDY_INPUTS["listing_forecasts"][0] | {"listing": name} for name in shares],
+        listing_forecasts=[
+            TIDY_INPUTS["listing_forecasts"][0] | {"listing": name} for name in shares
+        ],
         offer_shares=[
             SETTINGS | {"listing": name, "msku": f"{name}{n}", "sku_share": share}
             for name, listed in shares.items()
@@ -174,8 +199,12 @@ def test_shares_may_miss_the_whole_by_two_percent(spark, tmp_path):
 def test_labels_list_each_sites_view_of_a_sku_once(spark):
     cells = [("k", "US", "短尾"), ("k", "DE", "长尾"), ("k", "US", "短尾"), ("k", None, "中尾")]
     cells += [("bare", "US", None), (None, "US", "短尾")]
-    rows = [{"scenario": "base", "sku": sku, "site": site, "tier": tier} for sku, site, tier in cells]
-    shares = table(spark, "offer_shares", *rows, rows[0] | {"scenario": "other", "demand_class": "A"})
+    rows = [
+        {"scenario": "base", "sku": sku, "site": site, "tier": tier} for sku, site, tier in cells
+    ]
+    shares = table(
+        spark, "offer_shares", *rows, rows[0] | {"scenario": "other", "demand_class": "A"}
+    )
     enriched = parameters.enrich_shares(shares, table(spark, "offer_catalog"))
     assert values(enriched, "source_row", "tier_labels", "demand_labels") == [
         *((row, "DE：长尾;US：短尾", None) for row in (1, 2, 3, 4)),
@@ -195,9 +224,12 @@ def test_unplanned_supply_points_at_the_closest_settings_row(spark, tmp_path):
         SETTINGS | {"msku": "C", "sku": "other"},
         SETTINGS | {"msku": "É"},
     ]
-    stock = [STOCK | {"msku": msku} for msku in "mabcé"] + [STOCK | {"msku": "none", "available": 0}]
+    stock = [STOCK | {"msku": msku} for msku in "mabcé"] + [
+        STOCK | {"msku": "none", "available": 0}
+    ]
     folder = write_inputs(tmp_path, **LISTING | {"offer_shares": shares, "fba_stock": stock})
-    assert values(quality.unplanned_supply(spark, folder), "msku", "reason", "source_row", "source_file") == [
+    unplanned = quality.unplanned_supply(spark, folder)
+    assert values(unplanned, "msku", "reason", "source_row", "source_file") == [
         ("a", "rejected", 3, None),
         ("b", "misspelt", 5, "typo.xlsx"),
         ("c", "other_sku", 7, None),
@@ -211,7 +243,10 @@ def test_changes_between_two_published_plans(spark, tmp_path):
         plan = rows.selectExpr(
             "*",
             *(f"'x' AS {key}" for key in ("scenario", "shop_site", "sku")),
-            *(f"1L AS {units}" for units in ("opening", "inbound", "lost_units", "express", "air", "sea")),
+            *(
+                f"1L AS {units}"
+                for units in ("opening", "inbound", "lost_units", "express", "air", "sea")
+            ),
             "int(first_stockout_day < 30) AS stockout_days",
         )
         run.output("plan").publish({"plan": plan})
@@ -220,11 +255,14 @@ def test_changes_between_two_published_plans(spark, tmp_path):
     publish(run, ("a", "是", 5), ("b", "是", 5), ("c", "否", 30), ("d", "是", 0))
     with pytest.raises(NotPublished):
         stages.publish_changes(run, day(-7))
-    publish(replace(run, as_of=day(-7)), ("a", "是", 9), ("b", "否", 30), ("c", "是", 1), ("e", "否", 2))
+    publish(
+        replace(run, as_of=day(-7)), ("a", "是", 9), ("b", "否", 30), ("c", "是", 1), ("e", "否", 2)
+    )
     publish(replace(run, as_of=day(-14)), ("a", "是", 9))
     weekly = stages.publish_changes(run, day(-7))
     assert stages.publish_changes(run, day(-14)).read("changes").count() == 4
-    assert values(weekly.read("changes"), "msku", "change", "units", "stockout_date", "shift_days") == [
+    changes = weekly.read("changes")
+    assert values(changes, "msku", "change", "units", "stockout_date", "shift_days") == [
         ("a", "open", 3, day(5), 3),
         ("b", "new", 3, day(5), None),
         ("c", "cleared", 3, None, None),

@@ -19,7 +19,8 @@ def test_resale_and_mexican_stock_is_dropped(spark):
         {"warehouse": "A:MX_FBA", "msku": "m"},
         {"warehouse": None, "msku": "m"},
     ]
-    assert values(planner_over(spark, fba_stock=rows).fba_stock, "source_row", "shop_site", "site") == [
+    stock = planner_over(spark, fba_stock=rows).fba_stock
+    assert values(stock, "source_row", "shop_site", "site") == [
         (1, "EU_A:DE", "DE"),
         (2, "A:US", "US"),
         (3, "A:mx", "mx"),
@@ -31,7 +32,11 @@ def test_sent_needs_both_parts_and_long_term_stock_any(spark):
     units = [(1, 2, 4, 8, 16), (None, 2, None, -8, None), (1, None, None, None, None)]
     rows = [{"warehouse": "A:US_FBA"} | dict(zip(parts, row)) for row in units]
     stock = planner_over(spark, fba_stock=rows).fba_stock
-    assert values(stock, "source_row", "sent", "long_term") == [(1, 3, 28), (2, None, -8), (3, None, 0)]
+    assert values(stock, "source_row", "sent", "long_term") == [
+        (1, 3, 28),
+        (2, None, -8),
+        (3, None, 0),
+    ]
 
 
 def test_reservations_are_netted_off_own_stock(spark):
@@ -49,7 +54,8 @@ def test_reservations_are_netted_off_own_stock(spark):
 def test_only_shared_stock_in_the_channels_warehouse_changes_owner(spark):
     holdings = [("TK本地仓", "共享"), ("TK本地仓", "AMAZON:A:US"), ("TK本地仓2", "共享")]
     rows = [{"warehouse": warehouse, "platform_site": owner} for warehouse, owner in holdings]
-    assert values(planner_over(spark, product_stock=rows).own_stock, "warehouse", "shop_site", "site") == [
+    stock = planner_over(spark, product_stock=rows).own_stock
+    assert values(stock, "warehouse", "shop_site", "site") == [
         ("TK本地仓", "A:US", "US"),
         ("TK本地仓", "TK本地仓:TK本地仓", "TK本地仓"),
         ("TK本地仓2", "共享", "共享"),
@@ -62,7 +68,9 @@ def test_partners_warehouses_are_overseas_and_the_policy_can_name_more(spark):
         "product_stock": [OWNED | {"warehouse": name, "available": 5} for name in names],
         "logistics_settings": mapping_sheet("warehouse_sites", dict.fromkeys(names, "US")),
     }
-    assert values(planner_over(spark, **tables).overseas) == [("US", n, "k", 5, 0) for n in names[::2]]
+    assert values(planner_over(spark, **tables).overseas) == [
+        ("US", n, "k", 5, 0) for n in names[::2]
+    ]
     policy = Policy(stock_markers=["3PL"], overseas_markers=["3PL"])
     assert values(planner_over(spark, policy, **tables).overseas) == [("US", "Ohio 3PL", "k", 5, 0)]
 
@@ -120,7 +128,12 @@ def test_the_position_adds_up_local_stock_purchases_and_reservations(spark):
             listed | {"snapshot_date": day(-7)},
         ],
         product_stock=[
-            hub | {"available": 50, "reserved_unprocessed": 5, "reserved_processed": 1, "ordered": 3},
+            hub | {
+                "available": 50,
+                "reserved_unprocessed": 5,
+                "reserved_processed": 1,
+                "ordered": 3,
+            },
             hub | {"warehouse": "TK本地仓", "available": 10, "in_transit": 6, "ordered": 4},
             hub | {"warehouse": FACTORY, "ordered": 70},
             hub | {"warehouse": "DE海外仓", "available": 999, "ordered": 999},
@@ -131,7 +144,8 @@ def test_the_position_adds_up_local_stock_purchases_and_reservations(spark):
         logistics_settings=MODES,
     ).position
     local = ("locked", "shared", "ordered", "produced", "local_in_transit", "reserved_total")
-    assert values(position, "source_row", *local, "reserved_sea", "fba_inbound", "fba_available") == [
+    marketplace = ("reserved_sea", "fba_inbound", "fba_available")
+    assert values(position, "source_row", *local, *marketplace) == [
         (1, 55, 200, 7, 70, 6, 6, 8, 15, 0),
         (2, 0, 0, 0, 0, 0, 0, 8, 8, 0),
         (3, 0, 200, 0, 0, 0, 0, 0, 0, 0),

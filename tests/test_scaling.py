@@ -86,7 +86,9 @@ def test_skus_are_listed_uncut_and_only_for_offers_in_conflict(hot_rows):
 def test_rows_are_spread_only_where_partitions_are_few(spark, spark_settings):
     rows, cores = spark.range(10), spark.sparkContext.defaultParallelism
     spark_settings({"spark.sql.shuffle.partitions": "1"})
-    assert f"hashpartitioning(id, {cores})" in re.sub(r"#\d+L", "", physical_plan(spread(rows, ["id"])))
+    assert f"hashpartitioning(id, {cores})" in re.sub(
+        r"#\d+L", "", physical_plan(spread(rows, ["id"]))
+    )
     spark_settings({"spark.sql.shuffle.partitions": str(5 * cores)})
     assert spread(rows, ["id"]) is rows
 

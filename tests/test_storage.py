@@ -69,7 +69,9 @@ def test_a_one_key_batch_reads_and_folds_only_its_bucket(spark, tmp_path):
             files.setdefault(Path(file).parent.name.rpartition("-")[2], set()).add(file)
         return files
 
-    KeyedTable(spark, tmp_path, ["id"], buckets=5).replace(spark.range(100).selectExpr("*", "0 AS n"))
+    KeyedTable(spark, tmp_path, ["id"], buckets=5).replace(
+        spark.range(100).selectExpr("*", "0 AS n")
+    )
     table, key = KeyedTable(spark, tmp_path, ["id"], buckets=99, max_parts=2), spark.range(7, 8)
     before = files_by_bucket(table.read())
     for n in range(1, 4):

@@ -65,7 +65,9 @@ def test_latest_stock_is_not_replaced_by_late_or_repeated_rows(spark, tmp_path,
 
 @pytest.mark.parametrize("progress", ["lost", "older"])
 def test_a_table_refuses_progress_that_is_not_its_own(spark, tmp_path, progress):
-    inbox, table, copy = Inbox(spark, tmp_path, "fba_stock"), tmp_path / "out", tmp_path / "restored"
+    inbox, table, copy = Inbox(
+        spark, tmp_path, "fba_stock"
+    ), tmp_path / "out", tmp_path / "restored"
     StockAlerts(spark, table).follow(inbox.deliver(reading(1, 21, 5))).awaitTermination()
     if progress == "older":
         shutil.copytree(table / "_progress", copy / "_progress")
