@@ -31,7 +31,7 @@ def depth_for(sets: int, leaf_size: int) -> int:
 
 
 def trees_for(recall: float, depth: int) -> int:
-    """How many trees a pair at the threshold needs to stay together to full depth in one of them."""
+    """How many trees a pair at the threshold needs to stay together to full depth in one."""
     survival = 1.0
     for _ in range(depth):
         survival = -math.expm1(-survival)
@@ -44,7 +44,7 @@ def candidate_cells(
     """Groups of sets that look alike, as rows of ``cell``, ``doc_id`` and the cell's ``size``.
 
     ``sets`` is a stored table of ``doc_id`` and minwise ``tokens``. A pair at or above the
-    threshold shares a cell with at least the given recall, and nearly always if one of its nodes is
+    threshold shares a cell with about the given recall at worst, and nearly always if its nodes are
     small before the last level. A cell is a part of a small node that is connected by similar
     sketches, or a node that is still crowded at full depth, which is a large group of near copies.
     """

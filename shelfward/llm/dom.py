@@ -44,7 +44,7 @@ class Element:
 
 
 class Run(NamedTuple):
-    """Decoded text that stands directly in an element. Runs of one block of text share ``block``."""
+    """Decoded text that stands directly in an element, and the number of its block of text."""
 
     element: int
     block: int

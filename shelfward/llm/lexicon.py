@@ -11,21 +11,21 @@ from itertools import accumulate
 
 import ahocorasick
 
-# Cyrillic and Greek letters that pass for Latin ones, and digits and symbols written for letters.
-_HOMOGLYPHS = dict(
-    zip(
-        "АВЕКМНОРСТУХЅІЈаеорсухѕіјԁԛԝһӏвкмнт" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεικνορτυχ" "ıɡɑ",
-        "abekmhopctyxsijaeopcyxsijdqwhlbkmht" "abezhikmnoptyxabeikvoptux" "iga",
-        strict=True,
-    )
-)
+# Cyrillic, Greek and phonetic letters that pass for Latin ones, and digits and symbols that do.
+_HOMOGLYPHS = {
+    **dict(zip("АВЕКМНОРСТУХЅІЈ", "abekmhopctyxsij", strict=True)),
+    **dict(zip("авекмнорстухѕіјԁԛԝһӏ", "abekmhopctyxsijdqwhl", strict=True)),
+    **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx", strict=True)),
+    **dict(zip("αβεικνορτυχ", "abeikvoptux", strict=True)),
+    **dict(zip("ıɡɑ", "iga", strict=True)),
+}
 _DIGITS = str.maketrans("0134578", "oieastb")
 _DIGITS_AND_SYMBOLS = _DIGITS | str.maketrans("@$!", "asi")
 
 # Common English insults and obscenities. The mild ones have everyday meanings too.
 _STRONG_TERMS = """asshole* bastard* bitch* cretin* cunt* dickhead* dumbass* fuck* idiot idiots
     imbecile* moron morons motherfuck* retard retards scumbag* shithead* slut sluts whore whores"""
-_MILD_TERMS = """clown disgusting dumb jerk loser losers pathetic scum shit stupid trash worthless"""
+_MILD_TERMS = "clown disgusting dumb jerk loser losers pathetic scum shit stupid trash worthless"
 _THREATS = ("kill yourself", "go to hell", "piece of shit", "hope you die")
 # Phrases in which a term is harmless.
 _EXCEPTIONS = (
@@ -48,6 +48,7 @@ _EXCEPTIONS = (
 
 # Everything but ASCII and the lower-case letters of Latin-1, which need no folding one by one.
 _UNUSUAL = re.compile(r"[^\x00-\x7fß-öø-ÿ]")
+# With its first character spelled out, the search can skip ahead to it.
 _STAND_INS = re.compile(r"[0-9@$!][0-9@$!]*")
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 

@@ -24,7 +24,8 @@ _FURNITURE_TAGS = set(
     video""".split()
 )
 _FURNITURE_ROLES = set(
-    "navigation banner contentinfo complementary search menu menubar dialog alertdialog alert".split()
+    """navigation banner contentinfo complementary search menu menubar dialog alertdialog
+    alert""".split()
 )
 _FURNITURE_WORDS = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar

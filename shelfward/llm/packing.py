@@ -81,7 +81,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, tokens: int
 
 
 def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Add ``sequence_id`` (from 0) and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Each sequence is filled from offset 0 without gaps. The result does not depend on how the input
     is partitioned, and repeated rows each get a place of their own.
@@ -154,7 +154,7 @@ def best_fit(histogram: Mapping[int, int], capacity: Capacity) -> list[Pattern]:
 
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
-    """Where pieces ``first`` to ``last`` of a length go: ``per_sequence`` to each sequence in turn."""
+    """Where pieces ``first`` to ``last`` of a length go, ``per_sequence`` at a time."""
     slots, used, sequence_id = [], {}, 0
     for sequences, content in patterns:
         offset = 0

@@ -46,7 +46,8 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, tokenizer_folder: str | None = None) -> Vocabulary:
     """The byte-level BPE tokenizer, by default from the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(spark, Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return Vocabulary(spark, Path(folder, "byte_bpe_50k.json"))
 
 
 def statement(name: str) -> str:
@@ -79,7 +80,7 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes in sequences of 1024 tokens, with its ids' checksum."""
+    """Where each piece of the documents goes in sequences of 1024 tokens, with a checksum."""
     capacity = Capacity(tokens=1024)
     pieces = cut_pieces(docs, byte_bpe(docs.sparkSession), end_id=2, tokens=capacity.tokens)
     return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
@@ -118,7 +119,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in ten-word windows of benchmark items, and of which items."""
+    """How much of every document lies in ten-word windows of benchmark items, and of which."""
     docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     return with_contamination(docs.select("doc_id", "text"), benchmark, window=10).selectExpr(
         "doc_id",

@@ -17,7 +17,7 @@ from shelfward.sources.folders import stored
 
 @dataclass(frozen=True)
 class Kind:
-    """A sort of secret. Matches are leftmost and do not overlap, and short ones are then dropped."""
+    """A sort of secret. Matches are leftmost and do not overlap; short ones are then dropped."""
 
     name: str
     # A Java regular expression, in which the secret is the given group and ends the match.

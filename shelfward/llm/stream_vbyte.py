@@ -1,4 +1,4 @@
-"""Byte-aligned variable-length coding of 32-bit integers, with the lengths in a stream of their own.
+"""Byte-aligned variable-length coding of 32-bit integers, with the lengths in their own stream.
 
 This is Stream VByte (Lemire, Kurz and Rupp, 2018). A value takes its one to four low bytes, least
 significant first. A control byte holds the lengths less one of four values, two bits each, the

@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document ``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian uint32 bytes."""
+    """Per document ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as little-endian uint32."""
     ship_package(spark)
     # At most one row for each id of the vocabulary.
     ranks = spark.read.schema(_RANKS).parquet(f"{folder}/ranks").toArrow().sort_by("rank")

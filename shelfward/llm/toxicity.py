@@ -51,7 +51,7 @@ def fit_lexicon(
     max_examples: int = 50_000,
     max_new_terms: int = 2_000,
 ) -> Lexicon:
-    """Extend and reweigh a lexicon so that it predicts ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
+    """Extend and reweigh a lexicon to predict ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
     The examples are at most ``max_examples`` labelled documents, chosen by a hash of their ids.
     Words and word stems that are far more common in the toxic ones are proposed as terms, and
@@ -161,7 +161,7 @@ def _regress(examples: pa.Table, start: Lexicon) -> Lexicon:
         evidence[rows] += weights[term] * rates
 
     for _ in range(_EPOCHS):
-        # Common terms go first and explain their examples, before words that only keep them company.
+        # Common terms explain their examples first, before words that only keep them company.
         for term in sorted(columns, key=lambda term: (-len(columns[term][0]), term)):
             (rows, rates), weight, prior = columns[term], weights[term], start.weights[term]
             chance = _chance(bias + evidence[rows])

@@ -65,11 +65,12 @@ def judge_urls(
     or an outcome are ignored. These columns are added or replaced:
 
     - ``host``: from the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and
-      ``path``: from there up to ``?`` or ``#``. Both are empty if the url is null or has no ``://``.
+      ``path``: from there up to ``?`` or ``#``. Both are empty if the url is null or has no
+      ``://``.
     - ``rule``: the longest rule that fits, the first listed among equals, or null.
     - ``verdict``: the rule's. Without one, ``block`` if ``bad_rate_low`` is above ``max_bad_rate``.
-    - ``bad_rate`` and ``bad_rate_low``: the host's posterior mean, and the rate that it exceeds with
-      the given confidence. An unknown host is judged by its domain, its suffix or the corpus.
+    - ``bad_rate`` and ``bad_rate_low``: the host's posterior mean, and the rate that it exceeds
+      with the given confidence. An unknown host is judged by its domain, its suffix or the corpus.
 
     Repeated rows get the same verdict.
     """

@@ -39,7 +39,9 @@ class WuManber:
         keys = self._keys(windows)
         first = np.searchsorted(self._sorted_keys, keys)
         sizes = np.searchsorted(self._sorted_keys, keys, "right") - first
-        tested, numbers = np.repeat(np.arange(len(starts)), sizes), self._order[ranges(first, sizes)]
+        tested, numbers = np.repeat(np.arange(len(starts)), sizes), self._order[
+            ranges(first, sizes)
+        ]
         equal = (windows[tested] == self._patterns[numbers]).all(axis=1)
         return starts[tested[equal]], numbers[equal]
 

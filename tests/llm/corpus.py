@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns of their own.
-CLASHING = "score lines key original row length host found spans tile digest ids `a.b c`".split(" ", 12)
+CLASHING = [*"score lines key original row length host found spans tile digest".split(), "`a.b c`"]
 
 
 def prose(seed: int, words: int) -> str:

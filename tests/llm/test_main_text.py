@@ -25,7 +25,8 @@ PAGES = {
         <body><header><h1>Site</h1></header><nav>{MENU}</nav><div id="cookieNotice">{FOUR}</div>
         <article><header><h1>Title</h1></header><p>{ONE}</p><div class="ad-slot">{THREE}</div>
         <form><label>Your address</label></form><p>{TWO}</p><p hidden>{FOUR}</p></article>
-        <section class="comments">{REMARKS}</section><aside>{THREE}</aside><footer>{FOUR}</footer>""",
+        <section class="comments">{REMARKS}</section>
+        <aside>{THREE}</aside><footer>{FOUR}</footer>""",
         ["Title", ONE, TWO],
     ),
     "nothing but density to go by": (
@@ -41,7 +42,8 @@ PAGES = {
         ["Title", *[ONE] * 9],
     ),
     "an article in two parts": (
-        f"""<div>{MENU}</div><div><h1>Title</h1><div class="part">{paragraphs(ONE, TWO, THREE)}</div>
+        f"""<div>{MENU}</div><div><h1>Title</h1>
+        <div class="part">{paragraphs(ONE, TWO, THREE)}</div>
         <div>{MENU}</div><div class="part">{paragraphs(FOUR, ONE)}</div></div>""",
         ["Title", ONE, TWO, THREE, FOUR, ONE],
     ),
@@ -88,10 +90,11 @@ def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("a&#" + "9" * 5000 + ";") == "a�"
 
 
-PIECES = """< > </ <p> </p> <div <a href= " ' = &# &amp ; <!-- --> <script> <svg/> <li> <h1> x""".split()
+PIECES = """< > </ <p> </p> <div <a href= " ' = &# &amp ; <!-- --> <script> <svg/> <li> <h1> x
+    <article> <main> <nav> </nav>""".split()
 
 
-@given(st.lists(st.sampled_from([*PIECES, " ", "<article>", "<main>", "<nav>", "</nav>"])))
+@given(st.lists(st.sampled_from([*PIECES, " "])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     for block in main_text("".join(pieces)).split("\n\n"):
         assert block == " ".join(block.split())
@@ -99,7 +102,9 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     rows = [(1, None, "old"), (2, "", "old"), (None, "<p>a", "old"), (None, "<p>a", "old")]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, html string, text string")
+    )
     extracted = with_main_text(pages)
     assert extracted.columns == pages.columns
     assert values(extracted, "page_id", "text") == [(None, "a"), (None, "a"), (1, ""), (2, "")]

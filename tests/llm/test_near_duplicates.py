@@ -46,7 +46,10 @@ def test_shingle_sets_and_their_overlaps_are_exact(texts, width):
 
 def test_tokens_agree_as_often_as_the_sets_are_similar():
     texts = [prose(seed, 3000).split() for seed in range(40)]
-    halves = (pa.array(" ".join(words[part]) for words in texts) for part in (slice(2400), slice(600, None)))
+    halves = (
+        pa.array(" ".join(words[part]) for words in texts)
+        for part in (slice(2400), slice(600, None))
+    )
     first, second = (minwise_tokens(shingle_sets(half, 1)) for half in halves)
     assert np.mean(first == second) == pytest.approx(0.6, abs=0.03)
 

@@ -67,7 +67,9 @@ def test_a_trillion_pieces_need_few_patterns_and_waste_little():
     assert len(patterns) <= 2048 and sum(count for count, _ in patterns) * 1024 < 1.02 * tokens
 
 
-def test_documents_can_be_read_back_from_their_sequences(spark, vocabulary, library_ids, monkeypatch):
+def test_documents_can_be_read_back_from_their_sequences(
+    spark, vocabulary, library_ids, monkeypatch
+):
     monkeypatch.setattr(packing, "_PIECES_PER_TASK", 20)
     rows = [(None, "no id"), (-1, None), (-2, ""), (-3, "twice"), (-3, "twice"), (-4, " a" * 63)]
     rows += [(-5, " a" * 64), (0, prose(0, 5000)), *((n, prose(n, n % 17)) for n in range(1, 200))]

@@ -7,7 +7,6 @@ import re
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +14,7 @@ import pytest
 from shelfward.llm import queries
 from shelfward.llm.__main__ import main
 from tests.builders import values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -31,10 +30,7 @@ def texts(folder):
 
 @pytest.mark.parametrize("name", ["document_groups", "vector_groups", "benchmark_overlaps"])
 def test_queries_match_their_statements(spark, folder, name):
-    with duckdb.connect() as database:
-        for table in ("documents", "embeddings", "benchmark"):
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = database.sql(queries.statement(name)).to_arrow_table()
+    expected = run_sql(folder, queries.statement(name))
     assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
@@ -60,7 +56,8 @@ def test_token_files_hold_the_librarys_ids(spark, folder, texts, library_ids):
 
 def test_packing_is_close_to_the_fewest_sequences_possible(spark, folder):
     lengths, sequences = zip(*values(queries.packed_pieces(spark, folder), "length", "sequence_id"))
-    # Martello and Toth's bound: no piece of at least `small` tokens fits beside one that is too long.
+    # Martello and Toth's bound: no piece of at least `small` tokens fits beside one that is too
+    # long.
     fewest = max(
         sum(n > 1024 - small for n in lengths)
         + max(
@@ -98,5 +95,7 @@ def test_secret_spans_point_at_the_secrets(spark, folder, texts):
         listed = ",".join(map(":".join, base))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(base)
-        hexes = [texts[row.doc_id][int(start) : int(end)] for kind, start, end in base if kind == "hex"]
+        hexes = [
+            texts[row.doc_id][int(start) : int(end)] for kind, start, end in base if kind == "hex"
+        ]
         assert hexes == re.findall("[0-9a-f]{24,}", texts[row.doc_id])

@@ -14,7 +14,7 @@ from shelfward.llm.token_files import read_token_files, write_token_files
 from tests.builders import values
 from tests.llm.corpus import documents, prose
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　.,'aZé1中😀", "  ", "'s", "word", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,'aZé1中😀", "  ", "'s", "word", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=400)

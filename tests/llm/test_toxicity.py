@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, prose
 
 @pytest.mark.parametrize(
     "disguise",
-    ["IDIOT!!", "1d10t", "id!ot", "іdіοt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "«idiot»", "@idiot$$$"],
+    ["IDIOT!!", "1d10t", "id!ot", "іdіοt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "«idiot»", "@idiot$$$"],
 )
 def test_disguises_are_folded(disguise):
     assert folded_words(f"you {disguise}") == [b"you", b"idiot"]
@@ -50,10 +50,14 @@ def test_unknown_insults_are_learnt_from_a_bounded_sample(spark):
     for doc_id in range(600):
         words = chance.choices(common, k=chance.randint(30, 300))
         if doc_id % 6 == 0:
-            words += [chance.choice(["grob", f"zorg{doc_id:x}q"]) for _ in range(2 + len(words) // 50)]
+            words += [
+                chance.choice(["grob", f"zorg{doc_id:x}q"]) for _ in range(2 + len(words) // 50)
+            ]
         rows.append((doc_id, " ".join(words)))
     docs = documents(spark, [*rows, (600, None), (None, "x")])
-    labels = spark.range(400).selectExpr("id AS doc_id", "nullif(int(id % 6 = 0), id % 50) AS toxic")
+    labels = spark.range(400).selectExpr(
+        "id AS doc_id", "nullif(int(id % 6 = 0), id % 50) AS toxic"
+    )
     lexicon = fit_lexicon(docs, labels.union(labels), max_examples=300)
     flagged = with_toxicity(docs, lexicon).where("doc_id >= 400 AND score >= 0.5")
     assert values(flagged, "doc_id") == [(doc_id,) for doc_id in range(402, 600, 6)]

@@ -38,7 +38,12 @@ def test_the_longest_rule_that_fits_decides(spark):
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
         "http://a.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -55,7 +60,10 @@ def test_the_longest_rule_that_fits_decides(spark):
 def test_hosts_borrow_evidence_from_their_domain_and_suffix(spark):
     counts = {f"www.site{n}.org": (n % 3, 40) for n in range(30)}
     counts |= {f"h{n}.farm.co.uk": (18, 2) for n in range(5)} | {"www.shop.co.uk": (0, 400)}
-    counts |= {f"d{n}.bad": (10, 0) for n in range(20)} | {"10.0.0.1": (30, 0), "10.0.0.2": (0, 300)}
+    counts |= {f"d{n}.bad": (10, 0) for n in range(20)} | {
+        "10.0.0.1": (30, 0),
+        "10.0.0.2": (0, 300),
+    }
     counts |= {"unlucky.site0.org": (1, 0), "hacked.site3.org": (60, 0), "ok.farm.co.uk": (0, 30)}
     expected = {
         "user@h1.farm.co.uk.:8080": "block",
@@ -79,7 +87,9 @@ def test_estimates_beat_raw_rates_and_bounds_hold_with_their_confidence(spark):
     rates = chance.beta(4, 6, 1500)
     bad = chance.binomial(6, rates)
     counts = {f"h{n:04}.example.com": (int(k), 6 - int(k)) for n, k in enumerate(bad)}
-    judged = judge_urls(urls(spark, *(f"http://{host}" for host in counts)), outcomes(spark, counts))
+    judged = judge_urls(
+        urls(spark, *(f"http://{host}" for host in counts)), outcomes(spark, counts)
+    )
     _, mean, low = map(np.array, zip(*values(judged, "host", "bad_rate", "bad_rate_low")))
     assert np.mean((mean - rates) ** 2) < 0.5 * np.mean((bad / 6 - rates) ** 2)
     assert np.mean(low <= rates) == pytest.approx(0.95, abs=0.02)
