@@ -18,6 +18,7 @@ from shelfward.operators.relational import attach, stack, summarize
 from shelfward.operators.settings import LogisticsSettings
 from shelfward.operators.shipments import apply_inspections, handed_over, shipment_etas
 from shelfward.session import checkpointed
+from shelfward.sources.folders import new_work_folder
 from shelfward.sources.inputs import empty_table
 from shelfward.sources.keyed_table import KeyedTable
 from shelfward.streaming.maintenance import INITIAL_REVISION, maintain
@@ -37,25 +38,28 @@ class WeeklyShippedUnits:
         self, lines: DataFrame, shipments: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume adding a stream of shipment lines, against shipments that stand still."""
-        weeks = handed_over(shipments).selectExpr(
+        spark = shipments.sparkSession
+        dated = handed_over(shipments).selectExpr(
             *SHIPMENT,
             "date_sub(pickup_date, weekday(pickup_date)) AS week_start",
             "country",
             "method",
         )
-        return maintain(
-            self._table, clean_lines(lines), partial(self._add, checkpointed(weeks)), interval
-        )
+        # Stored by key, so that a batch looks up its own shipments instead of reading them all.
+        weeks = KeyedTable(spark, new_work_folder(spark, "shipment-weeks"), SHIPMENT)
+        weeks.replace(dated)
+        return maintain(self._table, clean_lines(lines), partial(self._add, weeks), interval)
 
     def read(self) -> DataFrame:
         """One row per week, country and method."""
         return self._table.read()
 
-    def _add(self, weeks: DataFrame, lines: DataFrame) -> DataFrame:
+    def _add(self, weeks: KeyedTable, lines: DataFrame) -> DataFrame:
         """The new totals of just those weeks to which the lines add."""
         # Summing per shipment first keeps the join small, however many cartons a shipment has.
-        loads = summarize(lines, SHIPMENT, "count(*) AS line_count", *totals("qty"))
-        added = summarize(attach(loads, weeks, SHIPMENT, "inner"), _WEEK, *_WEEKLY_TOTALS)
+        loads = checkpointed(summarize(lines, SHIPMENT, "count(*) AS line_count", *totals("qty")))
+        dated = loads.join(weeks.read(matching=loads.select(*SHIPMENT)), list(SHIPMENT))
+        added = summarize(dated, _WEEK, *_WEEKLY_TOTALS)
         if self._table.revision is None:
             return added
         added = checkpointed(added)
