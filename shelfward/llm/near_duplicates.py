@@ -117,22 +117,26 @@ def _confirmed_links(
         summarize(cells, ["doc_id"], "sum(size) AS company", "collect_set(cell) AS cells")
     ).selectExpr("doc_id", "company", "explode(cells) AS cell")
     heads = summarize(members, ["cell"], "max(struct(company, ~doc_id AS earliness)) AS head")
+    # A large group fills many cells with nearly the same members, so cells of one head become one.
     anchors = summarize(
-        attach(members, heads, ["cell"]), ["doc_id"], "~max(head).earliness AS anchor"
+        attach(members, heads, ["cell"]),
+        ["doc_id"],
+        "~max(head).earliness AS anchor",
+        "collect_set(head.earliness) AS cells",
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("text IS NOT NULL")
     texts = stage(texts.join(anchors, "doc_id"))
 
     anchored = stage(_compare_with_anchors(texts, similarity))
-    tile_pairs = _open_tile_pairs(members, stage(_tiles(anchored, similarity.tile_bytes)))
+    tile_pairs = _open_tile_pairs(stage(_tiles(anchored, similarity.tile_bytes)))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, key[0] == key[1], similarity)
 
-    tiled = tile_pairs.join(texts.drop("anchor"), "doc_id").groupBy("first_tile", "second_tile")
+    tiled = tile_pairs.join(texts.select("doc_id", "text"), "doc_id")
     return stack(
         anchored.where("is_linked").selectExpr("doc_id", "anchor AS other"),
-        tiled.applyInArrow(compare, "doc_id long, other long"),
+        tiled.groupBy("first_tile", "second_tile").applyInArrow(compare, "doc_id long, other long"),
     )
 
 
@@ -147,13 +151,13 @@ def _compare_with_anchors(texts: DataFrame, similarity: Similarity) -> DataFrame
             theirs = [anchor_sets[number] for number in anchors.indices.to_numpy()]
             sizes = [(len(np.intersect1d(a, b, True)), len(a), len(b)) for a, b in zip(ours, theirs)]
             linked = pa.array(similarity.links(*np.array(sizes).T))
-            yield batch.select(["doc_id", "anchor", "bytes"]).append_column("is_linked", linked)
+            yield batch.drop_columns(["text", "anchor_text"]).append_column("is_linked", linked)
 
     used = texts.select("anchor").distinct()
     anchor_texts = texts.selectExpr("doc_id AS anchor", "text AS anchor_text").join(used, "anchor")
     pairs = attach(texts, anchor_texts.distinct(), ["anchor"])
     return pairs.selectExpr("*", "bigint(octet_length(text)) AS bytes").mapInArrow(
-        compare, "doc_id long, anchor long, bytes long, is_linked boolean"
+        compare, "doc_id long, anchor long, cells array<long>, bytes long, is_linked boolean"
     )
 
 
@@ -165,6 +169,7 @@ def _tiles(anchored: DataFrame, tile_bytes: int) -> DataFrame:
     )
     return attach(parties, sizes, ["party"]).selectExpr(
         "doc_id",
+        "cells",
         "party",
         "is_linked",
         "tiles",
@@ -172,9 +177,9 @@ def _tiles(anchored: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _open_tile_pairs(members: DataFrame, tiles: DataFrame) -> DataFrame:
+def _open_tile_pairs(tiles: DataFrame) -> DataFrame:
     """Send each document to the tiles of every party in its cells to which it has no link yet."""
-    placed = members.join(tiles, "doc_id")
+    placed = tiles.selectExpr("*", "explode(cells) AS cell")
     others = placed.selectExpr("cell", "party AS other_party", "tiles AS other_tiles").distinct()
     return (
         attach(placed, others, ["cell"], "inner")
