@@ -125,7 +125,8 @@ def _confirmed_links(
         "collect_set(head.earliness) AS cells",
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("text IS NOT NULL")
-    texts = stage(texts.join(anchors, "doc_id"))
+    # The anchors grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id"))
 
     anchored = stage(_compare_with_anchors(texts, similarity))
     tile_pairs = _open_tile_pairs(stage(_tiles(anchored, similarity.tile_bytes)))
