@@ -5,6 +5,9 @@ start at the root of a tree. Each node selects every minwise token with probabil
 ``1 / (threshold * TOKENS)``, and a set moves on to one child per selected token that it has. Two
 sets at the threshold thus share one child on average, and less similar ones soon part. Small nodes
 are compared exhaustively, and independent trees raise the chance that a pair meets in one.
+
+A crowd whose mean similarity is above the square of the threshold gains members with every level
+instead of losing them. Branching cannot break it up, so it is handed on whole.
 """
 
 import math
@@ -21,6 +24,7 @@ from shelfward.llm.shingles import TOKENS
 from shelfward.operators.relational import attach, stack, summarize
 
 _MIN_DEPTH = 7
+_MAX_LEVELS_PER_PASS = 4
 _SETS_AT_ONCE = 256
 _MEMBERS_AT_ONCE = 32_768
 
@@ -46,14 +50,12 @@ def candidate_cells(
     ``sets`` is a stored table of ``doc_id`` and minwise ``tokens``. A pair at or above the
     threshold shares a cell with about the given recall at worst, and nearly always if its nodes are
     small before the last level. A cell is a part of a small node that is connected by similar
-    sketches, or a node that is still crowded at full depth, which is a large group of near copies.
+    sketches, or a crowd of near copies that is still together at full depth.
     """
-    remaining = depth_for(sets.count(), leaf_size)
-    frontier = sets.selectExpr("*", f"sequence(1L, {trees_for(recall, remaining)}L) AS nodes")
-    small, levels = [], 1
-    while remaining:
-        # Few sets go deep, so each pass over the cluster descends twice as far as the last.
-        levels = min(levels, remaining)
+    full_depth = depth_for(sets.count(), leaf_size)
+    frontier = sets.selectExpr("*", f"sequence(1L, {trees_for(recall, full_depth)}L) AS nodes")
+    small, crowds, depth, levels = [], [], 0, 1
+    while True:
         members = stage(
             frontier.mapInArrow(
                 partial(_descend, threshold=threshold, levels=levels),
@@ -64,17 +66,30 @@ def candidate_cells(
         members = stage(attach(members, sizes, ["node"], "inner"))
         small.append(members.where(f"size <= {leaf_size}"))
         crowded = members.where(f"size > {leaf_size} AND is_lowest")
+        depth += levels
+        if depth >= full_depth:
+            crowded = attach(crowded, stage(_mean_similarities(crowded)), ["node"])
+            crowds.append(crowded.where(f"similarity >= {threshold**2}"))
+            crowded = crowded.where(f"similarity < {threshold**2}")
         if crowded.isEmpty():
             break
         frontier = summarize(crowded, ["doc_id"], "collect_set(node) AS nodes").join(sets, "doc_id")
-        remaining, levels = remaining - levels, 2 * levels
+        # Few sets go deep, so later passes over the cluster descend further.
+        levels = min(2 * levels, _MAX_LEVELS_PER_PASS)
 
     leaves = summarize(stack(*small), ["node"], "collect_list(struct(doc_id, sketch)) AS members")
     compared = leaves.select("members").mapInArrow(
         partial(_compare_leaves, max_distance=_max_sketch_distance(threshold)),
         "cell long, doc_id long, size long",
     )
-    return stack(compared, crowded.selectExpr("node AS cell", "doc_id", "size"))
+    return stack(compared, *(rows.selectExpr("node AS cell", "doc_id", "size") for rows in crowds))
+
+
+def _mean_similarities(members: DataFrame) -> DataFrame:
+    """Each node's ``similarity`` over all its pairs, from how unanimous the sketches' bits are."""
+    bits = members.selectExpr("node", "bigint(conv(hex(substr(sketch, 1, 7)), 16, 10)) AS bits")
+    agreement = [f"pow(2 * avg(getbit(bits, {place})) - 1, 2)" for place in range(7 * 8)]
+    return summarize(bits, ["node"], f"({' + '.join(agreement)}) / {len(agreement)} AS similarity")
 
 
 def _descend(

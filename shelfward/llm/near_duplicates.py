@@ -7,6 +7,9 @@ that look alike, and links within them are confirmed on the full sets in two ste
    a group of copies of any size with one comparison per member.
 2. What is left open in a cell, any two documents that are not both linked to the same anchor, is
    compared in tiles of bounded size. A tile pair reports a spanning forest, not its pairs.
+
+The cells of a group overlap, so tiles are cut from all documents of an anchor at once. Where these
+are so many that it is cheaper, as when they only share a long passage, they are cut cell by cell.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,7 @@ from shelfward.llm.chosen_path import candidate_cells
 from shelfward.llm.runtime import Stage, over_texts, workspace
 from shelfward.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from shelfward.operators.graph import components
-from shelfward.operators.relational import attach, stack, summarize
+from shelfward.operators.relational import attach, derive, stack, summarize
 from shelfward.sources.folders import stored
 
 # What a document weighs in a tile besides its text, which limits a tile's number of documents.
@@ -36,7 +39,7 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    # The least chance that a pair exactly at the threshold is found, wherever it lies in the trees.
+    # The chance of finding a pair exactly at the threshold that stays in crowds to full depth.
     recall: float = 0.99
     # The largest node that is compared exhaustively, and the text per side of a tile pair.
     leaf_size: int = 1024
@@ -111,7 +114,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirmed_links(
     docs: DataFrame, cells: DataFrame, similarity: Similarity, stage: Stage
 ) -> DataFrame:
-    """Links from ``doc_id`` to ``other`` that connect all that comparing every cell in full would."""
+    """Links from ``doc_id`` to ``other`` that connect what comparing every cell in full would."""
     # The more company a document has over all trees, the nearer it is to the middle of its group.
     members = stage(
         summarize(cells, ["doc_id"], "sum(size) AS company", "collect_set(cell) AS cells")
@@ -123,13 +126,19 @@ def _confirmed_links(
         ["doc_id"],
         "~max(head).earliness AS anchor",
         "collect_set(head.earliness) AS cells",
+        f"count(*) + max(company) div {similarity.leaf_size} AS tiles_by_cell",
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("text IS NOT NULL")
     # The anchors grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
     texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id"))
 
     anchored = stage(_compare_with_anchors(texts, similarity))
-    tile_pairs = _open_tile_pairs(stage(_tiles(anchored, similarity.tile_bytes)))
+    parties = derive(anchored, party="xxhash64(anchor, is_linked)")
+    tiles = stage(_dealt(parties, similarity.tile_bytes))
+    tile_pairs = _open_tile_pairs(derive(tiles.where("NOT is_sprawling"), cell="explode(cells)"))
+    if not tiles.where("is_sprawling").isEmpty():
+        by_cell = stage(_dealt(_parties_by_cell(members, tiles), similarity.tile_bytes))
+        tile_pairs = stack(tile_pairs, _open_tile_pairs(by_cell))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, key[0] == key[1], similarity)
@@ -157,30 +166,40 @@ def _compare_with_anchors(texts: DataFrame, similarity: Similarity) -> DataFrame
     used = texts.select("anchor").distinct()
     anchor_texts = texts.selectExpr("doc_id AS anchor", "text AS anchor_text").join(used, "anchor")
     pairs = attach(texts, anchor_texts.distinct(), ["anchor"])
-    return pairs.selectExpr("*", "bigint(octet_length(text)) AS bytes").mapInArrow(
-        compare, "doc_id long, anchor long, cells array<long>, bytes long, is_linked boolean"
-    )
+    pairs = derive(pairs, bytes="bigint(octet_length(text))")
+    compared = derive(pairs.drop("text", "anchor_text"), is_linked="boolean(NULL)")
+    return pairs.mapInArrow(compare, compared.schema)
 
 
-def _tiles(anchored: DataFrame, tile_bytes: int) -> DataFrame:
-    """Deal each ``party``, the linked or the unlinked documents of one anchor, into its tiles."""
-    parties = anchored.selectExpr("*", "xxhash64(anchor, is_linked) AS party")
-    sizes = summarize(
-        parties, ["party"], f"ceil(sum(bytes + {_ROW_BYTES}) / {tile_bytes}) AS tiles"
-    )
-    return attach(parties, sizes, ["party"]).selectExpr(
+def _dealt(parties: DataFrame, tile_bytes: int) -> DataFrame:
+    """Deal the documents of each ``party`` into its ``tiles``.
+
+    A party that ``is_linked`` needs no comparisons within itself. Another ``is_sprawling`` if its
+    documents would go to fewer tiles when compared cell by cell.
+    """
+    tiles = f"ceil(sum(bytes + {_ROW_BYTES}) / {tile_bytes})"
+    sprawls = f"NOT bool_or(is_linked) AND {tiles} > avg(tiles_by_cell)"
+    sizes = summarize(parties, ["party"], f"{tiles} AS tiles", f"{sprawls} AS is_sprawling")
+    tile = "xxhash64(party, pmod(xxhash64(doc_id), tiles))"
+    return derive(attach(parties, sizes, ["party"]), tile=tile)
+
+
+def _parties_by_cell(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Two parties for each cell with documents that sprawl: these, and the ones that are done."""
+    placed = members.join(tiles, "doc_id")
+    open_cells = placed.where("is_sprawling").select("cell").distinct()
+    return attach(placed, open_cells, ["cell"], "left_semi").selectExpr(
         "doc_id",
-        "cells",
-        "party",
-        "is_linked",
-        "tiles",
-        "xxhash64(party, pmod(xxhash64(doc_id), tiles)) AS tile",
+        "cell",
+        "bytes",
+        "tiles_by_cell",
+        "xxhash64(cell, is_sprawling) AS party",
+        "NOT is_sprawling AS is_linked",
     )
 
 
-def _open_tile_pairs(tiles: DataFrame) -> DataFrame:
+def _open_tile_pairs(placed: DataFrame) -> DataFrame:
     """Send each document to the tiles of every party in its cells to which it has no link yet."""
-    placed = tiles.selectExpr("*", "explode(cells) AS cell")
     others = placed.selectExpr("cell", "party AS other_party", "tiles AS other_tiles").distinct()
     return (
         attach(placed, others, ["cell"], "inner")

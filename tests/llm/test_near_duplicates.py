@@ -1,6 +1,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfward.llm import near_duplicates
 from shelfward.llm.chosen_path import depth_for, trees_for
 from shelfward.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from shelfward.llm.shingles import minwise_tokens, overlaps, shingle_sets
@@ -74,6 +76,38 @@ def test_groups_equal_those_of_brute_force(spark, sizes):
     assert values(groups) == by_brute_force(texts, 3, 85)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_all_with_all(spark, monkeypatch):
+    shipped, open_tile_pairs = [], near_duplicates._open_tile_pairs
+
+    def counted(placed):
+        tile_pairs = open_tile_pairs(placed)
+        shipped.append(tile_pairs.count())
+        return tile_pairs
+
+    monkeypatch.setattr(near_duplicates, "_open_tile_pairs", counted)
+    texts = [f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 2001)]
+    texts += [f"{text} end" for text in texts[:30]]
+    # A tile holds about 16 documents, so all with all would send each to 125 tiles.
+    similarity = Similarity(3, 0.85, leaf_size=32, tile_bytes=77_000)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+    dropped = values(groups.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(2000 + n, n) for n in range(30)]
+    assert sum(shipped) < 20 * len(texts)
+
+
+def test_comparing_cell_by_cell_loses_no_link(spark, monkeypatch):
+    # One central document is the anchor of 40 pairs, none of which is linked to it.
+    texts = [prose(0, 70), *(f"{prose(0, 70)} {prose(n // 2, 30)} {n}" for n in range(2, 82))]
+    cells = [(n, doc_id, 3) for n in range(40) for doc_id in (0, 2 * n + 1, 2 * n + 2)]
+    cells = spark.createDataFrame(cells, "cell long, doc_id long, size long")
+    monkeypatch.setattr(near_duplicates, "candidate_cells", lambda *_: cells)
+    by_cell = Mock(wraps=near_duplicates._parties_by_cell)
+    monkeypatch.setattr(near_duplicates, "_parties_by_cell", by_cell)
+    similarity = Similarity(3, 0.85, tile_bytes=20_000)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+    assert values(groups) == by_brute_force(texts, 3, 85) and by_cell.called
+
+
 def test_pairs_exactly_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     texts = []
     for seed in range(400):
