@@ -35,13 +35,13 @@ def within_edits(a: str, b: str, edits: int) -> str:
     rest = f"head + tail = {shorter} OR {_let('grid', letters, _banded_distance(edits))} <= {edits}"
     trimmed = _let(
         "head",
-        _shared_length("left", a, b, shorter),
-        _let("tail", _shared_length("right", a, b, f"{shorter} - head"), rest),
+        shared_length("left", a, b, shorter),
+        _let("tail", shared_length("right", a, b, f"{shorter} - head"), rest),
     )
     return f"(abs(length({a}) - length({b})) <= {edits} AND {trimmed})"
 
 
-def _shared_length(end: str, a: str, b: str, limit: str) -> str:
+def shared_length(end: str, a: str, b: str, limit: str) -> str:
     """How many characters, up to a limit, the texts share at their left or right end."""
     longer = "found + shiftleft(1, power)"
     search = (

@@ -5,12 +5,12 @@ operations only. Of any ``edits + 1`` disjoint segments of a line, ``edits`` edi
 and it moves by few places. So each line is indexed by its length and segments, and probes the
 index with the few substrings that could be a segment of a line of about its length.
 
-The join runs in two steps, so that a segment that very many lines share does not pair them all:
+The join runs in three steps:
 
-1. The even partition into ``edits + 1`` segments picks out the lines that meet any other line. This
-   step compares nothing and moves only hashes.
-2. Those lines are cut finer and indexed by their ``edits + 1`` rarest segments. Lines that meet
-   there are verified with the banded bit-parallel edit distance.
+1. All lines are indexed and probed by hashes alone, which picks out the few that meet another.
+2. Where very many of these share a segment, what is left of them without it must match within the
+   same number of edits. So such a bucket is split by joining those rests in the same way.
+3. Lines that still share a bucket are verified with the banded bit-parallel edit distance.
 """
 
 from dataclasses import dataclass
@@ -19,17 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.sql import identifier
-from shelfward.llm.edit_distance import bigram_parities, parities_allow, within_edits
+from shelfward.llm.edit_distance import bigram_parities, parities_allow, shared_length, within_edits
 from shelfward.llm.runtime import Stage, workspace
-from shelfward.operators.relational import attach, derive_once, summarize
+from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
 from shelfward.sources.folders import stored
 
 _PLACE = ["doc_id", "line_no"]
 _LINES = r"split(text, '\n')"
-_FINER = 3
 
-# A substring to look up: how much shorter the indexed line is, which segment, and how far moved.
-_Probe = tuple[int, int, int]
+# Splitting can multiply rows. Buckets that are still crowded after this many rows per line are
+# verified as they are.
+_SPLIT_BUDGET = 30
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,11 @@ class LineMatch:
     max_edits: int = 2
     # Shorter lines are too easily alike, and repeat only lines that they equal.
     min_length: int = 32
+    # More lines than this with one segment are split further before any is compared.
+    max_bucket: int = 1_000
 
     def __post_init__(self):
-        if self.max_edits < 0 or self.min_length < _FINER * (self.max_edits + 1):
+        if self.max_edits < 0 or self.min_length <= self.max_edits:
             raise ValueError(f"Lines must be long enough to be cut into segments in {self}")
 
 
@@ -77,16 +79,18 @@ def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFr
         )
     )
     n_lines, n_similar = "bigint(all_lines - size(blanks))", "bigint(coalesce(size(similar), 0))"
-    remaining = r"array_join(transform(sort_array(concat(fresh, blanks)), n -> get(lines, n)), '\n')"
+    remaining = "transform(sort_array(concat(fresh, blanks)), n -> get(lines, n))"
     untouched = "doc_id IS NULL OR lines IS NULL"
     results = {
-        "text": f"if({untouched}, original.text, {remaining})",
+        "text": rf"if({untouched}, original.text, array_join({remaining}, '\n'))",
         "n_lines": n_lines,
         "n_equal": f"if({untouched}, 0L, greatest(0L, {n_lines} - size(fresh) - {n_similar}))",
         "n_similar": f"if({untouched}, 0L, {n_similar})",
     }
     columns = {name: f"original.{identifier(name)}" for name in docs.columns} | results
-    return decided.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in columns.items()))
+    return decided.selectExpr(
+        *(f"{value} AS {identifier(name)}" for name, value in columns.items())
+    )
 
 
 def similar_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -135,38 +139,55 @@ def _lines_at(docs: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(lines: DataFrame, parts: int, probes: list[_Probe]) -> DataFrame:
-    """A row per line and probe, with the ``key`` that the segment it looks for has in the index."""
-    listed = ", ".join(f"struct{probe}" for probe in probes)
-    start, end = (f"int(({n}) * (length - shorter) div {parts})" for n in ("part", "part + 1"))
-    segment = f"substr(line, {start} + shift + 1, {end} - {start})"
-    return lines.selectExpr("*", f"inline(array({listed})) AS (shorter, part, shift)").selectExpr(
-        *_PLACE, f"xxhash64(length - shorter, part, {segment}) AS key"
+def _keyed(rows: DataFrame, edits: int, lookups: list[tuple[int, int, int]]) -> DataFrame:
+    """For each lookup, extend a row's ``key`` by a substring of its ``rest`` and take that out.
+
+    A lookup says how much shorter the indexed text is, which of its segments is meant, and how far
+    that has moved.
+    """
+    listed = ", ".join(f"struct{lookup}" for lookup in lookups)
+    start, end = (f"int(({n}) * (length - shorter) div {edits + 1})" for n in ("part", "part + 1"))
+    cuts = rows.selectExpr("*", f"inline(array({listed})) AS (shorter, part, shift)")
+    cuts = derive(cuts, before=f"{start} + shift", size=f"{end} - {start}")
+    return cuts.where("length >= shorter AND before BETWEEN 0 AND length - size").selectExpr(
+        *_PLACE,
+        "xxhash64(key, length - shorter, part, substr(rest, before + 1, size)) AS key",
+        "left(rest, before) || substr(rest, before + size + 1) AS rest",
     )
 
 
-def _segments(lines: DataFrame, parts: int) -> DataFrame:
-    return _keyed(lines, parts, [(0, part, 0) for part in range(parts)])
+def _whole(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_PLACE, "0L AS key", "line AS rest", "length")
 
 
-def _suspects(lines: DataFrame, edits: int) -> DataFrame:
-    """Per document, the numbers of its lines that meet another under the even partition."""
+def _segments(rows: DataFrame, edits: int) -> DataFrame:
+    return _keyed(rows, edits, [(0, part, 0) for part in range(edits + 1)])
+
+
+def _probes(rows: DataFrame, edits: int, differences: range) -> DataFrame:
+    """The lookups of segments of texts that are shorter by one of the differences."""
     # Some intact segment has at most as many edits before it, and after it, as there are segments.
-    probes = [
+    lookups = [
         (shorter, part, shift)
-        for shorter in range(edits + 1)
+        for shorter in differences
         for part in range(edits + 1)
         for shift in range(-part, part + 1)
         if abs(shorter - shift) <= edits - part
     ]
+    return _keyed(rows, edits, lookups)
+
+
+def _suspects(lines: DataFrame, edits: int) -> DataFrame:
+    """Per document, the numbers of its lines that meet another. The longer one does the looking."""
     index = summarize(
-        _segments(lines, edits + 1),
+        _segments(_whole(lines), edits),
         ["key"],
         "count(*) > 1 AS is_shared",
         "min(doc_id) AS owner_id",
         "min(line_no) AS owner_no",
     )
-    met = attach(_keyed(lines, edits + 1, probes), index.hint("shuffle_hash"), ["key"], "inner")
+    probes = _probes(_whole(lines), edits, range(edits + 1))
+    met = attach(probes, index.hint("shuffle_hash"), ["key"], "inner")
     # Lines that share a segment find it with their own probes; a sole owner has to be told.
     places = met.where("is_shared OR doc_id != owner_id OR line_no != owner_no").selectExpr(
         "stack(2, doc_id, line_no, true, owner_id, owner_no, NOT is_shared)"
@@ -175,36 +196,64 @@ def _suspects(lines: DataFrame, edits: int) -> DataFrame:
     return summarize(places.where("is_line"), ["doc_id"], "collect_set(line_no)")
 
 
+def _buckets(lines: DataFrame, match: LineMatch, stage: Stage) -> DataFrame:
+    """Lines under each ``key``, so that a line's probes meet every earlier line that it matches."""
+    edits, budget, settled = match.max_edits, _SPLIT_BUDGET * lines.count(), []
+    indexed = probing = _whole(lines)
+    while True:
+        segments = _segments(indexed, edits)
+        probes = _probes(probing, edits, range(-edits, edits + 1))
+        entries = stack(derive(segments, is_probe="false"), derive(probes, is_probe="true"))
+        crowded = f"{budget > 0} AND count(*) > {match.max_bucket} AND max(length(rest)) > {edits}"
+        earliest = "min(struct(doc_id, line_no)) AS earliest"
+        index = stage(summarize(segments, ["key"], earliest, f"{crowded} AS is_crowded"))
+        met = attach(entries, index.where("NOT is_crowded"), ["key"], "inner")
+        useful = met.where("NOT is_probe OR earliest < struct(doc_id, line_no)")
+        settled.append(useful.select(*_PLACE, "key", "is_probe"))
+        if index.where("is_crowded").isEmpty():
+            return stack(*settled)
+
+        keys = stage(index.where("is_crowded").select("key"))
+        rests = stage(_without_common_ends(attach(entries, keys, ["key"], "left_semi")))
+        indexed, probing = rests.where("NOT is_probe"), rests.where("is_probe")
+        budget -= rests.count()
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off what every ``rest`` of a bucket begins or ends with, which changes no distance."""
+    extremes = summarize(
+        derive(entries, mirrored="reverse(rest)"),
+        ["key"],
+        "min(length(rest)) AS shortest",
+        *(
+            f"{end}({text}) AS {end}_{text}"
+            for text in ("rest", "mirrored")
+            for end in ("min", "max")
+        ),
+    )
+    ends = extremes.selectExpr(
+        "key",
+        "shortest",
+        f"{shared_length('left', 'min_rest', 'max_rest', 'shortest')} AS head",
+        f"{shared_length('left', 'min_mirrored', 'max_mirrored', 'shortest')} AS tail",
+    )
+    cut = derive(
+        attach(entries, ends, ["key"]), length="length(rest) - least(shortest, head + tail)"
+    )
+    return derive(cut, rest="substr(rest, head + 1, length)").select(*entries.columns, "length")
+
+
 def _edit_join(
     docs: DataFrame, firsts: DataFrame, match: LineMatch, stage: Stage, how: str
 ) -> DataFrame:
     """Join the first occurrences of lines to the ``earlier`` ones that they match."""
-    edits, parts = match.max_edits, _FINER * (match.max_edits + 1)
+    edits = match.max_edits
     long_lines = _lines_at(docs, firsts).where(f"length >= {match.min_length}")
     suspects = _lines_at(docs, _suspects(long_lines, edits)).where(f"length >= {match.min_length}")
     lines = stage(suspects.selectExpr("*", f"{bigram_parities('line')} AS parities"))
 
-    segments = _segments(lines, parts)
-    rarity = "dense_rank() OVER (PARTITION BY doc_id, line_no ORDER BY owners, key) AS rarity"
-    counted = attach(segments, summarize(segments, ["key"], "count(*) AS owners"), ["key"])
-    index = stage(counted.selectExpr(*_PLACE, "key", rarity).where(f"rarity <= {edits + 1}"))
-
-    moves = range(-edits, edits + 1)
-    probes = [
-        (shorter, part, shift)
-        for shorter in moves
-        for part in range(parts)
-        for shift in moves
-        if abs(shift) + abs(shorter - shift) <= edits
-    ]
-    # Only probes that will meet an earlier line are given their text.
-    earliest = summarize(index, ["key"], "min(struct(doc_id, line_no)) AS earliest")
-    probing = (
-        attach(_keyed(lines, parts, probes), earliest.hint("shuffle_hash"), ["key"], "inner")
-        .where("earliest < struct(doc_id, line_no)")
-        .join(lines, _PLACE)
-    )
-    indexed = index.join(lines, _PLACE).selectExpr(
+    entries = _buckets(lines, match, stage).join(lines, _PLACE)
+    indexed = entries.where("NOT is_probe").selectExpr(
         "key AS earlier_key",
         "struct(doc_id, line_no) AS earlier",
         "line AS earlier_line",
@@ -215,4 +264,4 @@ def _edit_join(
         f"key = earlier_key AND if({plausible} AND earlier < struct(doc_id, line_no), "
         f"{within_edits('line', 'earlier_line', edits)}, false)"
     )
-    return probing.join(indexed, F.expr(verified), how)
+    return entries.where("is_probe").join(indexed, F.expr(verified), how)

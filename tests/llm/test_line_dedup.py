@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from shelfward.llm import line_dedup
 from shelfward.llm.edit_distance import bigram_parities, parities_allow, within_edits
 from shelfward.llm.line_dedup import LineMatch, deduplicate_lines, similar_lines
 from tests.builders import values
@@ -23,7 +24,9 @@ def distance(a, b):
 def mistyped(line, edits, chance):
     for _ in range(edits):
         place = chance.randint(0, len(line))
-        line = line[:place] + chance.choice(["", "", *LETTERS]) + line[place + chance.randint(0, 1) :]
+        line = line[:place] + chance.choice(["", "", *LETTERS]) + line[
+            place + chance.randint(0, 1) :
+        ]
     return line
 
 
@@ -54,12 +57,15 @@ def test_the_bit_parallel_test_agrees_with_the_full_table(spark, edits):
         assert passes or not within
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, min_length=12)])
+@pytest.mark.parametrize(
+    "match", [LineMatch(), LineMatch(max_edits=3, min_length=12), LineMatch(2, 6, max_bucket=3)]
+)
 def test_the_join_finds_the_pairs_of_brute_force(spark, match):
     corpus, firsts = mistyped_corpus(match), {}
     for doc_id, lines in enumerate(corpus):
         for line_no, line in enumerate(lines):
-            firsts.setdefault(line, (doc_id, line_no))
+            if line.strip():
+                firsts.setdefault(line, (doc_id, line_no))
     expected = [firsts[b] + firsts[a] for a, b in combinations(firsts, 2) if matches(a, b, match)]
     assert len(expected) > 100
     docs = documents(spark, enumerate(map("\n".join, corpus)))
@@ -72,7 +78,9 @@ def test_texts_equal_those_of_brute_force(spark, assert_native):
     for doc_id, lines in enumerate(corpus):
         kept = []
         for line in lines:
-            if not line.strip() or not any(line == old or matches(line, old, match) for old in seen):
+            if not line.strip() or not any(
+                line == old or matches(line, old, match) for old in seen
+            ):
                 kept.append(line)
             seen.add(line if line.strip() else "")
         expected.append((doc_id, "\n".join(kept)))
@@ -81,16 +89,36 @@ def test_texts_equal_those_of_brute_force(spark, assert_native):
     assert_native(cleaned)
 
 
-def test_lines_of_one_template_stay_unless_they_are_close(spark):
-    lines = [f"{prose(0, 12)} {prose(seed, 8)}" for seed in range(1, 4001)]
-    texts = [*lines, lines[7][:-1] + "?", "?" + lines[9]]
+def test_lines_of_one_template_are_split_into_small_buckets(spark, monkeypatch):
+    largest, buckets = [], line_dedup._buckets
+
+    def measured(*args):
+        entries = buckets(*args)
+        largest.extend(values(entries.groupBy("key").count(), "max(count)"))
+        return entries
+
+    monkeypatch.setattr(line_dedup, "_buckets", measured)
+    texts = [f"{prose(0, 12)} {prose(seed, 2)} {prose(0, 2)}" for seed in range(1, 20_001)]
+    texts += [
+        texts[7][:-1] + "?",
+        "?" + texts[9],
+        texts[11][:85] + "?" + texts[11][86:95] + texts[11][96:],
+    ]
     cleaned = deduplicate_lines(documents(spark, enumerate(texts)))
-    assert values(cleaned.where("text = ''"), "doc_id", "n_similar") == [(4000, 1), (4001, 1)]
+    assert values(cleaned.where("text = ''"), "doc_id") == [(20_000,), (20_001,), (20_002,)]
+    assert largest[0][0] < 2_000
 
 
 def test_odd_rows(spark):
     long = prose(0, 30_000)
-    rows = [(1, None), (2, ""), (3, "a\n\n \na\nb"), (3, "a\n\n \na\nb"), (None, "a\na"), (4, "b\nc\n")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "a\n\n \na\nb"),
+        (3, "a\n\n \na\nb"),
+        (None, "a\na"),
+        (4, "b\nc\n"),
+    ]
     docs = documents(spark, [*rows, (5, long), (6, f"X{long[1:-1]}X\nd")])
     cleaned = deduplicate_lines(docs)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_equal", "n_similar"]
