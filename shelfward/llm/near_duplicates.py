@@ -129,7 +129,7 @@ def _confirmed_links(
         f"count(*) + max(company) div {similarity.leaf_size} AS tiles_by_cell",
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("text IS NOT NULL")
-    # The anchors grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    # The anchors grow with the corpus, so they are not broadcast. Hashing spares the texts a sort.
     texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id"))
 
     anchored = stage(_compare_with_anchors(texts, similarity))
@@ -159,8 +159,8 @@ def _compare_with_anchors(texts: DataFrame, similarity: Similarity) -> DataFrame
             anchor_sets = shingle_sets(anchors.dictionary, similarity.shingle_words)
             ours = shingle_sets(batch["text"], similarity.shingle_words)
             theirs = [anchor_sets[number] for number in anchors.indices.to_numpy()]
-            sizes = [(len(np.intersect1d(a, b, True)), len(a), len(b)) for a, b in zip(ours, theirs)]
-            linked = pa.array(similarity.links(*np.array(sizes).T))
+            shared = [np.intersect1d(a, b, assume_unique=True) for a, b in zip(ours, theirs)]
+            linked = pa.array(similarity.links(*map(_sizes, (shared, ours, theirs))))
             yield batch.drop_columns(["text", "anchor_text"]).append_column("is_linked", linked)
 
     used = texts.select("anchor").distinct()
@@ -221,7 +221,7 @@ def _spanning_links(rows: pa.Table, with_itself: bool, similarity: Similarity) -
     """Compare two tiles on full sets, and link each document to the first that it can reach."""
     rows = rows.group_by(["doc_id", "is_first", "text"], use_threads=False).aggregate([])
     sets = shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words)
-    sizes, is_first = np.array([len(members) for members in sets]), rows["is_first"].to_numpy()
+    sizes, is_first = _sizes(sets), rows["is_first"].to_numpy()
     left = np.flatnonzero(is_first)
     right = left if with_itself else np.flatnonzero(~is_first)
     roots = np.arange(len(sets))
@@ -231,3 +231,7 @@ def _spanning_links(rows: pa.Table, with_itself: bool, similarity: Similarity) -
         roots = unite(roots, left[ours], right[theirs])
     doc_ids = rows["doc_id"].to_numpy()
     return pa.table({"doc_id": doc_ids, "other": doc_ids[roots]}).filter(doc_ids != doc_ids[roots])
+
+
+def _sizes(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([len(members) for members in sets])
