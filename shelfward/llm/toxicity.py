@@ -23,10 +23,9 @@ _MIN_TOXIC_EXAMPLES, _MIN_LIFT = 2, 4
 _INERTIA, _BIAS_INERTIA = 0.02, 1.0
 _EPOCHS = 25
 
-# The least hash of a text's longer sentences, which its near copies are likely to share.
-_FAMILY = r"""coalesce(
-    array_min(transform(split(text, '[.\n]'), part -> if(length(part) < 60, NULL, xxhash64(part)))),
-    xxhash64(text))"""
+# The eight least hashes of a text's words. Near copies mostly share all of them, other texts
+# hardly.
+_FAMILY = "slice(sort_array(array_distinct(transform(split(text, ' '), w -> xxhash64(w)))), 1, 8)"
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -67,7 +66,9 @@ def fit_lexicon(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.where("text IS NOT NULL")
     with workspace(docs.sparkSession) as stage:
-        families = summarize(labelled, [f"{_FAMILY} AS family", "toxic"], "min(text) AS text")
+        families = summarize(
+            labelled, [f"xxhash64({_FAMILY}) AS family", "toxic"], "min(text) AS text"
+        )
         examples = stage(families.drop("family"))
         classes = dict(summarize(examples, ["toxic"], "count(*)").collect())
         if len(classes) < 2:
@@ -82,6 +83,7 @@ def fit_lexicon(
 
 def _judged(docs: DataFrame, lexicon: Lexicon) -> Column:
     """A struct of the ``score``, the ``terms`` found and their ``rates``."""
+    # A fresh copy, so that an automaton built earlier is not sent along.
     lexicon = replace(lexicon)
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -53,7 +53,7 @@ def test_unknown_insults_are_learnt_from_a_bounded_sample(spark):
             words += [
                 chance.choice(["grob", f"zorg{doc_id:x}q"]) for _ in range(2 + len(words) // 50)
             ]
-        rows.append((doc_id, " ".join(words)))
+        rows.append((doc_id, f"{prose(1, 12)}.\n{' '.join(words)}"))
     docs = documents(spark, [*rows, (600, None), (None, "x")])
     labels = spark.range(400).selectExpr(
         "id AS doc_id", "nullif(int(id % 6 = 0), id % 50) AS toxic"
