@@ -7,7 +7,7 @@ sets at the threshold thus share one child on average, and less similar ones soo
 are compared exhaustively, and independent trees raise the chance that a pair meets in one.
 
 A crowd whose mean similarity is above the square of the threshold gains members with every level
-instead of losing them. Branching cannot break it up, so it is handed on whole.
+instead of losing them. Branching cannot break it up, so its core is handed on whole.
 """
 
 import math
@@ -23,6 +23,8 @@ from shelfward.llm.runtime import Stage
 from shelfward.llm.shingles import TOKENS
 from shelfward.operators.relational import attach, stack, summarize
 
+_SKETCH_BITS = 2 * TOKENS
+_VOTERS = 64
 _MIN_DEPTH = 7
 _MAX_LEVELS_PER_PASS = 4
 _SETS_AT_ONCE = 256
@@ -50,14 +52,15 @@ def candidate_cells(
     ``sets`` is a stored table of ``doc_id`` and minwise ``tokens``. A pair at or above the
     threshold shares a cell with about the given recall at worst, and nearly always if its nodes are
     small before the last level. A cell is a part of a small node that is connected by similar
-    sketches, or a crowd of near copies that is still together at full depth.
+    sketches, or the core of a crowd of near copies. There, ``size`` shrinks towards the edge.
     """
-    full_depth = depth_for(sets.count(), leaf_size)
-    frontier = sets.selectExpr("*", f"sequence(1L, {trees_for(recall, full_depth)}L) AS nodes")
-    small, crowds, depth, levels = [], [], 0, 1
+    trees = trees_for(recall, depth_for(sets.count(), leaf_size))
+    frontier = sets.selectExpr("*", f"sequence(1L, {trees}L) AS nodes")
+    max_distance, core = _max_sketch_distance(threshold), 1.5 * TOKENS * (1 - threshold)
+    small, cores, levels = [], [], 1
     while True:
         members = stage(
-            frontier.mapInArrow(
+            frontier.select("doc_id", "tokens", "nodes").mapInArrow(
                 partial(_descend, threshold=threshold, levels=levels),
                 "node long, doc_id long, sketch binary, is_lowest boolean",
             )
@@ -66,11 +69,11 @@ def candidate_cells(
         members = stage(attach(members, sizes, ["node"], "inner"))
         small.append(members.where(f"size <= {leaf_size}"))
         crowded = members.where(f"size > {leaf_size} AND is_lowest")
-        depth += levels
-        if depth >= full_depth:
-            crowded = attach(crowded, stage(_mean_similarities(crowded)), ["node"])
-            crowds.append(crowded.where(f"similarity >= {threshold**2}"))
-            crowded = crowded.where(f"similarity < {threshold**2}")
+        if not crowded.isEmpty():
+            # The core and the rest overlap by the distance of a similar pair, so none is cut apart.
+            crowded, is_dense = stage(_around_consensus(crowded)), f"similarity >= {threshold**2}"
+            cores.append(crowded.where(f"{is_dense} AND distance <= {core + max_distance}"))
+            crowded = crowded.where(f"NOT {is_dense} OR distance > {core}")
         if crowded.isEmpty():
             break
         frontier = summarize(crowded, ["doc_id"], "collect_set(node) AS nodes").join(sets, "doc_id")
@@ -79,17 +82,41 @@ def candidate_cells(
 
     leaves = summarize(stack(*small), ["node"], "collect_list(struct(doc_id, sketch)) AS members")
     compared = leaves.select("members").mapInArrow(
-        partial(_compare_leaves, max_distance=_max_sketch_distance(threshold)),
+        partial(_compare_leaves, max_distance=max_distance),
         "cell long, doc_id long, size long",
     )
-    return stack(compared, *(rows.selectExpr("node AS cell", "doc_id", "size") for rows in crowds))
+    size = f"size * ({_SKETCH_BITS} - distance) div {_SKETCH_BITS} AS size"
+    return stack(compared, *(rows.selectExpr("node AS cell", "doc_id", size) for rows in cores))
 
 
-def _mean_similarities(members: DataFrame) -> DataFrame:
-    """Each node's ``similarity`` over all its pairs, from how unanimous the sketches' bits are."""
-    bits = members.selectExpr("node", "bigint(conv(hex(substr(sketch, 1, 7)), 16, 10)) AS bits")
-    agreement = [f"pow(2 * avg(getbit(bits, {place})) - 1, 2)" for place in range(7 * 8)]
-    return summarize(bits, ["node"], f"({' + '.join(agreement)}) / {len(agreement)} AS similarity")
+def _around_consensus(members: DataFrame) -> DataFrame:
+    """Add each sketch's ``distance`` to its node's majority, and the node's mean ``similarity``.
+
+    The mean over all pairs follows from how unanimous the members are on each bit. Some dozens of
+    voters are enough: their verdict decides only where pairs are compared, not whether.
+    """
+    starts = range(1, _SKETCH_BITS // 8, 4)
+    listed = (f"bigint(conv(hex(substr(sketch, {start}, 4)), 16, 10))" for start in starts)
+    members = members.selectExpr("node", "doc_id", "size", f"array({', '.join(listed)}) AS words")
+    voters = members.where(f"pmod(xxhash64(doc_id), size) < {_VOTERS}")
+    shares = {1 << bit: f"avg(getbit(word, {bit}))" for bit in range(32)}
+    votes = summarize(
+        voters.selectExpr("node", "posexplode(words) AS (place, word)"),
+        ["node", "place"],
+        " + ".join(f"if({share} > 0.5, {bit}L, 0)" for bit, share in shares.items()) + " AS word",
+        " + ".join(f"pow(2 * {share} - 1, 2) / 32" for share in shares.values()) + " AS unanimity",
+    )
+    consensus = summarize(
+        votes,
+        ["node"],
+        "sort_array(collect_list(struct(place, word))).word AS majority",
+        "avg(unanimity) AS similarity",
+    )
+    differing = "zip_with(words, majority, (ours, theirs) -> bit_count(ours ^ theirs))"
+    judged = attach(members, consensus, ["node"]).fillna(0, ["similarity"])
+    return judged.selectExpr(
+        "* EXCEPT (words, majority)", f"aggregate({differing}, 0, (a, b) -> a + b) AS distance"
+    )
 
 
 def _descend(
