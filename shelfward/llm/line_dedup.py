@@ -74,11 +74,11 @@ def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFr
         .selectExpr(
             "*",
             f"coalesce({blanks}, array()) AS blanks",
-            "coalesce(size(lines), 0) AS all_lines",
+            "coalesce(array_size(lines), 0) AS all_lines",
             "array_except(coalesce(firsts, array()), coalesce(similar, array())) AS fresh",
         )
     )
-    n_lines, n_similar = "bigint(all_lines - size(blanks))", "bigint(coalesce(size(similar), 0))"
+    n_lines, n_similar = "bigint(all_lines - size(blanks))", "coalesce(array_size(similar), 0L)"
     remaining = "transform(sort_array(concat(fresh, blanks)), n -> get(lines, n))"
     untouched = "doc_id IS NULL OR lines IS NULL"
     results = {
