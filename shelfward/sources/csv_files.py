@@ -111,6 +111,7 @@ def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
 
     Such a record begins and ends on a line with an odd number of quotes, and has none in between.
     Lines that lie so are one record only if together they are well formed and of the right width.
+    Three or more that are each as wide as a row are rows, between two stray quotes.
     """
     # Lines are paired up in chunks of a file. A chunk also sees the first lines of the next.
     chunks = [f"(line_no - {back}) div {_LINES_PER_TASK}" for back in (0, MAX_RECORD_LINES)]
@@ -129,7 +130,8 @@ def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
         lines.join(wanted, _LINE),
         ["file", "first AS line_no", "last_line", *layout],
         r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",
-    )
+        "count(*) > 2 AND bool_and(size(split(text, ',')) >= width) AS are_rows",
+    ).where("NOT are_rows")
     records = _with_cells(candidates).where("NOT is_malformed").select(*candidates.columns)
     return records.join(records.selectExpr("file", "last_line AS line_no"), _LINE, "left_anti")
 
