@@ -116,9 +116,8 @@ def _confirmed_links(
 ) -> DataFrame:
     """Links from ``doc_id`` to ``other`` that connect what comparing every cell in full would."""
     # The more company a document has over all trees, the nearer it is to the middle of its group.
-    members = stage(
-        summarize(cells, ["doc_id"], "sum(size) AS company", "collect_set(cell) AS cells")
-    ).selectExpr("doc_id", "company", "explode(cells) AS cell")
+    members = summarize(cells, ["doc_id"], "sum(size) AS company", "collect_set(cell) AS cells")
+    members = stage(members.selectExpr("doc_id", "company", "explode(cells) AS cell"))
     heads = summarize(members, ["cell"], "max(struct(company, ~doc_id AS earliness)) AS head")
     # A large group fills many cells with nearly the same members, so cells of one head become one.
     anchors = summarize(
