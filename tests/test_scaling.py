@@ -13,6 +13,7 @@ from shelfward.queries.sql import statement
 from shelfward.sources.publication import Publication
 from tests.builders import write_inputs
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import final_plan, physical_plan, shuffles_carrying
 
 QUERIES = ready_made_queries()
 
@@ -27,15 +28,6 @@ SMALL_PARTITIONS = {
 }
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def final_plan(rows) -> str:
-    rows.toArrow()
-    return physical_plan(rows)
-
-
 @pytest.fixture
 def hot_rows(spark, spark_settings):
     """Rows of which a third share one key."""
@@ -93,16 +85,6 @@ def test_rows_are_spread_only_where_partitions_are_few(spark, spark_settings):
     assert spread(rows, ["id"]) is rows
 
 
-def shuffles_carrying(rows, column: str) -> int:
-    """How many shuffles of the plan move a column of this name."""
-    count, pending = 0, [rows._jdf.queryExecution().executedPlan()]
-    while pending:
-        node = pending.pop()
-        count += node.nodeName() == "Exchange" and column in node.schema().fieldNames()
-        pending += [node.children().apply(n) for n in range(node.children().size())]
-    return count
-
-
 def test_items_are_shuffled_three_times_for_the_whole_plan(spark, messy_inputs, spark_settings):
     spark_settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
     assert shuffles_carrying(QUERIES["replenishment_plan"](spark, messy_inputs), "sku_share") == 3
