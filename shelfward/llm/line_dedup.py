@@ -25,6 +25,8 @@ from shelfward.operators.relational import attach, derive, derive_once, stack, s
 from shelfward.sources.folders import stored
 
 _PLACE = ["doc_id", "line_no"]
+# Rows that share an id can have different lines in one place, which their hashes tell apart.
+_LINE_ID = [*_PLACE, "line_hash"]
 _LINES = r"split(text, '\n')"
 
 # Splitting can multiply rows. Buckets that are still crowded after this many rows per line are
@@ -123,7 +125,7 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
         ["xxhash64(line)", "xxhash64(1, line)"],
         "min(struct(doc_id, line_no)) AS place",
     )
-    return summarize(places.select("place.*"), ["doc_id"], "collect_list(line_no) AS firsts")
+    return summarize(places.select("place.*"), ["doc_id"], "collect_set(line_no) AS firsts")
 
 
 def _lines_at(docs: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -136,6 +138,7 @@ def _lines_at(docs: DataFrame, numbers: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "lines", "explode(numbers) AS line_no")
         .selectExpr(*_PLACE, "get(lines, line_no) AS line")
         .transform(derive_once, length="length(line)")
+        .transform(derive, line_hash="xxhash64(line)")
     )
 
 
@@ -150,14 +153,14 @@ def _keyed(rows: DataFrame, edits: int, lookups: list[tuple[int, int, int]]) ->
     cuts = rows.selectExpr("*", f"inline(array({listed})) AS (shorter, part, shift)")
     cuts = derive(cuts, before=f"{start} + shift", size=f"{end} - {start}")
     return cuts.where("length >= shorter AND before BETWEEN 0 AND length - size").selectExpr(
-        *_PLACE,
+        *_LINE_ID,
         "xxhash64(key, length - shorter, part, substr(rest, before + 1, size)) AS key",
         "left(rest, before) || substr(rest, before + size + 1) AS rest",
     )
 
 
 def _whole(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(*_PLACE, "0L AS key", "line AS rest", "length")
+    return lines.selectExpr(*_LINE_ID, "0L AS key", "line AS rest", "length")
 
 
 def _segments(rows: DataFrame, edits: int) -> DataFrame:
@@ -209,7 +212,7 @@ def _buckets(lines: DataFrame, match: LineMatch, stage: Stage) -> DataFrame:
         index = stage(summarize(segments, ["key"], earliest, f"{crowded} AS is_crowded"))
         met = attach(entries, index.where("NOT is_crowded"), ["key"], "inner")
         useful = met.where("NOT is_probe OR earliest < struct(doc_id, line_no)")
-        settled.append(useful.select(*_PLACE, "key", "is_probe"))
+        settled.append(useful.select(*_LINE_ID, "key", "is_probe"))
         if index.where("is_crowded").isEmpty():
             return stack(*settled)
 
@@ -250,9 +253,10 @@ def _edit_join(
     edits = match.max_edits
     long_lines = _lines_at(docs, firsts).where(f"length >= {match.min_length}")
     suspects = _lines_at(docs, _suspects(long_lines, edits)).where(f"length >= {match.min_length}")
-    lines = stage(suspects.selectExpr("*", f"{bigram_parities('line')} AS parities"))
+    # Copies of a row would each meet all the others when entries are joined back to their lines.
+    lines = stage(derive(suspects.distinct(), parities=bigram_parities("line")))
 
-    entries = _buckets(lines, match, stage).join(lines, _PLACE)
+    entries = _buckets(lines, match, stage).join(lines, _LINE_ID)
     indexed = entries.where("NOT is_probe").selectExpr(
         "key AS earlier_key",
         "struct(doc_id, line_no) AS earlier",

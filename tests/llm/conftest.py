@@ -2,6 +2,7 @@ import os
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
@@ -48,3 +49,16 @@ def assert_native(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return check
+
+
+@pytest.fixture
+def most_rows_stored(monkeypatch):
+    """The size of the largest table with a given column that has been stored during the test."""
+    tables, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        parquet(writer, path, **options)
+        tables.append(pq.read_table(path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda column: max(len(table) for table in tables if column in table.column_names)

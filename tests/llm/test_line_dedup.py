@@ -132,3 +132,10 @@ def test_odd_rows(spark):
         (6, "d", 2, 0, 1, "extra"),
     ]
     assert deduplicate_lines(docs.limit(0)).isEmpty()
+
+
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark, most_rows_stored):
+    line = prose(1, 10)
+    cleaned = deduplicate_lines(documents(spark, [(1, line)] * 300 + [(2, f"{line}!")] * 200))
+    assert values(cleaned, "doc_id", "text") == [(1, line)] * 300 + [(2, "")] * 200
+    assert most_rows_stored("line") == 2
