@@ -69,35 +69,58 @@ def judge_urls(
       ``://``.
     - ``rule``: the longest rule that fits, the first listed among equals, or null.
     - ``verdict``: the rule's. Without one, ``block`` if ``bad_rate_low`` is above ``max_bad_rate``.
-    - ``bad_rate`` and ``bad_rate_low``: the host's posterior mean, and the rate that it exceeds
-      with the given confidence. An unknown host is judged by its domain, its suffix or the corpus.
+    - ``bad_rate`` and ``bad_rate_low``: as in :func:`host_reputations`.
 
-    Repeated rows get the same verdict.
+    Repeated rows get the same verdict. Each host is rated once, and pages move only to meet it.
     """
-    if not 0 < confidence < 1:
-        raise ValueError("The confidence must be between 0 and 1")
-    ship_package(pages.sparkSession)
-    located = _located(pages.selectExpr("struct(*) AS original", "url"), suffixes)
-    rated = _with_posterior(located, _located(outcomes.select("url", "bad"), suffixes))
-    rated = derive(rated, fit=_fitting_rule(rules)).withColumn("low", _lower_bound(confidence))
-    by_reputation = f"if(low > {float(max_bad_rate)}D, 'block', 'allow')"
+    located = _located(pages.selectExpr("struct(*) AS original", "url"))
+    rated = attach(located, host_reputations(pages, outcomes, confidence, suffixes), ["host"])
+    rated = derive(rated, fit=_fitting_rule(rules))
+    by_reputation = f"if(bad_rate_low > {float(max_bad_rate)}D, 'block', 'allow')"
     results = {
         "host": "host",
         "path": "path",
         "rule": "fit.rule",
         "verdict": f"coalesce(fit.verdict, {by_reputation})",
-        "bad_rate": "alpha / (alpha + beta)",
-        "bad_rate_low": "low",
+        "bad_rate": "bad_rate",
+        "bad_rate_low": "bad_rate_low",
     }
     columns = {name: f"original.{identifier(name)}" for name in pages.columns} | results
     return rated.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in columns.items()))
 
 
-def _located(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
-    """Add ``host`` and ``path``, and the ``site`` (no user or port), ``domain`` and ``suffix``."""
+def host_reputations(
+    pages: DataFrame,
+    outcomes: DataFrame,
+    confidence: float = 0.95,
+    suffixes: Collection[str] = COMPOUND_SUFFIXES,
+) -> DataFrame:
+    """One row for each ``host`` in the ``url`` of the pages, rated by the labelled outcomes.
+
+    ``bad_rate`` is its posterior mean, and ``bad_rate_low`` the rate that it exceeds with the given
+    confidence. A host without outcomes is judged by its domain, its suffix or the corpus.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("The confidence must be between 0 and 1")
+    ship_package(pages.sparkSession)
+    hosts = _with_levels(_located(pages.select("url")).select("host").distinct(), suffixes)
+    labelled = _with_levels(_located(outcomes.select("url", "bad")), suffixes)
+    return _with_posterior(hosts, labelled).select(
+        "host",
+        F.expr("alpha / (alpha + beta) AS bad_rate"),
+        _lower_bound(confidence).alias("bad_rate_low"),
+    )
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    """Add the ``host`` and ``path`` of each ``url``."""
     host, path = (f"coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {n}), '')" for n in (1, 2))
     lowered = f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    rows = derive_once(rows, host=lowered, path=path)
+    return derive_once(rows, host=lowered, path=path)
+
+
+def _with_levels(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
+    """Add the ``site`` (no user or port), ``domain`` and ``suffix`` of each ``host``."""
     rows = derive_once(rows, site=r"regexp_replace(host, '^.*@|\\.?(:[0-9]*)?$', '')")
 
     def ending(labels: int | str) -> str:

@@ -8,6 +8,7 @@ from shelfward.llm.queries import URL_RULES
 from shelfward.llm.url_filter import judge_urls
 from tests.builders import values
 from tests.llm.corpus import with_clashing_columns
+from tests.plans import shuffles_carrying
 
 
 def urls(spark, *addresses):
@@ -93,3 +94,11 @@ def test_estimates_beat_raw_rates_and_bounds_hold_with_their_confidence(spark):
     _, mean, low = map(np.array, zip(*values(judged, "host", "bad_rate", "bad_rate_low")))
     assert np.mean((mean - rates) ** 2) < 0.5 * np.mean((bad / 6 - rates) ** 2)
     assert np.mean(low <= rates) == pytest.approx(0.95, abs=0.02)
+
+
+def test_pages_are_shuffled_once(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark_settings({"spark.sql.adaptive.enabled": "false"})
+    pages = spark.createDataFrame([("http://a.com/", "made up")], "url string, html string")
+    judged = judge_urls(pages, outcomes(spark, {"a.com": (1, 2)}), URL_RULES)
+    assert shuffles_carrying(judged, "path") == 1
