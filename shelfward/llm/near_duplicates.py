@@ -129,7 +129,8 @@ def _confirmed_links(
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("text IS NOT NULL")
     # The anchors grow with the corpus, so they are not broadcast. Hashing spares the texts a sort.
-    texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id"))
+    # Copies of a row go on as one, since all rows of an id are dealt to the same tile.
+    texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id").distinct())
 
     anchored = stage(_compare_with_anchors(texts, similarity))
     parties = derive(anchored, party="xxhash64(anchor, is_linked)")

@@ -132,3 +132,10 @@ def test_odd_rows(spark):
     ]
     remaining = drop_near_duplicates(docs.limit(0))
     assert remaining.isEmpty() and remaining.columns == docs.columns
+
+
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark, most_rows_stored):
+    text = prose(1, 100)
+    groups = near_duplicate_groups(documents(spark, [(1, text)] * 300 + [(2, f"{text} end")] * 200))
+    assert values(groups, "doc_id", "component_id") == [(1, 1)] * 300 + [(2, 1)] * 200
+    assert most_rows_stored("text") == 2
