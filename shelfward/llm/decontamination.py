@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.functions.sql import empty_array, identifier, record
+from shelfward.functions.sql import empty_array, record
 from shelfward.llm.arrays import bounds_of, ranges, split_words
+from shelfward.llm.columns import unpacked
 from shelfward.llm.runtime import over_texts, workspace
 from shelfward.llm.wu_manber import WuManber
 from shelfward.operators.relational import running_total, stack, summarize
@@ -57,8 +58,7 @@ def with_contamination(
         "spans": spans,
         "item_ids": f"sort_array(array_compact({item_ids}))",
     }
-    columns = {name: f"original.{identifier(name)}" for name in docs.columns} | results
-    return rows.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in columns.items()))
+    return unpacked(rows, docs.columns, results)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.functions.sql import identifier
+from shelfward.llm.columns import unpacked
 from shelfward.llm.edit_distance import bigram_parities, parities_allow, shared_length, within_edits
 from shelfward.llm.runtime import Stage, workspace
 from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
@@ -89,10 +89,7 @@ def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFr
         "n_equal": f"if({untouched}, 0L, greatest(0L, {n_lines} - size(fresh) - {n_similar}))",
         "n_similar": f"if({untouched}, 0L, {n_similar})",
     }
-    columns = {name: f"original.{identifier(name)}" for name in docs.columns} | results
-    return decided.selectExpr(
-        *(f"{value} AS {identifier(name)}" for name, value in columns.items())
-    )
+    return unpacked(decided, docs.columns, results)
 
 
 def similar_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:

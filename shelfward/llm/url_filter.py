@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.functions.sql import identifier, literal, one_of, record
+from shelfward.functions.sql import literal, one_of, record
 from shelfward.llm.beta import beta_quantile
+from shelfward.llm.columns import unpacked
 from shelfward.llm.runtime import ship_package
 from shelfward.operators.relational import attach, derive, derive_once, summarize
 from shelfward.sources.folders import stored
@@ -85,8 +86,7 @@ def judge_urls(
         "bad_rate": "bad_rate",
         "bad_rate_low": "bad_rate_low",
     }
-    columns = {name: f"original.{identifier(name)}" for name in pages.columns} | results
-    return rated.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in columns.items()))
+    return unpacked(rated, pages.columns, results)
 
 
 def host_reputations(

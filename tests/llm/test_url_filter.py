@@ -102,3 +102,10 @@ def test_pages_are_shuffled_once(spark, spark_settings):
     pages = spark.createDataFrame([("http://a.com/", "made up")], "url string, html string")
     judged = judge_urls(pages, outcomes(spark, {"a.com": (1, 2)}), URL_RULES)
     assert shuffles_carrying(judged, "path") == 1
+
+
+def test_a_result_replaces_a_column_of_its_name_in_any_case(spark):
+    pages = urls(spark, "http://a.com/").selectExpr("url", "1 AS Verdict", "2 AS Other")
+    judged = judge_urls(pages, outcomes(spark, {}))
+    assert judged.columns[:3] == ["url", "verdict", "Other"]
+    assert values(judged, "verdict", "Other") == [("allow", 2)]
