@@ -13,7 +13,8 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 def spark():
     session = (
         session_builder()
-        .master("local[*]")
+        # A failed task gets a second attempt, as on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # Tests run many small plans once each, for which the optimising compiler never pays off.
