@@ -184,20 +184,41 @@ def inventory_position(
 
     Every missing number is 0. Own stock without a marketplace row adds no row.
     """
-    local = own_stock.where("kind = 'local'")
-    assigned = summarize(
-        local,
+    joined = _with_shared_and_reserved(fba_snapshot, own_stock, reservations)
+    return _position(attach(joined, _assigned_stock(own_stock), OFFER))
+
+
+def offer_position(
+    fba_snapshot: DataFrame, own_stock: DataFrame, reservations: DataFrame
+) -> DataFrame:
+    """Each offer's first row of the :func:`inventory_position`, which is all that planning needs.
+
+    No offer is hot once its repeats are gone, so it meets its own stock in the shuffle that drops
+    them, and stays there for its items and inbound units.
+    """
+    first = first_per_offer(_with_shared_and_reserved(fba_snapshot, own_stock, reservations))
+    return _position(first.join(_assigned_stock(own_stock), list(OFFER), "left"))
+
+
+def _assigned_stock(own_stock: DataFrame) -> DataFrame:
+    return summarize(
+        own_stock.where("kind = 'local'"),
         OFFER,
         f"{total('net_available', f'NOT contains(shop_site, {literal(SHARED)})')} AS locked",
         f"{total('in_transit')} AS local_in_transit",
         *totals("ordered", "produced", "reserved_total"),
     )
-    shared = summarize(
-        local.where(f"shop_site = '{SHARED}'"), ["sku"], f"{total('net_available')} AS shared"
-    )
-    joined = attach(fba_snapshot, assigned, OFFER)
-    joined = attach(joined, shared, ["sku"])
-    joined = attach(joined, reservations, SHOP_OFFER)
+
+
+def _with_shared_and_reserved(
+    fba_snapshot: DataFrame, own_stock: DataFrame, reservations: DataFrame
+) -> DataFrame:
+    unassigned = own_stock.where(f"kind = 'local' AND shop_site = '{SHARED}'")
+    shared = summarize(unassigned, ["sku"], f"{total('net_available')} AS shared")
+    return attach(attach(fba_snapshot, shared, ["sku"]), reservations, SHOP_OFFER)
+
+
+def _position(joined: DataFrame) -> DataFrame:
     return joined.selectExpr(
         "source_row",
         "site",

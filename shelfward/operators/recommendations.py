@@ -90,7 +90,7 @@ def item_outlook(
 
     An offer has an item in every scenario, so whatever is known per offer is gathered per offer and
     reaches the items in one shuffle. The curves are the widest, so they are joined last and never
-    shuffled once per item.
+    shuffled once per item. ``stock_rows`` has at most one row per offer.
     """
     items = with_supply(spread(settings, OFFER), stock_rows, inbound_totals)
     if offer_facts is not None:

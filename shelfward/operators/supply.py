@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfward.functions.sql import all_present, literal, total, totals
-from shelfward.operators.inventory import first_per_offer
 from shelfward.operators.lines import graced_eta, is_credited
 from shelfward.operators.relational import derive, stack, summarize
 from shelfward.policy import DEFAULT_POLICY, Policy
@@ -83,7 +82,7 @@ def inbound_totals(movements: DataFrame, as_of: date) -> DataFrame:
 
 
 def item_supply(stock_rows: DataFrame, inbound: DataFrame) -> DataFrame:
-    """The supply of every offer that has a stock row or inbound lines.
+    """The supply of every offer that has inbound lines or a stock row, of which it may have one.
 
     ``opening`` is available plus credited stock. It is null without a stock row, because unknown
     stock is not the same as none.
@@ -99,8 +98,7 @@ def with_supply(items: DataFrame, stock_rows: DataFrame, inbound: DataFrame) ->
 
 
 def _stock(stock_rows: DataFrame) -> DataFrame:
-    first = first_per_offer(stock_rows.drop("site")).drop("source_row")
-    return derive(first, fba_available="coalesce(fba_available, 0)")
+    return derive(stock_rows.drop("site", "source_row"), fba_available="coalesce(fba_available, 0)")
 
 
 def _with_opening(offers: DataFrame) -> DataFrame:

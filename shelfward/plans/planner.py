@@ -79,8 +79,9 @@ class Planner:
 
     @cached_property
     def on_hand(self) -> DataFrame:
-        """As much of the position as a projection needs, which takes no joins."""
-        return self.fba_snapshot.selectExpr("source_row", *OFFER, "fba_available", "long_term")
+        """As much of each offer's position as a projection needs, which takes no joins."""
+        stock = self.fba_snapshot.selectExpr("source_row", *OFFER, "fba_available", "long_term")
+        return inventory.first_per_offer(stock)
 
     @cached_property
     def own_stock(self) -> DataFrame:
@@ -102,6 +103,10 @@ class Planner:
     def position(self) -> DataFrame:
         return inventory.inventory_position(self.fba_snapshot, self.own_stock, self.reserved_units)
 
+    @cached_property
+    def offer_position(self) -> DataFrame:
+        return inventory.offer_position(self.fba_snapshot, self.own_stock, self.reserved_units)
+
     # Inbound
 
     @cached_property
@@ -196,7 +201,7 @@ class Planner:
 
     @cached_property
     def supply(self) -> DataFrame:
-        return supply.item_supply(self.position, self.inbound_totals)
+        return supply.item_supply(self.offer_position, self.inbound_totals)
 
     @cached_property
     def outlook(self) -> DataFrame:
@@ -204,7 +209,7 @@ class Planner:
 
     @cached_property
     def covered(self) -> DataFrame:
-        return cover.with_cover(self._outlook(self.position), self.policy)
+        return cover.with_cover(self._outlook(self.offer_position), self.policy)
 
     @cached_property
     def projected(self) -> DataFrame:
@@ -227,7 +232,7 @@ class Planner:
         offers = recommendations.offers_of(parameters.with_shop_site(self.inputs["offer_shares"]))
         described = parameters.with_catalog_facts(offers, self.inputs["offer_catalog"])
         facts = recommendations.with_own_stock(described, self.pools, self.overseas)
-        outlook = self._outlook(self.position, facts)
+        outlook = self._outlook(self.offer_position, facts)
         return recommendations.replenishment_plan(outlook, self.as_of, self.policy)
 
     @property

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from shelfward.operators import checks, lines, parameters, recommendations, scenarios, supply
 from shelfward.operators.follow_up import plan_changes
 from shelfward.operators.inbound import shipment_inbound
+from shelfward.operators.inventory import first_per_offer
 from shelfward.operators.logistics import MILESTONE_DATES
 from shelfward.operators.relational import attach, stack
 from shelfward.plans.run import Run
@@ -152,7 +153,7 @@ def publish_plan(run: Run) -> Publication:
     pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")
     outlook = recommendations.item_outlook(
         parameters.item_settings(shares, run.policy),
-        inventory.read("position"),
+        first_per_offer(inventory.read("position").drop("site")),
         supply.inbound_totals(movements, run.as_of),
         planner.curves,
         recommendations.with_own_stock(recommendations.offers_of(shares), pools, overseas),

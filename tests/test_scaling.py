@@ -90,6 +90,15 @@ def test_items_are_shuffled_three_times_for_the_whole_plan(spark, messy_inputs,
     assert shuffles_carrying(QUERIES["replenishment_plan"](spark, messy_inputs), "sku_share") == 3
 
 
+def test_marketplace_stock_is_shuffled_once_for_its_cover(spark, messy_inputs, spark_settings):
+    spark_settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    cover = QUERIES["days_of_cover"](spark, messy_inputs)
+    # The aggregations per offer shuffle partial values. Their results move on only as part of the
+    # items, when these meet their curves.
+    assert shuffles_carrying(cover, "fba_available") == 0
+    assert shuffles_carrying(cover, "locked") == 1
+
+
 def test_the_rollup_needs_neither_catalog_nor_cover(spark, messy_inputs, spark_settings):
     spark_settings({"spark.sql.debug.maxToStringFields": "999"})
     rollup = QUERIES["freight_rollup"](spark, messy_inputs)
