@@ -11,6 +11,9 @@ The join runs in three steps:
 2. Where very many of these share a segment, what is left of them without it must match within the
    same number of edits. So such a bucket is split by joining those rests in the same way.
 3. Lines that still share a bucket are verified with the banded bit-parallel edit distance.
+
+Its lookups grow with the cube of the edits, so lines that are allowed more edits for their length
+are left to :mod:`shelfward.llm.relative_edit_join`.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfward.llm.columns import unpacked
 from shelfward.llm.edit_distance import bigram_parities, parities_allow, shared_length, within_edits
+from shelfward.llm.relative_edit_join import relative_matches, shortest_partner
 from shelfward.llm.runtime import Stage, workspace
 from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
 from shelfward.sources.folders import stored
@@ -43,10 +47,14 @@ class LineMatch:
     min_length: int = 32
     # More lines than this with one segment are split further before any is compared.
     max_bucket: int = 1_000
+    # Edits allowed per 100 characters of the longer line, where that is more than ``max_edits``.
+    edit_percent: int = 0
 
     def __post_init__(self):
         if self.max_edits < 0 or self.min_length <= self.max_edits:
             raise ValueError(f"Lines must be long enough to be cut into segments in {self}")
+        if self.edit_percent not in range(26):
+            raise ValueError(f"The percentage must be a whole number from 0 to 25 in {self}")
 
 
 def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -62,7 +70,7 @@ def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFr
     """
     with workspace(docs.sparkSession) as stage:
         firsts = stored(_first_occurrences(docs), "first-lines")
-        repeats = _edit_join(docs, firsts, match, stage, "left_semi")
+        repeats = _matches(docs, firsts, match, stage, "left_semi")
         similar = stored(
             summarize(repeats, ["doc_id"], "collect_set(line_no) AS similar"), "similar-lines"
         )
@@ -99,7 +107,7 @@ def similar_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     ``earlier_line_no``. Meant for inspection: :func:`deduplicate_lines` lists no pairs.
     """
     with workspace(docs.sparkSession) as stage:
-        pairs = _edit_join(docs, stage(_first_occurrences(docs)), match, stage, "inner")
+        pairs = _matches(docs, stage(_first_occurrences(docs)), match, stage, "inner")
         named = pairs.selectExpr(*_PLACE, *(f"earlier.{name} AS earlier_{name}" for name in _PLACE))
         return stored(named.distinct(), "line-pairs")
 
@@ -243,13 +251,32 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
     return derive(cut, rest="substr(rest, head + 1, length)").select(*entries.columns, "length")
 
 
-def _edit_join(
+def _matches(
     docs: DataFrame, firsts: DataFrame, match: LineMatch, stage: Stage, how: str
 ) -> DataFrame:
     """Join the first occurrences of lines to the ``earlier`` ones that they match."""
+    edits, percent, is_long = match.max_edits, match.edit_percent, f"length >= {match.min_length}"
+    lines = _lines_at(docs, firsts).where(is_long)
+    if not percent:
+        suspects = _lines_at(docs, _suspects(lines, edits)).where(is_long)
+        return _edit_join(suspects, match, stage, how)
+
+    # From this length of the longer line on, the percentage allows more than the fixed number.
+    crossover = -(-100 * (edits + 1) // percent)
+    shortest = shortest_partner(crossover, percent)
+    lines = stage(lines.distinct())
+    short, long = lines.where(f"length < {crossover}"), lines.where(f"length >= {shortest}")
+    numbers = _suspects(short, edits).toDF("doc_id", "numbers")
+    suspects = short.join(numbers.selectExpr("doc_id", "explode(numbers) AS line_no"), _PLACE)
+    return stack(
+        _edit_join(suspects, match, stage, how),
+        relative_matches(long, percent, shortest, stage, all_pairs=how == "inner"),
+    )
+
+
+def _edit_join(suspects: DataFrame, match: LineMatch, stage: Stage, how: str) -> DataFrame:
+    """Join lines to the ``earlier`` ones that are within ``max_edits`` of them."""
     edits = match.max_edits
-    long_lines = _lines_at(docs, firsts).where(f"length >= {match.min_length}")
-    suspects = _lines_at(docs, _suspects(long_lines, edits)).where(f"length >= {match.min_length}")
     # Copies of a row would each meet all the others when entries are joined back to their lines.
     lines = stage(derive(suspects.distinct(), parities=bigram_parities("line")))
 

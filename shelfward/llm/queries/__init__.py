@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.llm.decontamination import with_contamination
 from shelfward.llm.embedding_dedup import embedding_groups
-from shelfward.llm.line_dedup import deduplicate_lines
+from shelfward.llm.line_dedup import LineMatch, deduplicate_lines
 from shelfward.llm.main_text import with_main_text
 from shelfward.llm.near_duplicates import Similarity, near_duplicate_groups
 from shelfward.llm.packing import Capacity, cut_pieces, place_pieces
@@ -30,6 +30,9 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+# Lines are whole paragraphs, in which one replaced word is already more than a few edits.
+LINE_MATCH = LineMatch(edit_percent=5)
+
 # A fifth of the documents, whose labels are kept for measuring the model.
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -68,8 +71,8 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line within two edits."""
-    return deduplicate_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    """Every document without the lines that are 95% equal to an earlier one, or within 2 edits."""
+    return deduplicate_lines(table(spark, folder, "documents").select("doc_id", "text"), LINE_MATCH)
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
