@@ -16,13 +16,14 @@ from shelfward.operators.relational import attach, derive, derive_once, stack, s
 from shelfward.sources.folders import Folder
 from shelfward.sources.schemas import TABLES, Field, MissingColumns, fields_of
 
-# A quote that stays open for longer than this is taken for a mistake.
+# The most lines that are put together on trial. Those of a longer record are checked beforehand.
 MAX_RECORD_LINES = 1_000
 
 _FILES = "*.[cC][sS][vV]{,.gz}"
 _LINE = ["file", "line_no"]
 _LINES_PER_TASK = 1_000_000
 _BYTE_ORDER_MARK = literal(chr(0xFEFF))
+_ARE_ROWS = "count(*) > 2 AND bool_and(size(split(text, ',')) >= width) AS are_rows"
 
 # A comma and the cell after it. Quotes matter only in a cell that begins with one.
 _CELL = literal(r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,\n]*+)')
@@ -44,7 +45,7 @@ def read_csv_texts(
     fields = [column.removeprefix("place_of_") for column in lines.columns if "place_of_" in column]
     layout = ["width", *(f"place_of_{name}" for name in fields)]
 
-    joined = stage(_multi_line_records(lines, layout))
+    joined = stage(_multi_line_records(lines, stage(_quote_spans(lines)), layout))
     used = joined.selectExpr("file", "explode(sequence(line_no, last_line)) AS line_no")
     single = lines.where(r"text NOT IN ('', '\r')").join(used, _LINE, "left_anti")
     records = _with_cells(stack(*(rows.select("text", *layout) for rows in (single, joined))))
@@ -106,31 +107,67 @@ def _numbered(
     return derive(body, line_no="place + shift")
 
 
-def _multi_line_records(lines: DataFrame, layout: list[str]) -> DataFrame:
+def _quote_spans(lines: DataFrame) -> DataFrame:
+    """Each ``line_no`` that leaves a quote open, with the ``last_line`` that would close it."""
+    odd = derive(lines.where("has_odd_quotes"), chunk=f"line_no div {_LINES_PER_TASK}")
+    # Lines are paired up in chunks of a file. A chunk's last pairs with the first of a later chunk.
+    following = summarize(odd, ["file", "chunk"], "min(line_no) AS first").selectExpr(
+        "file", "chunk", "lead(first) OVER (PARTITION BY file ORDER BY chunk) AS after_chunk"
+    )
+    paired = _with_cells(odd).selectExpr(
+        *_LINE,
+        "chunk",
+        "array_join(cells, ',') != raw_text AS ends_in_quotes",
+        "lead(line_no) OVER (PARTITION BY file, chunk ORDER BY line_no) AS in_chunk",
+    )
+    return (
+        paired.where("ends_in_quotes")
+        .join(following, ["file", "chunk"])
+        .selectExpr(*_LINE, "coalesce(in_chunk, after_chunk) AS last_line")
+        .where("last_line IS NOT NULL")
+    )
+
+
+def _plausible_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans whose lines add up to one record, found without gathering their text.
+
+    Two stray quotes can enclose most of a file. A line of a real record is well formed once its
+    open quotes are closed, and shares one cell with the next.
+    """
+    runs = f"sequence(line_no div {MAX_RECORD_LINES}, last_line div {MAX_RECORD_LINES})"
+    wanted = spans.selectExpr("file", "line_no AS first", "last_line", f"explode({runs}) AS run")
+    inside = derive(lines, run=f"line_no div {MAX_RECORD_LINES}").join(wanted, ["file", "run"])
+    closed = derive(
+        inside.where("line_no BETWEEN first AND last_line"),
+        text="""if(line_no > first, '"', '') || text || if(line_no < last_line, '"', '')""",
+    )
+    judged = summarize(
+        _with_cells(closed),
+        ["file", "first AS line_no", "last_line", "width"],
+        _ARE_ROWS,
+        "bool_and(array_join(cells, ',') = raw_text) AND sum(size(cells) - 1) + 1 = width AS fits",
+    )
+    return judged.where("fits AND NOT are_rows").select(*spans.columns)
+
+
+def _multi_line_records(lines: DataFrame, spans: DataFrame, layout: list[str]) -> DataFrame:
     """The records that run from ``line_no`` to a later ``last_line``, with their whole ``text``.
 
     Such a record begins and ends on a line with an odd number of quotes, and has none in between.
     Lines that lie so are one record only if together they are well formed and of the right width.
     Three or more that are each as wide as a row are rows, between two stray quotes.
     """
-    # Lines are paired up in chunks of a file. A chunk also sees the first lines of the next.
-    chunks = [f"(line_no - {back}) div {_LINES_PER_TASK}" for back in (0, MAX_RECORD_LINES)]
-    odd = _with_cells(lines.where("has_odd_quotes")).selectExpr(
-        *_LINE,
-        "array_join(cells, ',') != raw_text AS ends_in_quotes",
-        f"explode(array_distinct(array({', '.join(chunks)}))) AS chunk",
-    )
-    spans = derive(odd, last_line="lead(line_no) OVER (PARTITION BY file, chunk ORDER BY line_no)")
-    wanted = spans.where(
-        f"ends_in_quotes AND chunk = {chunks[0]} AND last_line - line_no < {MAX_RECORD_LINES}"
-    ).selectExpr(
+    is_long = f"last_line - line_no >= {MAX_RECORD_LINES}"
+    if not (long := spans.where(is_long)).isEmpty():
+        spans = stack(spans.where(f"NOT ({is_long})"), _plausible_spans(lines, long))
+    wanted = spans.selectExpr(
         "file", "line_no AS first", "last_line", "explode(sequence(line_no, last_line)) line_no"
     )
     candidates = summarize(
         lines.join(wanted, _LINE),
         ["file", "first AS line_no", "last_line", *layout],
         r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",
-        "count(*) > 2 AND bool_and(size(split(text, ',')) >= width) AS are_rows",
+        _ARE_ROWS,
     ).where("NOT are_rows")
     records = _with_cells(candidates).where("NOT is_malformed").select(*candidates.columns)
     return records.join(records.selectExpr("file", "last_line AS line_no"), _LINE, "left_anti")
