@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Nothing depends on these for its results.
 _TUNING = {
@@ -29,6 +30,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs store their steps, so a step's shuffle files can go at once and not at some later time.
+    SHUFFLE_CLEANUP_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

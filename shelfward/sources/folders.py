@@ -85,14 +85,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a job a function that stores rows with several readers, until the block ends.
 
     Unlike cached rows, staged rows survive the loss of executors, and readers fetch only the
-    columns they need.
+    columns they need. Keyword arguments of the function are options of the Parquet writer.
     """
     with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, **options: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -100,6 +100,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, new_work_folder(rows.sparkSession, purpose))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
