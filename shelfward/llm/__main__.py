@@ -21,6 +21,9 @@ QUERIES = {
         queries.benchmark_overlaps,
         queries.token_file_contents,
         queries.packed_pieces,
+        queries.top_collocations,
+        queries.whitened_components,
+        queries.token_round_trips,
     )
 }
 

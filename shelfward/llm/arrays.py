@@ -53,16 +53,20 @@ def matrix_of(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.require(flat_bytes(values)[0].view(dtype), requirements="A").reshape(len(values), -1)
 
 
-def text_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of a few megabytes, which bounds working memory."""
-    _, bounds = flat_bytes(texts)
+def runs_of(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of whole sequences that together stay within a size; a longer one is a run by itself."""
     start = 0
-    while start < len(texts):
-        end = max(start + 1, np.searchsorted(bounds, bounds[start] + _SLICE_BYTES, "right") - 1)
+    while start < len(bounds) - 1:
+        end = max(start + 1, np.searchsorted(bounds, bounds[start] + size, "right") - 1)
         yield slice(start, int(end))
         start = int(end)
 
 
+def text_ranges(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of a few megabytes, which bounds working memory."""
+    return runs_of(flat_bytes(texts)[1], _SLICE_BYTES)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut by :func:`text_ranges` of a text or binary column."""
     return (batch[part] for batch in batches for part in text_ranges(batch[column]))

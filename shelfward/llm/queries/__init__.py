@@ -8,7 +8,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfward.llm.byte_bpe import ByteBpe
+from shelfward.llm.collocations import PhraseRules, best_per_language, collocations
 from shelfward.llm.decontamination import with_contamination
 from shelfward.llm.embedding_dedup import embedding_groups
 from shelfward.llm.line_dedup import LineMatch, deduplicate_lines
@@ -20,6 +23,8 @@ from shelfward.llm.token_files import read_token_files, write_token_files
 from shelfward.llm.tokenization import Vocabulary
 from shelfward.llm.toxicity import fit_lexicon, with_toxicity
 from shelfward.llm.url_filter import Rule, judge_urls
+from shelfward.llm.whitening import IS_USABLE, fit_whitening, with_whitened
+from shelfward.operators.relational import summarize
 from shelfward.sources.folders import new_work_folder
 
 URL_RULES = (
@@ -150,3 +155,54 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         f"{spans('secrets')} AS spans",
         *(f"{count(f's.status = {status!r}')} AS n_{status}" for status in ("live", "example")),
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words that occur ten times or more."""
+    rules = PhraseRules(max_words=3, min_count=10, nested_percent=50)
+    return best_per_language(collocations(table(spark, folder, "documents"), rules), 2000)
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, in whole steps of 1/256, on the four main components of the distinct ones.
+
+    ``deviation`` is the vector's exact squared distance from their mean, times the square of their
+    number ``n``. It is null where that does not fit 64 bits.
+    """
+    vectors = table(spark, folder, "embeddings").where(IS_USABLE)
+    vectors = vectors.selectExpr("vec_id", "transform(embedding, c -> floor(256D * c)) embedding")
+    distinct = vectors.select("embedding").distinct()
+    model = fit_whitening(distinct, components=4)
+
+    entries = distinct.where(F.size("embedding") == len(model.mean)).select(F.posexplode("embedding"))
+    sums = summarize(entries, ["pos"], "try_sum(col)").collect()
+    offsets = f"zip_with(embedding, sums, (x, s) -> try_subtract(try_multiply(x, {model.count}L), s))"
+    described = with_whitened(vectors, model).withColumns(
+        {
+            "sums": F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
+            "shares": F.lit(model.explained.tolist()).cast("array<double>"),
+            "identity_error": F.lit(model.identity_error),
+        }
+    )
+    deviation = f"aggregate({offsets}, 0L, (total, x) -> try_add(total, try_multiply(x, x)))"
+    return described.selectExpr("*", "posexplode(whitened) AS (place, value)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.count}L AS n",
+        f"{deviation} AS deviation",
+        "value AS whitened",
+        "shares[place] AS explained",
+        "identity_error",
+    )
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids in the multilingual vocabulary, and of their decoded text."""
+    codec = ByteBpe(spark, Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = codec.encode(table(spark, folder, "documents").select("doc_id", "text"))
+    return codec.decode(encoded).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )

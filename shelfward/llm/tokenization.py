@@ -58,7 +58,7 @@ class _Encoder:
         if not self._by_words:
             return self._from_library(texts)
         data, text_bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, text_bounds)
+        cuts = word_cuts(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
         entries, order = self._entries_of(words.dictionary), words.indices.to_numpy()
         starts = self._bounds[entries]
@@ -122,7 +122,7 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Positions in UTF-8 bytes at which the byte-level split pattern always ends a piece.
 
     These are the ends of texts, a space or line feed after a character that is not white space,

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
+from shelfward.llm.byte_bpe import SPLIT_PATTERN, parse_ranks
 from shelfward.llm.queries import byte_bpe
 
 
@@ -32,6 +34,24 @@ def library_ids(tokenizer_folder):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="session")
+def rank_file(tokenizer_folder) -> Path:
+    return tokenizer_folder / "byte_bpe_multi_50k.tiktoken"
+
+
+@pytest.fixture(scope="session")
+def multilingual_ranks(rank_file):
+    return parse_ranks(rank_file.read_bytes())
+
+
+@pytest.fixture(scope="session")
+def multilingual_ids(multilingual_ranks):
+    """The ids that the tiktoken library gives a whole text."""
+    return tiktoken.Encoding(
+        "multilingual", pat_str=SPLIT_PATTERN, mergeable_ranks=multilingual_ranks, special_tokens={}
+    ).encode_ordinary
+
+
 @pytest.fixture
 def assert_native(monkeypatch):
     """Checks that a result, and every table stored on the way to it, is computed without Python."""
