@@ -5,15 +5,18 @@ The arguments are SQL expressions, which should be plain columns: they are read
 
 from shelfward.functions.sql import record
 
-# The band of 2 * edits + 1 cells, and a carry, must fit a signed 64-bit word.
-MAX_EDITS = 30
+# The bits of the band that one word holds, which leaves a signed 64-bit number room for a carry.
+_WORD = 62
+_FULL = f"{2**_WORD - 1}L"
+# Searching a whole text for pieces pays only while it is short.
+_PIECE, _MAX_SEARCHED = 6, 2_000
 
 
 def bigram_parities(text: str) -> str:
     """64 bits, each telling whether the text has an odd number of the bigrams that hash to it."""
     flip = "shiftleft(1L, hash(letters[i - 1], letters[i]))"
     fold = f"aggregate(sequence(1, size(letters) - 1), 0L, (bits, i) -> bits ^ {flip})"
-    return _let("letters", f"split({text}, '')", f"if(size(letters) < 2, 0L, {fold})")
+    return _bound(f"if(size(letters) < 2, 0L, {fold})", letters=f"split({text}, '')")
 
 
 def parities_allow(parities: str, other_parities: str, edits: int) -> str:
@@ -21,24 +24,43 @@ def parities_allow(parities: str, other_parities: str, edits: int) -> str:
     return f"bit_count({parities} ^ {other_parities}) <= {4 * edits}"
 
 
-def within_edits(a: str, b: str, edits: int) -> str:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn one into the other."""
-    if not 0 <= edits <= MAX_EDITS:
-        raise ValueError(f"The number of edits must be between 0 and {MAX_EDITS}")
+def pieces_allow(a: str, b: str, edits: str) -> str:
+    """Another such test, for many edits: an edit spoils at most one of a text's disjoint pieces."""
+    pieces = f"regexp_extract_all({b}, '(?s).{{{_PIECE}}}', 0)"
+    missing = f"size(filter({pieces}, piece -> NOT contains({a}, piece)))"
+    return f"(octet_length({a}) > {_MAX_SEARCHED} OR {missing} <= {edits})"
 
-    def middle(text: str) -> str:
-        return f"substr({text}, head + 1, length({text}) - head - tail)"
 
+def within_edits(a: str, b: str, edits: int | str) -> str:
+    """Whether at most ``edits`` insertions, deletions and substitutions turn one into the other.
+
+    The band starts one word wide, and grows fourfold only while that is too narrow to tell. So the
+    work follows the texts' length times their true distance, however many edits are allowed.
+    """
+
+    def middle(text: str) -> str:
+        letters = f"split(substr({text}, head + 1, length({text}) - head - tail), '')"
+        return f"transform({letters}, letter -> ascii(letter))"
+
+    shorter, longer = (f"{end}(length({a}), length({b}))" for end in ("least", "greatest"))
+    widest = f"int(allowed div {_WORD}) + 1"
+    widths = f"transform(sequence(0, int(ceil(log(4, {widest})))), n -> shiftleft(1, 2 * n))"
+    in_band = _bound(
+        "abs(gap) <= tried AND " + _bound(f"{_banded_distance()} <= tried", masks=_letter_masks()),
+        words=f"least(width, {widest})",
+        tried=f"least(allowed, {_WORD} * words - 1)",
+        above=f"int(({_WORD} * words - 1 - gap) div 2)",
+    )
+    grid = record(down=middle(a), across=middle(b))
     # What the texts share at either end costs no edits, and is skipped by comparing substrings.
-    shorter = f"least(length({a}), length({b}))"
-    letters = record(down=f"split({middle(a)}, '')", across=f"split({middle(b)}, '')")
-    rest = f"head + tail = {shorter} OR {_let('grid', letters, _banded_distance(edits))} <= {edits}"
-    trimmed = _let(
-        "head",
-        shared_length("left", a, b, shorter),
-        _let("tail", shared_length("right", a, b, f"{shorter} - head"), rest),
+    trimmed = _bound(
+        f"{longer} - head - tail <= allowed OR "
+        + _bound(f"exists({widths}, width -> {in_band})", grid=grid),
+        head=shared_length("left", a, b, shorter),
+        tail=shared_length("right", a, b, f"{shorter} - head"),
     )
-    return f"(abs(length({a}) - length({b})) <= {edits} AND {trimmed})"
+    gap = f"length({a}) - length({b})"
+    return _bound(f"abs(gap) <= allowed AND {trimmed}", allowed=edits, gap=gap)
 
 
 def shared_length(end: str, a: str, b: str, limit: str) -> str:
@@ -48,37 +70,91 @@ def shared_length(end: str, a: str, b: str, limit: str) -> str:
         "aggregate(sequence(int(log2(most + 1)), 0, -1), 0, (found, power) -> "
         f"if({longer} <= most AND {end}({a}, {longer}) = {end}({b}, {longer}), {longer}, found))"
     )
-    return _let("most", limit, search)
+    return _bound(search, most=limit)
 
 
-def _banded_distance(edits: int) -> str:
-    """The distance of ``grid.down`` and ``grid.across`` if it is at most ``edits``, else more.
+def _letter_masks() -> str:
+    """For each word's worth of ``grid.down``, after ``above`` blanks, where each letter stands."""
+    padded = "concat(array_repeat(-1, above), grid.down)"
+    places = "aggregate(run, 0L, (bits, other) -> shiftleft(bits, 1) | if(other = letter, 1L, 0L))"
+    table = f"map_from_entries(transform(array_distinct(run), letter -> (letter, {places})))"
+    runs = f"transform(sequence(1, size(padded), {_WORD}), n -> reverse(slice(padded, n, {_WORD})))"
+    return f"transform({_bound(runs, padded=padded)}, run -> {table})"
+
+
+def _banded_distance() -> str:
+    """The distance of ``grid.down`` and ``grid.across`` if it is at most ``tried``, else more.
 
     Myers' bit-parallel algorithm on a diagonal band (Hyyrö, "A Bit-Vector Algorithm for Computing
     Levenshtein and Damerau Edit Distances", 2003). In column ``j`` of the distance table, bit ``n``
-    stands for row ``j - edits + n``. ``rises`` and ``falls`` mark cells that are one more or one
+    stands for row ``j - above + n``. ``rises`` and ``falls`` mark cells that are one more or one
     less than the cell above, and ``level`` those that equal the cell up and to the left. The score
     follows the diagonal that ends in the last cell, and as it never falls the work can stop early.
     """
-    band = f"{2 ** (2 * edits + 1) - 1}L"
-    matches = " | ".join(
-        f"if(get(grid.down, s.j + {n - edits}) = letter, {2**n}L, 0L)" for n in range(2 * edits + 1)
+
+    def fold(rises: str, falls: str, step: str) -> str:
+        first = record(j=0, rises=rises, falls=falls, score="abs(gap)")
+        return f"aggregate(grid.across, {first}, (s, letter) -> if(s.score > tried, s, {step})).score"
+
+    def off_table(word: str) -> str:
+        return f"(shiftleft(1L, greatest(0, least({_WORD}, above - {_WORD} * {word}))) - 1)"
+
+    narrow = fold(f"{_FULL} - {off_table('0')}", off_table("0"), _step_in_one_word())
+    wide = fold(_each_word(f"{_FULL} - {off_table('w')}"), _each_word(off_table("w")), _wide_step())
+    return f"if(words = 1, {narrow}, {wide})"
+
+
+def _step_in_one_word() -> str:
+    rises, falls = _next_column("level", "shiftright(level, 1)", "s.rises", "s.falls")
+    score = "s.score + 1 - getbit(level, above + gap)"
+    return _bound(
+        record(j="s.j + 1", rises=rises, falls=falls, score=score),
+        equal=_equal_cells("0"),
+        level=_level_cells("(equal & s.rises) + s.rises", "equal", "s.rises", "s.falls"),
+    )
+
+
+def _wide_step() -> str:
+    """The same step on arrays of words, through which the sum carries and the band shifts."""
+    carries = f"aggregate(slice(sums, 1, w), 0L, (carry, sum) -> shiftright(sum + carry, {_WORD}))"
+    carry = f"if(w > 0 AND sums[w - 1] != {_FULL}, shiftright(sums[w - 1], {_WORD}), {carries})"
+    incoming = f"shiftleft(coalesce(get(level, w + 1), 0L) & 1L, {_WORD - 1})"
+    lower = f"(shiftright(level[w], 1) | {incoming})"
+    rises, falls = map(_each_word, _next_column("level[w]", lower, "s.rises[w]", "s.falls[w]"))
+    on_diagonal = f"getbit(level[int((above + gap) div {_WORD})], (above + gap) % {_WORD})"
+    return _bound(
+        record(j="s.j + 1", rises=rises, falls=falls, score=f"s.score + 1 - {on_diagonal}"),
+        equal=_each_word(_equal_cells("w")),
+        sums="zip_with(equal, s.rises, (same, rises) -> (same & rises) + rises)",
+        level=_each_word(_level_cells(f"sums[w] + {carry}", "equal[w]", "s.rises[w]", "s.falls[w]")),
     )
-    level = f"((((equal & s.rises) + s.rises) ^ s.rises) | equal | s.falls) & {band}"
-    grows, lower = "(s.falls | ~(level | s.rises))", "shiftright(level, 1)"
-    offset = "size(grid.down) - size(grid.across)"
-    following = record(
-        j="s.j + 1",
-        rises=f"((level & s.rises) | ~({lower} | {grows})) & {band}",
-        falls=f"{lower} & {grows}",
-        score=f"s.score + 1 - getbit(level, {edits} + {offset})",
+
+
+def _equal_cells(word: str) -> str:
+    """The cells in one word of the band whose row has the column's ``letter``."""
+    low, high = (
+        f"coalesce(get(masks, int(s.j div {_WORD}) + {word} + {n})[letter], 0L)" for n in (0, 1)
     )
-    step = _let("equal", matches, _let("level", level, following))
-    above_table = f"{2**edits - 1}L"
-    first = record(j=0, rises=f"{band} - {above_table}", falls=above_table, score=f"abs({offset})")
-    return f"aggregate(grid.across, {first}, (s, letter) -> if(s.score > {edits}, s, {step})).score"
+    shift = f"s.j % {_WORD}"
+    return f"(shiftright({low}, {shift}) | shiftleft({high}, {_WORD} - {shift})) & {_FULL}"
+
+
+def _level_cells(total: str, equal: str, rises: str, falls: str) -> str:
+    return f"((({total}) ^ {rises}) | {equal} | {falls}) & {_FULL}"
+
+
+def _next_column(level: str, lower: str, rises: str, falls: str) -> tuple[str, str]:
+    """The next ``rises`` and ``falls``. ``lower`` is ``level``, moved along with the band."""
+    grows = f"({falls} | ~({level} | {rises}))"
+    return f"(({level} & {rises}) | ~({lower} | {grows})) & {_FULL}", f"{lower} & {grows}"
+
+
+def _each_word(value: str) -> str:
+    return f"transform(sequence(0, words - 1), w -> {value})"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate a value once and use it under a name, which SQL can only do in a lambda."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _bound(body: str, **values: str | int) -> str:
+    """Evaluate values once, in order, and use them by name, which SQL can only do in lambdas."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from shelfward.llm.columns import unpacked
 from shelfward.llm.edit_distance import bigram_parities, parities_allow, shared_length, within_edits
-from shelfward.llm.relative_edit_join import relative_matches, shortest_partner
+from shelfward.llm.relative_edit_join import relative_matches
 from shelfward.llm.runtime import Stage, workspace
+from shelfward.llm.segment_index import shortest_partner
 from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
 from shelfward.sources.folders import stored
 
@@ -37,6 +38,9 @@ _LINES = r"split(text, '\n')"
 # verified as they are.
 _SPLIT_BUDGET = 30
 
+# With lines stored in order of length, a reader of some lengths skips the other row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 19)}
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -66,7 +70,8 @@ def deduplicate_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFr
     ``n_similar``, the exact and the near repeats that went.
 
     A null text stays null and a row without an id stays as it is; neither takes part. Rows that
-    share an id are one document: they keep and lose the same line numbers.
+    share an id are one document: they keep and lose the same line numbers. Lines of any length are
+    compared whole.
     """
     with workspace(docs.sparkSession) as stage:
         firsts = stored(_first_occurrences(docs), "first-lines")
@@ -264,13 +269,13 @@ def _matches(
     # From this length of the longer line on, the percentage allows more than the fixed number.
     crossover = -(-100 * (edits + 1) // percent)
     shortest = shortest_partner(crossover, percent)
-    lines = stage(lines.distinct())
+    lines = stage(lines.distinct().sortWithinPartitions("length"), **_SMALL_ROW_GROUPS)
     short, long = lines.where(f"length < {crossover}"), lines.where(f"length >= {shortest}")
     numbers = _suspects(short, edits).toDF("doc_id", "numbers")
     suspects = short.join(numbers.selectExpr("doc_id", "explode(numbers) AS line_no"), _PLACE)
     return stack(
         _edit_join(suspects, match, stage, how),
-        relative_matches(long, percent, shortest, stage, all_pairs=how == "inner"),
+        *relative_matches(long, percent, shortest, stage, all_pairs=how == "inner"),
     )
 
 

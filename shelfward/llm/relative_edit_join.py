@@ -4,201 +4,146 @@ A line is cut into more segments than it may have edits, so a line that matches
 others intact and near their old places. Lines of one length class look up substrings of one size,
 and a line is indexed for every class that can match it. No matching pair is missed.
 
-Each line is first compared with the earliest owners of the segments that it holds, which settles a
-large group of near copies in linear time. Only the remaining lines meet all owners.
+The lookups of each segment are counted before any pair is formed, and each line is then found in
+the cheapest of three ways:
+
+1. By its rare segments alone, if it has one more of them than it may have edits.
+2. Otherwise it joins the family of lines that share its crowded segments. In a large family, such
+   as the lines of one template, it is cut again into segments short enough for its rare part to
+   hold them, and the family's lines are joined once more.
+3. A line with hardly any rare part is compared with the lines that look up its family, a tile of the
+   family at a time. A line stops at its first match, so near copies cost a few comparisons each.
+   Only one that is close to a family and matches none of it meets every tile.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfward.llm.edit_distance import pieces_allow, within_edits
 from shelfward.llm.runtime import Stage
-from shelfward.operators.relational import derive, stack, summarize
+from shelfward.llm.segment_index import FINER_SIZES, PLACE, by_length_class, search, with_class
+from shelfward.operators.relational import attach, derive, stack, summarize
 
-_PLACE = ["doc_id", "line_no"]
-_EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
-_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+_LINE = [*PLACE, "line", "length"]
 
-_CLASS_RATIO = 1.25
-# Finding a character means walking the text, so substrings are taken from short pieces.
-_PIECE = 16
-_CHARS_PER_TASK = 4_000_000
-# Length classes take turns, so that only a part of a large index is on disk at any time.
-_CHARS_PER_PASS, _MAX_PASSES = 150_000_000, 4
-# With more lines, the index of one cell may not fit a task's memory, and lookups are shuffled.
-_MAX_LINES_BY_CELL = 2_500_000
-
-
-def shortest_partner(length: int, percent: int) -> int:
-    """The length of the shortest line that can match a line of this length."""
-    return length - length * percent // 100
+_TILE_LINES = 64
+# With fewer lines that could be cut finer, comparing them is cheaper than another search.
+_MIN_LINES_TO_SPLIT = 2 * _TILE_LINES
+# Each round of comparisons covers this many times as many tiles as those before it.
+_ROUND_GROWTH = 32
 
 
 def relative_matches(
     lines: DataFrame, percent: int, shortest: int, stage: Stage, all_pairs: bool
-) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` of lines, with the place of an ``earlier`` one they match.
+) -> list[DataFrame]:
+    """Tables of the ``doc_id`` and ``line_no`` of the lines that match an earlier one.
 
     ``lines`` is stored, and has each ``line`` with its ``length``, which is ``shortest`` or more.
-    Without ``all_pairs``, a line is listed with at least one of its matches.
+    With ``all_pairs``, a line is listed with the place of every ``earlier`` one that it matches.
     """
-    count, chars = lines.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    passes = min(_MAX_PASSES, 1 + chars // _CHARS_PER_PASS)
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, chars // passes // _CHARS_PER_TASK)
-
-    turns = []
-    for turn in range(passes):
-        segments, blocks = (
-            cut(lines, percent, shortest).where(f"class % {passes} = {turn}")
-            for cut in (_segments, _blocks)
+    join = _Join(percent, stage, all_pairs, found=[])
+    if lines.isEmpty():
+        return join.found
+    hosts, guests = join.meetings(*by_length_class(lines, percent, shortest), lines, may_split=True)
+    join.compare(hosts, guests)
+
+    indexed = hosts.where("tile IS NULL").selectExpr(*_LINE, "class", "party cell", "finer size")
+    if not indexed.isEmpty():
+        visitors = with_class(join.unsettled(guests.where("size(finer_sizes) > 0")))
+        probing = stage(
+            visitors.selectExpr(*_LINE, "class", "party cell", "explode(finer_sizes) size")
         )
-        with _joins_by_some_keys(lines.sparkSession):
-            hits = stage(_hits(segments, blocks, tasks if count <= _MAX_LINES_BY_CELL else None))
-        turns.append((segments, hits))
-
-    with_earliest = _candidates(stack(*(hits for _, hits in turns)), percent)
-    settled, pairs = stage(_verified(with_earliest, lines, percent)), []
-    for segments, hits in turns:
-        hits = hits.select(*_PLACE, "length", "start", "size", "key")
-        if not all_pairs:
-            hits = hits.join(settled, _PLACE, "left_anti")
-        if count <= _MAX_LINES_BY_CELL:
-            hits = hits.hint("shuffle_hash")
-        pairs.append(stage(_candidates(segments.drop("size").join(hits, "key"), percent)))
-    others = _verified(stack(*pairs), lines, percent)
-    return others if all_pairs else stack(settled, others)
-
-
-@contextmanager
-def _joins_by_some_keys(spark: SparkSession) -> Iterator[None]:
-    """Let a join keep inputs that are both partitioned by only some of its keys."""
-    before = spark.conf.get(_ALL_JOIN_KEYS)
-    spark.conf.set(_ALL_JOIN_KEYS, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ALL_JOIN_KEYS, before)
-
-
-def _class_of(length: str) -> str:
-    return f"int(log({_CLASS_RATIO}D, {length}))"
-
-
-def _with_layout(rows: DataFrame, percent: int, shortest: int) -> DataFrame:
-    """Add the ``size`` of segments and the ``width`` of blocks in each row's length ``class``."""
-    least, kept = f"bigint(pow({_CLASS_RATIO}D, class))", 100 - percent
-    partner = f"greatest({shortest}, {least} * {kept} div 100)"
-    # The shortest partner needs one segment more than its edits. Long lines get a sixth more than
-    # that, so that a phrase that two lines share by chance does not get them compared.
-    fitting = f"{partner} * {kept} div ({partner} * {percent} + {kept})"
-    return derive(
-        rows,
-        size=f"int(least({fitting}, {6 * kept // (7 * percent)}))",
-        width=f"int({_PIECE} * greatest(4, {least} div {4 * _PIECE}))",
-    )
-
-
-def _segments(lines: DataFrame, percent: int, shortest: int) -> DataFrame:
-    """Each segment in every ``cell``, a class and a block, where a matching line can hold it."""
-    classes = map(_class_of, (f"length - length * {percent}L div 100", "length + edits"))
-    rows = derive(lines, edits=f"int(length * {percent}L div {100 - percent})")
-    rows = rows.selectExpr("*", f"explode(sequence({', '.join(classes)})) AS class")
-    cut = "regexp_extract_all(line, '(?s).{' || size || '}', 0)"
-    blocks = "greatest(0, start - edits) div width, (start + edits) div width"
-    return (
-        _with_layout(rows, percent, shortest)
-        .selectExpr("* EXCEPT (line)", f"posexplode({cut}) AS (part, segment)")
-        .transform(derive, start="part * size")
-        .selectExpr("*", f"explode(sequence({blocks})) AS block")
-        .transform(derive, cell="class * 64 + int(block)")
-        .selectExpr(
-            *(f"{name} AS earlier_{name}" for name in (*_PLACE, "length", "start")),
-            "class",
-            "size",
-            "cell",
-            "xxhash64(cell, segment) AS key",
+        if not probing.isEmpty():
+            texts = stack(indexed, probing).select(*_LINE).repartition(*PLACE).distinct()
+            join.compare(*join.meetings(indexed, probing, texts, may_split=False))
+    return join.found
+
+
+@dataclass(frozen=True)
+class _Join:
+    """The steps from candidates to verified matches, and the tables of those ``found`` so far."""
+
+    percent: int
+    stage: Stage
+    all_pairs: bool
+    found: list[DataFrame]
+
+    def meetings(
+        self, indexed: DataFrame, probing: DataFrame, texts: DataFrame, may_split: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The lines in each ``party`` that is visited, and its visitors, both with their texts.
+
+        A party's lines are dealt into ``tiles``. Those that are to be cut finer get no ``tile``.
+        """
+        members, visits = search(indexed, probing, self.percent, self.stage)
+        counted = summarize(
+            stack(members, visits.select("party")),
+            ["party"],
+            "count(doc_id) AS members",
+            "count(*) > count(doc_id) AS is_visited",
+            f"if({may_split} AND count(finer) > {_MIN_LINES_TO_SPLIT}, count(finer), 0) AS leaving",
+            "bit_or(shiftleft(1, finer)) AS size_bits",
         )
-    )
-
-
-def _blocks(lines: DataFrame, percent: int, shortest: int) -> DataFrame:
-    """Lines in overlapping blocks of ``text``, so that each substring to look up is in just one."""
-    rows = lines.selectExpr("*", f"{_class_of('length')} AS class")
-    return (
-        _with_layout(rows, percent, shortest)
-        .selectExpr("*", "explode(sequence(0, int((length - size) div width))) AS block")
-        .selectExpr(
-            *_PLACE,
-            "length",
-            "class",
-            "size",
-            "class * 64 + block AS cell",
-            "block * width AS offset",
-            "substr(line, block * width + 1, width + size - 1) AS text",
+        is_needed = "leaving > 0 AND getbit(size_bits, size) = 1"
+        parties = self.stage(
+            counted.where("is_visited").selectExpr(
+                "party",
+                f"ceil((members - leaving) / {_TILE_LINES}) AS tiles",
+                f"filter(array{FINER_SIZES}, size -> {is_needed}) AS finer_sizes",
+            )
         )
-    )
-
-
-def _hits(segments: DataFrame, blocks: DataFrame, tasks: int | None) -> DataFrame:
-    """The substrings that may be a segment of an earlier line, each with its earliest owner.
-
-    Given a number of ``tasks``, blocks travel to their cell's index and are only there taken apart.
-    """
-    if tasks:
-        segments, blocks = (rows.repartition(tasks, "cell") for rows in (segments, blocks))
-    owner = ("earlier_line_no", "earlier_length", "earlier_start")
-    index = summarize(
-        segments,
-        ["cell", "key"],
-        "min(earlier_doc_id) AS earlier_doc_id",
-        "min(earlier_line_no) AS lowest_line_no",
-        *(f"min_by({name}, earlier_doc_id) AS {name}" for name in owner),
-    )
-    probes = (
-        blocks.selectExpr("*", f"explode(sequence(0, length(text) - size, {_PIECE})) AS skipped")
-        .transform(derive, text=f"substr(text, skipped + 1, {_PIECE} + size - 1)")
-        .selectExpr("*", "explode(sequence(0, length(text) - size)) AS step")
-        .selectExpr(
-            *_PLACE,
-            "length",
-            "size",
-            "cell",
-            "offset + skipped + step AS start",
-            "xxhash64(cell, substr(text, step + 1, size)) AS key",
+        hosts, guests = (
+            attach(rows, parties, ["party"], "inner").join(texts.select(*_LINE), PLACE)
+            for rows in (members, visits)
+        )
+        tile = "pmod(xxhash64(doc_id, line_no), tiles)"
+        likeliest = "PARTITION BY doc_id, line_no ORDER BY tiles = 0, shared DESC, party"
+        guests = guests.where("length BETWEEN shortest AND longest").selectExpr(
+            *_LINE,
+            "party",
+            "tiles",
+            "finer_sizes",
+            f"int(row_number() OVER ({likeliest}) > 1) AS delay",
+        )
+        hosts = derive(hosts, tile=f"if(array_contains(finer_sizes, finer), NULL, {tile})")
+        return self.stage(hosts.drop("tiles", "finer_sizes")), self.stage(guests)
+
+    def compare(self, hosts: DataFrame, guests: DataFrame) -> None:
+        """Send each guest to one tile of its likeliest party, and to ever more while unmatched."""
+        seated = hosts.selectExpr(
+            "party AS earlier_party",
+            "tile AS earlier_tile",
+            "struct(doc_id, line_no) AS earlier",
+            "line AS earlier_line",
+            "length AS earlier_length",
         )
-    )
-    met = probes.join(index.hint("shuffle_hash" if tasks else "merge"), ["cell", "key"])
-    is_later = "if(doc_id = earlier_doc_id, line_no > lowest_line_no, doc_id > earlier_doc_id)"
-    return met.where(is_later).drop("cell", "lowest_line_no")
-
-
-def _edit_limit(percent: int) -> str:
-    return f"int(greatest(length, earlier_length) * {percent}L div 100)"
-
-
-def _candidates(hits: DataFrame, percent: int) -> DataFrame:
-    """The pairs with enough segments in reachable places: an edit spoils at most one."""
-    edits, shift = _edit_limit(percent), "(start - earlier_start)"
-    reachable = hits.where(
-        f"abs({shift}) + abs(length - earlier_length - {shift}) <= {edits} AND "
-        "if(doc_id = earlier_doc_id, line_no > earlier_line_no, doc_id > earlier_doc_id)"
-    )
-    pair = [*_PLACE, *_EARLIER_PLACE]
-    counted = summarize(reachable, [*pair, "length", "earlier_length", "size"], "count(*) AS found")
-    return counted.where(f"found >= earlier_length div size - {edits}").select(*pair)
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs that match. Their band can be wider than a word, so it is Spark's that is used."""
-    texts = lines.select(*_PLACE, "line", "length")
-    earlier = texts.toDF(*(f"earlier_{name}" for name in texts.columns))
-    return (
-        pairs.join(texts, _PLACE)
-        .join(earlier, _EARLIER_PLACE)
-        .where(f"levenshtein(line, earlier_line, {_edit_limit(percent)}) >= 0")
-        .selectExpr(
-            *_PLACE, "struct(earlier_doc_id AS doc_id, earlier_line_no AS line_no) AS earlier"
+        edits = f"int(greatest(length, earlier_length) * {self.percent}L div 100)"
+        is_candidate = f"earlier < struct(doc_id, line_no) AND abs(length - earlier_length) <= {edits}"
+        tests = (test("line", "earlier_line", edits) for test in (pieces_allow, within_edits))
+        matches = F.expr(
+            "party = earlier_party AND tile = earlier_tile AND "
+            f"if({is_candidate}, {' AND '.join(tests)}, false)"
         )
-    )
+        how, listed = ("inner", [*PLACE, "earlier"]) if self.all_pairs else ("left_semi", PLACE)
+
+        (last_step,) = hosts.selectExpr("coalesce(max(tile) + 1, -1)").first()
+        first, last = 0, 0
+        while first <= last_step:
+            due = derive(
+                guests,
+                first_tile=f"greatest(0L, {first}L - delay)",
+                last_tile=f"least(tiles - 1, {last}L - delay)",
+            )
+            touring = self.unsettled(due.where("first_tile <= last_tile")).selectExpr(
+                *_LINE, "party", "explode(sequence(first_tile, last_tile)) AS tile"
+            )
+            self.found.append(self.stage(touring.join(seated, matches, how).select(*listed)))
+            first, last = last + 1, _ROUND_GROWTH * (last + 1)
+
+    def unsettled(self, guests: DataFrame) -> DataFrame:
+        """The guests for which a further match would still be news."""
+        if self.all_pairs or not self.found:
+            return guests
+        return guests.join(stack(*self.found), PLACE, "left_anti")

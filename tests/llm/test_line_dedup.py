@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from shelfward.llm import line_dedup
-from shelfward.llm.edit_distance import bigram_parities, parities_allow, within_edits
+from shelfward.llm.edit_distance import bigram_parities, parities_allow, pieces_allow, within_edits
 from shelfward.llm.line_dedup import LineMatch, deduplicate_lines, similar_lines
+from shelfward.llm.queries import LINE_MATCH
 from tests.builders import values
 from tests.llm.corpus import documents, prose
 
@@ -13,11 +15,12 @@ LETTERS = "ab é😀"
 
 
 def distance(a, b):
-    row = list(range(len(b) + 1))
+    """The last cell of the full table, which is filled a row at a time."""
+    letters, places = np.array([ord(y) for y in b]), np.arange(len(b) + 1)
+    row = places
     for x in a:
-        above, row = row, [row[0] + 1]
-        for n, y in enumerate(b):
-            row.append(min(above[n] + (x != y), above[n + 1] + 1, row[-1] + 1))
+        from_above = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != ord(x)), row[1:] + 1))
+        row = np.minimum.accumulate(from_above - places) + places
     return row[-1]
 
 
@@ -57,6 +60,23 @@ def test_the_bit_parallel_test_agrees_with_the_full_table(spark, edits):
         assert passes or not within
 
 
+def test_bands_of_many_words_tell_the_exact_distance(spark):
+    chance, cases = random.Random(0), []
+    for _ in range(60):
+        letters = chance.choice([LETTERS, "ab", "a" * 90 + "b", [chr(0x4E00 + n) for n in range(900)]])
+        line = "".join(chance.choices(letters, k=chance.randint(60, 900)))
+        moved, added = chance.choice([0, 0, 31, 70, 140]), "x" * chance.choice([0, 0, 61, 62, 130])
+        other = mistyped(line[moved:] + added + line[:moved], chance.randint(0, 200), chance)
+        a, b = chance.sample([line, other], 2)
+        cases.append((a, b, int(distance(a, b))))
+    assert sum(exact > 62 for *_, exact in cases) > 20 and max(case[2] for case in cases) > 250
+    rows = spark.createDataFrame(cases, "a string, b string, exact int")
+    rows = rows.selectExpr("*", "explode(array(exact - 1, exact, 1000)) AS edits").where("edits >= 0")
+    tests = within_edits("a", "b", "edits"), pieces_allow("a", "b", "edits")
+    for is_close, within, passes in values(rows, "exact <= edits", *tests):
+        assert within == is_close and (passes or not within)
+
+
 @pytest.mark.parametrize(
     "match", [LineMatch(), LineMatch(max_edits=3, min_length=12), LineMatch(2, 6, max_bucket=3)]
 )
@@ -109,7 +129,8 @@ def test_lines_of_one_template_are_split_into_small_buckets(spark, monkeypatch):
     assert largest[0][0] < 2_000
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("match", [LineMatch(), LINE_MATCH])
+def test_odd_rows(spark, match):
     long = prose(0, 30_000)
     rows = [
         (1, None),
@@ -118,9 +139,11 @@ def test_odd_rows(spark):
         (3, "a\n\n \na\nb"),
         (None, "a\na"),
         (4, "b\nc\n"),
+        (7, "e\na"),
+        (7, "f\nb"),
     ]
     docs = documents(spark, [*rows, (5, long), (6, f"X{long[1:-1]}X\nd")])
-    cleaned = deduplicate_lines(docs)
+    cleaned = deduplicate_lines(docs, match)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_equal", "n_similar"]
     assert values(cleaned, "doc_id", "text", "n_lines", "n_equal", "n_similar", "lines") == [
         (None, "a\na", 2, 0, 0, "extra"),
@@ -130,12 +153,16 @@ def test_odd_rows(spark):
         (4, "c\n", 2, 1, 0, "extra"),
         (5, long, 1, 0, 0, "extra"),
         (6, "d", 2, 0, 1, "extra"),
+        (7, "e", 2, 1, 0, "extra"),
+        (7, "f", 2, 1, 0, "extra"),
     ]
-    assert deduplicate_lines(docs.limit(0)).isEmpty()
+    assert deduplicate_lines(docs.limit(0), match).isEmpty()
 
 
-def test_a_row_that_is_repeated_many_times_is_compared_once(spark, most_rows_stored):
+@pytest.mark.parametrize("match", [LineMatch(), LINE_MATCH])
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark, most_rows_stored, match):
     line = prose(1, 10)
-    cleaned = deduplicate_lines(documents(spark, [(1, line)] * 300 + [(2, f"{line}!")] * 200))
+    docs = documents(spark, [(1, line)] * 300 + [(2, f"{line}!")] * 200)
+    cleaned = deduplicate_lines(docs, match)
     assert values(cleaned, "doc_id", "text") == [(1, line)] * 300 + [(2, "")] * 200
     assert most_rows_stored("line") == 2
