@@ -2,9 +2,11 @@
 
 import io
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 
 import shelfward
 from shelfward.llm.arrays import text_ranges
+from shelfward.session import SHUFFLE_CLEANUP_SETTING
 from shelfward.sources.folders import Folder, new_work_folder, staging
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied = WeakSet()
+_borrowers, _borrowing = Counter(), Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -41,16 +44,24 @@ def ship_package(spark: SparkSession) -> None:
 def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Give a job of many steps a function that stores their results until the block ends.
 
-    Once a result is in the shared folder, the shuffle files behind it are of no more use, so Spark
-    is asked to release them after each step instead of at some later garbage collection.
+    Once a result is in the shared folder, the shuffle files behind it are of no more use. A session
+    from :func:`shelfward.session.session_builder` releases them at once and is left as it is. Any
+    other does so from the start of the first such block to the end of the last.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _borrowing:
+        borrows = spark in _borrowers or spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+        if borrows:
+            _borrowers[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         with staging(spark) as stage:
             yield stage
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _borrowing:
+            if borrows and (others := _borrowers.pop(spark) - 1):
+                _borrowers[spark] = others
+            elif borrows:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def over_texts(
