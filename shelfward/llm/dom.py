@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -81,6 +82,32 @@ class Page:
                 self._start(tag, found[3])
         self._add_text(markup[position:])
 
+        self.parents = [element.parent for element in self.elements]
+        self.own_chars = [0] * len(self.elements)
+        for run in self.runs:
+            self.own_chars[run.element] += len(run.text.strip())
+
+    def totals(self, values: Iterable[float]) -> list:
+        """For each element, the sum of a value over its subtree."""
+        totals, parents = list(values), self.parents
+        for n in range(len(totals) - 1, 0, -1):
+            totals[parents[n]] += totals[n]
+        return totals
+
+    def inherited(self, flags: Iterable[bool]) -> list[bool]:
+        """For each element, whether it or an ancestor is flagged."""
+        flags = list(flags)
+        for n, parent in enumerate(self.parents):
+            flags[n] = flags[n] or flags[parent]
+        return flags
+
+    def path(self, number: int) -> list[int]:
+        """An element and its ancestors, up to the body."""
+        path = [number]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path
+
     def _add_text(self, text: str) -> None:
         if text:
             self.runs.append(Run(self._open[-1], self._block, _decoded(text)))

@@ -5,56 +5,33 @@ gets a density, its characters per tag adjusted for how much of it is links. The
 children's densities add up highest is the core of the article. The lowest density on its path to
 the body is the threshold that further parts of the article must reach.
 
-Density cannot tell a long notice or reader comment from a paragraph. Where the markup itself calls
-an element page furniture, all of it counts as links, which takes its density to nothing.
+Density cannot tell a long notice or reader comment from a paragraph. So where the markup suggests
+that an element is something else (:mod:`shelfward.llm.page_marks`), a share of its text counts as
+links. Marks act in no other way, and those on the core and its ancestors are taken to be mistaken.
 """
 
 import math
-import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfward.llm.dom import HEADINGS, Element, Page, Run
+from shelfward.llm.dom import Page
+from shelfward.llm.page_marks import LIKELY, furniture_marks, layout_hints
 from shelfward.llm.runtime import over_texts
 
-# Tags, ARIA roles, and words in a class or id, by which pages mark what is not their article.
-_FURNITURE_TAGS = set(
-    """nav header footer aside form menu dialog button select template svg canvas object audio
-    video""".split()
-)
-_FURNITURE_ROLES = set(
-    """navigation banner contentinfo complementary search menu menubar dialog alertdialog
-    alert""".split()
-)
-_FURNITURE_WORDS = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer copyright sidebar aside widget related recommended share sharing social
-    cookie cookies consent gdpr notice popup modal newsletter subscribe signup
-    ad ads adsbygoogle advert adverts advertisement advertising banner promo sponsor sponsored
-    comment comments commentlist reply replies disqus""".split()
-)
-# A class such as "has-sidebar" or "tag-social" describes the article instead.
-_DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 # Tags that can hold a whole article, as opposed to a paragraph or a list within one.
 _CONTAINERS = set("body main article section div td center form".split())
 _LISTS = {*_CONTAINERS, "ul", "ol", "dl", "table"} - {"td"}
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Headings that open readers' comments, in English, German, Spanish and French.
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:readers?\W* )?(?:comments?|replies|kommentare?|comentarios?|commentaires?)[\W\d]*",
-    re.IGNORECASE,
-)
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of each page's ``html``, replacing any column of that name.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. A null page, or one without an article, gets an empty
-    text. Each row is read on its own, so repeated rows stay and nothing is shuffled.
+    text. Each row is read on its own, so repeated rows stay and nothing is shuffled. A page of any
+    length or depth is read whole, in time and memory that grow in proportion to it.
     """
 
     def extract(markups: pa.Array) -> pa.Array:
@@ -66,7 +43,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 def main_text(markup: str) -> str:
     """The article of one page."""
     page = Page(markup)
-    in_article = _Densities(page).article()
+    in_article = _article(page)
     blocks: dict[int, list[str]] = {}
     for run in page.runs:
         if in_article[run.element]:
@@ -87,151 +64,91 @@ def composite_density(
 
 
 class _Densities:
-    """The figures of a page's elements, each as a list in the order of the elements."""
-
-    def __init__(self, page: Page):
-        self.elements = elements = page.elements
-        self.parents = [element.parent for element in elements]
-        own = [0] * len(elements)
-        for run in page.runs:
-            own[run.element] += len(run.text.strip())
-        self.chars = self._totals(own)
-        self.headlines = self._totals([element.tag == "h1" for element in elements])
-        self.furniture = self._inherited(self._find_furniture(page.runs))
-
-        links = [e.tag == "a" and "href" in e.attributes for e in elements]
-        noise = self._inherited([a or b for a, b in zip(links, self.furniture)])
-        self.link_chars = self._totals([count * noisy for count, noisy in zip(own, noise)])
-        tags, link_tags = self._totals([1] * len(elements)), self._totals(noise)
+    """The figures of a page's elements, each as a list in the order of the elements.
+
+    ``doubts`` is the share of each subtree's text that counts as links. Nested doubts add up.
+    """
+
+    def __init__(self, page: Page, doubts: Sequence[float]):
+        noise = [0.0]
+        for element, doubt in zip(page.elements[1:], doubts[1:]):
+            is_link = element.tag == "a" and "href" in element.attributes
+            noise.append(1.0 if is_link else 1 - (1 - doubt) * (1 - noise[element.parent]))
+        own_links = [chars * share for chars, share in zip(page.own_chars, noise)]
+        self.chars, self.link_chars = page.totals(page.own_chars), page.totals(own_links)
+        tags, link_tags = page.totals([1] * len(noise)), page.totals(noise)
         share = self.link_chars[0] / (self.chars[0] or 1)
         self.density = [
             composite_density(chars, tags[n] - 1, linked, link_tags[n] - noise[n], share)
             for n, (chars, linked) in enumerate(zip(self.chars, self.link_chars))
         ]
         # Text that stands directly in an element counts as one more child of it.
-        self.sums = [composite_density(n, 1, n * noisy, 0, share) for n, noisy in zip(own, noise)]
-        self.nested_sums = [0.0] * len(elements)
-        for n, element in enumerate(elements[1:], start=1):
+        self.sums = [
+            composite_density(chars, 1, linked, 0, share) if chars else 0.0
+            for chars, linked in zip(page.own_chars, own_links)
+        ]
+        self.nested_sums = [0.0] * len(noise)
+        for n, element in enumerate(page.elements[1:], start=1):
             self.sums[element.parent] += self.density[n]
             self.nested_sums[element.parent] += self.density[n] * (element.tag in _CONTAINERS)
 
-    def article(self) -> list[bool]:
-        """For each element, whether the text that stands directly in it is main text."""
-        elements, parents = self.elements, self.parents
-        richest = list(range(len(elements)))
-        for n in range(len(elements) - 1, 0, -1):
-            if self.sums[richest[n]] >= self.sums[richest[parents[n]]] and not self.furniture[n]:
-                richest[parents[n]] = richest[n]
-        scope = self._declared_scope()
-        core = self._whole(richest[scope])
-        threshold = min(self.density[n] for n in self._path(core))
-
-        parts, dense, tried = {core}, {scope}, {richest[scope]}
-        for n in range(scope + 1, len(elements)):
-            if parents[n] in dense and n != core and self.density[n] >= threshold:
-                dense.add(n)
-                if richest[n] not in tried and self._continues(richest[n], core):
-                    parts.add(richest[n])
-                tried.add(richest[n])
-        if not any(self.headlines[n] for n in parts):
-            titles = [n for n in range(core) if elements[n].tag == "h1" and self.density[n]]
-            parts.update(titles[-1:])
-
-        kept = [False] * len(elements)
-        for n, element in enumerate(elements):
-            is_link_list = element.tag in _LISTS and 4 * self.link_chars[n] > 3 * self.chars[n]
-            sparse = is_link_list and self.density[n] <= threshold
-            kept[n] = not self.furniture[n] and (n in parts or kept[parents[n]] and not sparse)
-        return kept
+        # The element with the highest sum in each subtree. Of equal ones, the innermost and first.
+        self.richest = richest = list(range(len(noise)))
+        for n in range(len(noise) - 1, 0, -1):
+            if self.sums[richest[n]] >= self.sums[richest[page.parents[n]]]:
+                richest[page.parents[n]] = richest[n]
 
-    def _declared_scope(self) -> int:
-        """Where to look: an article with a headline and more, else the main part, else the body."""
-        plain = [chars - linked for chars, linked in zip(self.chars, self.link_chars)]
-        in_title = self._totals([p * (e.tag == "h1") for p, e in zip(plain, self.elements)])
-        declared = [
-            (e.tag == "article", plain[n], -n)
-            for n, e in enumerate(self.elements)
-            if plain[n] > in_title[n] and (_is_main(e) or e.tag == "article" and self.headlines[n])
-        ]
-        return -max(declared)[2] if declared else 0
-
-    def _whole(self, number: int) -> int:
-        """The article, or else the container, of which an element is a piece."""
-        path = self._path(number)
-        articles = [n for n in path if self.elements[n].tag == "article"]
-        return (articles or [n for n in path if self.elements[n].tag in _CONTAINERS])[0]
-
-    def _continues(self, number: int, core: int) -> bool:
-        """Whether a dense subtree is more of the article.
-
-        It is if it is marked up like the core, or lies beside it, is nearly as rich, and is running
-        text rather than a series of posts.
-        """
-        element, model = self.elements[number], self.elements[core]
-        name = element.attributes.get("class")
-        is_twin = element.tag == model.tag and name == model.attributes.get("class")
+
+def _article(page: Page) -> list[bool]:
+    """For each element, whether the text that stands directly in it is main text."""
+    marks, hints, kept = furniture_marks(page), layout_hints(page), [False] * len(page.elements)
+    weighed = _Densities(page, [1 - (1 - mark) * (1 - hint) for mark, hint in zip(marks, hints)])
+    if weighed.chars[0] == weighed.link_chars[0]:
+        return kept
+    path = page.path(weighed.richest[0] if max(weighed.sums) else 0)
+    for n in path:
+        marks[n] = hints[n] = 0.0
+
+    # Now that the article is found, every other mark is taken at its word.
+    figures, core = _Densities(page, [float(mark > 0) for mark in marks]), _whole(page, path)
+    threshold = min(figures.density[n] for n in page.path(core))
+    parts = _parts(page, figures, core, threshold, page.inherited(h >= LIKELY for h in hints))
+    for n, element in enumerate(page.elements):
+        is_link_list = element.tag in _LISTS and 4 * figures.link_chars[n] > 3 * figures.chars[n]
+        is_sparse = (marks[n] > 0 or is_link_list) and figures.density[n] <= threshold
+        kept[n] = n in parts or kept[element.parent] and not is_sparse
+    return kept
+
+
+def _whole(page: Page, path: list[int]) -> int:
+    """The article, or else the container, of which the first element of a path is a piece."""
+    articles = [n for n in path if page.elements[n].tag == "article"]
+    return (articles or [n for n in path if page.elements[n].tag in _CONTAINERS])[0]
+
+
+def _parts(
+    page: Page, figures: _Densities, core: int, threshold: float, is_doubted: list[bool]
+) -> set[int]:
+    """The core, the richest elements of dense subtrees that continue it, and its headline."""
+    elements, model = page.elements, page.elements[core]
+
+    def continues(n: int) -> bool:
+        """It is marked up like the core, or lies beside it, is nearly as rich, and is plain text."""
+        name = elements[n].attributes.get("class")
+        is_twin = elements[n].tag == model.tag and name == model.attributes.get("class")
         if is_twin and name:
             return True
-        is_rich = 2 * self.sums[number] >= self.sums[core] or is_twin and element.tag == "section"
-        is_text = 2 * self.nested_sums[number] < self.sums[number]
-        return element.parent == model.parent and is_rich and is_text
-
-    def _find_furniture(self, runs: list[Run]) -> list[bool]:
-        """Marked elements, except wrappers around the article and the article's own header."""
-        elements = self.elements
-        marked = list(map(_looks_like_furniture, elements))
-        for n, _, text in runs:
-            opens_parent = elements[n].tag in HEADINGS and self.parents[n] == n - 1 > 0
-            if opens_parent and _COMMENTS_HEADING.fullmatch(text):
-                marked[n - 1] = True
-        mains = self._totals([_is_main(element) for element in elements])
-        in_article = self._inherited([e.tag == "article" or _is_main(e) for e in elements])
-        return [
-            is_marked
-            and not mains[n]
-            and not (self.headlines[n] and (in_article[n] or self._wraps_page(n)))
-            for n, is_marked in enumerate(marked)
-        ]
-
-    def _wraps_page(self, number: int) -> bool:
-        return self.elements[number].tag != "header" and 2 * self.chars[number] > self.chars[0]
-
-    def _path(self, number: int) -> list[int]:
-        path = [number]
-        while path[-1]:
-            path.append(self.parents[path[-1]])
-        return path
-
-    def _totals(self, values: list) -> list[int]:
-        """For each element, the sum over its subtree."""
-        totals = list(values)
-        for n in range(len(totals) - 1, 0, -1):
-            totals[self.parents[n]] += totals[n]
-        return totals
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        """For each element, whether it or an ancestor is flagged."""
-        for n, parent in enumerate(self.parents):
-            flags[n] = flags[n] or flags[parent]
-        return flags
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _looks_like_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or not attributes:
-        return element.tag in _FURNITURE_TAGS
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
-        # The ids of headings and the classes of highlighted code are words of the text itself.
-        or (element.is_block and element.tag not in HEADINGS)
-        and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
-    )
+        is_rich = 2 * figures.sums[n] >= figures.sums[core] or is_twin and model.tag == "section"
+        is_text = 2 * figures.nested_sums[n] < figures.sums[n] and not is_doubted[n]
+        return elements[n].parent == model.parent and is_rich and is_text
+
+    parts, dense = {core}, {0} - {core}
+    for n in range(1, len(elements)):
+        if elements[n].parent in dense and n != core and figures.density[n] >= threshold:
+            dense.add(n)
+            if continues(figures.richest[n]):
+                parts.add(figures.richest[n])
+    headlines = page.totals(element.tag == "h1" for element in elements)
+    if not any(headlines[n] for n in parts):
+        parts.update([n for n in range(core) if elements[n].tag == "h1" and figures.density[n]][-1:])
+    return parts

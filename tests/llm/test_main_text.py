@@ -1,6 +1,8 @@
 """Main text extraction. The pages are made up for the tests, faults included."""
 
 import math
+import random
+from dataclasses import dataclass, field
 
 import pytest
 from hypothesis import given
@@ -66,6 +68,50 @@ PAGES = {
         <table><tr><td>left<td>right</table>after</div>""",
         ["A &amp; B", "x yz 😀 <p> 1 < 2", ONE, "first", "second", "left", "right", "after"],
     ),
+    "a furniture word in the article's own class": (
+        f"""{MENU}<article class="post comments-open"><h2>Title</h2>{paragraphs(ONE, TWO)}</article>
+        <div class="comments">{REMARKS}</div><p>All rights reserved.</p>""",
+        ["Title", ONE, TWO],
+    ),
+    "a furniture word on a wrapper": (
+        f"""{MENU}<div class="content-sidebar-wrap"><div><h2>Title</h2>{paragraphs(ONE, TWO)}</div>
+        <div class="sidebar"><h3>About</h3>{paragraphs(THREE, FOUR, THREE)}</div></div>""",
+        ["Title", ONE, TWO],
+    ),
+    "a form around the whole page": (
+        f"""<form>{MENU}<div><h2>Title</h2>{paragraphs(ONE, TWO)}</div>
+        <div id="footer">{THREE}</div></form>""",
+        ["Title", ONE, TWO],
+    ),
+    "sections named like furniture": (
+        f"""{MENU}<article><header><h2>Title</h2></header><p>{ONE}</p>
+        <section id="social-policy"><p>{TWO}</p></section><div id="related-work">{THREE}</div>
+        <section class="market-share"><h3>Shares</h3><p>{FOUR}</p></section>
+        <div class="social-share">Tell your friends</div></article>""",
+        ["Title", ONE, TWO, THREE, "Shares", FOUR],
+    ),
+    "a table's header row": (
+        f"""<article><h1>Title</h1><p>{ONE}</p>
+        <table><tr class="header"><th>Year<th>Units<tr><td>2026<td>7</table></article>""",
+        ["Title", ONE, "Year", "Units", "2026", "7"],
+    ),
+    "a short article above long unmarked comments": (
+        f"{MENU}<div><h2>Title</h2><p>{prose(5, 12)}</p></div><div>{REMARKS}</div>",
+        ["Title", prose(5, 12)],
+    ),
+    "unmarked comments without names": (
+        f"{MENU}<div><h1>Title</h1><p>{ONE}</p></div><div>{f'<div><p>{TWO}</p></div>' * 5}</div>",
+        ["Title", ONE],
+    ),
+    "an advert within a paragraph, and highlighted code": (
+        f"""<div><p>{ONE} <span class="advert">Buy now</span> {TWO}</p>
+        <pre><span class="comment"># a remark</span></pre></div>""",
+        [f"{ONE} {TWO}", "# a remark"],
+    ),
+    "steps that look like a thread": (
+        f"{MENU}<div><h1>Title</h1><p>{ONE}</p>{f'<div><b>Step</b><p>{TWO}</p></div>' * 3}</div>",
+        ["Title", ONE, *["Step", TWO] * 3],
+    ),
     "plain text": ("  just   words ", ["just words"]),
     "no article": (f'<div>{MENU}</div><div class="ad">{ONE}</div><article></article>', []),
     "an unclosed script": (f"<p>{ONE}</p><script>{TWO}", [ONE]),
@@ -84,6 +130,82 @@ def test_density_follows_the_formula():
     assert composite_density(200, 4, 200, 4, 0.1) == 0
 
 
+@dataclass(eq=False)
+class Node:
+    """An element of a random page, with the method's figures stated recursively."""
+
+    tag: str
+    parent: "Node | None"
+    text: str = ""
+    children: list["Node"] = field(default_factory=list)
+
+    def nodes(self):
+        return [self, *(node for child in self.children for node in child.nodes())]
+
+    def path(self):
+        return [self, *(self.parent.path() if self.parent else [])]
+
+    def markup(self):
+        inner = self.text + "".join(child.markup() for child in self.children)
+        return f'<{self.tag} href="/" class="c{id(self)}"> {inner} </{self.tag}>'
+
+    def chars(self, tag=None):
+        return sum(len(node.text) for node in self.nodes() if tag in (None, node.tag))
+
+    def density(self):
+        body, inner = self.path()[-1], self.nodes()[1:]
+        links, share = sum(node.tag == "a" for node in inner), body.chars("a") / body.chars()
+        return composite_density(self.chars(), len(inner), self.chars("a"), links, share)
+
+    def density_sum(self):
+        return sum(child.density() for child in self.children) or self.density()
+
+    def richest(self):
+        return max([*(child.richest() for child in self.children), self], key=Node.density_sum)
+
+
+def random_tree(chance, parent=None, depth=4):
+    if parent and (not depth or chance.random() < 0.5):
+        tag, most_words = chance.choice([("p", 40), ("a", 12)])
+        return Node(tag, parent, prose(chance.getrandbits(32), chance.randint(1, most_words)))
+    node = Node("div" if parent else "body", parent)
+    node.children = [random_tree(chance, node, depth - 1) for _ in range(chance.randint(1, 4))]
+    return node
+
+
+def plain_main_text(body):
+    core = next(node for node in body.richest().path() if node.children)
+    threshold = min(node.density() for node in core.path())
+
+    def continuations(node):
+        for child in node.children * (node is not core):
+            if child is not core and child.density() >= threshold:
+                best = child.richest()
+                nested = sum(part.density() for part in best.children if part.children)
+                is_rich = 2 * best.density_sum() >= core.density_sum()
+                if best.parent is core.parent and is_rich and 2 * nested < best.density_sum():
+                    yield best
+                yield from continuations(child)
+
+    def texts(node, is_inside):
+        is_link_list = node.children and 4 * node.chars("a") > 3 * node.chars()
+        is_kept = node in parts or is_inside and not (is_link_list and node.density() <= threshold)
+        return [node.text] * is_kept + [t for child in node.children for t in texts(child, is_kept)]
+
+    parts = [core, *continuations(body)] if threshold else []
+    return " ".join(texts(body, False))
+
+
+def test_a_plain_recursive_version_agrees_on_random_trees():
+    partial = 0
+    for seed in range(200):
+        body = random_tree(random.Random(seed))
+        words = plain_main_text(body).split()
+        assert main_text(body.markup()).split() == words
+        partial += 0 < len(words) < sum(len(node.text.split()) for node in body.nodes())
+    assert partial > 50
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + ONE + "</b>" * 20_000) == ONE
     assert main_text(paragraphs(*[ONE] * 20_000)) == "\n\n".join([ONE] * 20_000)
