@@ -10,6 +10,8 @@ that look alike, and links within them are confirmed on the full sets in two ste
 
 The cells of a group overlap, so tiles are cut from all documents of an anchor at once. Where these
 are so many that it is cheaper, as when they only share a long passage, they are cut cell by cell.
+Where either way takes many tiles, as for a template just under the threshold, the documents are first
+told apart by :mod:`shelfward.llm.rare_shingles`, and those that can be need no tiles to meet.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from shelfward.llm.arrays import binary_rows, in_slices, unite
 from shelfward.llm.chosen_path import candidate_cells
+from shelfward.llm.rare_shingles import distinctive_documents
 from shelfward.llm.runtime import Stage, over_texts, workspace
 from shelfward.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from shelfward.operators.graph import components
@@ -31,6 +34,8 @@ from shelfward.sources.folders import stored
 
 # What a document weighs in a tile besides its text, which limits a tile's number of documents.
 _ROW_BYTES = 4096
+# Sending a text to more tiles than this costs more than counting its shingles.
+_MAX_UNFILTERED_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached by confirmed links, and that document is
     the one ``kept``. A null text or one without words has no shingles and no links. Rows that
     share an id are one document, linked wherever one of its texts is. A row without an id takes no
-    part: its component is null and it is kept.
+    part: its component is null and it is kept. Texts of any length are compared on their full sets.
     """
     with workspace(docs.sparkSession) as stage:
         sketches = stage(_sketches(docs, similarity))
@@ -133,9 +138,14 @@ def _confirmed_links(
     texts = stage(texts.join(anchors.hint("shuffle_hash"), "doc_id").distinct())
 
     anchored = stage(_compare_with_anchors(texts, similarity))
-    parties = derive(anchored, party="xxhash64(anchor, is_linked)")
-    tiles = stage(_dealt(parties, similarity.tile_bytes))
-    tile_pairs = _open_tile_pairs(derive(tiles.where("NOT is_sprawling"), cell="explode(cells)"))
+    parties = derive(anchored, party="xxhash64(anchor, is_linked)", is_distinctive="false")
+    tiles, pairs = stage(_dealt(parties, similarity.tile_bytes)), []
+    crowds = tiles.where(f"NOT is_linked AND least(tiles, tiles_by_cell) > {_MAX_UNFILTERED_TILES}")
+    if not crowds.isEmpty():
+        parties, *pairs = _told_apart(parties, crowds, texts, similarity, stage)
+        tiles = stage(_dealt(parties, similarity.tile_bytes))
+    in_cells = derive(tiles.where("NOT is_sprawling"), cell="explode(cells)")
+    tile_pairs = stack(_open_tile_pairs(in_cells), *pairs)
     if not tiles.where("is_sprawling").isEmpty():
         by_cell = stage(_dealt(_parties_by_cell(members, tiles), similarity.tile_bytes))
         tile_pairs = stack(tile_pairs, _open_tile_pairs(by_cell))
@@ -171,14 +181,38 @@ def _compare_with_anchors(texts: DataFrame, similarity: Similarity) -> DataFrame
     return pairs.mapInArrow(compare, compared.schema)
 
 
+def _told_apart(
+    parties: DataFrame, crowds: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The parties with the crowds' distinctive documents split off, and a tile per likely pair."""
+    crowded = attach(texts, crowds.select("anchor").distinct(), ["anchor"], "left_semi")
+    shared_ids = summarize(parties, ["doc_id"], "count(*) AS texts").where("texts > 1")
+    distinctive, pairs = distinctive_documents(
+        crowded.join(shared_ids, "doc_id", "left_anti"),
+        similarity.shingle_words,
+        similarity.threshold,
+        stage,
+    )
+    marked = parties.join(derive(distinctive, is_listed="true"), "doc_id", "left")
+    return (
+        derive(marked, party="xxhash64(party, is_listed)", is_distinctive="is_listed IS NOT NULL"),
+        derive(pairs, tile="xxhash64(doc_id, other)").selectExpr(
+            "explode(array(doc_id, other)) AS doc_id",
+            "tile AS first_tile",
+            "tile AS second_tile",
+            "true AS is_first",
+        ),
+    )
+
+
 def _dealt(parties: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal the documents of each ``party`` into its ``tiles``.
 
-    A party that ``is_linked`` needs no comparisons within itself. Another ``is_sprawling`` if its
-    documents would go to fewer tiles when compared cell by cell.
+    A party that ``is_linked`` or ``is_distinctive`` needs no comparisons within itself. Another
+    ``is_sprawling`` if its documents would go to fewer tiles when compared cell by cell.
     """
     tiles = f"ceil(sum(bytes + {_ROW_BYTES}) / {tile_bytes})"
-    sprawls = f"NOT bool_or(is_linked) AND {tiles} > avg(tiles_by_cell)"
+    sprawls = f"NOT bool_or(is_linked OR is_distinctive) AND {tiles} > avg(tiles_by_cell)"
     sizes = summarize(parties, ["party"], f"{tiles} AS tiles", f"{sprawls} AS is_sprawling")
     tile = "xxhash64(party, pmod(xxhash64(doc_id), tiles))"
     return derive(attach(parties, sizes, ["party"]), tile=tile)
@@ -195,15 +229,17 @@ def _parties_by_cell(members: DataFrame, tiles: DataFrame) -> DataFrame:
         "tiles_by_cell",
         "xxhash64(cell, is_sprawling) AS party",
         "NOT is_sprawling AS is_linked",
+        "false AS is_distinctive",
     )
 
 
 def _open_tile_pairs(placed: DataFrame) -> DataFrame:
     """Send each document to the tiles of every party in its cells to which it has no link yet."""
-    others = placed.selectExpr("cell", "party AS other_party", "tiles AS other_tiles").distinct()
+    described = (f"{name} AS other_{name}" for name in ("party", "tiles", "is_distinctive"))
     return (
-        attach(placed, others, ["cell"], "inner")
+        attach(placed, placed.selectExpr("cell", *described).distinct(), ["cell"], "inner")
         .where("party != other_party OR NOT is_linked")
+        .where("NOT (is_distinctive AND other_is_distinctive)")
         .select("doc_id", "tile", "other_party", "other_tiles")
         .distinct()
         .selectExpr("*", "explode(sequence(0L, other_tiles - 1)) AS number")

@@ -76,15 +76,33 @@ def test_groups_equal_those_of_brute_force(spark, sizes):
     assert values(groups) == by_brute_force(texts, 3, 85)
 
 
-def test_a_crowd_that_only_shares_a_passage_is_not_compared_all_with_all(spark, monkeypatch):
-    shipped, open_tile_pairs = [], near_duplicates._open_tile_pairs
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each step sends to tile pairs."""
+    counts, open_tile_pairs = [], near_duplicates._open_tile_pairs
 
     def counted(placed):
         tile_pairs = open_tile_pairs(placed)
-        shipped.append(tile_pairs.count())
+        counts.append(tile_pairs.count())
         return tile_pairs
 
     monkeypatch.setattr(near_duplicates, "_open_tile_pairs", counted)
+    return counts
+
+
+@pytest.mark.parametrize("size", [300, 600])
+def test_a_template_just_under_the_threshold_is_told_apart_by_rare_shingles(spark, shipped, size):
+    texts = [f"{prose(0, 88)} {prose(seed, 12)}" for seed in range(1, size + 1)]
+    texts += [f"{text} end" for text in texts[:20]]
+    texts += [f"{text[: -7 * n]} {prose(9000 + n, n)}" for n, text in enumerate(texts[30:41], 1)]
+    # A tile holds about 16 documents, so all with all would send each to 20 or 40 tiles.
+    similarity = Similarity(3, 0.85, leaf_size=32, tile_bytes=77_000)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+    assert values(groups) == by_brute_force(texts, 3, 85)
+    assert sum(shipped) < 3 * len(texts)
+
+
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_all_with_all(spark, shipped):
     texts = [f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 2001)]
     texts += [f"{text} end" for text in texts[:30]]
     # A tile holds about 16 documents, so all with all would send each to 125 tiles.
@@ -120,6 +138,7 @@ def test_pairs_exactly_at_the_threshold_are_found_and_those_just_below_are_not(s
 def test_odd_rows(spark):
     long = prose(0, 60_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "A b"), (4, "A b"), (-5, "a\tB"), (6, "b a")]
+    rows += [(9, "c d"), (9, "e f"), (10, "e f")]
     docs = documents(spark, [*rows, (None, "a b"), (7, long), (8, long + " end")])
     assert values(near_duplicate_groups(docs)) == [
         (None, 1, None, True),
@@ -129,6 +148,8 @@ def test_odd_rows(spark):
         (6, 1, 6, True),
         (7, 59_996, 7, True),
         (8, 59_997, 7, False),
+        *[(9, 1, 9, True)] * 2,
+        (10, 1, 9, False),
     ]
     remaining = drop_near_duplicates(docs.limit(0))
     assert remaining.isEmpty() and remaining.columns == docs.columns
