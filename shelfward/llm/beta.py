@@ -1,18 +1,31 @@
 """Quantiles of the beta distribution, for many pairs of parameters at once."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 
 _HALVINGS = 30
-# Beyond this the distribution is a needle. Treating it as no sharper bounds the work.
-_MAX_SHARPNESS = 1e5
+# With both parameters above this, the expansion is about as precise as the bisection.
+_NEARLY_NORMAL = 1e5
 
 
 def beta_quantile(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
-    """The point below which each Beta(a, b) has the given share of its mass, found by bisection."""
-    blunting = np.minimum(1.0, _MAX_SHARPNESS / np.minimum(a, b))
-    a, b = a * blunting, b * blunting
+    """The point below which each Beta(a, b) has the given share of its mass, to eight decimals."""
+    is_sharp, points = np.minimum(a, b) > _NEARLY_NORMAL, np.empty(len(a))
+    points[is_sharp] = _by_expansion(a[is_sharp], b[is_sharp], share)
+    points[~is_sharp] = _by_bisection(a[~is_sharp], b[~is_sharp], share)
+    return points
+
+
+def _by_expansion(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
+    """The normal quantile, corrected for skew as by Cornish and Fisher."""
+    total, z = a + b, NormalDist().inv_cdf(share)
+    spread = np.sqrt(a * b / (total + 1)) / total
+    return a / total + z * spread + (z * z - 1) * (b - a) / (3 * total * (total + 2))
+
+
+def _by_bisection(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
     log_scale = log_gamma(a + b) - log_gamma(a) - log_gamma(b)
     point = np.zeros(len(a))

@@ -35,7 +35,7 @@ def with_contamination(
     - ``item_ids``: the distinct ids of the items with a window that occurs, as sorted strings.
 
     A null text has no words. An item without an id hits words but is not listed. Repeated rows get
-    equal results.
+    equal results. Documents and items of any length are searched whole.
 
     Documents are searched where they lie, with an index that is sent to all executors. If the
     benchmark exceeds ``max_index_bytes``, it is indexed in parts of that size, the corpus is read

@@ -84,7 +84,8 @@ def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFram
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Each sequence is filled from offset 0 without gaps. The result does not depend on how the input
-    is partitioned, and repeated rows each get a place of their own.
+    is partitioned, and repeated rows each get a place of their own. Columns that are already named
+    ``sequence_id`` or ``offset`` are replaced.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")

@@ -78,7 +78,8 @@ def find_secrets(
 
     Base kinds are listed whatever their status, and other kinds only when live. ``owner`` and
     ``repository`` name columns; null is one unknown owner or repository. A null text has no
-    secrets. Repeated rows get equal results and do not raise the counts.
+    secrets. Repeated rows get equal results and do not raise the counts. A text of any length is
+    scanned whole, and all of its secrets are listed.
     """
     scanned = stored(_scanned(docs, owner, repository, kinds), "secret-candidates")
     listed = scanned.selectExpr("row_key", "owner", "repository", "inline(candidates)")

@@ -33,7 +33,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_
     """Tokenize every text, end it with ``end_id``, and write the corpus to a new folder.
 
     A null text is empty and gets just the end id. Rows without an id come first. Rows that share an
-    id are all written, in an order that depends only on their texts.
+    id are all written, in an order that depends only on their texts. A text of any length is
+    written whole, as one row.
     """
     spark, size = docs.sparkSession, max(vocabulary.size, end_id + 1)
     width = np.min_scalar_type(size - 1)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,6 @@ from shelfward.llm.runtime import over_texts, ship_package, workspace
 from shelfward.operators.relational import summarize
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MAX_TERM_LENGTH = 40
 # A new term must be in this many toxic examples, and be this many times as common among them.
 _MIN_TOXIC_EXAMPLES, _MIN_LIFT = 2, 4
 # What it costs to move a weight, and the bias, away from the starting lexicon.
@@ -48,13 +48,16 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_examples: int = 50_000,
-    max_new_terms: int = 2_000,
+    max_new_terms: int | None = 2_000,
+    max_term_length: int | None = 40,
 ) -> Lexicon:
     """Extend and reweigh a lexicon to predict ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
     The examples are at most ``max_examples`` labelled documents, chosen by a hash of their ids.
     Words and word stems that are far more common in the toxic ones are proposed as terms, and
-    logistic regression with non-negative weights keeps those that are needed.
+    logistic regression with non-negative weights keeps those that are needed. The most telling
+    ``max_new_terms`` are proposed, and a word longer than ``max_term_length`` only by its stems.
+    None lifts either limit.
 
     Null labels are ignored, and a document with labels that disagree is toxic. Copies and most near
     copies of a text are one example, so that its chance words do not pass for insults. Without
@@ -73,7 +76,7 @@ def fit_lexicon(
         classes = dict(summarize(examples, ["toxic"], "count(*)").collect())
         if len(classes) < 2:
             return start
-        proposed = _telling_terms(examples, classes[True], classes[False], max_new_terms)
+        proposed = _telling_terms(examples, classes, max_new_terms, max_term_length)
         trial = replace(start, weights=dict.fromkeys(proposed, 0.0) | dict(start.weights))
         matched = examples.select("toxic", _judged(examples, trial).alias("judged"))
         features = matched.select("toxic", "judged.terms", "judged.rates")
@@ -103,21 +106,26 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
+def _telling_terms(
+    examples: DataFrame, classes: dict[bool, int], limit: int | None, max_length: int | None
+) -> list[str]:
     """The words and stems that speak most for the toxic class, given the size of each class."""
     ship_package(examples.sparkSession)
+    toxic, clean, count = classes[True], classes[False], partial(_count_terms, max_length=max_length)
     counts = summarize(
-        examples.mapInArrow(_count_terms, "term string, in_toxic long, in_clean long"),
+        examples.mapInArrow(count, "term string, in_toxic long, in_clean long"),
         ["term"],
         "sum(in_toxic) AS in_toxic",
         f"(sum(in_toxic) / {toxic}) / ((sum(in_clean) + 0.1D) / {clean}) AS lift",
     )
     telling = counts.where(f"in_toxic >= {_MIN_TOXIC_EXAMPLES} AND lift >= {_MIN_LIFT}")
-    best = telling.orderBy(F.expr("-in_toxic * ln(lift)"), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    best = telling.orderBy(F.expr("-in_toxic * ln(lift)"), "term")
+    return [row.term for row in (best if limit is None else best.limit(limit)).collect()]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    batches: Iterator[pa.RecordBatch], max_length: int | None
+) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of a batch each word and each stem occurs."""
     for batch in in_slices(batches, "text"):
         texts = [set(folded_words(text)) for text in batch["text"].to_pylist()]
@@ -125,7 +133,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         lengths = pc.utf8_length(words.dictionary).to_numpy()
-        variants = [(words.dictionary, lengths <= _MAX_TERM_LENGTH)]
+        variants = [(words.dictionary, lengths <= (np.inf if max_length is None else max_length))]
         for size in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(words.dictionary, 0, size)
             variants.append((pc.binary_join_element_wise(stems, "*", ""), lengths >= size))

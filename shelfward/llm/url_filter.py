@@ -32,8 +32,8 @@ COMPOUND_SUFFIXES = tuple(
 )
 
 _LEVELS = ("suffix", "domain", "site")
-# A prior is worth at least and at most this many pages, and the default where data cannot tell.
-_MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 2.0, 10.0, 200.0
+# How many pages a prior is worth at least and at most, and where the data cannot tell.
+PRIOR_PAGES, _DEFAULT_STRENGTH = (2.0, 200.0), 10.0
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,7 @@ def judge_urls(
     max_bad_rate: float = 0.3,
     confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    prior_pages: tuple[float, float] = PRIOR_PAGES,
 ) -> DataFrame:
     """Every row of ``pages`` with a ``verdict`` on its ``url``, ``allow`` or ``block``.
 
@@ -72,11 +73,12 @@ def judge_urls(
     - ``verdict``: the rule's. Without one, ``block`` if ``bad_rate_low`` is above ``max_bad_rate``.
     - ``bad_rate`` and ``bad_rate_low``: as in :func:`host_reputations`.
 
-    Repeated rows get the same verdict. Each host is rated once, and pages move only to meet it.
+    Repeated rows get the same verdict, and a url of any length is read whole. Each host is rated
+    once, and pages move only to meet it.
     """
     located = _located(pages.selectExpr("struct(*) AS original", "url"))
-    rated = attach(located, host_reputations(pages, outcomes, confidence, suffixes), ["host"])
-    rated = derive(rated, fit=_fitting_rule(rules))
+    hosts = host_reputations(pages, outcomes, confidence, suffixes, prior_pages)
+    rated = derive(attach(located, hosts, ["host"]), fit=_fitting_rule(rules))
     by_reputation = f"if(bad_rate_low > {float(max_bad_rate)}D, 'block', 'allow')"
     results = {
         "host": "host",
@@ -94,18 +96,22 @@ def host_reputations(
     outcomes: DataFrame,
     confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    prior_pages: tuple[float, float] = PRIOR_PAGES,
 ) -> DataFrame:
     """One row for each ``host`` in the ``url`` of the pages, rated by the labelled outcomes.
 
     ``bad_rate`` is its posterior mean, and ``bad_rate_low`` the rate that it exceeds with the given
     confidence. A host without outcomes is judged by its domain, its suffix or the corpus.
+
+    The estimated worth of each level's prior is kept within ``prior_pages``, since few outcomes can
+    put it at nothing or at infinity. A wide range such as ``(1e-6, 1e12)`` leaves it as estimated.
     """
-    if not 0 < confidence < 1:
-        raise ValueError("The confidence must be between 0 and 1")
+    if not (0 < confidence < 1 and 0 < prior_pages[0] <= prior_pages[1] < np.inf):
+        raise ValueError("The confidence must be between 0 and 1, and priors positive and finite")
     ship_package(pages.sparkSession)
     hosts = _with_levels(_located(pages.select("url")).select("host").distinct(), suffixes)
     labelled = _with_levels(_located(outcomes.select("url", "bad")), suffixes)
-    return _with_posterior(hosts, labelled).select(
+    return _with_posterior(hosts, labelled, prior_pages).select(
         "host",
         F.expr("alpha / (alpha + beta) AS bad_rate"),
         _lower_bound(confidence).alias("bad_rate_low"),
@@ -146,7 +152,9 @@ def _fitting_rule(rules: Sequence[Rule]) -> str:
     return f"CASE{cases} END" if cases else "CAST(NULL AS struct<rule string, verdict string>)"
 
 
-def _with_posterior(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _with_posterior(
+    rows: DataFrame, outcomes: DataFrame, prior_pages: tuple[float, float]
+) -> DataFrame:
     """Add ``alpha`` and ``beta``, the posterior of each row's site."""
     labelled = outcomes.where("site != '' AND bad IS NOT NULL")
     sites = summarize(labelled, _LEVELS, "count(*) AS pages", "count_if(boolean(bad)) AS bad")
@@ -157,7 +165,7 @@ def _with_posterior(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     rows = derive(rows, alpha="0.5D", beta="0.5D", pages=f"{pages}L", bad=f"{bad}L")
     for depth, level in enumerate(_LEVELS):
         members = summarize(sites, _LEVELS[: depth + 1], "sum(pages) AS pages", "sum(bad) AS bad")
-        strength = _prior_strength(members, _LEVELS[:depth])
+        strength = float(np.clip(_prior_strength(members, _LEVELS[:depth]), *prior_pages))
         own = members.selectExpr(level, "pages AS own_pages", "bad AS own_bad")
         rows = attach(rows, own, [level]).fillna(0, ["own_pages", "own_bad"])
         # A member's prior comes from its siblings alone, so that no page is counted twice.
@@ -198,7 +206,7 @@ def _prior_strength(members: DataFrame, parent: Sequence[str]) -> float:
         return _DEFAULT_STRENGTH
     noise = totals.within / totals.within_freedom
     signal = (totals.between - totals.between_freedom * noise) / totals.spread
-    return min(_MAX_STRENGTH, max(_MIN_STRENGTH, noise / signal)) if signal > 0 else _MAX_STRENGTH
+    return noise / signal if signal > 0 else np.inf
 
 
 def _lower_bound(confidence: float) -> Column:

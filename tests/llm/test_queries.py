@@ -8,10 +8,11 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfward.llm import queries
+from shelfward.llm import main_text, queries
 from shelfward.llm.__main__ import main
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
@@ -28,18 +29,50 @@ def texts(folder):
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-@pytest.mark.parametrize("name", ["document_groups", "vector_groups", "benchmark_overlaps"])
+@pytest.mark.parametrize(
+    "name", ["document_groups", "vector_groups", "benchmark_overlaps", "top_collocations"]
+)
 def test_queries_match_their_statements(spark, folder, name):
     expected = run_sql(folder, queries.statement(name))
     assert_same_rows(getattr(queries, name)(spark, folder), expected)
 
 
-def test_main_texts_from_the_command_line_are_the_articles_blocks(spark, folder, tmp_path):
-    def article(markup):
-        blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])
-        blocks = (html.unescape(re.sub("<[^>]*>", " ", block)).split() for block in blocks)
-        return "\n\n".join(" ".join(words) for words in blocks if words)
+def test_vector_groups_match_their_statement_where_there_are_links(spark, folder, tmp_path):
+    rows, chance = pq.read_table(f"{folder}/embeddings.parquet"), np.random.default_rng(0)
+    # Made-up near copies, about half of them close enough to be linked.
+    copies = [
+        row | {"vec_id": 10_000 + n, "embedding": row["embedding"] + chance.normal(0, 0.048, 64)}
+        for n, row in enumerate(rows.to_pylist()[:100] * 3)
+    ]
+    more = pa.Table.from_pylist([row | {"embedding": list(row["embedding"])} for row in copies])
+    pq.write_table(pa.concat_tables([rows, more.cast(rows.schema)]), tmp_path / "embeddings.parquet")
+    expected = run_sql(tmp_path, queries.statement("vector_groups"))
+    assert 50 < expected["kept"].to_pylist().count(False) < 280
+    assert_same_rows(queries.vector_groups(spark, str(tmp_path)), expected)
+
+
+def article(markup):
+    blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])
+    blocks = (html.unescape(re.sub("<[^>]*>", " ", block)).split() for block in blocks)
+    return "\n\n".join(" ".join(words) for words in blocks if words)
+
+
+def test_density_finds_the_articles_without_telling_tags_and_classes(
+    spark, folder, tmp_path, monkeypatch
+):
+    pages = pq.read_table(f"{folder}/pages.parquet").sort_by("page_id").to_pylist()
+    articles = [article(page["html"]) for page in pages]
+    for page in pages:
+        page["html"] = re.sub(r'<(/?)(?:article|nav|footer|div class="ad")>', r"<\1div>", page["html"])
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    found = values(queries.page_main_texts(spark, str(tmp_path)), "page_id", "text")
+    assert [text for _, text in found] == articles
+
+    monkeypatch.setattr(main_text, "composite_density", lambda *_: 1.0)
+    assert np.mean([main_text.main_text(p["html"]) == text for p, text in zip(pages, articles)]) < 0.7
+
 
+def test_main_texts_from_the_command_line_are_the_articles_blocks(spark, folder, tmp_path):
     pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
     main(["page_main_texts", f"--input={folder}", f"--output={tmp_path}/texts"])
     found = values(spark.read.parquet(f"{tmp_path}/texts"), "page_id", "text", "n_chars")
@@ -87,6 +120,56 @@ def test_every_page_gets_a_verdict_and_rules_decide_theirs(spark, folder):
     assert set(verdicts) <= {*ruled, (None, "allow"), (None, "block")} and ruled & set(verdicts)
 
 
+def test_a_host_whose_pages_have_no_article_is_blocked_by_its_reputation(spark, tmp_path):
+    # The addresses and pages are made up.
+    markup = {"good.org": "<p>Some words.</p>", "farm.org": "<a href=x>Buy</a>"}
+    pages = [(f"http://www.{host}/{n}", html) for host, html in markup.items() for n in range(30)]
+    pages += [("http://new.farm.org/", None), ("http://new.good.org/", None)]
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    table.coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = dict(values(queries.url_verdicts(spark, str(tmp_path)), "host", "verdict"))
+    assert verdicts == {
+        f"{name}.{domain}": verdict
+        for domain, verdict in (("good.org", "allow"), ("farm.org", "block"))
+        for name in ("www", "new")
+    }
+
+
+def test_whitened_components_equal_those_of_a_full_decomposition(spark, folder, tmp_path):
+    rows = pq.read_table(f"{folder}/embeddings.parquet", columns=["vec_id", "embedding"])
+    vectors = rows.sort_by("vec_id")["embedding"].to_pylist()
+    vectors += vectors[:50]
+    odd = [*vectors, None, [None] * 64, [math.nan] * 64]
+    table = pa.table({"vec_id": range(len(odd)), "embedding": odd}, rows.schema)
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+
+    x = np.floor(256 * np.array(vectors)).astype(np.int64)
+    fit = np.unique(x, axis=0)
+    variances, axes = np.linalg.eigh(np.cov(fit.T, bias=True))
+    expected = (x - fit.mean(axis=0)) @ axes[:, :-5:-1] / np.sqrt(variances[:-5:-1])
+    deviations = np.square(len(fit) * x - fit.sum(axis=0)).sum(axis=1)
+
+    found = values(queries.whitened_components(spark, str(tmp_path)))
+    assert [row[:4] for row in found] == [
+        (n, component, len(fit), deviations[n]) for n in range(len(x)) for component in (1, 2, 3, 4)
+    ]
+    whitened, explained, errors = np.array([row[4:] for row in found]).T.reshape(3, -1, 4)
+    assert whitened == pytest.approx(expected * np.sign(whitened[0] * expected[0]), abs=1e-9)
+    assert explained[0] == pytest.approx(variances[:-5:-1] / variances.sum(), rel=1e-12)
+    assert errors.max() < 1e-12
+
+
+def test_token_round_trips_give_the_librarys_ids_and_the_texts(spark, folder, texts, multilingual_ids):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert values(queries.token_round_trips(spark, folder)) == [
+        (doc_id, len(ids := multilingual_ids(text)), digest(",".join(map(str, ids))), digest(text))
+        for doc_id, text in texts.items()
+    ]
+
+
 def test_secret_spans_point_at_the_secrets(spark, folder, texts):
     rows = queries.secret_spans(spark, folder).collect()
     assert len(rows) == len(texts) and sum(row.n_hex for row in rows)

@@ -77,6 +77,14 @@ def test_files_round_trip_in_id_order(spark, spark_settings, tmp_path, vocabular
     assert ranks["id"].to_pylist() == sorted(np.flatnonzero(counts), key=lambda n: -counts[n])
 
 
+def test_different_texts_under_one_id_are_written_in_a_fixed_order(spark, tmp_path, vocabulary):
+    rows, written = [(1, "one text"), (1, "and another one")], []
+    for name, order in (("a", rows), ("b", rows[::-1])):
+        write_token_files(documents(spark, order), f"{tmp_path}/{name}", vocabulary, end_id=0)
+        written.append(values(read_token_files(spark, f"{tmp_path}/{name}")))
+    assert written[0] == written[1] and len(written[0]) == 2
+
+
 def test_an_empty_table_round_trips_and_files_are_never_overwritten(spark, tmp_path, vocabulary):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary, end_id=0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -1,5 +1,6 @@
 """The lexicon and its fit. The insults and their disguises are made up for the tests."""
 
+import math
 import random
 
 import pytest
@@ -32,6 +33,42 @@ def test_terms_match_whole_words_stems_and_phrases_outside_exceptions():
     }
 
 
+def places_of(phrase, words):
+    """The spans of a phrase in the spaced words, by trying every position."""
+    text = f" {' '.join(words)} "
+    wanted = f" {phrase[:-1]}" if phrase.endswith("*") else f" {phrase} "
+    return [(n, n + len(wanted)) for n in range(len(text)) if text.startswith(wanted, n)]
+
+
+def test_scores_equal_those_of_a_naive_matcher_on_the_undisguised_words(spark):
+    weights = {"sot": 3.0, "sot*": 0.5, "so*": 0.25, "sot sot": 2.0, "eat sot*": 1.0, "tea": 1.5}
+    lexicon = Lexicon(weights, exceptions=("tea sot", "sot eat*"), bias=-3.0, damping=150)
+    disguises = {"o": "oO0оο", "s": "sS5ѕ", "t": "tT7ｔ", "e": "eE3е", "a": "aA4а"}
+    chance, rows, expected = random.Random(0), [], []
+    for doc_id in range(300):
+        words = chance.choices("sot sots so eat eats tea oat".split(), k=chance.randint(0, 25))
+        excused = [span for phrase in lexicon.exceptions for span in places_of(phrase, words)]
+        evidence = sum(
+            weight
+            for term, weight in weights.items()
+            for start, end in places_of(term, words)
+            if not any(first <= start and end <= last for first, last in excused)
+        )
+        score = 1 / (1 + math.exp(3 - 100 * evidence / (len(words) + 150)))
+        expected.append((doc_id, pytest.approx(score)))
+        hidden = (word[0] + "".join(chance.choice(disguises[c]) for c in word[1:]) for word in words)
+        rows.append((doc_id, "".join(word + chance.choice([" ", ", ", "\n", "-"]) for word in hidden)))
+    assert values(with_toxicity(documents(spark, rows), lexicon), "doc_id", "score") == expected
+
+
+def test_disagreeing_labels_mean_toxic_and_the_limits_on_terms_can_be_lifted(spark):
+    insult, kindness = "g" * 60 + "rob", "g" * 60 + "ood"
+    rows = [(n, f"{prose(n, 20)} {insult if n < 10 else kindness}") for n in range(40)]
+    labels = spark.range(50).selectExpr("id % 40 AS doc_id", "int(id >= 40) AS toxic")
+    lexicon = fit_lexicon(documents(spark, rows), labels, max_new_terms=None, max_term_length=None)
+    assert set(lexicon.weights) - set(Lexicon().weights) == {insult}
+
+
 def test_scores_rise_with_matches_and_fall_with_length(spark):
     insults = "idiot moron scumbag "
     rows = [(1, None), (2, ""), (None, "trash can"), (3, insults), (3, insults), (4, "a dumb idea")]

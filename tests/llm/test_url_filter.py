@@ -1,11 +1,14 @@
 """URL rules and host reputation. All addresses are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from shelfward.llm.beta import beta_quantile
 from shelfward.llm.queries import URL_RULES
-from shelfward.llm.url_filter import judge_urls
+from shelfward.llm.url_filter import Rule, judge_urls
 from tests.builders import values
 from tests.llm.corpus import with_clashing_columns
 from tests.plans import shuffles_carrying
@@ -34,6 +37,71 @@ def test_beta_quantiles_agree_with_closed_forms_and_with_sampling():
     assert beta_quantile(a, b, 0.05) == pytest.approx(sampled, abs=0.003)
 
 
+def test_beta_quantiles_do_not_jump_where_the_expansion_takes_over():
+    a, b = np.array([1e5 - 1e-4, 1e5 + 1e-4, 1e9]), np.array([3e5, 3e5, 3e9])
+    below, above, sharper = beta_quantile(a, b, 0.05)
+    assert above == pytest.approx(below, abs=1e-8)
+    assert 0.25 - sharper == pytest.approx((0.25 - above) / 100, rel=0.01)
+
+
+def plain_strength(labelled, depth):
+    """The analysis of variance of the outcomes of one level's members within their parents."""
+    members, parents = defaultdict(list), defaultdict(list)
+    for levels, bad in labelled:
+        members[levels[: depth + 1]].append(bad)
+        parents[levels[:depth]].append(bad)
+    within = between = spread = 0
+    for key, own in members.items():
+        within += len(own) * np.var(own)
+        between += len(own) * (np.mean(own) - np.mean(parents[key[:-1]])) ** 2
+        spread += len(own) - len(own) ** 2 / len(parents[key[:-1]])
+    noise = within / (len(labelled) - len(members))
+    return noise * spread / (between - (len(members) - len(parents)) * noise)
+
+
+def plain_posterior(levels, labelled, strengths):
+    alpha = beta = 0.5
+    for depth, strength in enumerate(strengths):
+        siblings = [bad for other, bad in labelled if other[depth] != levels[depth]]
+        labelled = [(other, bad) for other, bad in labelled if other[depth] == levels[depth]]
+        alpha, beta = alpha + sum(siblings), beta + len(siblings) - sum(siblings)
+        shrinking = strength / (strength + alpha + beta + 1)
+        alpha, beta = alpha * shrinking, beta * shrinking
+    own = [bad for _, bad in labelled]
+    return alpha + sum(own), beta + len(own) - sum(own)
+
+
+def test_verdicts_and_posteriors_equal_those_of_plain_python(spark):
+    chance, sampler = random.Random(0), np.random.default_rng(0)
+    shifts = dict(zip(["org", "net", "co.uk", "a", "b", "ab", "x", "y", "z"], [-0.14, 0, 0.14] * 3))
+    sites = [(s, d, h) for s in ("org", "net", "co.uk") for d in ("a", "b", "ab") for h in "xyz"]
+    labelled = [
+        (site, chance.random() < 0.45 + sum(map(shifts.get, site)))
+        for site in chance.choices(sites[:-4], k=900)
+    ]
+    # The first two rules are equally long.
+    rules = [Rule("block", "b.org", "/p"), Rule("allow", "org", "/p/q"), Rule("allow", "x.b.org", "/p")]
+    strengths, expected = [plain_strength(labelled, depth) for depth in range(3)], {}
+    for site in sites:
+        host, (alpha, beta) = ".".join(site[::-1]), plain_posterior(site, labelled, strengths)
+        low = np.quantile(sampler.beta(alpha, beta, 100_000), 0.05)
+        for path in ("", "/p", "/p/q"):
+            fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+            rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+            expected[f"http://{host}{path}"] = rule, alpha / (alpha + beta), low
+
+    rows = [(f"http://{'.'.join(site[::-1])}/", bad) for site, bad in labelled]
+    known = spark.createDataFrame(rows, "url string, bad boolean")
+    judged = judge_urls(urls(spark, *expected), known, rules, prior_pages=(1e-6, 1e12)).collect()
+    assert {row.verdict for row in judged if not row.rule} == {"allow", "block"}
+    for row in judged:
+        rule, mean, low = expected.pop(row.url)
+        assert (row.bad_rate, row.bad_rate_low) == (pytest.approx(mean), pytest.approx(low, abs=0.005))
+        by_reputation = None, "block" if row.bad_rate_low > 0.3 else "allow"
+        assert (row.rule, row.verdict) == ((str(rule), rule.verdict) if rule else by_reputation)
+    assert not expected
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
         None: ("", "", None, "allow"),
