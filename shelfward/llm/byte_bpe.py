@@ -75,6 +75,23 @@ class ByteBpe:
             text, F.arrow_udf(decode, "string")(F.coalesce(rows[ids], F.array()))
         )
 
+    def round_trip(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Every row, with the ``ids`` of its ``text`` and what these are ``decoded`` to.
+
+        Gives what :meth:`encode` and then :meth:`decode` do, with one Python worker per task
+        instead of two.
+        """
+        rank_file, pattern = self._rank_file, self._pattern
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encoded(texts, _encoder(rank_file.value), regex.compile(pattern))
+            flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+            decoded = _decoder(rank_file.value).decode(flat, bounds)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        both = over_texts(rows, text, there_and_back, "ids array<int>, decoded string")
+        return rows.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """The id of each token in the content of a rank file."""

@@ -158,7 +158,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each language's 2,000 strongest phrases of two or three words that occur ten times or more."""
+    """Each language's 2,000 strongest phrases of two or three words, seen ten times or more."""
     rules = PhraseRules(max_words=3, min_count=10, nested_percent=50)
     return best_per_language(collocations(table(spark, folder, "documents"), rules), 2000)
 
@@ -174,9 +174,10 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
     distinct = vectors.select("embedding").distinct()
     model = fit_whitening(distinct, components=4)
 
-    entries = distinct.where(F.size("embedding") == len(model.mean)).select(F.posexplode("embedding"))
-    sums = summarize(entries, ["pos"], "try_sum(col)").collect()
-    offsets = f"zip_with(embedding, sums, (x, s) -> try_subtract(try_multiply(x, {model.count}L), s))"
+    fitted = distinct.where(F.size("embedding") == len(model.mean))
+    sums = summarize(fitted.select(F.posexplode("embedding")), ["pos"], "try_sum(col)").collect()
+    offset = f"(x, total) -> try_subtract(try_multiply(x, {model.count}L), total)"
+    offsets = f"zip_with(embedding, sums, {offset})"
     described = with_whitened(vectors, model).withColumns(
         {
             "sums": F.lit([total for _, total in sorted(sums)]).cast("array<long>"),
@@ -199,10 +200,9 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids in the multilingual vocabulary, and of their decoded text."""
     codec = ByteBpe(spark, Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = codec.encode(table(spark, folder, "documents").select("doc_id", "text"))
-    return codec.decode(encoded).selectExpr(
+    return codec.round_trip(table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )

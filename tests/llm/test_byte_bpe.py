@@ -20,7 +20,7 @@ from tests.llm.corpus import documents, prose
 from tests.plans import physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = [*" \n\t\r\0\x1c\x85\xa0 　.,'aZé1٣中😀́", "  ", "'s", "'LL", " the", "ing"]
+AWKWARD = [*" \n\t\r\0\x1c\x85\xa0\u2003\u3000.,'aZé1٣中😀\u0301", "  ", "'s", "'LL", " the", "ing"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,9 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_makes(max_states):
         assert len(small._states) <= max_states
 
 
-@pytest.mark.parametrize("word", ["a" * 5000, " " * 5000, prose(0, 800).replace(" ", ""), "中文" * 900])
+@pytest.mark.parametrize(
+    "word", ["a" * 5000, " " * 5000, prose(0, 800).replace(" ", ""), "中文" * 900], ids=len
+)
 def test_tokens_are_emitted_a_bounded_way_behind_the_input(
     encoder, multilingual_ranks, multilingual_ids, word
 ):
@@ -61,7 +63,7 @@ def test_tokens_are_emitted_a_bounded_way_behind_the_input(
 
 def test_a_character_is_held_back_until_its_last_byte():
     stream = Decoder(BYTES).stream("a😀".encode() + b"\xe4\xb8")
-    assert list(stream) == ["a", "", "", "", "😀", "", "", "�"]
+    assert list(stream) == ["a", "", "", "", "😀", "", "", "\ufffd"]
 
 
 CUT_TOKENS = [*BYTES, b"\x9f\x98", b"\x80a\xe4", b"\xb8\xad\xf0\x9f", "é中".encode()]
@@ -87,6 +89,9 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, rank_file, multilingual_id
     assert values(decoded, "doc_id", "text", "ids", "key") == [
         (doc_id, text or "", multilingual_ids(text or ""), "extra") for doc_id, text in rows
     ]
+    in_one_pass = codec.round_trip(docs).select("doc_id", "decoded", "ids")
+    assert physical_plan(in_one_pass).count("apply(") == 1
+    assert values(in_one_pass) == values(decoded, "doc_id", "text", "ids")
     assert codec.decode(codec.encode(docs.limit(0))).isEmpty()
 
 
@@ -95,9 +100,9 @@ def test_missing_and_unknown_ids_and_broken_texts(spark, rank_file, multilingual
     lists = [None, [], [a, None, a], [-1], [10**12]]
     rows = spark.createDataFrame(list(enumerate(lists)), "n int, ids array<long>").coalesce(1)
     texts = [text for _, text in values(codec.decode(rows), "n", "text")]
-    assert texts == ["", "", "a�a", "�", "�"]
+    assert texts == ["", "", "a\ufffda", "\ufffd", "\ufffd"]
     broken = spark.range(1).selectExpr("string(X'61FF62') AS text")
-    assert values(codec.encode(broken), "ids") == [(multilingual_ids("a�b"),)]
+    assert values(codec.encode(broken), "ids") == [(multilingual_ids("a\ufffdb"),)]
 
 
 def test_a_vocabulary_without_all_bytes_is_refused(spark, tmp_path):
