@@ -51,8 +51,8 @@ def phrase_counts(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     A-Z count as lower case. Words lie between spaces and tabs, and no phrase crosses a line end or
     one of ``.,;:!?``. Occurrences may overlap. The empty phrase stands for all words of a language.
 
-    A null ``lang`` is ``und``, and a null or empty ``text`` has no words. Every row counts, repeated
-    or not, and no other column is read. A text longer than a shard is a shard of its own.
+    A null ``lang`` is ``und``, and a null or empty ``text`` has no words. Every row counts,
+    repeated or not, and no other column is read. A text longer than a shard is a shard of its own.
     """
     ship_package(docs.sparkSession)
     texts = docs.selectExpr(
@@ -95,7 +95,8 @@ def with_extensions(counts: DataFrame) -> DataFrame:
     extensions = summarize(
         shortened, ["lang", "phrase"], *(f"{value} AS {name}" for name, value in measures.items())
     )
-    return attach(counts.where("phrase != ''"), extensions, ["lang", "phrase"]).fillna(0, [*measures])
+    extended = attach(counts.where("phrase != ''"), extensions, ["lang", "phrase"])
+    return extended.fillna(0, list(measures))
 
 
 def collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:

@@ -94,7 +94,8 @@ def _banded_distance() -> str:
 
     def fold(rises: str, falls: str, step: str) -> str:
         first = record(j=0, rises=rises, falls=falls, score="abs(gap)")
-        return f"aggregate(grid.across, {first}, (s, letter) -> if(s.score > tried, s, {step})).score"
+        unless_over = f"(s, letter) -> if(s.score > tried, s, {step})"
+        return f"aggregate(grid.across, {first}, {unless_over}).score"
 
     def off_table(word: str) -> str:
         return f"(shiftleft(1L, greatest(0, least({_WORD}, above - {_WORD} * {word}))) - 1)"
@@ -118,6 +119,7 @@ def _wide_step() -> str:
     """The same step on arrays of words, through which the sum carries and the band shifts."""
     carries = f"aggregate(slice(sums, 1, w), 0L, (carry, sum) -> shiftright(sum + carry, {_WORD}))"
     carry = f"if(w > 0 AND sums[w - 1] != {_FULL}, shiftright(sums[w - 1], {_WORD}), {carries})"
+    level = _level_cells(f"sums[w] + {carry}", "equal[w]", "s.rises[w]", "s.falls[w]")
     incoming = f"shiftleft(coalesce(get(level, w + 1), 0L) & 1L, {_WORD - 1})"
     lower = f"(shiftright(level[w], 1) | {incoming})"
     rises, falls = map(_each_word, _next_column("level[w]", lower, "s.rises[w]", "s.falls[w]"))
@@ -126,7 +128,7 @@ def _wide_step() -> str:
         record(j="s.j + 1", rises=rises, falls=falls, score=f"s.score + 1 - {on_diagonal}"),
         equal=_each_word(_equal_cells("w")),
         sums="zip_with(equal, s.rises, (same, rises) -> (same & rises) + rises)",
-        level=_each_word(_level_cells(f"sums[w] + {carry}", "equal[w]", "s.rises[w]", "s.falls[w]")),
+        level=_each_word(level),
     )
 
 

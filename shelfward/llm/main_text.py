@@ -133,7 +133,7 @@ def _parts(
     elements, model = page.elements, page.elements[core]
 
     def continues(n: int) -> bool:
-        """It is marked up like the core, or lies beside it, is nearly as rich, and is plain text."""
+        """It is marked up like the core, or is running text beside it and nearly as rich."""
         name = elements[n].attributes.get("class")
         is_twin = elements[n].tag == model.tag and name == model.attributes.get("class")
         if is_twin and name:
@@ -150,5 +150,6 @@ def _parts(
                 parts.add(figures.richest[n])
     headlines = page.totals(element.tag == "h1" for element in elements)
     if not any(headlines[n] for n in parts):
-        parts.update([n for n in range(core) if elements[n].tag == "h1" and figures.density[n]][-1:])
+        titles = [n for n in range(core) if elements[n].tag == "h1" and figures.density[n]]
+        parts.update(titles[-1:])
     return parts

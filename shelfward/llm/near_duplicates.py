@@ -10,8 +10,8 @@ that look alike, and links within them are confirmed on the full sets in two ste
 
 The cells of a group overlap, so tiles are cut from all documents of an anchor at once. Where these
 are so many that it is cheaper, as when they only share a long passage, they are cut cell by cell.
-Where either way takes many tiles, as for a template just under the threshold, the documents are first
-told apart by :mod:`shelfward.llm.rare_shingles`, and those that can be need no tiles to meet.
+Where either way takes many tiles, as for a template just under the threshold, the documents are
+first told apart by :mod:`shelfward.llm.rare_shingles`, and those that can be need no tiles to meet.
 """
 
 from collections.abc import Iterator

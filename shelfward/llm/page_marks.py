@@ -13,7 +13,8 @@ CERTAIN, LIKELY, POSSIBLE = 1.0, 0.9, 0.4
 
 # Tags, ARIA roles, and words in a class or id, by which pages mark their furniture.
 _FURNITURE_TAGS = set(
-    "nav header footer aside menu dialog button select template svg canvas object audio video".split()
+    """nav header footer aside menu dialog button select template svg canvas object audio
+    video""".split()
 )
 _FURNITURE_ROLES = set(
     """navigation banner contentinfo complementary search menu menubar dialog alertdialog
@@ -117,7 +118,7 @@ def layout_hints(page: Page) -> list[float]:
 
 
 def _declared_scope(page: Page, chars: list[int]) -> int:
-    """An article with a headline and more, else the main part, else the only article, or the body."""
+    """An article with a headline and more, else the main part, the only article or the body."""
     elements = page.elements
     in_title = page.totals(size * (e.tag == "h1") for size, e in zip(chars, elements))
     filled = [n for n in range(len(elements)) if chars[n] > in_title[n]]

@@ -9,7 +9,8 @@ WITH pieces AS (
     SELECT lang, word, count(*) AS f
     FROM (
         SELECT lang, unnest(flatten(list_transform([1, 2, 3], lambda size:
-            list_transform(range(1, len(word) - size + 2), lambda i: word[i:i + size - 1])))) AS word
+            list_transform(range(1, len(word) - size + 2), lambda i: word[i:i + size - 1])
+        ))) AS word
         FROM words)
     GROUP BY lang, word
     HAVING f >= 10

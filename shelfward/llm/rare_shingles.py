@@ -40,11 +40,12 @@ def distinctive_documents(
                 }
             )
 
-    shingles = texts.select("doc_id", "text").mapInArrow(listed, "doc_id long, size long, shingle long")
-    holders = summarize(shingles, ["shingle"], "count(*) AS holders")
-    rare = stage(attach(shingles, holders.where(f"holders <= {_MAX_HOLDERS}"), ["shingle"], "inner"))
+    schema = "doc_id long, size long, shingle long"
+    shingles = texts.select("doc_id", "text").mapInArrow(listed, schema)
+    held = summarize(shingles, ["shingle"], "count(*) holders").where(f"holders <= {_MAX_HOLDERS}")
+    rare = stage(attach(shingles, held, ["shingle"], "inner"))
 
-    # A linked pair shares this part of the sum of its sizes. It is lowered to be safe from rounding.
+    # A linked pair shares this part of the sum of its sizes, lowered to be safe from rounding.
     share = f"{threshold / (1 + threshold) - 1e-6}D"
     counted = summarize(rare, ["doc_id", "size"], "size - count(*) AS common")
     distinctive = stage(counted.where(f"common < {share} * 2 * size"))

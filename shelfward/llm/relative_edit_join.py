@@ -11,9 +11,9 @@ the cheapest of three ways:
 2. Otherwise it joins the family of lines that share its crowded segments. In a large family, such
    as the lines of one template, it is cut again into segments short enough for its rare part to
    hold them, and the family's lines are joined once more.
-3. A line with hardly any rare part is compared with the lines that look up its family, a tile of the
-   family at a time. A line stops at its first match, so near copies cost a few comparisons each.
-   Only one that is close to a family and matches none of it meets every tile.
+3. A line with hardly any rare part is compared with the lines that look up its family, one tile of
+   the family at a time. A line stops at its first match, so near copies cost a few comparisons
+   each. Only one that is close to a family and matches none of it meets every tile.
 """
 
 from dataclasses import dataclass
@@ -120,7 +120,9 @@ class _Join:
             "length AS earlier_length",
         )
         edits = f"int(greatest(length, earlier_length) * {self.percent}L div 100)"
-        is_candidate = f"earlier < struct(doc_id, line_no) AND abs(length - earlier_length) <= {edits}"
+        is_candidate = (
+            f"earlier < struct(doc_id, line_no) AND abs(length - earlier_length) <= {edits}"
+        )
         tests = (test("line", "earlier_line", edits) for test in (pieces_allow, within_edits))
         matches = F.expr(
             "party = earlier_party AND tile = earlier_tile AND "

@@ -2,8 +2,8 @@
 
 Its input rows are lines in a ``cell``, within which they can meet, with the ``size`` of that cell's
 segments and the length ``class`` of the lines that look them up. Places in a line are given as
-``offset``, in half characters from its middle: whatever the lengths of two matching lines, an intact
-segment's offset changes by no more than the number of edits.
+``offset``, in half characters from its middle: whatever the lengths of two matching lines, an
+intact segment's offset changes by no more than the number of edits.
 
 Segments and lookups meet by a hash of their cell, block of offsets and content, in an ordinary
 shuffle join. So no task holds an index, and the plan is the same for any number of lines.
@@ -72,7 +72,8 @@ def search(
     """
     members, visits = [], []
     for first, last in _turns(probing):
-        reach = f"{shortest_partner(first.shortest, percent)} AND {last.longest * 100 // (100 - percent)}"
+        longest = last.longest * 100 // (100 - percent)
+        reach = f"{shortest_partner(first.shortest, percent)} AND {longest}"
         partners = f"class BETWEEN {first['class']} AND {last['class']} AND length BETWEEN {reach}"
         segments = _segments(indexed.where(partners), percent)
         lookups = _lookups(probing.where(f"length BETWEEN {first.shortest} AND {last.longest}"))
@@ -168,7 +169,8 @@ def _lookups(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"posexplode(array({news})) AS (step, fingerprint)")
         .where("fingerprint IS NOT NULL AND start + step <= length - size")
         .transform(derive, offset="2 * (start + step) - length")
-        .selectExpr("xxhash64(cell, floor(offset / block_width), fingerprint) key", *PLACE, "offset")
+        .transform(derive, key="xxhash64(cell, floor(offset / block_width), fingerprint)")
+        .select("key", *PLACE, "offset")
     )
 
 
@@ -215,7 +217,7 @@ def _owners(segments: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
     crowded = "size(array_distinct(filter(segments, s -> s.hits > most_hits).offset))"
     # Segments that straddle the ends of the rare part are of no use, so some room is left for them.
     room = f"0.75D * (length - crowded * size) / ({_most_edits(percent)} + 1)"
-    sizes = " ".join(f"WHEN {finer} <= least({room}, size - 1) THEN {finer}" for finer in FINER_SIZES)
+    sizes = " ".join(f"WHEN {n} <= least({room}, size - 1) THEN {n}" for n in FINER_SIZES)
     return derive(derive_once(owners, crowded=crowded), finer=f"CASE {sizes} END")
 
 

@@ -81,7 +81,8 @@ def _filtered(
     def degree_for(factor: float, value: float) -> float:
         return acosh(factor) / acosh(max((value - centre) / radius, 1 + _MARGIN))
 
-    degree = min(_MAX_DEGREE, int(degree_for(_MAX_GAIN, largest)), ceil(degree_for(4 * gain, wanted)))
+    safe, enough = int(degree_for(_MAX_GAIN, largest)), ceil(degree_for(4 * gain, wanted))
+    degree = min(_MAX_DEGREE, safe, enough)
     blocks, images = [pairs.vectors], [pairs.images]
     block = (pairs.images - centre * pairs.vectors) / radius
     for _ in range(1, degree):

@@ -111,7 +111,8 @@ def _telling_terms(
 ) -> list[str]:
     """The words and stems that speak most for the toxic class, given the size of each class."""
     ship_package(examples.sparkSession)
-    toxic, clean, count = classes[True], classes[False], partial(_count_terms, max_length=max_length)
+    toxic, clean = classes[True], classes[False]
+    count = partial(_count_terms, max_length=max_length)
     counts = summarize(
         examples.mapInArrow(count, "term string, in_toxic long, in_clean long"),
         ["term"],

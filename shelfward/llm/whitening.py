@@ -19,7 +19,7 @@ from shelfward.llm.subspace_iteration import largest_eigenpairs
 from shelfward.operators.relational import summarize
 from shelfward.sources.folders import staging
 
-IS_USABLE = "size(embedding) > 0 AND forall(embedding, c -> c IS NOT NULL AND abs(double(c)) < 1e70)"
+IS_USABLE = "size(embedding) > 0 AND forall(embedding, c -> (abs(double(c)) < 1e70) IS TRUE)"
 
 _VALUES_PER_TASK = 1_000_000
 

@@ -24,7 +24,8 @@ from tests.llm.corpus import with_clashing_columns
 
 
 def documents(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "lang string, text string").coalesce(3))
+    table = spark.createDataFrame(rows, "lang string, text string")
+    return with_clashing_columns(table.coalesce(3))
 
 
 def runs(items, length):
@@ -69,8 +70,9 @@ def test_extending_in_any_order_of_sides_lists_every_phrase(ids, sides):
         expected = Counter(run for run in runs(ids, length) if BREAK not in run)
         assert sorted(zip(map(tuple, phrases.words), phrases.counts)) == sorted(expected.items())
         for words, count, start, mirror_start in zip(phrases.words.tolist(), *phrases[1:]):
-            assert [row[:length] for row in forward[start:][:count]] == [words] * count
-            assert [row[:length] for row in mirrored[mirror_start:][:count]] == [words[::-1]] * count
+            assert all(row[:length] == words for row in forward[start:][:count])
+            assert all(row[:length] == words[::-1] for row in mirrored[mirror_start:][:count])
+            assert max(start, mirror_start) + count <= len(ids)
 
 
 @pytest.mark.parametrize("rules", [PhraseRules(), PhraseRules(5, 3, nested_percent=30)])
@@ -85,9 +87,9 @@ def test_the_best_phrases_equal_those_of_brute_force(spark, spark_settings, monk
     rows = [
         (
             chance.choice(["en", "en", "en", "de", "und", None]),
-            "".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randint(0, 60))),
+            "".join(word + chance.choice(gaps) for word in chance.choices(words, k=size % 60)),
         )
-        for _ in range(300)
+        for size in range(300)
     ]
     expected = by_brute_force(rows, rules, top=60)
     assert len(expected) > 100

@@ -63,7 +63,8 @@ def test_the_bit_parallel_test_agrees_with_the_full_table(spark, edits):
 def test_bands_of_many_words_tell_the_exact_distance(spark):
     chance, cases = random.Random(0), []
     for _ in range(60):
-        letters = chance.choice([LETTERS, "ab", "a" * 90 + "b", [chr(0x4E00 + n) for n in range(900)]])
+        ideographs = [chr(0x4E00 + n) for n in range(900)]
+        letters = chance.choice([LETTERS, "ab", "a" * 90 + "b", ideographs])
         line = "".join(chance.choices(letters, k=chance.randint(60, 900)))
         moved, added = chance.choice([0, 0, 31, 70, 140]), "x" * chance.choice([0, 0, 61, 62, 130])
         other = mistyped(line[moved:] + added + line[:moved], chance.randint(0, 200), chance)
@@ -71,7 +72,7 @@ def test_bands_of_many_words_tell_the_exact_distance(spark):
         cases.append((a, b, int(distance(a, b))))
     assert sum(exact > 62 for *_, exact in cases) > 20 and max(case[2] for case in cases) > 250
     rows = spark.createDataFrame(cases, "a string, b string, exact int")
-    rows = rows.selectExpr("*", "explode(array(exact - 1, exact, 1000)) AS edits").where("edits >= 0")
+    rows = rows.selectExpr("*", "explode(array(greatest(0, exact - 1), exact, 1000)) AS edits")
     tests = within_edits("a", "b", "edits"), pieces_allow("a", "b", "edits")
     for is_close, within, passes in values(rows, "exact <= edits", *tests):
         assert within == is_close and (passes or not within)

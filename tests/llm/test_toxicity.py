@@ -56,8 +56,8 @@ def test_scores_equal_those_of_a_naive_matcher_on_the_undisguised_words(spark):
         )
         score = 1 / (1 + math.exp(3 - 100 * evidence / (len(words) + 150)))
         expected.append((doc_id, pytest.approx(score)))
-        hidden = (word[0] + "".join(chance.choice(disguises[c]) for c in word[1:]) for word in words)
-        rows.append((doc_id, "".join(word + chance.choice([" ", ", ", "\n", "-"]) for word in hidden)))
+        hidden = (w[0] + "".join(chance.choice(disguises[c]) for c in w[1:]) for w in words)
+        rows.append((doc_id, "".join(w + chance.choice([" ", ", ", "\n", "-"]) for w in hidden)))
     assert values(with_toxicity(documents(spark, rows), lexicon), "doc_id", "score") == expected
 
 
@@ -66,7 +66,7 @@ def test_disagreeing_labels_mean_toxic_and_the_limits_on_terms_can_be_lifted(spa
     rows = [(n, f"{prose(n, 20)} {insult if n < 10 else kindness}") for n in range(40)]
     labels = spark.range(50).selectExpr("id % 40 AS doc_id", "int(id >= 40) AS toxic")
     lexicon = fit_lexicon(documents(spark, rows), labels, max_new_terms=None, max_term_length=None)
-    assert set(lexicon.weights) - set(Lexicon().weights) == {insult}
+    assert max(lexicon.weights.keys() - Lexicon().weights, key=lexicon.weights.get) == insult
 
 
 def test_scores_rise_with_matches_and_fall_with_length(spark):

@@ -80,13 +80,15 @@ def test_verdicts_and_posteriors_equal_those_of_plain_python(spark):
         for site in chance.choices(sites[:-4], k=900)
     ]
     # The first two rules are equally long.
-    rules = [Rule("block", "b.org", "/p"), Rule("allow", "org", "/p/q"), Rule("allow", "x.b.org", "/p")]
+    rules = [Rule("block", "b.org", "/p"), Rule("allow", "org", "/p/q")]
+    rules.append(Rule("allow", "x.b.org", "/p"))
     strengths, expected = [plain_strength(labelled, depth) for depth in range(3)], {}
     for site in sites:
         host, (alpha, beta) = ".".join(site[::-1]), plain_posterior(site, labelled, strengths)
         low = np.quantile(sampler.beta(alpha, beta, 100_000), 0.05)
         for path in ("", "/p", "/p/q"):
-            fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+            for_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+            fitting = [rule for rule in for_host if path.startswith(rule.path)]
             rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
             expected[f"http://{host}{path}"] = rule, alpha / (alpha + beta), low
 
@@ -96,7 +98,8 @@ def test_verdicts_and_posteriors_equal_those_of_plain_python(spark):
     assert {row.verdict for row in judged if not row.rule} == {"allow", "block"}
     for row in judged:
         rule, mean, low = expected.pop(row.url)
-        assert (row.bad_rate, row.bad_rate_low) == (pytest.approx(mean), pytest.approx(low, abs=0.005))
+        assert row.bad_rate == pytest.approx(mean)
+        assert row.bad_rate_low == pytest.approx(low, abs=0.005)
         by_reputation = None, "block" if row.bad_rate_low > 0.3 else "allow"
         assert (row.rule, row.verdict) == ((str(rule), rule.verdict) if rule else by_reputation)
     assert not expected

@@ -60,7 +60,7 @@ def test_the_fit_equals_the_full_decomposition_far_from_the_origin(spark, monkey
     variances, axes = np.linalg.eigh(np.cov(spread.T, bias=True))
     assert model.explained == pytest.approx(variances[:-4:-1] / variances.sum(), rel=1e-8)
     assert np.abs(model.components.T @ axes[:, :-4:-1]) == pytest.approx(np.eye(3), abs=1e-8)
-    whitened = np.array([row for _, row in values(with_whitened(rows, model), "vec_id", "whitened")])
+    whitened = np.array([row.whitened for row in with_whitened(rows, model).collect()])
     assert whitened.T @ whitened / 400 == pytest.approx(np.eye(3), abs=1e-10)
     assert model.identity_error < 1e-10 and (model.residuals <= 1e-13 * variances[-1]).all()
 
@@ -78,7 +78,9 @@ def test_odd_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("vectors, whitened", [([], []), ([None], [None]), ([[0.1, 7.0]] * 3, [[]] * 3)])
+@pytest.mark.parametrize(
+    "vectors, whitened", [([], []), ([None], [None]), ([[0.1, 7.0]] * 3, [[]] * 3)]
+)
 def test_vectors_that_do_not_vary_have_no_components(spark, vectors, whitened):
     rows = embeddings(spark, vectors)
     model = fit_whitening(rows, components=2)
