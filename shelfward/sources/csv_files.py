@@ -1,202 +1,205 @@
-"""CSV as spreadsheets and ERP systems write it: a header line, doubled quotes, multi-line cells.
+"""CSV as spreadsheets and ERP systems write it: a header, doubled quotes, multi-line cells.
 
-Spark's own reader must be told beforehand that cells have line breaks. It then gives each file to
-one task, and a single quote that is never closed swallows the rest of that file. So exports are
-read as lines, which split anywhere, and the few records that span lines are put together
-afterwards.
+Spark's parser reads the cells. Its file reader, once told that cells may have line breaks, gives
+each file to one task and lets one unclosed quote swallow the rest of it. So files are read as
+lines, which split anywhere, and the records that span lines are put together before they are
+parsed.
 """
 
+import csv
+import io
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.sql import contains_any, literal
-from shelfward.functions.text import strip_space
+from shelfward.functions.text import WHITE_SPACE
 from shelfward.operators.relational import attach, derive, derive_once, stack, summarize
 from shelfward.sources.folders import Folder
 from shelfward.sources.schemas import TABLES, Field, MissingColumns, fields_of
 
-# The most lines that are put together on trial. Those of a longer record are checked beforehand.
-MAX_RECORD_LINES = 1_000
+Stage = Callable[[DataFrame], DataFrame]
 
 _FILES = "*.[cC][sS][vV]{,.gz}"
-_LINE = ["file", "line_no"]
-_LINES_PER_TASK = 1_000_000
-_BYTE_ORDER_MARK = literal(chr(0xFEFF))
-_ARE_ROWS = "count(*) > 2 AND bool_and(size(split(text, ',')) >= width) AS are_rows"
+_SPAN = ["file", "first_line", "last_line"]
+_LINES_PER_TASK, _LINES_PER_RUN = 1_000_000, 1_000
 
-# A comma and the cell after it. Quotes matter only in a cell that begins with one.
-_CELL = literal(r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,\n]*+)')
+# Quotes matter only in a cell that begins with one.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_CELL = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+)'
+_RECORD = literal(rf"\A(?:{_CELL},)*+{_CELL}\r?\z")
+# Spark's parser takes this noncharacter for the end of the record, so no row may hold it. That
+# frees it to be the second escape character, which would otherwise be NUL.
+_PARSER_LINE_END = literal("\uffff")
+_DIALECT = f"""map('escape', '"', 'charToEscapeQuoteEscaping', {_PARSER_LINE_END})"""
 
 
-def read_csv_texts(
-    spark: SparkSession, folder: str, table: str, stage: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def read_csv_texts(spark: SparkSession, folder: str, table: str, stage: Stage) -> DataFrame:
     """The table's fields from the UTF-8 ``.csv`` files in a folder, as text.
 
-    Each file is read by its own header line, where a field goes by its name or its source header.
-    Every row also has its ``raw_text``, and ``is_malformed`` if it has too few or too many cells or
-    a quote that is not closed. Every line that is not empty ends up in exactly one row.
+    Each file is read by its own header, where a field goes by its name or its source header. Lines
+    are one record if together they are well formed and as wide as the header. Any other line that
+    is not empty is a row by itself, and ``is_malformed`` if it has too few or too many cells or a
+    quote that is not closed. Every row also has its ``raw_text``.
 
     The files are read once, into a table that ``stage`` stores.
     """
     Folder(spark, folder).refuse_hidden(_FILES)
-    lines = _numbered(stage(_lines(spark, folder, table)), table, folder, stage)
-    fields = [column.removeprefix("place_of_") for column in lines.columns if "place_of_" in column]
-    layout = ["width", *(f"place_of_{name}" for name in fields)]
-
-    joined = stage(_multi_line_records(lines, stage(_quote_spans(lines)), layout))
-    used = joined.selectExpr("file", "explode(sequence(line_no, last_line)) AS line_no")
-    single = lines.where(r"text NOT IN ('', '\r')").join(used, _LINE, "left_anti")
-    records = _with_cells(stack(*(rows.select("text", *layout) for rows in (single, joined))))
-    return records.selectExpr(
-        *(f"{_unquoted(f'try_element_at(cells, place_of_{name})')} AS {name}" for name in fields),
+    lines, header_lines = _numbered(stage(_lines(spark, folder, table)), stage)
+    spans = stage(_quoted_spans(lines))
+    header_spans = header_lines.join(spans, _SPAN[:2], "left")
+    header_spans = stage(derive(header_spans, last_line="coalesce(last_line, first_line)"))
+    headers = stage(header_spans.join(_gathered(lines, header_spans), "file", "left"))
+    layouts, fields, widest = _layouts(headers, table, folder)
+
+    if not spans.isEmpty():
+        spans = stage(_records_among(spans, lines, layouts))
+        single = lines.join(_line_numbers(spans), ["file", "line_no"], "left_anti")
+        lines = stack(single, _gathered(lines, spans))
+    body = attach(lines.where(r"text NOT IN ('', '\r')"), layouts, ["file"])
+    body = body.where("line_no != first_line")
+    body = derive_once(body, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)")
+    columns = ", ".join(f"c{n} string" for n in range(widest))
+    parsed = derive_once(body, cells=f"from_csv(raw_text, '{columns}', {_DIALECT})")
+    return derive_once(parsed, listed="array(cells.*)").selectExpr(
+        *(f"get(listed, places[{n}]) AS {name}" for n, name in enumerate(fields)),
         "raw_text",
-        "is_malformed",
+        f"{_width('text')} != width OR text NOT RLIKE {_RECORD}"
+        f" OR contains(text, {_PARSER_LINE_END}) AS is_malformed",
     )
 
 
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Each line's ``text``, its ``file`` and ``block``, and a ``place`` that counts up there."""
+    """Each line's ``text``, with a ``place`` that counts up within its ``file`` and ``block``.
+
+    A line ``opens`` if, as the start of a record, it ends inside quotes. Read from inside quotes,
+    it ``closes`` the record, ``stays`` inside quotes, or is not well formed.
+    """
     names = [name for field in TABLES[table] for name in (field.name, field.header) if name]
     return spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS text",
-        f"_metadata.file_block_start = 0 AND {contains_any('value', names)} AS names_a_field",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_odd_quotes""",
+        """contains(value, '"') AS has_quotes""",
+        f"""has_quotes AND value NOT RLIKE {_RECORD} AND value || '"' RLIKE {_RECORD} AS opens""",
+        f"""has_quotes AND '"' || value RLIKE {_RECORD} AS closes""",
+        f"""NOT has_quotes OR NOT closes AND '"' || value || '"' RLIKE {_RECORD} AS stays""",
+        f"block = 0 AND (opens OR {contains_any('value', names)}) AS may_be_header",
     )
 
 
-def _numbered(
-    lines: DataFrame, table: str, folder: str, stage: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """All lines but the headers, with their ``line_no``, ``width`` and the ``place_of`` each field.
-
-    A file's header is its first line that names a field.
-    """
-    counted = summarize(lines, ["file", "block"], "min(place) AS first", "count(*) AS size")
-    blocks = counted.selectExpr(
-        "file", "block", "sum(size) OVER (PARTITION BY file ORDER BY block) - size - first AS shift"
-    )
-    titles = summarize(
-        lines.where("names_a_field"),
-        ["file"],
-        "min(place) AS header_place",
-        rf"btrim(min_by(text, place), {_BYTE_ORDER_MARK} || '\r') AS header",
-    )
-    cells = _cells("coalesce(header, '')")
-    headers = f"transform({cells}, cell -> {strip_space(_unquoted('cell'))})"
-    blocks = stage(derive(blocks.join(titles, "file", "left"), headers=headers))
-
-    found = [header for (header,) in blocks.selectExpr("explode(headers)").distinct().collect()]
-    if not found:
-        raise FileNotFoundError(f"{folder} has no CSV files, or only empty ones")
-    absent = ", ".join(
-        f"if({_place(field)} IS NULL, {literal(field.header or field.name)}, NULL)"
-        for field in TABLES[table]
-    )
-    lacking = blocks.selectExpr("file", f"array_compact(array({absent})) AS missing")
-    if incomplete := lacking.where("size(missing) > 0").first():
-        raise MissingColumns(*incomplete)
-
-    places = (f"{_place(field)} AS place_of_{field.name}" for field in fields_of(table, found))
-    layouts = blocks.selectExpr("* EXCEPT (header, headers)", "size(headers) AS width", *places)
-    body = attach(lines, layouts, ["file", "block"]).where("NOT place <=> header_place")
-    return derive(body, line_no="place + shift")
-
-
-def _quote_spans(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` that leaves a quote open, with the ``last_line`` that would close it."""
-    odd = derive(lines.where("has_odd_quotes"), chunk=f"line_no div {_LINES_PER_TASK}")
-    # Lines are paired up in chunks of a file. A chunk's last pairs with the first of a later chunk.
-    following = summarize(odd, ["file", "chunk"], "min(line_no) AS first").selectExpr(
-        "file", "chunk", "lead(first) OVER (PARTITION BY file ORDER BY chunk) AS after_chunk"
-    )
-    paired = _with_cells(odd).selectExpr(
-        *_LINE,
-        "chunk",
-        "array_join(cells, ',') != raw_text AS ends_in_quotes",
-        "lead(line_no) OVER (PARTITION BY file, chunk ORDER BY line_no) AS in_chunk",
+def _numbered(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ``line_no``, and the ``first_line`` of each file's header."""
+    counted = summarize(
+        lines,
+        ["file", "block"],
+        "max(place) AS last_place",
+        "count(*) AS size",
+        "min(if(may_be_header, place, NULL)) AS header_place",
     )
+    shift = "sum(size) OVER (PARTITION BY file ORDER BY block) - last_place"
+    blocks = stage(derive(counted, shift=shift))
     return (
-        paired.where("ends_in_quotes")
-        .join(following, ["file", "chunk"])
-        .selectExpr(*_LINE, "coalesce(in_chunk, after_chunk) AS last_line")
-        .where("last_line IS NOT NULL")
+        derive(attach(lines, blocks, ["file", "block"]), line_no="place + shift"),
+        blocks.where("block = 0").selectExpr("file", "header_place + shift AS first_line"),
     )
 
 
-def _plausible_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """The spans whose lines add up to one record, found without gathering their text.
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Each line that opens, with the next one that does not stay, provided that that one closes."""
 
-    Two stray quotes can enclose most of a file. A line of a real record is well formed once its
-    open quotes are closed, and shares one cell with the next.
-    """
-    runs = f"sequence(line_no div {MAX_RECORD_LINES}, last_line div {MAX_RECORD_LINES})"
-    wanted = spans.selectExpr("file", "line_no AS first", "last_line", f"explode({runs}) AS run")
-    inside = derive(lines, run=f"line_no div {MAX_RECORD_LINES}").join(wanted, ["file", "run"])
-    closed = derive(
-        inside.where("line_no BETWEEN first AND last_line"),
-        text="""if(line_no > first, '"', '') || text || if(line_no < last_line, '"', '')""",
+    def next_stop(within: str, order: str) -> str:
+        later = f"ORDER BY {order} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"min(stop) OVER (PARTITION BY {within} {later})"
+
+    files = lines.where("opens").select("file").distinct()
+    marked = derive(
+        attach(lines.where("opens OR NOT stays"), files, ["file"], "left_semi"),
+        chunk=f"line_no div {_LINES_PER_TASK}",
+        stop="if(stays, NULL, struct(line_no, closes))",
     )
-    judged = summarize(
-        _with_cells(closed),
-        ["file", "first AS line_no", "last_line", "width"],
-        _ARE_ROWS,
-        "bool_and(array_join(cells, ',') = raw_text) AND sum(size(cells) - 1) + 1 = width AS fits",
+    chunks = summarize(marked, ["file", "chunk"], "min(stop) AS stop")
+    beyond = chunks.selectExpr("file", "chunk", f"{next_stop('file', 'chunk')} AS beyond")
+    paired = derive(marked, nearby=next_stop("file, chunk", "line_no")).where("opens")
+    return (
+        derive(paired.join(beyond, ["file", "chunk"]), stop="coalesce(nearby, beyond)")
+        .where("stop.closes")
+        .selectExpr("file", "line_no first_line", "stop.line_no last_line", "stays is_inner")
     )
-    return judged.where("fits AND NOT are_rows").select(*spans.columns)
 
 
-def _multi_line_records(lines: DataFrame, spans: DataFrame, layout: list[str]) -> DataFrame:
-    """The records that run from ``line_no`` to a later ``last_line``, with their whole ``text``.
+def _records_among(spans: DataFrame, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The spans of the right width that a reader who starts at the top of the file would take.
 
-    Such a record begins and ends on a line with an odd number of quotes, and has none in between.
-    Lines that lie so are one record only if together they are well formed and of the right width.
-    Three or more that are each as wide as a row are rows, between two stray quotes.
+    The line that closes a record may seem to open another. In a chain of such spans, every second
+    one is a record. Widths are added up line by line, as two stray quotes can enclose most of a
+    file.
     """
-    is_long = f"last_line - line_no >= {MAX_RECORD_LINES}"
-    if not (long := spans.where(is_long)).isEmpty():
-        spans = stack(spans.where(f"NOT ({is_long})"), _plausible_spans(lines, long))
-    wanted = spans.selectExpr(
-        "file", "line_no AS first", "last_line", "explode(sequence(line_no, last_line)) line_no"
+    closed = """if(line_no > first_line, '"', '') || text || if(line_no < last_line, '"', '')"""
+    inside = lines.where("has_quotes").join(_line_numbers(spans), ["file", "line_no"])
+    measured = summarize(inside, [*_SPAN, "is_inner"], f"sum({_width(closed)} - 1) + 1 AS width")
+    endings = summarize(
+        measured.join(layouts, ["file", "width"], "left_semi"),
+        ["file", "last_line"],
+        "min(first_line) AS earliest",
+        "min(if(is_inner, first_line, NULL)) AS uncontested",
     )
-    candidates = summarize(
-        lines.join(wanted, _LINE),
-        ["file", "first AS line_no", "last_line", *layout],
+    in_order = "OVER (PARTITION BY file ORDER BY last_line)"
+    follows = f"earliest <=> lag(last_line) {in_order}"
+    endings = derive(endings, n=f"row_number() {in_order}", follows=follows)
+    chain_start = f"max(if(follows AND uncontested IS NULL, NULL, n)) {in_order}"
+    endings = derive(endings, is_taken=f"(n - {chain_start}) % 2 = 0")
+    start = f"if(follows AND lag(is_taken) {in_order}, uncontested, earliest)"
+    return derive(endings, first_line=start).where("is_taken").select(*_SPAN)
+
+
+def _line_numbers(spans: DataFrame) -> DataFrame:
+    """A row for each ``line_no`` of each span, listed in runs so that no array grows long."""
+    runs = spans.selectExpr("*", f"explode(sequence(first_line, last_line, {_LINES_PER_RUN})) run")
+    run_end = f"least(last_line, run + {_LINES_PER_RUN - 1})"
+    return derive(runs, line_no=f"explode(sequence(run, {run_end}))")
+
+
+def _gathered(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The whole ``text`` of each span, under the ``line_no`` at which it starts."""
+    return summarize(
+        lines.join(_line_numbers(spans), ["file", "line_no"]),
+        ["file", "first_line AS line_no"],
         r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text",
-        _ARE_ROWS,
-    ).where("NOT are_rows")
-    records = _with_cells(candidates).where("NOT is_malformed").select(*candidates.columns)
-    return records.join(records.selectExpr("file", "last_line AS line_no"), _LINE, "left_anti")
+    )
 
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    """Add the ``raw_text`` without its line end, its ``cells`` as written, and ``is_malformed``."""
-    ended = derive_once(
-        records, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)"
+def _layouts(headers: DataFrame, table: str, folder: str) -> tuple[DataFrame, list[str], int]:
+    """Each file's ``width`` and ``places`` of the fields; their names; and the greatest width."""
+    titles = {}
+    for text, file in summarize(headers.fillna("", "text"), ["text"], "min(file)").collect():
+        cells, *more = list(csv.reader(io.StringIO(text, newline=""))) or [[]]
+        if more:
+            raise ValueError(f"{file} ends its lines with a carriage return alone")
+        own = titles[text] = [cell.strip(WHITE_SPACE) for cell in cells]
+        if missing := [f.header or f.name for f in TABLES[table] if _place(f, own) is None]:
+            raise MissingColumns(file, missing)
+    if not titles:
+        raise FileNotFoundError(f"{folder} has no CSV files, or only empty ones")
+
+    fields = fields_of(table, {title for own in titles.values() for title in own})
+    layouts = pa.Table.from_pylist(
+        [
+            {"text": text, "width": len(own), "places": [_place(field, own) for field in fields]}
+            for text, own in titles.items()
+        ]
     )
-    return derive(
-        derive_once(ended, cells=_cells("raw_text")),
-        is_malformed="size(cells) != width OR array_join(cells, ',') != raw_text",
+    per_file = headers.join(headers.sparkSession.createDataFrame(layouts), "text").selectExpr(
+        "file", "first_line", "width", "CAST(places AS array<int>) AS places"
     )
+    return per_file, [field.name for field in fields], max(map(len, titles.values()))
 
 
-def _cells(text: str) -> str:
-    """The cells up to the first that is not well formed."""
-    quoted = f"regexp_extract_all(',' || {text}, {_CELL}, 1)"
-    return f"""if(contains({text}, '"'), {quoted}, split({text}, ','))"""
-
-
-def _unquoted(cell: str) -> str:
-    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"'), {inner}, {cell})"""
+def _place(field: Field, titles: list[str]) -> int | None:
+    return next((titles.index(name) for name in (field.name, field.header) if name in titles), None)
 
 
-def _place(field: Field) -> str:
-    """Where ``headers`` has the field, from 1, or null."""
-    names = filter(None, (field.name, field.header))
-    found = ", ".join(f"nullif(array_position(headers, {literal(name)}), 0)" for name in names)
-    return f"int(coalesce({found}))"
+def _width(record: str) -> str:
+    return f"size(split(regexp_replace({record}, {literal('(?<![^,])' + _QUOTED)}, ''), ','))"
