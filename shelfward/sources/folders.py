@@ -24,9 +24,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._locate()):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        """The names of the entries that are folders, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def qualified(self) -> str:
+        """The path in full, as Spark reports it for the files that it reads."""
+        return self._files.makeQualified(self._locate()).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder under this relative name."""
@@ -62,8 +68,13 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self._rename(draft, name)
+
+    def adopt_only_file(self, written: str, name: str) -> None:
+        """Give the one file that Spark has written to another folder its final name in this one."""
+        (entry,) = self._files.listStatus(self._hadoop_path(written))
+        self._files.mkdirs(self._locate(name).getParent())
+        self._rename(entry.getPath(), name)
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
@@ -75,6 +86,13 @@ class Folder:
         finally:
             self._files.delete(self._locate(name), True)
 
+    def _entries(self):
+        return self._files.listStatus(self._locate()) if self.has("") else []
+
+    def _rename(self, draft, name: str) -> None:
+        if self.has(name) or not self._files.rename(draft, self._locate(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
