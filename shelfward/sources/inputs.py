@@ -61,21 +61,23 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         if self._is_left_out(name):
             return empty_table(self.spark, name)
-        if self._is_imported(name):
-            return self._as_stored(name)
+        if imported := self._import_of(name):
+            return imported.read(name)
         # Only forecasts have columns beyond the declared ones, so only their files are opened here.
         stored = self._as_stored(name).columns if name == "listing_forecasts" else ()
         fields = fields_of(name, stored)
         return without_nan(self.spark.read.schema(ddl(fields)).parquet(self._path(name)), fields)
 
     def _as_stored(self, name: str) -> DataFrame:
-        if self._is_imported(name):
-            return Publication(self.spark, self._path(name)).read(name)
-        return self.spark.read.parquet(self._path(name))
+        imported = self._import_of(name)
+        return imported.read(name) if imported else self.spark.read.parquet(self._path(name))
 
-    def _is_imported(self, name: str) -> bool:
+    def _import_of(self, name: str) -> Publication | None:
+        """What published the table, alone or together with those beside it."""
         path = self._path(name)
-        return not path.endswith(".parquet") and name in Publication(self.spark, path).tables()
+        folders = () if path.endswith(".parquet") else (path, path.removesuffix(name))
+        imports = (Publication(self.spark, folder) for folder in folders)
+        return next((imported for imported in imports if name in imported.tables()), None)
 
     def _is_left_out(self, name: str) -> bool:
         return name in OPTIONAL_TABLES and self._find(name) is None
