@@ -1,15 +1,16 @@
-"""The planners' CSV sheets, written by a whole run and read back by their headings."""
+"""The planners' sheets and workbooks, written by a whole run and read back by their headings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.sql import identifier, literal
 from shelfward.operators.recommendations import EPISODES_IN_COLUMNS
-from shelfward.operators.relational import stack
+from shelfward.operators.relational import attach, derive, stack
 from shelfward.plans import layouts
-from shelfward.plans.export import export_report, export_stage_tables
+from shelfward.plans.export import export_report, export_stage_tables, export_workbooks
 from shelfward.plans.stages import plan_from_inputs, run_all
 from shelfward.queries import trial_run
 from shelfward.sources.sheets import Sheets
+from shelfward.sources.workbooks import read_listed_sheets
 from shelfward.vocabulary import MODES
 
 _COMPARED = ("replenish", "borrow", "cover_on_hand", *MODES)
@@ -75,6 +76,32 @@ def stage_tables_export_job(spark: SparkSession, folder: str, **options) -> Data
     )
 
 
+def planner_workbooks_job(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Run every stage, write each planner's workbook, and return each row's offer and units."""
+    run = trial_run(spark, folder, **options)
+    run_all(run)
+    output = export_workbooks(run, run.output_folder)
+    index = output.read("workbooks")
+    listed = [(book.file, sheet) for book in index.collect() for sheet in book.sheets]
+    rows = read_listed_sheets(spark, output.folder, listed, continued=True).where("NOT is_header")
+
+    def cell(column: str) -> str:
+        headings = (table.get(column) for table in (layouts.PLAN_HEADINGS, layouts.STAGE_HEADINGS))
+        return f"coalesce({', '.join(f'cells[{literal(h)}]' for h in headings if h)})"
+
+    warehouse = rf"nullif(regexp_replace({cell('warehouse')}, '_FBA\\z', ''), '')"
+    needs = " + ".join(f"bigint({cell(mode)})" for mode in MODES)
+    return attach(derive(rows, file="substring_index(path, '/', -3)"), index, ["file"]).selectExpr(
+        "owner",
+        "sheets[number % size(sheets)] AS sheet",
+        f"coalesce({cell('shop_site')}, {warehouse}) AS shop_site",
+        f"{cell('sku')} AS sku",
+        f"{cell('msku')} AS msku",
+        f"coalesce({needs}, bigint({cell('qty')})) AS units",
+        f"date({cell('ship_date')}) AS ship_date",
+    )
+
+
 def _amounts(sheets: Sheets, name: str, label: str | None, *amounts: str) -> DataFrame:
     """A sheet's label, product and arrival date, null where it has none, and the amounts' total."""
     rows = sheets.read(name)

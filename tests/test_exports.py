@@ -10,9 +10,10 @@ import pytest
 
 from shelfward import Policy, Run
 from shelfward.cli import main
-from shelfward.plans.export import export_report, in_layout
+from shelfward.plans.export import export_report, export_workbooks, in_layout
 from shelfward.sources.publication import NotPublished
 from shelfward.sources.sheets import Sheets
+from shelfward.sources.xlsx import sheet_rows
 from tests.builders import TODAY, day, mapping_sheet, values, write_inputs
 from tests.tidy_inputs import TIDY_INPUTS
 
@@ -108,6 +109,44 @@ def test_an_export_needs_its_dates_report_and_can_be_repeated(run):
     assert exported(run, "report") == before
 
 
+def test_a_workbook_holds_what_the_csv_sheets_do(run, tmp_path, capsys):
+    options = [f"--date={TODAY}", f"--policy={Path(run.output_folder).parent}/policy.json"]
+    folders = [f"--input={run.output_folder}", f"--output={tmp_path}"]
+    assert main(["export-workbooks", *folders, *options]) == 0
+    owner, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert owner == ""
+    for name, (headings, rows) in exported(run, "report").items():
+        (_, header), *found = sheet_rows(Path(path).read_bytes(), name)
+        assert list(header)[::-1] == headings
+        filled = [{heading: cell for heading, cell in row.items() if cell} for row in rows]
+        assert [cells for _, cells in found] == filled
+
+
+def test_owners_of_any_name_get_their_items_and_the_exceptions_of_their_offers(run, tmp_path):
+    # The names are made up to be awkward as file names.
+    owners = ["a/../b", "A/../b", "_*:?[", "乙" * 300]
+    copy = replace(run, output_folder=str(tmp_path), policy=Policy(compared_scenarios=[]))
+    named = f"explode(array({', '.join(map(repr, owners))})) AS owner"
+    for stage in ("inventory", "plan", "report"):
+        tables = {name: run.output(stage).read(name) for name in run.output(stage).tables()}
+        for name in {"plan", "main"} & set(tables):
+            tables[name] = tables[name].selectExpr("* EXCEPT (owner)", named)
+        if stage == "report":
+            late = [("A:JP", "other", "m", True, 5, 0), ("A:JP", "k", "unplanned", True, 6, 0)]
+            schema = tables["overdue_summary"].schema
+            tables["overdue_summary"] = run.spark.createDataFrame(late, schema)
+        copy.output(stage).publish(tables)
+
+    output, units = export_workbooks(copy, str(tmp_path)), {}
+    for owner, file, sheets in output.read("workbooks").collect():
+        content = Path(output.folder, file).read_bytes()
+        items, _, _, overdue, _ = (list(sheet_rows(content, sheet))[1:] for sheet in sheets)
+        units[owner] = len(items), [cells["发货量"] for _, cells in overdue]
+    assert units == dict.fromkeys(owners, (1, ["5"])) | {"": (0, ["6"])}
+    with pytest.raises(NotPublished):
+        export_workbooks(replace(copy, as_of=day(1)), str(tmp_path))
+
+
 def test_awkward_texts_and_headings_survive(spark, tmp_path):
     texts = [None, "", " a ", '"', 'a,"b"', "x\r\ny\n", "\r", "\\", "#1", "\u3000"]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
