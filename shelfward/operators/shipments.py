@@ -15,6 +15,9 @@ _CENTRES = "split(coalesce(centres, ''), ',')"
 # An order lists its shipments and their centres side by side.
 LISTS_PAIR_UP = f"size({_SHIPMENT_IDS}) = size({_CENTRES})"
 
+_UNDER_WAY = one_of("status", [PICKUP, SHIPPED, RECEIVING])
+IS_ACTIVE = f"coalesce({_UNDER_WAY} AND {is_fba('destination')}, false)"
+
 
 def split_orders(headers: DataFrame) -> DataFrame:
     """One row per order and shipment, with the texts cleaned and the dates read.
@@ -22,12 +25,11 @@ def split_orders(headers: DataFrame) -> DataFrame:
     An id that an order repeats keeps its first centre. Orders whose lists do not pair up give no
     rows. A shipment is ``active`` from its pickup until the marketplace has received it.
     """
-    under_way = f"{one_of('status', [PICKUP, SHIPPED, RECEIVING])} AND {is_fba('destination')}"
     orders = headers.where(LISTS_PAIR_UP).selectExpr(
         "order_id",
         *(f"{clean(column)} AS {column}" for column in ("country", "carrier", "method")),
         "status",
-        f"coalesce({under_way}, false) AS active",
+        f"{IS_ACTIVE} AS active",
         f"{date_in('pickup_text')} AS pickup_date",
         f"{date_in('arrived_text')} AS arrived_date",
         f"""sort_array(transform(arrays_zip({_SHIPMENT_IDS}, {_CENTRES}), (pair, i) -> named_struct(

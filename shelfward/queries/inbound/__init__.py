@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.operators import checks, lines, supply
+from shelfward.operators import checks, ledger, lines, supply
 from shelfward.operators.shipments import with_handling
 from shelfward.plans.stages import merge_dispatched, publish_all_inbound, publish_inbound
 from shelfward.queries import open_planner, trial_run
@@ -120,3 +120,16 @@ def arrival_schedule(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The units due per offer and date, from shipments and transfers."""
     planner = open_planner(spark, folder, **options)
     return supply.arrival_schedule(planner.movements, planner.as_of)
+
+
+def inbound_line_ledger(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Every shipment and transfer line once: due to arrive, or with the rule that keeps it out."""
+    planner = open_planner(spark, folder, **options)
+    inputs, as_of, policy = planner.inputs, planner.as_of, planner.policy
+    shipped = ledger.shipment_entries(
+        planner.lines, inputs["shipment_headers"], planner.inspected_shipments, as_of, policy
+    )
+    reserved = ledger.reservation_entries(
+        inputs["transfer_lines"], inputs["transfer_headers"], planner.reservations
+    )
+    return ledger.line_ledger(shipped, reserved, planner.dispatched_inbound, as_of)
