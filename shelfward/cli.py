@@ -16,9 +16,10 @@ from pyspark.sql import SparkSession
 
 from shelfward import queries
 from shelfward.plans import imports, stages, stock_history
-from shelfward.plans.export import export_report, export_stage_tables
+from shelfward.plans.export import export_report, export_stage_tables, export_workbooks
 from shelfward.plans.replanning import FreightPlan
 from shelfward.plans.run import RejectedInput, Run
+from shelfward.plans.source_workbooks import load_source_workbooks
 from shelfward.plans.tracking_store import TrackingStore
 from shelfward.policy import DEFAULT_POLICY, Policy
 from shelfward.session import session_builder
@@ -30,6 +31,7 @@ from shelfward.streaming.shipments import ShipmentEtas, WeeklyShippedUnits
 from shelfward.streaming.stock import LatestStock, StockAlerts
 
 STAGES = {
+    "load": load_source_workbooks,
     "run": stages.run_all,
     "parameters": stages.publish_parameters,
     "inventory": stages.publish_inventory,
@@ -37,6 +39,7 @@ STAGES = {
     "dispatched": stages.merge_dispatched,
     "plan": stages.publish_plan,
     "report": stages.publish_report,
+    "backtest": stages.publish_backtest,
 }
 
 EXPORTS = {"export": export_report, "export-stages": export_stage_tables}
@@ -91,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         add(name, _stage, *_COMMON_OPTIONS, doc=stage.__doc__).set_defaults(stage=stage)
     for name, export in EXPORTS.items():
         add(name, _export, "--date", "--policy", doc=export.__doc__).set_defaults(export=export)
+    add("export-workbooks", _export_workbooks, "--date", "--policy", doc=export_workbooks.__doc__)
     add("changes", _changes, "--date").add_argument(
         "--since", required=True, type=date.fromisoformat, help="the run date of the earlier plan"
     )
@@ -140,6 +144,12 @@ def _export(run: Run, args: argparse.Namespace) -> None:
         print(name, sheets.parts(name)[MAIN_PART], sep="\t")
 
 
+def _export_workbooks(run: Run, args: argparse.Namespace) -> None:
+    output = export_workbooks(replace(run, output_folder=args.input), args.output)
+    for workbook in output.read("workbooks").orderBy("owner").toLocalIterator():
+        print(workbook.owner, f"{output.folder}/{workbook.file}", sep="\t")
+
+
 def _changes(run: Run, args: argparse.Namespace) -> None:
     """Compare the plans that two run dates published in the output folder."""
     stages.publish_changes(run, args.since)

@@ -26,6 +26,8 @@ from shelfward.vocabulary import (
 # Planners round shares by hand, so a listing's shares may miss 1 by this much.
 SHARE_TOTAL_RANGE = (0.98, 1.02)
 
+_CONFLICT = ("source", "scenario", *SHOP_OFFER)
+
 
 def catalog_duplicates(catalog: DataFrame) -> DataFrame:
     """Every catalog row whose shop and MSKU occur more than once."""
@@ -133,28 +135,38 @@ def ambiguous_offers(items: DataFrame) -> DataFrame:
     return counted.where("sku_count > 1")
 
 
-def plan_key_conflicts(
-    items: DataFrame, ambiguous: DataFrame, receiving_summary: DataFrame
-) -> DataFrame:
+def plan_key_conflicts(ambiguous: DataFrame, receiving_summary: DataFrame) -> DataFrame:
     """Offers under several SKUs, which cannot be matched one to one when plans are compared.
 
-    ``ambiguous`` holds the :func:`ambiguous_offers` of the items. Offers are counted first, so that
-    SKUs are gathered only for the few that conflict. A list is never cut short.
+    The ``source`` of a conflict is the ``plan``, whose :func:`ambiguous_offers` are given, or the
+    ``receiving`` lines that are not credited. It has just a ``sku_count``, so its row is small
+    however many SKUs there are.
     """
-    keys = ["scenario", *SHOP_OFFER]
-
-    def listed(source: str, rows: DataFrame, conflicts: DataFrame) -> DataFrame:
-        return summarize(
-            attach(rows.select(*ITEM), conflicts, keys, "left_semi"),
-            [f"'{source}' AS source", *keys],
-            "count(*) AS sku_count",
-            "array_join(sort_array(collect_list(sku)), ';') AS skus",
-        )
+    both = stack(
+        derive(ambiguous, source="'plan'"),
+        derive(ambiguous_offers(_uncredited(receiving_summary)), source="'receiving'"),
+    )
+    return both.select(*_CONFLICT, "sku_count")
 
-    missing = derive(receiving_summary.where("NOT credited"), scenario="''", source_row="0")
-    return stack(
-        listed("plan", items, ambiguous), listed("receiving", missing, ambiguous_offers(missing))
+
+def conflicting_skus(
+    conflicts: DataFrame, items: DataFrame, receiving_summary: DataFrame
+) -> DataFrame:
+    """One row for each SKU of the :func:`plan_key_conflicts`. Those of a hot offer stay spread."""
+    both = stack(
+        derive(items.select(*ITEM), source="'plan'"),
+        derive(_uncredited(receiving_summary).select(*ITEM), source="'receiving'"),
     )
+    return attach(both, conflicts, _CONFLICT, "inner").select(*_CONFLICT, "sku", "sku_count")
+
+
+def with_sku_lists(skus: DataFrame) -> DataFrame:
+    """The :func:`conflicting_skus` with each offer's in one cell, ``skus``, for people to read.
+
+    A list is never cut short, so one task has to hold it. No job depends on this form.
+    """
+    listed = "array_join(sort_array(collect_list(sku)), ';') AS skus"
+    return summarize(skus, [*_CONFLICT, "sku_count"], listed)
 
 
 def share_sum_audit(items: DataFrame) -> DataFrame:
@@ -167,3 +179,7 @@ def share_sum_audit(items: DataFrame) -> DataFrame:
         f"count_if(NOT {HAS_SHARES}) AS null_shares",
         f"{denoised(total('style_share * sku_share'))} AS share_total",
     ).where(f"share_total NOT BETWEEN {lowest}D AND {highest}D OR null_shares > 0")
+
+
+def _uncredited(receiving_summary: DataFrame) -> DataFrame:
+    return derive(receiving_summary.where("NOT credited"), scenario="''", source_row="0")

@@ -130,6 +130,33 @@ def daily_projection(outlook: DataFrame) -> DataFrame:
     )
 
 
+def period_totals(outlook: DataFrame, days: int) -> DataFrame:
+    """The ``demand`` and ``arrivals`` of the first days, for items that are projected that long.
+
+    ``closing`` and ``stockout`` are those of the last of these days.
+    """
+    covered = outlook.where(f"{IS_PROJECTABLE} AND curve_days >= {days}")
+    spans = walk_spans(
+        derive(covered, curve_days=str(days)),
+        "spans",
+        "demand DOUBLE, arrivals BIGINT, closing DOUBLE, stockout BOOLEAN",
+        record(
+            demand="span.rate * (span_end - span.first_day)",
+            arrivals="coalesce(element_at(arrivals, span.first_day), 0)",
+            closing=SPAN_CLOSING,
+            stockout=_ENDS_DRY,
+        ),
+    )
+    return spans.selectExpr(
+        *ITEM,
+        "site",
+        "aggregate(spans.demand, 0D, (total, units) -> total + units) AS demand",
+        "aggregate(spans.arrivals, 0L, (total, units) -> total + units) AS arrivals",
+        f"{denoised('element_at(spans, -1).closing')} AS closing",
+        "element_at(spans, -1).stockout AS stockout",
+    )
+
+
 def episode_fields(run: str, as_of: date) -> dict[str, str]:
     """How planners read one of the ``stockouts``: by dates, length and whole units lost."""
     return {

@@ -2,21 +2,31 @@
 
     parameters ─────────────────┐
     inventory ──────────────────┼─ plan ─┬─ report
-    inbound ── dispatched merge ┘        └─ changes since an earlier plan
+    inbound ── dispatched merge ┘        ├─ changes since an earlier plan
+                                         └─ backtest, a week later
 """
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfward.operators import checks, lines, parameters, recommendations, scenarios, supply
+from shelfward.operators import (
+    backtest,
+    checks,
+    lines,
+    parameters,
+    recommendations,
+    scenarios,
+    supply,
+)
 from shelfward.operators.follow_up import plan_changes
 from shelfward.operators.inbound import shipment_inbound
 from shelfward.operators.inventory import first_per_offer
 from shelfward.operators.logistics import MILESTONE_DATES
 from shelfward.operators.relational import attach, stack
+from shelfward.plans.planner import Planner
 from shelfward.plans.run import Run
 from shelfward.session import concurrently
 from shelfward.sources.folders import staging
@@ -146,19 +156,10 @@ def publish_plan(run: Run) -> Publication:
     Settings rows that cannot be planned are listed for review and do not stop the run.
     """
     planner = run.planner("listing_forecasts")
-    inventory, inbound = run.output("inventory"), run.output("inbound")
-    shares = run.output("parameters").read("shares")
-    receiving = inbound.read("receiving_summary")
-    movements = supply.published_movements(complete_inbound(run), receiving)
+    inventory, shares = run.output("inventory"), run.output("parameters").read("shares")
     pools, overseas = inventory.read("local_stock_pools"), inventory.read("overseas_position")
-    outlook = recommendations.item_outlook(
-        parameters.item_settings(shares, run.policy),
-        first_per_offer(inventory.read("position").drop("site")),
-        supply.inbound_totals(movements, run.as_of),
-        planner.curves,
-        recommendations.with_own_stock(recommendations.offers_of(shares), pools, overseas),
-    )
-    plan = recommendations.replenishment_plan(outlook, run.as_of, run.policy)
+    facts = recommendations.with_own_stock(recommendations.offers_of(shares), pools, overseas)
+    plan = recommendations.replenishment_plan(_outlook(run, planner, facts), run.as_of, run.policy)
     left_out = parameters.unplannable_items(shares, planner.forecast_months, run.policy)
     return run.publish(
         "plan",
@@ -172,13 +173,15 @@ def publish_plan(run: Run) -> Publication:
 def publish_report(run: Run) -> Publication:
     """Publish the ``main`` table, the scenario ``comparisons`` and the inbound exceptions.
 
-    Rejects offers under several SKUs, which cannot be compared one to one.
+    Rejects offers under several SKUs, which cannot be compared one to one. Their counts decide,
+    and ``conflicting_skus`` names the SKUs for review.
     """
     plan, inbound = run.output("plan").read("plan"), run.output("inbound")
     receiving = inbound.read("receiving_summary")
     uncounted = scenarios.uncounted_units(receiving, inbound.read("held_summary"))
     with staging(run.spark) as stage:
         ambiguous = stage(checks.ambiguous_offers(plan))
+        conflicts = checks.plan_key_conflicts(ambiguous, receiving)
         return run.publish(
             "report",
             {
@@ -186,7 +189,8 @@ def publish_report(run: Run) -> Publication:
                 "comparisons": scenarios.compare_scenarios(plan, ambiguous, uncounted, run.policy),
                 **{name: inbound.read(name) for name in REPORT_ATTACHMENTS},
             },
-            checks={"plan_key_conflicts": checks.plan_key_conflicts(plan, ambiguous, receiving)},
+            checks={"plan_key_conflicts": conflicts},
+            notices={"conflicting_skus": checks.conflicting_skus(conflicts, plan, receiving)},
             partition_by={"comparisons": "other_scenario"},
         )
 
@@ -204,6 +208,28 @@ def publish_changes(run: Run, since: date) -> Publication:
     return output
 
 
+def publish_backtest(run: Run) -> Publication:
+    """Hold the run date's plan against the stock report and freight orders of a week later.
+
+    Publishes the ``items`` and their ``verdicts`` per scenario and site under the later date. The
+    plan and its stages must be published, and are only read.
+    """
+    if not run.output("plan").tables():
+        raise NotPublished(f"The plan of {run.as_of} is not published in {run.output_folder}")
+    later = replace(run, as_of=run.as_of + timedelta(days=backtest.DAYS))
+    now = later.planner("fba_stock", "shipment_headers", "shipment_lines")
+    items = backtest.backtest(
+        _outlook(run, run.planner("listing_forecasts")),
+        backtest.late_units(complete_inbound(run), run.as_of, now.inputs["shipment_headers"]),
+        backtest.actual_figures(now.fba_snapshot, now.receiving_summary),
+    )
+    output = later.output("backtest")
+    with staging(run.spark) as stage:
+        items = stage(items)
+        output.publish({"items": items, "verdicts": backtest.verdict_counts(items)})
+    return output
+
+
 def publish_all_inbound(run: Run) -> Publication:
     """Publish the inbound tables, then merge the dispatched transfers into them."""
     publish_inbound(run)
@@ -221,3 +247,16 @@ def run_all(run: Run) -> Publication:
     """Run every stage, from the input tables to the report."""
     plan_from_inputs(run)
     return publish_report(run)
+
+
+def _outlook(run: Run, planner: Planner, offer_facts: DataFrame | None = None) -> DataFrame:
+    """The items with their supply and demand, from the forecasts and the published stages."""
+    receiving = run.output("inbound").read("receiving_summary")
+    movements = supply.published_movements(complete_inbound(run), receiving)
+    return recommendations.item_outlook(
+        parameters.item_settings(run.output("parameters").read("shares"), run.policy),
+        first_per_offer(run.output("inventory").read("position").drop("site")),
+        supply.inbound_totals(movements, run.as_of),
+        planner.curves,
+        offer_facts,
+    )

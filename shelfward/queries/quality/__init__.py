@@ -54,11 +54,17 @@ def missing_override_dates(spark: SparkSession, folder: str, **options) -> DataF
     return checks.missing_override_dates(planner.inputs["inspections"])
 
 
-def plan_key_conflicts(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Offers that are planned or being received under several SKUs."""
+def conflicting_skus(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Each SKU of the offers that are planned or being received under several."""
     planner = open_planner(spark, folder, **options)
-    ambiguous = checks.ambiguous_offers(planner.items)
-    return checks.plan_key_conflicts(planner.items, ambiguous, planner.receiving_summary)
+    items, receiving = planner.items, planner.receiving_summary
+    conflicts = checks.plan_key_conflicts(checks.ambiguous_offers(items), receiving)
+    return checks.conflicting_skus(conflicts, items, receiving)
+
+
+def plan_key_conflicts(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The same with one row per offer, which lists its SKUs."""
+    return checks.with_sku_lists(conflicting_skus(spark, folder, **options))
 
 
 def unplannable_items(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -105,7 +105,9 @@ def test_only_a_lenient_report_goes_on_despite_an_offer_under_two_skus(spark, tm
         ("last30", "k", None),
         ("last60", "k", None),
     ]
-    assert values(run.rejects("report").read("plan_key_conflicts"), "skus") == [("k;k2",)]
+    conflicts = run.rejects("report").read("plan_key_conflicts")
+    assert values(conflicts) == [("plan", "base", "A:JP", "m", 2)]
+    assert values(run.rejects("report").read("conflicting_skus"), "sku") == [("k",), ("k2",)]
 
 
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):

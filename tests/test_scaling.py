@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -60,7 +61,7 @@ def test_a_hot_shipment_is_split(hot_rows):
     assert "skew=true" in final_plan(lines.active_lines(shipments, cartons))
 
 
-def test_skus_are_listed_uncut_and_only_for_offers_in_conflict(hot_rows):
+def test_a_hot_offers_skus_stay_spread_unless_they_are_asked_for_as_one_uncut_list(hot_rows):
     items = hot_rows.selectExpr(
         "id AS source_row",
         "'base' AS scenario",
@@ -69,9 +70,15 @@ def test_skus_are_listed_uncut_and_only_for_offers_in_conflict(hot_rows):
         "if(key = 'hot', key, payload) AS msku",
     )
     no_receipts = items.selectExpr("*", "true AS credited")
-    conflicts = checks.plan_key_conflicts(items, checks.ambiguous_offers(items), no_receipts)
-    assert re.search(r"(?s)partial_collect_list.*LeftSemi.*partial_count", physical_plan(conflicts))
-    (conflict,) = conflicts.collect()
+    conflicts = checks.plan_key_conflicts(checks.ambiguous_offers(items), no_receipts)
+    assert not re.search("collect_|Join", physical_plan(conflicts))
+    skus = checks.conflicting_skus(conflicts, items, no_receipts)
+    per_task = Counter(row.task for row in skus.selectExpr("spark_partition_id() task").collect())
+    assert per_task.total() == 20_000 and max(per_task.values()) < 4_000
+
+    listed = checks.with_sku_lists(skus)
+    assert re.search(r"(?s)partial_collect_list.*Join.*partial_count", physical_plan(listed))
+    (conflict,) = listed.collect()
     assert conflict.sku_count == len(set(conflict.skus.split(";"))) == 20_000
 
 
@@ -151,6 +158,7 @@ def test_one_scenario_is_read_without_the_others(spark, tmp_path):
     [
         *("report_export_job", "stage_tables_export_job", "fair_share_rationing"),
         *("snapshot_backfill", "lane_performance", "unplanned_supply", "stockouts_after_shipping"),
+        *("planner_workbooks_job", "inbound_line_ledger"),
     ],
 )
 def test_empty_inputs_give_empty_results(spark, tmp_path, name):
