@@ -3,13 +3,19 @@
 The arguments are SQL expressions, which should be plain columns: they are read more than once.
 """
 
-from shelfward.functions.sql import record
+from shelfward.functions.sql import empty_array, literal, record
 
 # The bits of the band that one word holds, which leaves a signed 64-bit number room for a carry.
 _WORD = 62
 _FULL = f"{2**_WORD - 1}L"
 # Searching a whole text for pieces pays only while it is short.
 _PIECE, _MAX_SEARCHED = 6, 2_000
+# A block of one text meets a word's worth of the other, which leaves room for so many edits.
+_BLOCK = 16
+MAX_WINDOW_EDITS = _WORD - _BLOCK
+# Two texts are lined up at stretches of this length, each looked for at least this far ahead.
+_ANCHOR, _LOOKAHEAD = 16, 128
+_PATTERN_SIGNS, _BACKSLASH = literal(".$|()[{^?*+\\"), literal("\\")
 
 
 def bigram_parities(text: str) -> str:
@@ -31,36 +37,67 @@ def pieces_allow(a: str, b: str, edits: str) -> str:
     return f"(octet_length({a}) > {_MAX_SEARCHED} OR {missing} <= {edits})"
 
 
-def within_edits(a: str, b: str, edits: int | str) -> str:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn one into the other.
+def letter_windows(text: str) -> str:
+    """What :func:`subsequence_allows` needs of a text that is to be compared with many others.
 
-    The band starts one word wide, and grows fourfold only while that is too narrow to tell. So the
-    work follows the texts' length times their true distance, however many edits are allowed.
+    Blocks are counted from a text's middle. Each has a window, which tells where each letter stands
+    in the block and to either side of it.
     """
+    lead = f"{_BLOCK} * ({_blocks_to_middle(text)} + 2) + {MAX_WINDOW_EDITS // 2} - {_middle(text)}"
+    starts = f"sequence(1, length(padded), {_BLOCK})"
+    runs = f"transform({starts}, start -> substr(padded, start, {_WORD}))"
+    return _letter_masks(_bound(runs, padded=rf"repeat('\n', {lead}) || {text}"))
 
-    def middle(text: str) -> str:
-        letters = f"split(substr({text}, head + 1, length({text}) - head - tail), '')"
-        return f"transform({letters}, letter -> ascii(letter))"
 
-    shorter, longer = (f"{end}(length({a}), length({b}))" for end in ("least", "greatest"))
-    widest = f"int(allowed div {_WORD}) + 1"
-    widths = f"transform(sequence(0, int(ceil(log(4, {widest})))), n -> shiftleft(1, 2 * n))"
-    in_band = _bound(
-        "abs(gap) <= tried AND " + _bound(f"{_banded_distance()} <= tried", masks=_letter_masks()),
-        words=f"least(width, {widest})",
-        tried=f"least(allowed, {_WORD} * words - 1)",
-        above=f"int(({_WORD} * words - 1 - gap) div 2)",
+def subsequence_allows(a: str, b: str, windows_of_b: str, edits: str) -> str:
+    """A sharper test: each letter outside the longest common subsequence takes an edit.
+
+    That subsequence is found bit-parallel (Crochemore et al., 2001) with one word as its whole
+    state, at a fraction of the distance's cost. It is valid up to :data:`MAX_WINDOW_EDITS`.
+    """
+    equal = "transform(split(block, ''), letter -> coalesce(places[ascii(letter)], 0L))"
+    step = _bound(
+        record(
+            run="s.run + 1",
+            unused=f"shiftright(unused, {_BLOCK}) | {(2**_BLOCK - 1) << MAX_WINDOW_EDITS}L",
+            missed="s.missed + length(block) - bit_count(s.unused) + bit_count(unused)",
+        ),
+        places=f"get({windows_of_b}, s.run)",
+        block=f"substr({a}, greatest(0, start) + 1, {_BLOCK} + least(0, start))",
+        unused=f"aggregate({equal}, s.unused, (v, m) -> ((v + (v & m)) | (v & ~m)) & {_FULL})",
+    )
+    first = record(
+        run=f"{_blocks_to_middle(b)} + 2 - {_blocks_to_middle(a)}",
+        unused=_FULL,
+        missed=f"greatest(0, length({b}) - length({a}))",
+    )
+    starts = f"sequence({_middle(a)} - {_BLOCK} * {_blocks_to_middle(a)}, length({a}), {_BLOCK})"
+    fold = f"aggregate({starts}, {first}, (s, start) -> if(s.missed > allowed, s, {step}))"
+    return _bound(f"{fold}.missed <= allowed", allowed=edits)
+
+
+def within_edits(a: str, b: str, edits: int | str) -> str:
+    """Whether at most ``edits`` insertions, deletions and substitutions turn one into the other.
+
+    Near copies differ in a few short places. So the distances of just these are added up first, and
+    the texts are compared whole only if that sum is too high.
+    """
+    summed = (
+        "aggregate(parts, 0, (spent, part) -> if(spent > allowed, spent, "
+        f"spent + {_distance('part.down', 'part.across', 'allowed - spent')}))"
+    )
+    in_parts = _differing_parts("whole.down", "whole.across")
+    ways = (
+        f"if(length(whole.down) > 4 * allowed, array_distinct(array({in_parts}, array(whole))),"
+        " array(array(whole)))"
     )
-    grid = record(down=middle(a), across=middle(b))
-    # What the texts share at either end costs no edits, and is skipped by comparing substrings.
-    trimmed = _bound(
-        f"{longer} - head - tail <= allowed OR "
-        + _bound(f"exists({widths}, width -> {in_band})", grid=grid),
-        head=shared_length("left", a, b, shorter),
-        tail=shared_length("right", a, b, f"{shorter} - head"),
+    ends, (down, across) = _common_ends(a, b)
+    is_close = _bound(
+        f"exists({ways}, parts -> {summed} <= allowed)",
+        **ends,
+        whole=record(down=down, across=across),
     )
-    gap = f"length({a}) - length({b})"
-    return _bound(f"abs(gap) <= allowed AND {trimmed}", allowed=edits, gap=gap)
+    return _bound(f"abs(length({a}) - length({b})) <= allowed AND {is_close}", allowed=edits)
 
 
 def shared_length(end: str, a: str, b: str, limit: str) -> str:
@@ -73,17 +110,83 @@ def shared_length(end: str, a: str, b: str, limit: str) -> str:
     return _bound(search, most=limit)
 
 
-def _letter_masks() -> str:
-    """For each word's worth of ``grid.down``, after ``above`` blanks, where each letter stands."""
-    padded = "concat(array_repeat(-1, above), grid.down)"
-    places = "aggregate(run, 0L, (bits, other) -> shiftleft(bits, 1) | if(other = letter, 1L, 0L))"
-    table = f"map_from_entries(transform(array_distinct(run), letter -> (letter, {places})))"
-    runs = f"transform(sequence(1, size(padded), {_WORD}), n -> reverse(slice(padded, n, {_WORD})))"
-    return f"transform({_bound(runs, padded=padded)}, run -> {table})"
+def _common_ends(a: str, b: str) -> tuple[dict[str, str], list[str]]:
+    """The ``head`` and ``tail`` that the texts share, at no cost, and what lies between."""
+    shorter = f"least(length({a}), length({b}))"
+    ends = {
+        "head": shared_length("left", a, b, shorter),
+        "tail": shared_length("right", a, b, f"{shorter} - head"),
+    }
+    return ends, [f"substr({text}, head + 1, length({text}) - head - tail)" for text in (a, b)]
+
+
+def _differing_parts(a: str, b: str) -> str:
+    """What lies between the stretches that a quick walk finds in both texts, as pairs in order."""
+    here = f"int(s.used div {_LOOKAHEAD})"
+    ahead = f"concat_ws('', get(runs, {here}), get(runs, {here} + 1))"
+    between = record(down="s.unmatched", across="left(ahead, place - 1)")
+    anchored = record(
+        used=f"s.used + place - 1 + {_ANCHOR}",
+        unmatched="''",
+        parts=f"if(place = 1 AND s.unmatched = '', s.parts, array_append(s.parts, {between}))",
+    )
+    adrift = record(used="s.used", unmatched="s.unmatched || anchor", parts="s.parts")
+    step = _bound(
+        f"if(place > 0 AND length(anchor) = {_ANCHOR}, {anchored}, {adrift})",
+        ahead=f"substr({ahead}, s.used % {_LOOKAHEAD} + 1)",
+        place="instr(ahead, anchor)",
+    )
+    first = record(used=0, unmatched="''", parts=empty_array("down STRING, across STRING"))
+    rest = record(down="s.unmatched", across=f"substr({b}, s.used + 1)")
+    walk = (
+        f"aggregate({_runs(a, _ANCHOR)}, {first}, (s, anchor) -> {step},"
+        f" s -> array_append(s.parts, {rest}))"
+    )
+    return _bound(walk, runs=_runs(b, _LOOKAHEAD))
+
+
+def _distance(a: str, b: str, limit: str) -> str:
+    """The texts' distance if it is within the limit, else more.
+
+    The band starts one word wide, and grows fourfold only while that is too narrow to tell. So the
+    work follows the texts' length times their true distance, however many edits are allowed.
+    """
+    (ends, (down, across)), widest = _common_ends(a, b), f"int(budget div {_WORD}) + 1"
+    masks = _letter_masks(_runs(f"space(above) || {down}", _WORD))
+    in_band = _bound(
+        "if(score <= tried, score, best)",
+        words=f"least(shiftleft(1, 2 * widenings), {widest})",
+        tried=f"least(budget, {_WORD} * words - 1)",
+        above=f"int(({_WORD} * words - 1 - gap) div 2)",
+        masks=f"if(abs(gap) > tried, NULL, {masks})",
+        score=_banded_distance(f"transform(split({across}, ''), letter -> ascii(letter))"),
+    )
+    widened = (
+        f"aggregate(sequence(0, int(ceil(log(4, {widest})))), budget + 1,"
+        f" (best, widenings) -> if(best <= budget, best, {in_band}))"
+    )
+    return _bound(
+        f"if(head + tail = least(length({a}), length({b})), abs(gap), {widened})",
+        budget=limit,
+        gap=f"length({a}) - length({b})",
+        **ends,
+    )
+
+
+def _letter_masks(runs: str) -> str:
+    """For each text of up to a word's length, a map from each letter to its places as bits."""
+    pattern = f"if(contains({_PATTERN_SIGNS}, letter), {_BACKSLASH} || letter, letter)"
+    places = (
+        f"aggregate(reverse(split(run, {pattern})), 0L,"
+        " (bits, between) -> shiftleft(shiftleft(bits, 1) | 1L, length(between)))"
+    )
+    entry = f"(ascii(letter), {places} ^ shiftleft(1L, length(run)))"
+    table = f"map_from_entries(transform(array_distinct(split(run, '')), letter -> {entry}))"
+    return f"transform({runs}, run -> {table})"
 
 
-def _banded_distance() -> str:
-    """The distance of ``grid.down`` and ``grid.across`` if it is at most ``tried``, else more.
+def _banded_distance(letters: str) -> str:
+    """The distance of the letters from the text in ``masks`` if it is at most ``tried``, else more.
 
     Myers' bit-parallel algorithm on a diagonal band (Hyyrö, "A Bit-Vector Algorithm for Computing
     Levenshtein and Damerau Edit Distances", 2003). In column ``j`` of the distance table, bit ``n``
@@ -93,24 +196,24 @@ def _banded_distance() -> str:
     """
 
     def fold(rises: str, falls: str, step: str) -> str:
-        first = record(j=0, rises=rises, falls=falls, score="abs(gap)")
+        first = record(run=0, bit=0, rises=rises, falls=falls, score="abs(gap)")
         unless_over = f"(s, letter) -> if(s.score > tried, s, {step})"
-        return f"aggregate(grid.across, {first}, {unless_over}).score"
+        return f"aggregate({letters}, {first}, {unless_over}).score"
 
     def off_table(word: str) -> str:
         return f"(shiftleft(1L, greatest(0, least({_WORD}, above - {_WORD} * {word}))) - 1)"
 
     narrow = fold(f"{_FULL} - {off_table('0')}", off_table("0"), _step_in_one_word())
     wide = fold(_each_word(f"{_FULL} - {off_table('w')}"), _each_word(off_table("w")), _wide_step())
-    return f"if(words = 1, {narrow}, {wide})"
+    return f"if(words = 1, {narrow}, {_bound(wide, numbers='sequence(0, words - 1)')})"
 
 
 def _step_in_one_word() -> str:
     rises, falls = _next_column("level", "shiftright(level, 1)", "s.rises", "s.falls")
     score = "s.score + 1 - getbit(level, above + gap)"
     return _bound(
-        record(j="s.j + 1", rises=rises, falls=falls, score=score),
-        equal=_equal_cells("0"),
+        _advanced(rises=rises, falls=falls, score=score),
+        equal=_equal_cells("s.run"),
         level=_level_cells("(equal & s.rises) + s.rises", "equal", "s.rises", "s.falls"),
     )
 
@@ -125,8 +228,8 @@ def _wide_step() -> str:
     rises, falls = map(_each_word, _next_column("level[w]", lower, "s.rises[w]", "s.falls[w]"))
     on_diagonal = f"getbit(level[int((above + gap) div {_WORD})], (above + gap) % {_WORD})"
     return _bound(
-        record(j="s.j + 1", rises=rises, falls=falls, score=f"s.score + 1 - {on_diagonal}"),
-        equal=_each_word(_equal_cells("w")),
+        _advanced(rises=rises, falls=falls, score=f"s.score + 1 - {on_diagonal}"),
+        equal=_each_word(_equal_cells("s.run + w")),
         sums="zip_with(equal, s.rises, (same, rises) -> (same & rises) + rises)",
         level=_each_word(level),
     )
@@ -134,11 +237,14 @@ def _wide_step() -> str:
 
 def _equal_cells(word: str) -> str:
     """The cells in one word of the band whose row has the column's ``letter``."""
-    low, high = (
-        f"coalesce(get(masks, int(s.j div {_WORD}) + {word} + {n})[letter], 0L)" for n in (0, 1)
-    )
-    shift = f"s.j % {_WORD}"
-    return f"(shiftright({low}, {shift}) | shiftleft({high}, {_WORD} - {shift})) & {_FULL}"
+    low, high = (f"coalesce(get(masks, {run})[letter], 0L)" for run in (word, f"{word} + 1"))
+    return f"(shiftright({low}, s.bit) | shiftleft({high}, {_WORD} - s.bit)) & {_FULL}"
+
+
+def _advanced(**fields: str) -> str:
+    """The state in the next column, which is counted as a ``run`` of the masks and a ``bit``."""
+    wraps = f"s.bit = {_WORD - 1}"
+    return record(run=f"if({wraps}, s.run + 1, s.run)", bit=f"if({wraps}, 0, s.bit + 1)", **fields)
 
 
 def _level_cells(total: str, equal: str, rises: str, falls: str) -> str:
@@ -151,8 +257,20 @@ def _next_column(level: str, lower: str, rises: str, falls: str) -> tuple[str, s
     return f"(({level} & {rises}) | ~({lower} | {grows})) & {_FULL}", f"{lower} & {grows}"
 
 
+def _middle(text: str) -> str:
+    return f"int(length({text}) div 2)"
+
+
+def _blocks_to_middle(text: str) -> str:
+    return f"int(({_middle(text)} + {_BLOCK - 1}) div {_BLOCK})"
+
+
+def _runs(text: str, size: int) -> str:
+    return f"regexp_extract_all({text}, '(?s).{{1,{size}}}', 0)"
+
+
 def _each_word(value: str) -> str:
-    return f"transform(sequence(0, words - 1), w -> {value})"
+    return f"transform(numbers, w -> {value})"
 
 
 def _bound(body: str, **values: str | int) -> str:

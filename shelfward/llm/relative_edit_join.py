@@ -21,9 +21,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.llm.edit_distance import pieces_allow, within_edits
+from shelfward.llm.edit_distance import (
+    MAX_WINDOW_EDITS,
+    letter_windows,
+    pieces_allow,
+    subsequence_allows,
+    within_edits,
+)
 from shelfward.llm.runtime import Stage
-from shelfward.llm.segment_index import FINER_SIZES, PLACE, by_length_class, search, with_class
+from shelfward.llm.segment_index import (
+    FINER_SIZES,
+    PLACE,
+    by_length_class,
+    most_edits,
+    search,
+    with_class,
+)
 from shelfward.operators.relational import attach, derive, stack, summarize
 
 _LINE = [*PLACE, "line", "length"]
@@ -31,6 +44,8 @@ _LINE = [*PLACE, "line", "length"]
 _TILE_LINES = 64
 # With fewer lines that could be cut finer, comparing them is cheaper than another search.
 _MIN_LINES_TO_SPLIT = 2 * _TILE_LINES
+# The lines of a larger party meet many others, so preparing them for a sharper test pays.
+_MIN_LINES_TO_PREPARE = 16
 # Each round of comparisons covers this many times as many tiles as those before it.
 _ROUND_GROWTH = 32
 
@@ -92,6 +107,7 @@ class _Join:
                 "party",
                 f"ceil((members - leaving) / {_TILE_LINES}) AS tiles",
                 f"filter(array{FINER_SIZES}, size -> {is_needed}) AS finer_sizes",
+                f"members - leaving > {_MIN_LINES_TO_PREPARE} AS is_large",
             )
         )
         hosts, guests = (
@@ -108,7 +124,9 @@ class _Join:
             f"int(row_number() OVER ({likeliest}) > 1) AS delay",
         )
         hosts = derive(hosts, tile=f"if(array_contains(finer_sizes, finer), NULL, {tile})")
-        return self.stage(hosts.drop("tiles", "finer_sizes")), self.stage(guests)
+        fits = f"tile IS NOT NULL AND {most_edits(self.percent)} <= {MAX_WINDOW_EDITS}"
+        hosts = derive(hosts, windows=f"if(is_large AND {fits}, {letter_windows('line')}, NULL)")
+        return self.stage(hosts.drop(*parties.columns[1:])), self.stage(guests)
 
     def compare(self, hosts: DataFrame, guests: DataFrame) -> None:
         """Send each guest to one tile of its likeliest party, and to ever more while unmatched."""
@@ -118,15 +136,18 @@ class _Join:
             "struct(doc_id, line_no) AS earlier",
             "line AS earlier_line",
             "length AS earlier_length",
+            "windows",
         )
         edits = f"int(greatest(length, earlier_length) * {self.percent}L div 100)"
         is_candidate = (
             f"earlier < struct(doc_id, line_no) AND abs(length - earlier_length) <= {edits}"
         )
-        tests = (test("line", "earlier_line", edits) for test in (pieces_allow, within_edits))
+        pair = ("line", "earlier_line")
+        quick, sharp = pieces_allow(*pair, edits), subsequence_allows(*pair, "windows", edits)
+        verified = f"if(windows IS NULL, {quick}, {sharp}) AND {within_edits(*pair, edits)}"
         matches = F.expr(
-            "party = earlier_party AND tile = earlier_tile AND "
-            f"if({is_candidate}, {' AND '.join(tests)}, false)"
+            "party = earlier_party AND tile = earlier_tile"
+            f" AND if({is_candidate}, {verified}, false)"
         )
         how, listed = ("inner", [*PLACE, "earlier"]) if self.all_pairs else ("left_semi", PLACE)
 
@@ -135,11 +156,14 @@ class _Join:
         while first <= last_step:
             due = derive(
                 guests,
-                first_tile=f"greatest(0L, {first}L - delay)",
-                last_tile=f"least(tiles - 1, {last}L - delay)",
+                first_stop=f"greatest(0L, {first}L - delay)",
+                last_stop=f"least(tiles - 1, {last}L - delay)",
             )
-            touring = self.unsettled(due.where("first_tile <= last_tile")).selectExpr(
-                *_LINE, "party", "explode(sequence(first_tile, last_tile)) AS tile"
+            # Each guest starts its tour at a tile of its own, so that none gets them all at once.
+            touring = (
+                self.unsettled(due.where("first_stop <= last_stop"))
+                .selectExpr("*", "explode(sequence(first_stop, last_stop)) AS stop")
+                .selectExpr(*_LINE, "party", "pmod(stop + hash(doc_id, line_no), tiles) AS tile")
             )
             self.found.append(self.stage(touring.join(seated, matches, how).select(*listed)))
             first, last = last + 1, _ROUND_GROWTH * (last + 1)

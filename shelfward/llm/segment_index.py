@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from shelfward.llm.runtime import Stage
 from shelfward.operators.relational import derive, derive_once, stack, summarize
-from shelfward.sources.folders import staging
 
 PLACE = ["doc_id", "line_no"]
 # The sizes into which the lines of a large family can be cut again.
 FINER_SIZES = (12, 8, 6, 4)
 
-_CLASS_RATIO = 1.125
+_CLASS_RATIO = 1.2
 # A long segment goes by the least hash of its substrings that are up to this much shorter, but not
 # shorter than the minimum. Neighbouring substrings of a line mostly share that hash, and one lookup
 # serves them all (Schleimer et al., "Winnowing", 2003).
@@ -32,7 +31,7 @@ _STARTS_PER_ROW = 8
 # another that is looked up many times as often.
 _MAX_HITS, _FAR_RARER = 32, 8
 # Length classes take turns, so that only a part of all lookups is on disk at any time.
-_TURNS, _MIN_CHARS_PER_TURN = 14, 20_000_000
+_TURNS, _MIN_CHARS_PER_TURN = 10, 30_000_000
 
 _IS_LATER = "if(doc_id = first_doc_id, line_no > lowest_line_no, doc_id > first_doc_id)"
 
@@ -42,6 +41,11 @@ def shortest_partner(length: int, percent: int) -> int:
     return length - length * percent // 100
 
 
+def most_edits(percent: int) -> str:
+    """The edits allowed between a line of some ``length`` and its longest partner."""
+    return f"int(length * {percent}L div {100 - percent})"
+
+
 def with_class(lines: DataFrame) -> DataFrame:
     """Add the length ``class`` in which each line looks for its matches."""
     return derive_once(lines, **{"class": _class_of("length")})
@@ -70,44 +74,37 @@ def search(
     A visit has the number of segments ``shared``, and is needed only by a line whose length is from
     ``shortest`` to ``longest``. There must be at least one probing line.
     """
-    members, visits = [], []
+    hits, owners = [], []
     for first, last in _turns(probing):
         longest = last.longest * 100 // (100 - percent)
         reach = f"{shortest_partner(first.shortest, percent)} AND {longest}"
         partners = f"class BETWEEN {first['class']} AND {last['class']} AND length BETWEEN {reach}"
         segments = _segments(indexed.where(partners), percent)
         lookups = _lookups(probing.where(f"length BETWEEN {first.shortest} AND {last.longest}"))
-        with staging(probing.sparkSession) as briefly:
-            hits = briefly(_hits(lookups, segments))
-            owners = briefly(_owners(segments, hits, percent))
-            parties = owners.selectExpr(
-                *PLACE, "class", "stack(2, alone, int(NULL), family, finer) AS (party, finer)"
-            )
-            members.append(stage(parties.where("party IS NOT NULL")))
-            visits.append(stage(_visits(_meetings(hits, owners, percent))))
-    return stack(*members), stack(*visits)
+        hits.append(stage(_hits(lookups, segments)))
+        owners.append(stage(_owners(segments, hits[-1], percent)))
+    members = stack(*owners).selectExpr(
+        *PLACE, "class", "stack(2, alone, int(NULL), family, finer) AS (party, finer)"
+    )
+    meetings = _meetings(stack(*hits), stack(*owners), percent)
+    return members.where("party IS NOT NULL"), stage(_visits(meetings))
 
 
 def _class_of(length: str) -> str:
     return f"int(log({_CLASS_RATIO}D, {length}))"
 
 
-def _most_edits(percent: int) -> str:
-    """The edits allowed between a line and its longest partner."""
-    return f"int(length * {percent}L div {100 - percent})"
-
-
 def _partner_lengths(percent: int) -> tuple[str, str]:
-    return f"length - int(length * {percent}L div 100)", f"length + {_most_edits(percent)}"
+    return f"length - int(length * {percent}L div 100)", f"length + {most_edits(percent)}"
 
 
 def _lookup_offsets(percent: int) -> tuple[str, str]:
     """From where to where a matching line can make the lookup that serves a segment."""
-    return f"offset - {_most_edits(percent)} - {2 * _SLACK}", f"offset + {_most_edits(percent)}"
+    return f"offset - {most_edits(percent)} - {2 * _SLACK}", f"offset + {most_edits(percent)}"
 
 
 def _turns(probing: DataFrame) -> Iterator[tuple[Row, Row]]:
-    """The first and the last class of each turn. No corpus has more than 200 classes."""
+    """The first and the last class of each turn. No corpus has more than 120 classes."""
     figures = ("min(length) AS shortest", "max(length) AS longest", "sum(length) AS chars")
     classes = sorted(summarize(probing, ["class"], *figures).collect())
     limit, turn = max(_MIN_CHARS_PER_TURN, sum(row.chars for row in classes) / _TURNS), []
@@ -203,7 +200,7 @@ def _owners(segments: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
         [*PLACE, "length", "class", "cell", "size"],
         "sort_array(collect_list(struct(hits, last_line, key, offset)), false) AS segments",
     )
-    owners = derive(owners, spare=f"int(length div size) - {_most_edits(percent)} - 1")
+    owners = derive(owners, spare=f"int(length div size) - {most_edits(percent)} - 1")
     # A segment that lies in two blocks is listed twice.
     needed = "array_position(segments.offset, get(array_distinct(segments.offset), spare))"
     owners = derive_once(owners, needed_hits=f"coalesce(get(segments, int({needed}) - 1).hits, 0)")
@@ -216,7 +213,7 @@ def _owners(segments: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
     )
     crowded = "size(array_distinct(filter(segments, s -> s.hits > most_hits).offset))"
     # Segments that straddle the ends of the rare part are of no use, so some room is left for them.
-    room = f"0.75D * (length - crowded * size) / ({_most_edits(percent)} + 1)"
+    room = f"0.75D * (length - crowded * size) / ({most_edits(percent)} + 1)"
     sizes = " ".join(f"WHEN {n} <= least({room}, size - 1) THEN {n}" for n in FINER_SIZES)
     return derive(derive_once(owners, crowded=crowded), finer=f"CASE {sizes} END")
 

@@ -5,7 +5,15 @@ import numpy as np
 import pytest
 
 from shelfward.llm import line_dedup
-from shelfward.llm.edit_distance import bigram_parities, parities_allow, pieces_allow, within_edits
+from shelfward.llm.edit_distance import (
+    MAX_WINDOW_EDITS,
+    bigram_parities,
+    letter_windows,
+    parities_allow,
+    pieces_allow,
+    subsequence_allows,
+    within_edits,
+)
 from shelfward.llm.line_dedup import LineMatch, deduplicate_lines, similar_lines
 from shelfward.llm.queries import LINE_MATCH
 from tests.builders import values
@@ -60,6 +68,24 @@ def test_the_bit_parallel_test_agrees_with_the_full_table(spark, edits):
         assert passes or not within
 
 
+def test_the_subsequence_test_keeps_every_true_pair_and_no_far_one(spark):
+    chance, cases = random.Random(0), []
+    for seed in range(300):
+        line = prose(seed, chance.randint(0, 40)) + "$.(\\"
+        added = "x" * chance.choice([0, 45, 46])
+        moved = chance.choice([0, 22, 23]) * (not added)
+        other = chance.choice([added + line[moved:] + line[:moved], line + added])
+        a, b = chance.sample([line, mistyped(other, 0 if added or moved else 50, chance)], 2)
+        cases.append((a, b, int(distance(a, b))))
+    rows = spark.createDataFrame(cases, "a string, b string, exact int")
+    rows = rows.where(f"exact BETWEEN 4 AND {MAX_WINDOW_EDITS}")
+    # A moved stretch misses one letter of the subsequence for every two edits.
+    limits = ("exact", "exact div 2 - 1")
+    tests = (subsequence_allows("a", "b", letter_windows("b"), edits) for edits in limits)
+    at_the_limit, below_half = zip(*values(rows, *tests))
+    assert len(at_the_limit) > 200 and all(at_the_limit) and not any(below_half)
+
+
 def test_bands_of_many_words_tell_the_exact_distance(spark):
     chance, cases = random.Random(0), []
     for _ in range(60):
