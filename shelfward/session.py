@@ -26,6 +26,8 @@ _TUNING = {
     # One plan compiles more classes than the default cache holds, and stages share most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described anew after each of its stages, and the long form of that takes a while.
+    "spark.sql.ui.explainMode": "simple",
     # Streams keep a row per offer or shipment, which should not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
