@@ -9,8 +9,8 @@ the cheapest of three ways:
 
 1. By its rare segments alone, if it has one more of them than it may have edits.
 2. Otherwise it joins the family of lines that share its crowded segments. In a large family, such
-   as the lines of one template, it is cut again into segments short enough for its rare part to
-   hold them, and the family's lines are joined once more.
+   as the lines of one template, its rare part alone is cut into enough shorter segments, and the
+   family's lines are joined once more.
 3. A line with hardly any rare part is compared with the lines that look up its family, one tile of
    the family at a time. A line stops at its first match, so near copies cost a few comparisons
    each. Only one that is close to a family and matches none of it meets every tile.
@@ -29,14 +29,7 @@ from shelfward.llm.edit_distance import (
     within_edits,
 )
 from shelfward.llm.runtime import Stage
-from shelfward.llm.segment_index import (
-    FINER_SIZES,
-    PLACE,
-    by_length_class,
-    most_edits,
-    search,
-    with_class,
-)
+from shelfward.llm.segment_index import PLACE, by_length_class, most_edits, search, with_class
 from shelfward.operators.relational import attach, derive, stack, summarize
 
 _LINE = [*PLACE, "line", "length"]
@@ -64,7 +57,9 @@ def relative_matches(
     hosts, guests = join.meetings(*by_length_class(lines, percent, shortest), lines, may_split=True)
     join.compare(hosts, guests)
 
-    indexed = hosts.where("tile IS NULL").selectExpr(*_LINE, "class", "party cell", "finer size")
+    indexed = hosts.where("tile IS NULL").selectExpr(
+        *_LINE, "class", "party AS cell", "finer AS size", "finer_starts AS starts"
+    )
     if not indexed.isEmpty():
         visitors = with_class(join.unsettled(guests.where("size(finer_sizes) > 0")))
         probing = stage(
@@ -99,14 +94,14 @@ class _Join:
             "count(doc_id) AS members",
             "count(*) > count(doc_id) AS is_visited",
             f"if({may_split} AND count(finer) > {_MIN_LINES_TO_SPLIT}, count(finer), 0) AS leaving",
-            "bit_or(shiftleft(1, finer)) AS size_bits",
+            "bit_or(shiftleft(1L, finer)) AS size_bits",
         )
-        is_needed = "leaving > 0 AND getbit(size_bits, size) = 1"
+        sizes = "filter(sequence(1, 63), size -> getbit(size_bits, size) = 1)"
         parties = self.stage(
             counted.where("is_visited").selectExpr(
                 "party",
                 f"ceil((members - leaving) / {_TILE_LINES}) AS tiles",
-                f"filter(array{FINER_SIZES}, size -> {is_needed}) AS finer_sizes",
+                f"if(leaving > 0, {sizes}, array()) AS finer_sizes",
                 f"members - leaving > {_MIN_LINES_TO_PREPARE} AS is_large",
             )
         )

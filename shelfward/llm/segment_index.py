@@ -1,9 +1,10 @@
 """The candidate search of :mod:`shelfward.llm.relative_edit_join`: segments, lookups and counts.
 
 Its input rows are lines in a ``cell``, within which they can meet, with the ``size`` of that cell's
-segments and the length ``class`` of the lines that look them up. Places in a line are given as
-``offset``, in half characters from its middle: whatever the lengths of two matching lines, an
-intact segment's offset changes by no more than the number of edits.
+segments and the length ``class`` of the lines that look them up. An indexed line also has the
+``starts`` of its segments. Elsewhere, places in a line are given as ``offset``, in half characters
+from its middle: whatever the lengths of two matching lines, an intact segment's offset changes by
+no more than the number of edits.
 
 Segments and lookups meet by a hash of their cell, block of offsets and content, in an ordinary
 shuffle join. So no task holds an index, and the plan is the same for any number of lines.
@@ -18,8 +19,6 @@ from shelfward.llm.runtime import Stage
 from shelfward.operators.relational import derive, derive_once, stack, summarize
 
 PLACE = ["doc_id", "line_no"]
-# The sizes into which the lines of a large family can be cut again.
-FINER_SIZES = (12, 8, 6, 4)
 
 _CLASS_RATIO = 1.2
 # A long segment goes by the least hash of its substrings that are up to this much shorter, but not
@@ -27,6 +26,8 @@ _CLASS_RATIO = 1.2
 # serves them all (Schleimer et al., "Winnowing", 2003).
 _SLACK, _MIN_GRAM = 3, 14
 _STARTS_PER_ROW = 8
+# Shorter segments would tell too few lines apart to be worth a second search.
+_MIN_FINER_SIZE = 4
 # A segment is crowded if it is looked up more often than this, unless the line needs it and has
 # another that is looked up many times as often.
 _MAX_HITS, _FAR_RARER = 32, 8
@@ -60,8 +61,9 @@ def by_length_class(lines: DataFrame, percent: int, shortest: int) -> tuple[Data
     fitting = f"{partner} * {kept} div ({partner} * {percent} + {kept})"
     layout = {"size": f"int(least({fitting}, {9 * kept // (10 * percent)}))", "cell": "class"}
     classes = ", ".join(map(_class_of, _partner_lengths(percent)))
-    indexed = lines.selectExpr("*", f"explode(sequence({classes})) AS class")
-    return derive(indexed, **layout), derive(with_class(lines), **layout)
+    indexed = derive(lines.selectExpr("*", f"explode(sequence({classes})) AS class"), **layout)
+    probing = derive(with_class(lines), **layout)
+    return derive(indexed, starts="sequence(0, length - size, size)"), probing
 
 
 def search(
@@ -70,9 +72,10 @@ def search(
     """The members of each ``party`` of indexed lines, and the probing lines that must visit it.
 
     A line visits a party of every earlier line that it matches. A party is one line, or a family
-    with crowded segments, whose members name the ``finer`` size that suits their rare part, if any.
-    A visit has the number of segments ``shared``, and is needed only by a line whose length is from
-    ``shortest`` to ``longest``. There must be at least one probing line.
+    with crowded segments. A member of a family whose rare part can hold enough shorter segments has
+    their ``finer`` size and ``finer_starts``. A visit has the number of segments ``shared``, and is
+    needed only by a line whose length is from ``shortest`` to ``longest``. There must be at least
+    one probing line.
     """
     hits, owners = [], []
     for first, last in _turns(probing):
@@ -84,7 +87,9 @@ def search(
         hits.append(stage(_hits(lookups, segments)))
         owners.append(stage(_owners(segments, hits[-1], percent)))
     members = stack(*owners).selectExpr(
-        *PLACE, "class", "stack(2, alone, int(NULL), family, finer) AS (party, finer)"
+        *PLACE,
+        "class",
+        "stack(2, family, finer, finer_starts, alone, NULL, NULL) AS (party, finer, finer_starts)",
     )
     meetings = _meetings(stack(*hits), stack(*owners), percent)
     return members.where("party IS NOT NULL"), stage(_visits(meetings))
@@ -141,11 +146,12 @@ def _segments(lines: DataFrame, percent: int) -> DataFrame:
     fingerprint = _fingerprint([_gram_hash(shift) for shift in range(_SLACK + 1)])
     return (
         _encoded(lines)
-        .selectExpr("*", "explode(sequence(0, length - size, size)) AS start")
+        .transform(derive_once, cuts="starts", spare=f"size(starts) - {most_edits(percent)} - 1")
+        .selectExpr("*", "explode(cuts) AS start")
         .transform(derive, offset="2 * start - length", fingerprint=fingerprint)
         .selectExpr("*", f"explode(sequence({blocks})) AS block")
         .transform(derive, key="xxhash64(cell, block, fingerprint)")
-        .select("key", *PLACE, "offset", "length", "class", "cell", "size")
+        .select("key", *PLACE, "offset", "length", "class", "cell", "size", "spare")
     )
 
 
@@ -197,10 +203,9 @@ def _owners(segments: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
     last_line = "xxhash64(max(doc_id), max_by(line_no, doc_id)) AS last_line"
     owners = summarize(
         _with_totals(segments, hits, "count(*) AS hits", last_line).repartition(*PLACE),
-        [*PLACE, "length", "class", "cell", "size"],
+        [*PLACE, "length", "class", "cell", "size", "spare"],
         "sort_array(collect_list(struct(hits, last_line, key, offset)), false) AS segments",
     )
-    owners = derive(owners, spare=f"int(length div size) - {most_edits(percent)} - 1")
     # A segment that lies in two blocks is listed twice.
     needed = "array_position(segments.offset, get(array_distinct(segments.offset), spare))"
     owners = derive_once(owners, needed_hits=f"coalesce(get(segments, int({needed}) - 1).hits, 0)")
@@ -211,11 +216,21 @@ def _owners(segments: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
         family=f"if({is_common}, xxhash64(cell, segments[0].last_line), NULL)",
         most_hits=f"if({is_common}, {_MAX_HITS}, greatest({_MAX_HITS}, needed_hits))",
     )
-    crowded = "size(array_distinct(filter(segments, s -> s.hits > most_hits).offset))"
-    # Segments that straddle the ends of the rare part are of no use, so some room is left for them.
-    room = f"0.75D * (length - crowded * size) / ({most_edits(percent)} + 1)"
-    sizes = " ".join(f"WHEN {n} <= least({room}, size - 1) THEN {n}" for n in FINER_SIZES)
-    return derive(derive_once(owners, crowded=crowded), finer=f"CASE {sizes} END")
+    crowded = "array_distinct(filter(segments, s -> s.hits > most_hits).offset)"
+    return _with_finer_cuts(derive_once(owners, crowded=crowded), percent)
+
+
+def _with_finer_cuts(owners: DataFrame, percent: int) -> DataFrame:
+    """Cut each segment that is not ``crowded`` into as many as give a line enough of them."""
+    # Those at the ends of the rare part are partly common too, so one is not counted on.
+    rare = "(length div size - size(crowded) - 1)"
+    finer = f"int(size div greatest(2, ceil(({most_edits(percent)} + 1) / {rare})))"
+    fits = f"family IS NOT NULL AND if({rare} > 0, {finer} >= {_MIN_FINER_SIZE}, false)"
+    crowded_starts = "transform(crowded, offset -> int((offset + length) div 2))"
+    rare_starts = f"array_except(sequence(0, length - size, size), {crowded_starts})"
+    cuts = f"flatten(transform({rare_starts}, n -> sequence(n, n + size - finer, finer)))"
+    owners = derive(owners, finer=f"if({fits}, {finer}, NULL)")
+    return derive(owners, finer_starts=f"if(finer IS NULL, NULL, {cuts})")
 
 
 def _meetings(hits: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +244,7 @@ def _meetings(hits: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
         "key",
         "hits <= most_hits AS is_rare",
         "if(is_rare, alone, family) AS party",
-        "CASE WHEN family IS NULL THEN spare - crowded WHEN is_rare THEN spare div 2"
+        "CASE WHEN family IS NULL THEN spare - size(crowded) WHEN is_rare THEN spare div 2"
         " ELSE spare - spare div 2 END + 1 AS needed",
         "doc_id AS first_doc_id",
         "line_no AS lowest_line_no",
