@@ -73,8 +73,7 @@ def read_csv_texts(spark: SparkSession, folder: str, table: str, stage: Stage) -
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Each line's ``text``, with a ``place`` that counts up within its ``file`` and ``block``.
 
-    A line ``opens`` if, as the start of a record, it ends inside quotes. Read from inside quotes,
-    it ``closes`` the record, ``stays`` inside quotes, or is not well formed.
+    A line ``opens`` if, as the start of a record, it ends inside quotes.
     """
     names = [name for field in TABLES[table] for name in (field.name, field.header) if name]
     return spark.read.text(str(folder), lineSep="\n", pathGlobFilter=_FILES).selectExpr(
@@ -84,23 +83,26 @@ def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
         "value AS text",
         """contains(value, '"') AS has_quotes""",
         f"""has_quotes AND value NOT RLIKE {_RECORD} AND value || '"' RLIKE {_RECORD} AS opens""",
-        f"""has_quotes AND '"' || value RLIKE {_RECORD} AS closes""",
-        f"""NOT has_quotes OR NOT closes AND '"' || value || '"' RLIKE {_RECORD} AS stays""",
         f"block = 0 AND (opens OR {contains_any('value', names)}) AS may_be_header",
     )
 
 
 def _numbered(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The lines with their ``line_no``, and the ``first_line`` of each file's header."""
+    """The lines with their ``line_no``, and the ``first_line`` of each file's header.
+
+    Lines also learn whether their file ``has_openers``. Most have none, and need no more work.
+    """
     counted = summarize(
         lines,
         ["file", "block"],
         "max(place) AS last_place",
         "count(*) AS size",
         "min(if(may_be_header, place, NULL)) AS header_place",
+        "bool_or(opens) AS has_openers",
     )
     shift = "sum(size) OVER (PARTITION BY file ORDER BY block) - last_place"
-    blocks = stage(derive(counted, shift=shift))
+    in_file = "bool_or(has_openers) OVER (PARTITION BY file)"
+    blocks = stage(derive(counted, shift=shift, has_openers=in_file))
     return (
         derive(attach(lines, blocks, ["file", "block"]), line_no="place + shift"),
         blocks.where("block = 0").selectExpr("file", "header_place + shift AS first_line"),
@@ -108,15 +110,22 @@ def _numbered(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """Each line that opens, with the next one that does not stay, provided that that one closes."""
+    """Each line that opens, with the next one that does not stay, provided that that one closes.
+
+    Read from inside quotes, a line ``closes`` the record, ``stays`` inside, or is not well formed.
+    """
 
     def next_stop(within: str, order: str) -> str:
         later = f"ORDER BY {order} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"min(stop) OVER (PARTITION BY {within} {later})"
 
-    files = lines.where("opens").select("file").distinct()
+    quoted = derive_once(
+        lines.where("has_openers AND has_quotes"),
+        closes=f"""'"' || text RLIKE {_RECORD}""",
+        could_close=f"""'"' || text || '"' RLIKE {_RECORD}""",
+    )
     marked = derive(
-        attach(lines.where("opens OR NOT stays"), files, ["file"], "left_semi"),
+        derive(quoted, stays="could_close AND NOT closes").where("opens OR NOT stays"),
         chunk=f"line_no div {_LINES_PER_TASK}",
         stop="if(stays, NULL, struct(line_no, closes))",
     )
