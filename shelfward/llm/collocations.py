@@ -4,13 +4,15 @@ Each task indexes its texts, a shard of a few megabytes at a time, with a bidire
 lists every phrase of the shard with its count. The counts are summed across shards, without any
 being dropped before its total is known. All later steps are joins on the frequent phrases.
 
-Most phrases occur once, and a row for each would be mostly overhead. So a shard sends the phrases
-that are summed in the same bucket as one row. There are as many buckets as keeps each of them
-small, and a phrase reaches its bucket once per shard, however common it or its language is.
+Most phrases occur once, and a row for each would be mostly overhead. So a shard deals its phrases
+into a fixed number of buckets by their hashes, and sends each bucket's as one parcel. A phrase
+reaches its bucket once per shard, however common it or its language is. Buckets that are too large
+for a task are summed in shares, which deal their sums on into smaller buckets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from shelfward.sources.folders import stored
 
 _PIECE_ENDS, _SPACES = b".,;:!?\n\v\f\r", b" \t"
 _PARCELS = "bucket long, lang string, phrases binary, counts binary"
-_TEXT_BYTES_PER_BUCKET = 2_000_000
+_FAN_OUT, _TEXT_BYTES_PER_SUM = 512, 2_000_000
 # How many shortlists one task merges when the best phrases of a language are picked.
 _FAN_IN = 32
 
@@ -59,19 +61,27 @@ def phrase_counts(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
         "coalesce(string(lang), 'und') AS lang", "string(text) AS text"
     ).where("text != ''")
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    buckets = 1 + size // _TEXT_BYTES_PER_BUCKET
+    sums, first_buckets = 1 + size // _TEXT_BYTES_PER_SUM, _FAN_OUT
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in in_slices(batches, "text"):
-            yield from _parcels(shard, rules.max_words, buckets)
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        return _frequent(parcels, rules.min_count)
-
+            counted, digests = _counted(shard, rules.max_words)
+            yield from _parcels(counted, digests, 0, first_buckets).to_batches()
+
+    def frequent(parcels: pa.Table) -> pa.Table:
+        summed = _summed(parcels)
+        summed = summed.filter(pc.greater_equal(summed["occurrences"], rules.min_count))
+        return summed.set_column(0, "lang", summed["lang"].cast(pa.string()))
+
+    parcels, buckets = texts.mapInArrow(index, _PARCELS), first_buckets
+    while buckets < sums:
+        shares = -(-sums // buckets)
+        fan_out = min(shares, _FAN_OUT)
+        parcels, buckets = _dealt_on(parcels, shares, fan_out, seed=buckets), buckets * fan_out
     totals = (
-        texts.mapInArrow(index, _PARCELS)
+        derive(parcels, bucket=f"bucket div {buckets // sums}")
         .groupBy("bucket")
-        .applyInArrow(add_up, "lang string, phrase binary, occurrences long")
+        .applyInArrow(frequent, "lang string, phrase binary, occurrences long")
     )
     return stored(totals.withColumn("phrase", totals["phrase"].cast("string")), "phrase-counts")
 
@@ -175,54 +185,73 @@ def _word_ids(shard: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Dictionar
     )
 
 
-def _parcels(shard: pa.RecordBatch, depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The shard's phrases by language and bucket: one to a line, with their counts as int32."""
+def _counted(shard: pa.RecordBatch, depth: int) -> tuple[pa.Table, np.ndarray]:
+    """The ``occurrences`` of each ``lang`` and ``phrase`` in the shard, and the phrases' hashes."""
     ids, words, langs = _word_ids(shard)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
-    lang_of_id = langs.indices.to_numpy()
-
-    def packed(lang: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        digests = np.zeros(len(counts), np.uint64)
-        for column in phrases.T:
-            digests = mix(digests ^ hashes[column])
-        addresses = lang * buckets + (digests % np.uint64(buckets)).astype(np.int64)
-        # The index lists like phrases together, and in that order they compress best.
-        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
-        bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=-1))
-        spelt = [words.take(column) for column in phrases[order].T] or [pa.repeat(b"", len(order))]
-        lines = pa.LargeListArray.from_arrays(bounds, pc.binary_join_element_wise(*spelt, b" "))
-        lang, bucket = np.divmod(addresses[order[bounds[:-1]]], buckets)
-        return pa.record_batch(
-            {
-                "bucket": bucket,
-                "lang": langs.dictionary.take(lang),
-                "phrases": pc.binary_join(lines, b"\n"),
-                "counts": binary_array(counts[order].astype("<i4"), bounds),
-            }
-        )
-
+    hashes, lang_of_word = _hashes(words, 0), langs.indices.to_numpy()
+    totals = np.bincount(lang_of_word[ids[ids != BREAK] - 1])
+    size = len(totals)
+    levels = [(np.arange(size), pa.repeat(b"", size), totals, np.zeros(size, np.uint64))]
     for level in FmIndex(ids, depth).levels():
-        if not len(level.counts):
-            return
-        phrases = level.words - 1
-        lang = lang_of_id[phrases[:, 0]]
-        yield packed(lang, phrases, level.counts)
-        if phrases.shape[1] == 1:
-            totals = np.bincount(lang, level.counts)
-            yield packed(np.arange(len(totals)), np.empty((len(totals), 0), int), totals)
-
-
-def _frequent(parcels: pa.Table, min_count: int) -> pa.Table:
-    """Sum the counts of one bucket, and keep the phrases that reach the minimum."""
+        columns = level.words.T - 1
+        spelt = pc.binary_join_element_wise(*map(words.take, columns), b" ")
+        digests = reduce(lambda digests, column: mix(digests ^ hashes[column]), columns, 0)
+        levels.append((lang_of_word[columns[0]], spelt, level.counts, digests))
+    lang, phrases, counts, digests = zip(*levels)
+    counted = {
+        "lang": pa.DictionaryArray.from_arrays(np.concatenate(lang), langs.dictionary),
+        "phrase": pa.concat_arrays(phrases),
+        "occurrences": np.concatenate(counts),
+    }
+    return pa.table(counted), np.concatenate(digests)
+
+
+def _parcels(counted: pa.Table, digests: np.ndarray, parent: int, fan_out: int) -> pa.Table:
+    """Counted phrases by language and bucket: one to a line, with their counts as int64."""
+    langs = counted["lang"].combine_chunks()
+    addresses = langs.indices.to_numpy().astype(np.int64) * fan_out
+    addresses += (digests % fan_out).astype(np.int64)
+    # The index lists like phrases together, and in that order they compress best.
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=-2))
+    lines = pa.LargeListArray.from_arrays(bounds, counted["phrase"].combine_chunks().take(order))
+    lang, bucket = np.divmod(addresses[order[bounds[:-1]]], fan_out)
+    return pa.table(
+        {
+            "bucket": parent * fan_out + bucket,
+            "lang": langs.dictionary.take(lang),
+            "phrases": pc.binary_join(lines, b"\n"),
+            "counts": binary_array(counted["occurrences"].to_numpy()[order].astype("<i8"), bounds),
+        }
+    )
+
+
+def _summed(parcels: pa.Table) -> pa.Table:
+    """The ``occurrences`` of each ``lang`` and ``phrase`` in some parcels."""
     lines = pc.split_pattern(parcels["phrases"].combine_chunks(), b"\n")
     langs = parcels["lang"].combine_chunks().dictionary_encode()
     entries = {
-        "lang": langs.indices.take(lines.value_parent_indices()),
+        "lang": langs.take(lines.value_parent_indices()),
         "phrase": lines.flatten(),
-        "count": np.require(flat_bytes(parcels["counts"])[0].view("<i4"), requirements="A"),
+        "count": np.require(flat_bytes(parcels["counts"])[0].view("<i8"), requirements="A"),
     }
     grouped = pa.table(entries).group_by(["lang", "phrase"], use_threads=False)
-    sums = grouped.aggregate([("count", "sum")])
-    sums = sums.filter(pc.greater_equal(sums["count_sum"], min_count))
-    lang = langs.dictionary.take(sums["lang"])
-    return pa.table({"lang": lang, "phrase": sums["phrase"], "occurrences": sums["count_sum"]})
+    return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "occurrences"})
+
+
+def _dealt_on(parcels: DataFrame, shares: int, fan_out: int, seed: int) -> DataFrame:
+    """Sum each share of each bucket, and deal the sums into smaller buckets by a new hash."""
+
+    def deal(key: tuple, share: pa.Table) -> pa.Table:
+        summed = _summed(share)
+        return _parcels(summed, _hashes(summed["phrase"], seed), key[0].as_py(), fan_out)
+
+    # A share takes whole partitions, so a repeated task sends it the same sums in any parcels.
+    shared = derive(parcels, share=f"spark_partition_id() % {shares}")
+    return shared.groupBy("bucket", "share").applyInArrow(deal, _PARCELS)
+
+
+def _hashes(texts: pa.Array | pa.ChunkedArray, seed: int) -> np.ndarray:
+    digests = (xxh3_64_intdigest(text, seed) for text in texts.to_numpy(zero_copy_only=False))
+    return np.fromiter(digests, np.uint64)

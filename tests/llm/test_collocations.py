@@ -79,7 +79,8 @@ def test_extending_in_any_order_of_sides_lists_every_phrase(ids, sides):
 def test_the_best_phrases_equal_those_of_brute_force(spark, spark_settings, monkeypatch, rules):
     # Shards are so small that most phrases reach their minimum only in the sum.
     spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(mining, "_TEXT_BYTES_PER_BUCKET", 5_000)
+    monkeypatch.setattr(mining, "_TEXT_BYTES_PER_SUM", 2_000)
+    monkeypatch.setattr(mining, "_FAN_OUT", rules.max_words)
     monkeypatch.setattr(mining, "_FAN_IN", 2)
     chance = random.Random(0)
     words = ["the"] * 5 + ["The", "é", "É", "😀", "ｚ", "a\xa0b", "x-y", "New York", "as well as"]
