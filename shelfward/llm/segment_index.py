@@ -32,7 +32,7 @@ _MIN_FINER_SIZE = 4
 # another that is looked up many times as often.
 _MAX_HITS, _FAR_RARER = 32, 8
 # Length classes take turns, so that only a part of all lookups is on disk at any time.
-_TURNS, _MIN_CHARS_PER_TURN = 10, 30_000_000
+_TURNS, _MIN_CHARS_PER_TURN = 12, 22_000_000
 
 _IS_LATER = "if(doc_id = first_doc_id, line_no > lowest_line_no, doc_id > first_doc_id)"
 
