@@ -73,7 +73,7 @@ def test_a_hot_offers_skus_stay_spread_unless_they_are_asked_for_as_one_uncut_li
     conflicts = checks.plan_key_conflicts(checks.ambiguous_offers(items), no_receipts)
     assert not re.search("collect_|Join", physical_plan(conflicts))
     skus = checks.conflicting_skus(conflicts, items, no_receipts)
-    per_task = Counter(row.task for row in skus.selectExpr("spark_partition_id() task").collect())
+    per_task = Counter(task for _, task in skus.selectExpr("sku", "spark_partition_id()").collect())
     assert per_task.total() == 20_000 and max(per_task.values()) < 4_000
 
     listed = checks.with_sku_lists(skus)
