@@ -43,10 +43,9 @@ def letter_windows(text: str) -> str:
     Blocks are counted from a text's middle. Each has a window, which tells where each letter stands
     in the block and to either side of it.
     """
-    lead = f"{_BLOCK} * ({_blocks_to_middle(text)} + 2) + {MAX_WINDOW_EDITS // 2} - {_middle(text)}"
     starts = f"sequence(1, length(padded), {_BLOCK})"
     runs = f"transform({starts}, start -> substr(padded, start, {_WORD}))"
-    return _letter_masks(_bound(runs, padded=rf"repeat('\n', {lead}) || {text}"))
+    return _letter_masks(_bound(runs, padded=rf"repeat('\n', {_lead(text)}) || {text}"))
 
 
 def subsequence_allows(a: str, b: str, windows_of_b: str, edits: str) -> str:
@@ -56,15 +55,25 @@ def subsequence_allows(a: str, b: str, windows_of_b: str, edits: str) -> str:
     state, at a fraction of the distance's cost. It is valid up to :data:`MAX_WINDOW_EDITS`.
     """
     equal = "transform(split(block, ''), letter -> coalesce(places[ascii(letter)], 0L))"
+    by_letters = _bound(
+        f"aggregate({equal}, s.unused, (v, m) -> ((v + (v & m)) | (v & ~m)) & {_FULL})",
+        places=f"get({windows_of_b}, s.run)",
+    )
+    # If the subsequence fills the window without a gap, a block that continues it is added whole.
+    goes_on = (
+        f"used <= {MAX_WINDOW_EDITS} AND s.unused + shiftleft(1L, used) = {2**_WORD}L"
+        f" AND next >= 0 AND length(block) = {_BLOCK} AND substr({b}, next + 1, {_BLOCK}) = block"
+    )
     step = _bound(
         record(
             run="s.run + 1",
             unused=f"shiftright(unused, {_BLOCK}) | {(2**_BLOCK - 1) << MAX_WINDOW_EDITS}L",
             missed="s.missed + length(block) - bit_count(s.unused) + bit_count(unused)",
         ),
-        places=f"get({windows_of_b}, s.run)",
         block=f"substr({a}, greatest(0, start) + 1, {_BLOCK} + least(0, start))",
-        unused=f"aggregate({equal}, s.unused, (v, m) -> ((v + (v & m)) | (v & ~m)) & {_FULL})",
+        used=f"{_WORD} - bit_count(s.unused)",
+        next=f"{_BLOCK} * s.run - lead + used",
+        unused=f"if({goes_on}, shiftleft(s.unused, {_BLOCK}) & {_FULL}, {by_letters})",
     )
     first = record(
         run=f"{_blocks_to_middle(b)} + 2 - {_blocks_to_middle(a)}",
@@ -73,7 +82,7 @@ def subsequence_allows(a: str, b: str, windows_of_b: str, edits: str) -> str:
     )
     starts = f"sequence({_middle(a)} - {_BLOCK} * {_blocks_to_middle(a)}, length({a}), {_BLOCK})"
     fold = f"aggregate({starts}, {first}, (s, start) -> if(s.missed > allowed, s, {step}))"
-    return _bound(f"{fold}.missed <= allowed", allowed=edits)
+    return _bound(f"{fold}.missed <= allowed", allowed=edits, lead=_lead(b))
 
 
 def within_edits(a: str, b: str, edits: int | str) -> str:
@@ -87,10 +96,10 @@ def within_edits(a: str, b: str, edits: int | str) -> str:
         f"spent + {_distance('part.down', 'part.across', 'allowed - spent')}))"
     )
     in_parts = _differing_parts("whole.down", "whole.across")
-    ways = (
-        f"if(length(whole.down) > 4 * allowed, array_distinct(array({in_parts}, array(whole))),"
-        " array(array(whole)))"
-    )
+    ways = f"""CASE
+        WHEN length(whole.down) > 4 * allowed THEN array_distinct(array({in_parts}, array(whole)))
+        WHEN allowed >= {_WORD} AND {_surplus("whole.down", "whole.across")} > allowed THEN array()
+        ELSE array(array(whole)) END"""
     ends, (down, across) = _common_ends(a, b)
     is_close = _bound(
         f"exists({ways}, parts -> {summed} <= allowed)",
@@ -120,6 +129,14 @@ def _common_ends(a: str, b: str) -> tuple[dict[str, str], list[str]]:
     return ends, [f"substr({text}, head + 1, length({text}) - head - tail)" for text in (a, b)]
 
 
+def _surplus(a: str, b: str) -> str:
+    """How many letters of the longer text the other lacks in any order. Each takes an edit."""
+    gap = f"length({a}) - length({b})"
+    more = f"greatest(0, {gap} - length(replace({a}, letter)) + length(replace({b}, letter)))"
+    letters = f"array_distinct(split({a}, ''))"
+    return f"aggregate({letters}, greatest(0, -({gap})), (total, letter) -> total + {more})"
+
+
 def _differing_parts(a: str, b: str) -> str:
     """What lies between the stretches that a quick walk finds in both texts, as pairs in order."""
     here = f"int(s.used div {_LOOKAHEAD})"
@@ -265,6 +282,12 @@ def _blocks_to_middle(text: str) -> str:
     return f"int(({_middle(text)} + {_BLOCK - 1}) div {_BLOCK})"
 
 
+def _lead(text: str) -> str:
+    """How far before the text its first window starts."""
+    blocks = f"{_blocks_to_middle(text)} + 2"
+    return f"({_BLOCK} * ({blocks}) + {MAX_WINDOW_EDITS // 2} - {_middle(text)})"
+
+
 def _runs(text: str, size: int) -> str:
     return f"regexp_extract_all({text}, '(?s).{{1,{size}}}', 0)"
 

@@ -40,7 +40,7 @@ _MIN_LINES_TO_SPLIT = 2 * _TILE_LINES
 # The lines of a larger party meet many others, so preparing them for a sharper test pays.
 _MIN_LINES_TO_PREPARE = 16
 # Each round of comparisons covers this many times as many tiles as those before it.
-_ROUND_GROWTH = 32
+_ROUND_GROWTH = 64
 
 
 def relative_matches(
