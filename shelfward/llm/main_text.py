@@ -111,11 +111,12 @@ def _article(page: Page) -> list[bool]:
 
     # Now that the article is found, every other mark is taken at its word.
     figures, core = _Densities(page, [float(mark > 0) for mark in marks]), _whole(page, path)
-    threshold = min(figures.density[n] for n in page.path(core))
+    # An article of a single character has no density, and then nothing else is dense enough.
+    threshold = min(figures.density[n] for n in page.path(core)) or math.inf
     parts = _parts(page, figures, core, threshold, page.inherited(h >= LIKELY for h in hints))
     for n, element in enumerate(page.elements):
         is_link_list = element.tag in _LISTS and 4 * figures.link_chars[n] > 3 * figures.chars[n]
-        is_sparse = (marks[n] > 0 or is_link_list) and figures.density[n] <= threshold
+        is_sparse = (marks[n] > 0 or is_link_list) and figures.density[n] < threshold
         kept[n] = n in parts or kept[element.parent] and not is_sparse
     return kept
 

@@ -112,6 +112,7 @@ PAGES = {
         f"{MENU}<div><h1>Title</h1><p>{ONE}</p>{f'<div><b>Step</b><p>{TWO}</p></div>' * 3}</div>",
         ["Title", ONE, *["Step", TWO] * 3],
     ),
+    "one character": (f"<nav>{MENU}</nav><p>a</p><footer>{ONE}</footer>", ["a"]),
     "plain text": ("  just   words ", ["just words"]),
     "no article": (f'<div>{MENU}</div><div class="ad">{ONE}</div><article></article>', []),
     "an unclosed script": (f"<p>{ONE}</p><script>{TWO}", [ONE]),
@@ -189,7 +190,7 @@ def plain_main_text(body):
 
     def texts(node, is_inside):
         is_link_list = node.children and 4 * node.chars("a") > 3 * node.chars()
-        is_kept = node in parts or is_inside and not (is_link_list and node.density() <= threshold)
+        is_kept = node in parts or is_inside and not (is_link_list and node.density() < threshold)
         return [node.text] * is_kept + [t for child in node.children for t in texts(child, is_kept)]
 
     parts = [core, *continuations(body)] if threshold else []
