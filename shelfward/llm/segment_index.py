@@ -32,8 +32,9 @@ _MIN_FINER_SIZE = 4
 # another that is looked up many times as often.
 _MAX_HITS, _FAR_RARER = 32, 8
 # Length classes take turns, so that only a part of all lookups is on disk at any time.
-_TURNS, _MIN_CHARS_PER_TURN = 12, 22_000_000
+_TURNS, _MIN_LOOKUPS_PER_TURN = 12, 12_000_000
 
+_IS_WINNOWED = f"size >= {_MIN_GRAM + _SLACK}"
 _IS_LATER = "if(doc_id = first_doc_id, line_no > lowest_line_no, doc_id > first_doc_id)"
 
 
@@ -78,13 +79,14 @@ def search(
     one probing line.
     """
     hits, owners = [], []
-    for first, last in _turns(probing):
+    for first, last, slices in _turns(probing):
         longest = last.longest * 100 // (100 - percent)
         reach = f"{shortest_partner(first.shortest, percent)} AND {longest}"
         partners = f"class BETWEEN {first['class']} AND {last['class']} AND length BETWEEN {reach}"
         segments = _segments(indexed.where(partners), percent)
         lookups = _lookups(probing.where(f"length BETWEEN {first.shortest} AND {last.longest}"))
-        hits.append(stage(_hits(lookups, segments)))
+        sliced = zip(_by_key(lookups, slices), _by_key(segments, slices))
+        hits.append(stack(*(stage(_hits(*sides)) for sides in sliced)))
         owners.append(stage(_owners(segments, hits[-1], percent)))
     members = stack(*owners).selectExpr(
         *PLACE,
@@ -108,17 +110,33 @@ def _lookup_offsets(percent: int) -> tuple[str, str]:
     return f"offset - {most_edits(percent)} - {2 * _SLACK}", f"offset + {most_edits(percent)}"
 
 
-def _turns(probing: DataFrame) -> Iterator[tuple[Row, Row]]:
-    """The first and the last class of each turn. No corpus has more than 120 classes."""
-    figures = ("min(length) AS shortest", "max(length) AS longest", "sum(length) AS chars")
+def _turns(probing: DataFrame) -> Iterator[tuple[Row, Row, int]]:
+    """The first and the last class of each turn, and the number of slices that its keys go in.
+
+    Only a class that outweighs a turn by itself is sliced. No corpus has more than 120 classes.
+    """
+    # Winnowing keeps 2 / (window + 1) of a line's lookups, so short lines weigh more in a turn.
+    lookups = f"sum(length * if({_IS_WINNOWED}, {2 / (_SLACK + 2)}D, 1D)) AS lookups"
+    figures = ("min(length) AS shortest", "max(length) AS longest", lookups)
     classes = sorted(summarize(probing, ["class"], *figures).collect())
-    limit, turn = max(_MIN_CHARS_PER_TURN, sum(row.chars for row in classes) / _TURNS), []
+
+    def weight(turn: list[Row]) -> float:
+        return sum(row.lookups for row in turn)
+
+    limit, turns = max(_MIN_LOOKUPS_PER_TURN, weight(classes) / _TURNS), []
     for row in classes:
-        if turn and row.chars + sum(other.chars for other in turn) > limit:
-            yield turn[0], turn[-1]
-            turn = []
-        turn.append(row)
-    yield turn[0], turn[-1]
+        if not turns or weight(turns[-1]) + row.lookups > limit:
+            turns.append([])
+        turns[-1].append(row)
+    for turn in turns:
+        yield turn[0], turn[-1], max(1, round(weight(turn) / limit))
+
+
+def _by_key(rows: DataFrame, slices: int) -> list[DataFrame]:
+    """The rows in slices of about equal size, each with all the rows of its keys."""
+    if slices == 1:
+        return [rows]
+    return [rows.where(f"pmod(key, {slices}) = {n}") for n in range(slices)]
 
 
 def _encoded(lines: DataFrame) -> DataFrame:
@@ -126,7 +144,7 @@ def _encoded(lines: DataFrame) -> DataFrame:
     return derive_once(
         lines,
         points="encode(' ' || line, 'UTF-32')",
-        gram=f"if(size >= {_MIN_GRAM + _SLACK}, size - {_SLACK}, size)",
+        gram=f"if({_IS_WINNOWED}, size - {_SLACK}, size)",
         block_width=f"pow({_CLASS_RATIO}D, class) / 2",
     )
 
