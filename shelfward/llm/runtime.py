@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
+from time import monotonic
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -21,7 +22,25 @@ from shelfward.sources.folders import Folder, new_work_folder, staging
 
 Stage = Callable[..., DataFrame]
 
-_supplied = WeakSet()
+
+class _Sweeper:
+    """Has the driver's JVM collect its garbage, for at most a share of the time that passes.
+
+    A finished step leaves plans, generated classes and broadcasts behind. Spark lets go of them
+    only after a collection, and by default asks for one every half hour. Until then, a job of
+    dozens of steps would grow the driver to its full heap, of which it needs a small part.
+    """
+
+    def __init__(self, max_share: float = 0.05):
+        self._max_share, self._due = max_share, monotonic()
+
+    def sweep(self, spark: SparkSession) -> None:
+        if (start := monotonic()) >= self._due:
+            spark._jvm.java.lang.System.gc()
+            self._due = start + (monotonic() - start) / self._max_share
+
+
+_supplied, _sweeper = WeakSet(), _Sweeper()
 _borrowers, _borrowing = Counter(), Lock()
 
 
@@ -46,7 +65,8 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
     Once a result is in the shared folder, the shuffle files behind it are of no more use. A session
     from :func:`shelfward.session.session_builder` releases them at once and is left as it is. Any
-    other does so from the start of the first such block to the end of the last.
+    other does so from the start of the first such block to the end of the last. What the steps
+    leave in the driver's memory is released between them.
     """
     with _borrowing:
         borrows = spark in _borrowers or spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
@@ -54,7 +74,13 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
             _borrowers[spark] += 1
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with staging(spark) as stage:
+        with staging(spark) as store:
+
+            def stage(rows: DataFrame, **options: str) -> DataFrame:
+                result = store(rows, **options)
+                _sweeper.sweep(spark)
+                return result
+
             yield stage
     finally:
         with _borrowing:

@@ -1,3 +1,6 @@
+from unittest.mock import Mock
+
+from shelfward.llm import runtime
 from shelfward.llm.runtime import workspace
 from shelfward.session import SHUFFLE_CLEANUP_SETTING
 
@@ -16,3 +19,16 @@ def test_overlapping_jobs_give_another_session_its_setting_back(spark, spark_set
         first.__exit__(None, None, None)
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_garbage_collections_keep_to_their_share_of_the_time(monkeypatch):
+    clock, session = Mock(return_value=0), Mock()
+    collect = session._jvm.java.lang.System.gc
+    collect.side_effect = lambda: clock.configure_mock(return_value=clock() + 2)
+    monkeypatch.setattr(runtime, "monotonic", clock)
+    sweeper, collections = runtime._Sweeper(max_share=0.25), []
+    for second in (0, 3, 7, 8, 15, 16):
+        clock.return_value = second
+        sweeper.sweep(session)
+        collections.append(collect.call_count)
+    assert collections == [1, 1, 1, 2, 2, 3]
