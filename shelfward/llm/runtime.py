@@ -78,7 +78,9 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
             def stage(rows: DataFrame, **options: str) -> DataFrame:
                 result = store(rows, **options)
-                _sweeper.sweep(spark)
+                # A local session's tasks work in the same heap, which should keep its size.
+                if spark.sparkContext.master.partition("[")[0] != "local":
+                    _sweeper.sweep(spark)
                 return result
 
             yield stage
