@@ -30,6 +30,10 @@ class Folder:
         """The names of the entries that are folders, sorted."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._locate()).getLength()
+
     def qualified(self) -> str:
         """The path in full, as Spark reports it for the files that it reads."""
         return self._files.makeQualified(self._locate()).toString().rstrip("/")

@@ -1,31 +1,25 @@
 """A stored table whose rows are updated by key."""
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.operators.relational import derive, first_per_key, stack
+from shelfward.sources.folders import Folder
 from shelfward.sources.publication import NotPublished, Publication
 
 _ROWS = "rows"
-
-
-class _Layout(NamedTuple):
-    """What the parts' names say: ``REVISION-BUCKET``, and one empty ``REVISION-of-BUCKETS``."""
-
-    head: str
-    revision: int
-    buckets: int
-    parts: dict[int, list[str]]
+# A fold takes in an older part only if that is at most this many times as large as the newer ones.
+_FOLD_RATIO = 2
 
 
 class KeyedTable:
-    """One row per key, dealt into buckets by a hash of ``bucket_by``, by default the whole key.
+    """One row per key, as Parquet partitioned by a hash of ``bucket_by``, by default the whole key.
 
-    An update writes only its own rows, as a new part of each bucket that it touches, and the newest
-    revision of a key wins on reading. A lookup reads only the buckets that it touches. A bucket
-    with more than ``max_parts`` parts is folded into one.
+    An update publishes only its own rows, as one more part, and the newest revision of a key wins
+    on reading. A lookup filters on the partition column, so Spark opens only the buckets that it
+    touches. Beyond ``max_parts`` parts, the newest are folded into one. A large part is rewritten
+    only once the updates after it reach half its size, so small batches stay cheap.
 
     A new table gets ``buckets`` buckets, by default one per shuffle partition, and keeps that
     number. Keys must not be null.
@@ -50,73 +44,77 @@ class KeyedTable:
     @property
     def revision(self) -> int | None:
         """The number of the last completed update, or None before the first."""
-        return layout.revision if (layout := self._layout()) else None
+        return _revision_and_buckets(parts[-1])[0] if (parts := self._parts()) else None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on all its columns.
 
         ``matching`` has key columns only, among them all of ``bucket_by``.
         """
-        if not (layout := self._layout()):
+        if not (parts := self._parts()):
             raise NotPublished(f"Nothing is stored in {self.folder}")
-        if matching is None:
-            return self._newest(layout, layout.parts).drop("_revision")
-        touched = matching.selectExpr(self._bucket(layout.buckets)).distinct().collect()
-        return self._newest(layout, [bucket for (bucket,) in touched], matching).drop("_revision")
+        return self._newest(parts, matching)
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert or replace these rows, which hold each key at most once.
 
         A caller that may retry passes its own ``revision``; one that is already stored is skipped.
         """
-        layout = self._layout() or _Layout("", -1, self._initial_buckets, {})
-        revision = layout.revision + 1 if revision is None else revision
-        if revision <= layout.revision:
+        parts = self._parts()
+        last, buckets = _revision_and_buckets(parts[-1]) if parts else (-1, self._initial_buckets)
+        revision = last + 1 if revision is None else revision
+        if revision <= last:
             return
-        self._store(rows, revision, layout.buckets, [layout.head])
-
-        layout = self._layout()
-        if full := {b: parts for b, parts in layout.parts.items() if len(parts) > self.max_parts}:
-            folded = [part for parts in full.values() for part in parts]
-            self._store(self._newest(layout, full), revision, layout.buckets, folded)
+        self._store(rows, revision, buckets)
+        if len(parts) >= self.max_parts:
+            folded = self._foldable()
+            self._store(self._newest(folded), revision, buckets, folded)
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with exactly these rows."""
-        self._store(rows, 0, self._initial_buckets, self._publication.parts(_ROWS))
+        self._store(rows, 0, self._initial_buckets, self._parts())
+
+    def _parts(self) -> list[str]:
+        return list(self._publication.parts(_ROWS))
 
     def _bucket(self, buckets: int) -> str:
-        return f"pmod({self._hash}, {buckets})"
-
-    def _store(self, rows: DataFrame, revision: int, buckets: int, dropped: Iterable[str]) -> None:
-        self._publication.amend_parts(
-            _ROWS,
-            derive(rows, _revision=f"{revision}L"),
-            part=f"'{revision}-' || {self._bucket(buckets)}",
-            empty=[f"{revision}-of-{buckets}"],
-            dropped=set(dropped),
-        )
-
-    def _layout(self) -> _Layout | None:
-        layout, parts = None, {}
-        for part in self._publication.parts(_ROWS):
-            revision, *is_head, number = part.split("-")
-            if is_head:
-                layout = _Layout(part, int(revision), int(number), parts)
-            else:
-                parts.setdefault(int(number), []).append(part)
-        return layout
-
-    def _newest(
-        self, layout: _Layout, buckets: Iterable[int], matching: DataFrame | None = None
-    ) -> DataFrame:
-        def scan(parts: list[str]) -> DataFrame:
-            rows = self._publication.read(_ROWS, parts or [layout.head])
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        # A bucket's oldest part is usually by far its largest, and is spared the aggregation.
-        histories = [layout.parts[bucket] for bucket in buckets if bucket in layout.parts]
-        base = scan([parts[0] for parts in histories])
-        if not (updates := [part for parts in histories for part in parts[1:]]):
-            return base
-        latest = first_per_key(scan(updates), self.key, order="-_revision")
-        return stack(base.join(latest, self.key, "left_anti"), latest).selectExpr(*base.columns)
+        return f"string(pmod({self._hash}, {buckets}))"
+
+    def _store(
+        self, rows: DataFrame, revision: int, buckets: int, dropped: Sequence[str] = ()
+    ) -> None:
+        marked = derive(rows, _revision=f"{revision}L", _bucket=self._bucket(buckets))
+        dealt = marked.hint("rebalance", "_bucket")
+        self._publication.amend(_ROWS, f"{revision}-of-{buckets}", dealt, "_bucket", dropped)
+
+    def _foldable(self) -> list[str]:
+        """The two newest parts, and the older ones as long as they are not much larger."""
+        parts, total = [], 0
+        for part, folder in reversed(self._publication.parts(_ROWS).items()):
+            size = Folder(self._publication.spark, folder).size()
+            if len(parts) >= 2 and size > _FOLD_RATIO * total:
+                break
+            parts.insert(0, part)
+            total += size
+        return parts
+
+    def _newest(self, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
+        scans = [self._publication.read(_ROWS, some) for some in (parts[:1], parts[1:]) if some]
+        if matching is not None:
+            bucket = self._bucket(_revision_and_buckets(parts[-1])[1])
+            touched = [name for (name,) in matching.selectExpr(bucket).distinct().collect()]
+            scans = [
+                rows.where(rows["_bucket"].isin(touched)).join(matching, matching.columns, "semi")
+                for rows in scans
+            ]
+        # The oldest part is usually by far the largest, and is spared the aggregation.
+        base, *updates = (rows.drop("_bucket") for rows in scans)
+        if updates:
+            latest = first_per_key(*updates, self.key, order="-_revision")
+            base = stack(base.join(latest, self.key, "left_anti"), latest).selectExpr(*base.columns)
+        return base.drop("_revision")
+
+
+def _revision_and_buckets(part: str) -> tuple[int, int]:
+    revision, buckets = part.split("-of-")
+    return int(revision), int(buckets)

@@ -54,25 +54,23 @@ class Publication:
         self._release(number + 1, {name: {MAIN_PART: entry} for name, entry in written})
 
     def amend(
-        self, table: str, part: str, rows: DataFrame, partition_by: str | None = None
-    ) -> None:
-        """Add or replace one part of a table, without reading or rewriting anything else."""
-        number, tables = self._current()
-        tables.setdefault(table, {})[part] = self._write(table, rows, partition_by)
-        self._release(number + 1, tables)
-
-    def amend_parts(
         self,
         table: str,
-        rows: DataFrame,
         part: str,
-        empty: Collection[str] = (),
+        rows: DataFrame,
+        partition_by: str | None = None,
         dropped: Collection[str] = (),
-    ) -> list[str]:
+    ) -> None:
+        """Add or replace one part of a table and forget the ``dropped`` ones, rewriting nothing."""
+        number, tables = self._current()
+        kept = {name: old for name, old in tables.get(table, {}).items() if name not in dropped}
+        tables[table] = kept | {part: self._write(table, rows, partition_by)}
+        self._release(number + 1, tables)
+
+    def amend_parts(self, table: str, rows: DataFrame, part: str) -> list[str]:
         """Add or replace many parts in one pass over the rows, and return their names, sorted.
 
-        ``part`` is a SQL expression that names each row's part, in letters, digits and hyphens. The
-        same release adds the ``empty`` parts and forgets the ``dropped`` ones.
+        ``part`` is a SQL expression that names each row's part, in letters, digits and hyphens.
         """
         number, tables = self._current()
         entry = self._new_entry(table, rows, None)
@@ -83,8 +81,7 @@ class Publication:
             for name in Folder(self.spark, f"{self.folder}/{entry['folder']}").names()
             if name.startswith("_part=")
         }
-        kept = {name: old for name, old in tables.get(table, {}).items() if name not in dropped}
-        tables[table] = kept | dict.fromkeys(empty, entry | {"is_empty": True}) | written
+        tables[table] = tables.get(table, {}) | written
         self._release(number + 1, tables)
         return list(written)
 
@@ -117,9 +114,7 @@ class Publication:
             raise NotPublished(" ".join([table, *wanted, "is not published in", self.folder]))
         scans = {}
         for entry in map(entries.get, wanted):
-            # Spark discovers partitions below one root at a time.
-            root = entry["partition_by"] and entry["folder"]
-            scans.setdefault((str(entry["schema"]), root), []).append(entry)
+            scans.setdefault((str(entry["schema"]), entry["partition_by"]), []).append(entry)
         return stack(*map(self._scan, scans.values()))
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
@@ -143,8 +138,9 @@ class Publication:
 
     def _scan(self, entries: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(entries[0]["schema"])
-        folders = [f"{self.folder}/{e['folder']}" for e in entries if not e.get("is_empty")]
-        rows = self._load(self.spark.read.schema(schema), folders)
+        # Without this option, Spark refuses to discover partitions below several roots at once.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = self._load(reader, [f"{self.folder}/{entry['folder']}" for entry in entries])
         if column := entries[0]["partition_by"]:
             rows = _swapped(rows, column, _EMPTY_TEXT, "''").selectExpr(
                 *map(identifier, schema.names)

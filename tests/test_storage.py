@@ -9,6 +9,7 @@ from shelfward.sources.keyed_table import KeyedTable
 from shelfward.sources.publication import NotPublished, Publication
 from shelfward.sources.schemas import MissingColumns
 from tests.builders import TODAY, arrow_table, day, values, write_inputs
+from tests.plans import physical_plan
 
 
 def failing(spark):
@@ -62,27 +63,40 @@ def test_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
-def test_a_one_key_batch_reads_and_folds_only_its_bucket(spark, tmp_path):
-    def files_by_bucket(rows):
-        files = {}
-        for file in rows.inputFiles():
-            files.setdefault(Path(file).parent.name.rpartition("-")[2], set()).add(file)
-        return files
-
+def test_a_lookup_opens_only_the_files_of_its_bucket(spark, tmp_path):
     KeyedTable(spark, tmp_path, ["id"], buckets=5).replace(
         spark.range(100).selectExpr("*", "0 AS n")
     )
-    table, key = KeyedTable(spark, tmp_path, ["id"], buckets=99, max_parts=2), spark.range(7, 8)
-    before = files_by_bucket(table.read())
-    for n in range(1, 4):
-        earlier = table.read(matching=key)
-        (bucket,) = files_by_bucket(earlier)
-        assert values(earlier) == [(7, n - 1)]
-        table.upsert(earlier.selectExpr("id", "n + 1 AS n"))
-    after = files_by_bucket(table.read())
-    assert len(before) == 5 and not before.pop(bucket) & after.pop(bucket) and before == after
-    assert values(table.read(), "count(*)", "sum(n)") == [(100, 3)]
+    table, key = KeyedTable(spark, tmp_path, ["id"], buckets=99), spark.range(7, 8)
+    for n in (1, 2):
+        table.upsert(spark.range(50).selectExpr("*", f"{n} AS n"))
+    assert physical_plan(table.read()).count("FileScan") <= 3
+    (own,) = key.selectExpr("'_bucket=' || pmod(xxhash64(id), 5)").first()
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own]
+    assert len({file.parent.name for file in others}) == 4
+    for file in others:
+        # The damage is made up for the test: a reader that opens one of these files fails.
+        file.write_bytes(b"unreadable")
+    assert values(table.read(matching=key)) == [(7, 2)]
     assert table.read(matching=key.limit(0)).isEmpty()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        values(table.read())
+
+
+def test_small_batches_never_rewrite_a_large_table_but_a_large_batch_does(spark, tmp_path):
+    def rows(count, n):
+        return spark.range(count).selectExpr("*", f"{n} AS n", "sha2(string(id), 256) AS payload")
+
+    table = KeyedTable(spark, tmp_path, ["id"], buckets=5, max_parts=2)
+    table.replace(rows(5000, 0))
+    large = set(table.read().inputFiles())
+    for count, n in ((40, 1), (0, 2), (30, 3), (1, 4)):
+        table.upsert(rows(count, n))
+        assert large < set(table.read().inputFiles())
+    assert values(table.read().groupBy("n").count()) == [(0, 4960), (1, 10), (3, 29), (4, 1)]
+    table.upsert(rows(4000, 5))
+    assert len(Publication(spark, tmp_path).parts("rows")) == 1 and table.revision == 5
+    assert values(table.read().groupBy("n").count()) == [(0, 1000), (5, 4000)]
 
 
 def test_keyed_table_ignores_a_replayed_revision(spark, tmp_path):
