@@ -29,8 +29,8 @@ _LINES_PER_TASK, _LINES_PER_RUN = 1_000_000, 1_000
 _QUOTED = '"(?:[^"]++|"")*+"'
 _CELL = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+)'
 _RECORD = literal(rf"\A(?:{_CELL},)*+{_CELL}\r?\z")
-# Spark's parser takes this noncharacter for the end of the record, so no row may hold it. That
-# frees it to be the second escape character, which would otherwise be NUL.
+# Spark's parser takes this noncharacter for the end of the record, so it is spelled otherwise while
+# a row is parsed. That frees it to be the second escape character, which would otherwise be NUL.
 _PARSER_LINE_END = literal("\uffff")
 _DIALECT = f"""map('escape', '"', 'charToEscapeQuoteEscaping', {_PARSER_LINE_END})"""
 
@@ -60,16 +60,24 @@ def read_csv_texts(spark: SparkSession, folder: str, table: str, stage: Stage) -
     body = attach(lines.where(r"text NOT IN ('', '\r')"), layouts, ["file"])
     body = body.where("line_no != first_line")
     body = derive_once(body, raw_text=r"if(endswith(text, '\r'), left(text, len(text) - 1), text)")
-    columns = ", ".join(f"c{n} string" for n in range(widest))
-    parsed = derive_once(body, cells=f"from_csv(raw_text, '{columns}', {_DIALECT})")
-    return derive_once(parsed, listed="array(cells.*)").selectExpr(
+    return _with_cells(body, widest).selectExpr(
         *(f"get(listed, places[{n}]) AS {name}" for n, name in enumerate(fields)),
         "raw_text",
-        f"{_width('text')} != width OR text NOT RLIKE {_RECORD}"
-        f" OR contains(text, {_PARSER_LINE_END}) AS is_malformed",
+        f"{_width('text')} != width OR text NOT RLIKE {_RECORD} AS is_malformed",
     )
 
 
+def _with_cells(records: DataFrame, count: int) -> DataFrame:
+    """Add the first cells of each ``raw_text``, ``listed`` in order."""
+    columns = ", ".join(f"c{n} string" for n in range(count))
+    is_plain = f"NOT contains(raw_text, {_PARSER_LINE_END})"
+    respelled = f"replace(replace(raw_text, '~', '~0'), {_PARSER_LINE_END}, '~1')"
+    restored = f"cell -> replace(replace(cell, '~1', {_PARSER_LINE_END}), '~0', '~')"
+    cells = f"from_csv(if({is_plain}, raw_text, {respelled}), '{columns}', {_DIALECT})"
+    listed = f"if({is_plain}, array(cells.*), transform(array(cells.*), {restored}))"
+    return derive_once(derive_once(records, cells=cells), listed=listed)
+
+
 def _lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Each line's ``text``, with a ``place`` that counts up within its ``file`` and ``block``.
 
