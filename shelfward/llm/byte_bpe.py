@@ -5,6 +5,7 @@ and each Python worker builds the arcs of :mod:`shelfward.llm.bpe_transducer` th
 """
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,22 @@ from shelfward.llm.tokenization import word_cuts
 # The pieces that merges stay within: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers that Unicode added after version 16, by which tiktoken splits its texts.
+_NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 _IDS_PER_STEP = 1 << 20
 
 
@@ -46,7 +63,8 @@ class ByteBpe:
 
         Each match of the pattern is encoded on its own, and there are no special tokens. A null or
         empty text has no ids. Time and memory grow in proportion to a text's length, however long
-        its words are. Bytes that are not UTF-8 count as U+FFFD.
+        its words are. Bytes that are not UTF-8 count as U+FFFD. Letters and numbers are those of
+        Unicode 16.
         """
         rank_file, pattern = self._rank_file, self._pattern
 
@@ -110,6 +128,12 @@ def _decoder(rank_file: bytes) -> Decoder:
     return Decoder(parse_ranks(rank_file))
 
 
+def _pieces(text: str, pattern: regex.Pattern) -> Iterator[str]:
+    """The matches of the pattern, to which newer characters look unassigned."""
+    seen = text if text.isascii() else _NEWER_CHARACTERS.sub(_NEVER_ASSIGNED, text)
+    return (text[match.start() : match.end()] for match in pattern.finditer(seen))
+
+
 def _encoded(texts: pa.Array, encoder: Encoder, pattern: regex.Pattern) -> pa.Array:
     """The ids of each text.
 
@@ -118,8 +142,8 @@ def _encoded(texts: pa.Array, encoder: Encoder, pattern: regex.Pattern) -> pa.Ar
     """
 
     def ids_of(word: bytes) -> list[int]:
-        matches = pattern.finditer(word.decode(errors="replace"))
-        return [token for match in matches for token in encoder.encode(match[0].encode())]
+        pieces = _pieces(word.decode(errors="replace"), pattern)
+        return [token for piece in pieces for token in encoder.encode(piece.encode())]
 
     data, text_bounds = flat_bytes(texts)
     cuts = word_cuts(data, text_bounds) if pattern.pattern == SPLIT_PATTERN else text_bounds

@@ -35,6 +35,20 @@ def test_texts_get_the_librarys_ids(encoder, multilingual_ids, texts):
     assert encoded.to_pylist() == list(map(multilingual_ids, texts))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_the_library_gives_it(kind):
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    library = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = library.decode(library.encode_ordinary(everything))
+    assert not set(byte_bpe._pieces(everything, regex.compile(kind))) ^ set(expected)
+
+
+def test_a_letter_newer_than_the_library_splits_as_a_sign(encoder, multilingual_ids):
+    texts = ["\U000323b0's", "it\ua7ce'll do", "1\U00011de0't"]
+    encoded = byte_bpe._encoded(pa.array(texts), encoder, regex.compile(SPLIT_PATTERN))
+    assert encoded.to_pylist() == list(map(multilingual_ids, texts))
+
+
 @pytest.mark.parametrize("max_states", [10_000, 7])
 def test_ranks_in_any_order_and_tokens_that_no_merge_makes(max_states):
     for chance in map(random.Random, range(30)):
