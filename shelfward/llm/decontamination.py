@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in documents, by Wu-Manber search over their words."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfward.functions.sql import empty_array, record
 from shelfward.llm.arrays import bounds_of, ranges, split_words
 from shelfward.llm.columns import unpacked
-from shelfward.llm.runtime import over_texts, workspace
+from shelfward.llm.runtime import Stage, over_texts, workspace
 from shelfward.llm.wu_manber import WuManber
 from shelfward.operators.relational import running_total, stack, summarize
 from shelfward.sources.folders import stored
@@ -22,7 +23,11 @@ _FINDINGS = f"n_words long, spans array<struct<{_SPAN}>>, item_ids array<string>
 
 
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_index_bytes: int = 8 << 20,
+    parts_per_scan: int = 3,
 ) -> DataFrame:
     """Every row of ``docs`` with what it shares with ``benchmark`` (``item_id`` and ``text``).
 
@@ -38,8 +43,9 @@ def with_contamination(
     equal results. Documents and items of any length are searched whole.
 
     Documents are searched where they lie, with an index that is sent to all executors. If the
-    benchmark exceeds ``max_index_bytes``, it is indexed in parts of that size, the corpus is read
-    once per part, and the findings are merged.
+    benchmark exceeds ``max_index_bytes``, it is indexed in parts of that size and the findings are
+    merged. Each further scan of the corpus searches ``parts_per_scan`` parts, whose indexes are
+    released before the next.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
@@ -47,7 +53,7 @@ def with_contamination(
     rows = docs.select(F.struct("*").alias("original"), _search(docs, first, window).alias("found"))
     spans, item_ids = "found.spans", "found.item_ids"
     if others:
-        more = _further_findings(docs, others, window)
+        more = _further_findings(docs, others, window, parts_per_scan)
         rows = rows.join(more, F.expr("md5(original.text) = digest"), "left")
         spans = _merged(f"concat({spans}, coalesce(more_spans, array()))")
         item_ids = f"array_union({item_ids}, coalesce(more_ids, array()))"
@@ -90,9 +96,8 @@ class _WindowIndex:
             numbers, owners = _distinct_pairs(numbers, np.repeat(names[chosen], counts))
             self._searches.append((WuManber(patterns), owners, bounds_of(np.bincount(numbers))))
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The findings in each text."""
-        words, bounds = split_words(texts, _SEPARATORS)
+    def search(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The findings in each text, whose words lie between two of the bounds."""
         known = pc.index_in(words, value_set=self._vocabulary)
         stream = known.fill_null(len(self._vocabulary)).to_numpy()
         # A spare place after each text keeps the spans of neighbouring texts apart.
@@ -149,20 +154,38 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 def _search(docs: DataFrame, items: DataFrame, window: int) -> Column:
     index = docs.sparkSession.sparkContext.broadcast(_WindowIndex(items.toArrow(), window))
-    return over_texts(docs, "text", lambda texts: index.value.search(texts), _FINDINGS)
 
+    def search(texts: pa.Array) -> pa.Array:
+        return index.value.search(*split_words(texts, _SEPARATORS))
 
-def _further_findings(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
-    """What the parts hit in each distinct text, which is named by its ``digest``."""
+    return over_texts(docs, "text", search, _FINDINGS)
+
+
+def _scan(docs: DataFrame, parts: Sequence[DataFrame], window: int, stage: Stage) -> DataFrame:
+    """Store what each of the parts hits, reading the texts and splitting them into words once."""
+    context, names = docs.sparkSession.sparkContext, [f"part{n}" for n in range(len(parts))]
+    indexes = [context.broadcast(_WindowIndex(items.toArrow(), window)) for items in parts]
+
+    def search(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, _SEPARATORS)
+        return pa.StructArray.from_arrays([index.value.search(*words) for index in indexes], names)
 
-    def findings() -> Iterator[DataFrame]:
-        for items in parts:
-            found = docs.select(F.md5("text").alias("digest"), _search(docs, items, window))
-            yield found.toDF("digest", "found").select("digest", "found.*").distinct()
+    by_part = ", ".join(f"{name} struct<{_FINDINGS}>" for name in names)
+    found = docs.select(F.md5("text"), over_texts(docs, "text", search, by_part))
+    listed = found.toDF("digest", "found").selectExpr("digest", "inline(array(found.*))")
+    hits = stage(listed.where("size(spans) > 0").distinct())
+    for index in indexes:
+        index.destroy()
+    return hits
 
+
+def _further_findings(
+    docs: DataFrame, parts: list[DataFrame], window: int, parts_per_scan: int
+) -> DataFrame:
+    """What the parts hit in each distinct text, which is named by its ``digest``."""
     with workspace(docs.sparkSession) as stage:
         merged = summarize(
-            stack(*(stage(found.where("size(spans) > 0")) for found in findings())),
+            stack(*(_scan(docs, some, window, stage) for some in batched(parts, parts_per_scan))),
             ["digest"],
             "flatten(collect_list(spans)) AS more_spans",
             "flatten(collect_list(item_ids)) AS more_ids",

@@ -4,7 +4,9 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
+from shelfward.llm import decontamination
 from shelfward.llm.decontamination import drop_contaminated, with_contamination
 from shelfward.llm.wu_manber import WuManber
 from tests.builders import values
@@ -59,6 +61,27 @@ def test_findings_equal_those_of_brute_force(spark, max_index_bytes):
     ]
 
 
+def test_a_large_benchmark_shares_scans_and_releases_its_indexes(spark, monkeypatch):
+    events, scan, destroy = [], decontamination._scan, Broadcast.destroy
+
+    def noted_scan(docs, parts, *others):
+        events.append(len(parts))
+        return scan(docs, parts, *others)
+
+    def noted_destroy(index):
+        events.append("released")
+        destroy(index)
+
+    monkeypatch.setattr(decontamination, "_scan", noted_scan)
+    monkeypatch.setattr(Broadcast, "destroy", noted_destroy)
+    items = benchmark(spark, [(n, f"item no{n}") for n in range(6)])
+    docs = documents(spark, [(0, "item no0, item no2; ITEM no5"), (1, "item no6"), (2, None)])
+    found = with_contamination(docs, items, max_index_bytes=10, parts_per_scan=3)
+    assert events == [3, *["released"] * 3, 2, *["released"] * 2]
+    expected = [(0, [(0, 6)], ["0", "2", "5"]), (1, [], []), (2, [], [])]
+    assert values(found, "doc_id", "spans", "item_ids") == expected
+
+
 def test_odd_rows(spark):
     item = prose(1, 12).split()
     items = [(10, " ".join(item)), (10, " ".join(item)), (9, " ".join(item[2:])), (1, None)]
