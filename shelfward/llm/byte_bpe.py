@@ -6,10 +6,10 @@ and each Python worker builds the arcs of :mod:`shelfward.llm.bpe_transducer` th
 
 import os
 import re
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +43,8 @@ _NEWER_CHARACTERS = re.compile(
 _NEVER_ASSIGNED = "\uffff"
 
 _IDS_PER_STEP = 1 << 20
+# Together these keep a worker's remembered words at about 100 MB or less.
+_MAX_WORDS, _MAX_WORD_BYTES = 500_000, 24
 
 
 class ByteBpe:
@@ -134,23 +136,45 @@ def _pieces(text: str, pattern: regex.Pattern) -> Iterator[str]:
     return (text[match.start() : match.end()] for match in pattern.finditer(seen))
 
 
+class _WordIds(dict):
+    """The packed ids of each word, made by the transducer when the word is first asked for.
+
+    Short words are remembered until there are too many, which bounds memory and changes no id.
+    """
+
+    def __init__(self, encoder: Encoder, pattern: regex.Pattern):
+        self._encoder, self._pattern = encoder, pattern
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i")
+        for piece in _pieces(word.decode(errors="replace"), self._pattern):
+            ids.fromlist(self._encoder.encode(piece.encode()))
+        packed = ids.tobytes()
+        if len(word) <= _MAX_WORD_BYTES:
+            if len(self) >= _MAX_WORDS:
+                self.clear()
+            self[word] = packed
+        return packed
+
+
+@lru_cache(maxsize=1)
+def _word_ids(encoder: Encoder, pattern: regex.Pattern) -> _WordIds:
+    return _WordIds(encoder, pattern)
+
+
 def _encoded(texts: pa.Array, encoder: Encoder, pattern: regex.Pattern) -> pa.Array:
     """The ids of each text.
 
     Texts are first cut wherever the usual pattern is sure to end a piece, so that each distinct
     word is split and sent through the transducer once.
     """
-
-    def ids_of(word: bytes) -> list[int]:
-        pieces = _pieces(word.decode(errors="replace"), pattern)
-        return [token for piece in pieces for token in encoder.encode(piece.encode())]
-
     data, text_bounds = flat_bytes(texts)
     cuts = word_cuts(data, text_bounds) if pattern.pattern == SPLIT_PATTERN else text_bounds
     words = binary_array(data, cuts).dictionary_encode()
-    encoded = list(map(ids_of, words.dictionary.to_numpy(zero_copy_only=False)))
-    order, lengths = words.indices.to_numpy(), np.fromiter(map(len, encoded), np.int64)
+    known = _word_ids(encoder, pattern)
+    encoded = [known[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+    order, lengths = words.indices.to_numpy(), np.fromiter(map(len, encoded), np.int64) // 4
     places = ranges(bounds_of(lengths)[order], lengths[order])
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32)[places]
+    ids = np.frombuffer(b"".join(encoded), np.int32)[places]
     bounds = bounds_of(lengths[order])[np.searchsorted(cuts, text_bounds)]
     return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -49,6 +49,17 @@ def test_a_letter_newer_than_the_library_splits_as_a_sign(encoder, multilingual_
     assert encoded.to_pylist() == list(map(multilingual_ids, texts))
 
 
+def test_remembered_words_are_bounded_and_change_no_id(multilingual_ranks, multilingual_ids):
+    fresh, pattern = Encoder(multilingual_ranks), regex.compile(SPLIT_PATTERN)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "_MAX_WORDS", 30)
+        for text in (prose(0, 20), prose(0, 20), prose(1, 200), "z" * 99):
+            ids = byte_bpe._encoded(pa.array([text]), fresh, pattern)
+            assert ids.to_pylist() == [multilingual_ids(text)]
+            known = byte_bpe._word_ids(fresh, pattern)
+            assert 0 < len(known) <= 30 and b"z" * 99 not in known
+
+
 @pytest.mark.parametrize("max_states", [10_000, 7])
 def test_ranks_in_any_order_and_tokens_that_no_merge_makes(max_states):
     for chance in map(random.Random, range(30)):
