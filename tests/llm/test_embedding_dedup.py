@@ -84,3 +84,14 @@ def test_odd_rows(spark):
         *[(22, 0, 22, True)] * 2,
     ]
     assert embedding_groups(embeddings(spark, [])).isEmpty()
+
+
+def test_a_label_of_many_tiles_loses_no_link_at_the_threshold(spark):
+    # Each vector has one partner, at a cosine just above the threshold.
+    frames, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(5000, 48, 2)))
+    partners = frames @ [0.9301, np.sqrt(1 - 0.9301**2)]
+    vectors = np.concatenate((frames[:, :, 0], partners))
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    assert values(embedding_groups(rows, tile_size=200)) == [
+        (n, 1, n % 5000, n < 5000) for n in range(10_000)
+    ]
