@@ -84,7 +84,9 @@ class KeyedTable:
         self, rows: DataFrame, revision: int, buckets: int, dropped: Sequence[str] = ()
     ) -> None:
         marked = derive(rows, _revision=f"{revision}L", _bucket=self._bucket(buckets))
-        dealt = marked.hint("rebalance", "_bucket")
+        # The hint replaces the repartitioning, but only under adaptive execution, which a stream
+        # with state turns off. With neither, every task would write a file into every bucket.
+        dealt = marked.repartition("_bucket").hint("rebalance", "_bucket")
         self._publication.amend(_ROWS, f"{revision}-of-{buckets}", dealt, "_bucket", dropped)
 
     def _foldable(self) -> list[str]:

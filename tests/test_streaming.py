@@ -142,3 +142,12 @@ def test_streamed_arrival_dates_equal_the_batch_result(spark, tmp_path, messy_in
             *columns, "handling = 'held' AS held", "if(held, NULL, eta) AS eta"
         ),
     )
+
+
+def test_a_batch_of_a_stream_with_state_writes_one_file_per_bucket(spark, tmp_path):
+    inbox, latest = Inbox(spark, tmp_path, "fba_stock"), LatestStock(spark, tmp_path / "out")
+    inbox.deliver(*(reading(n, 0, n, f"m{n}") for n in range(400)))
+    latest.follow(inbox.stream).awaitTermination()
+    buckets = [file.parent for file in (tmp_path / "out/rows").rglob("*.parquet")]
+    assert len(buckets) == len(set(buckets)) > 1
+    assert values(latest.read(), "fba_available") == [(n,) for n in range(400)]
