@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from shelfward.cli import ready_made_queries
-from shelfward.operators import checks, lines
+from shelfward.operators import checks, lines, relational
 from shelfward.operators.relational import attach, spread, summarize
 from shelfward.operators.settings import LogisticsSettings
 from shelfward.queries import open_planner
@@ -92,8 +92,13 @@ def test_rows_are_spread_only_where_partitions_are_few(spark, spark_settings):
     assert spread(rows, ["id"]) is rows
 
 
-def test_items_are_shuffled_three_times_for_the_whole_plan(spark, messy_inputs, spark_settings):
+def test_items_are_shuffled_three_times_for_the_whole_plan(
+    spark, messy_inputs, spark_settings, monkeypatch
+):
     spark_settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    assert shuffles_carrying(QUERIES["replenishment_plan"](spark, messy_inputs), "sku_share") == 2
+    # The third time is only for thinning out an offer that is too large for a task.
+    monkeypatch.setattr(relational, "MAX_GROUP_ROWS", 1)
     assert shuffles_carrying(QUERIES["replenishment_plan"](spark, messy_inputs), "sku_share") == 3
 
 
