@@ -18,3 +18,15 @@ def shuffles_carrying(rows, column: str) -> int:
         count += node.nodeName() == "Exchange" and column in node.schema().fieldNames()
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return count
+
+
+def rows_shuffled(rows, column: str) -> int:
+    """Run a plan that is not adaptive, and count the rows that are shuffled with this column."""
+    rows.collect()
+    count, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return count
