@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfward.operators import relational
+from shelfward.operators import checks, relational, scenarios
 from shelfward.operators.relational import attach, attach_sparse
 from shelfward.plans import export
 from tests.builders import values
@@ -43,3 +43,21 @@ def test_only_items_with_overseas_stock_are_shuffled_for_their_sheet(items):
     sheet = export._with_overseas(items, overseas)
     assert rows_shuffled(sheet, "msku") == 19
     assert sheet.selectExpr("count(stock)", "sum(stock)").first() == (2_000, 189)
+
+
+def test_only_items_with_uncounted_units_are_shuffled_for_the_main_table(items):
+    uncounted = items.where("id IN (0, 10)").selectExpr(
+        "shop_site", "msku", "3L AS uncredited_variance", "5L AS held_qty"
+    )
+    main = scenarios.main_table(items, uncounted)
+    assert rows_shuffled(main, "sku") == 4
+    assert main.selectExpr("count(held_qty)", "sum(held_qty)").first() == (2_000, 20)
+
+
+def test_only_conflicting_skus_are_shuffled_to_be_listed(items):
+    conflicts = items.where("id = 10").selectExpr(
+        "'plan' AS source", "scenario", "shop_site", "msku", "2L AS sku_count"
+    )
+    skus = checks.conflicting_skus(conflicts, items, items.selectExpr("*", "true AS credited"))
+    assert rows_shuffled(skus, "sku") == 2
+    assert values(skus, "sku") == [("S10",), ("S11",)]
