@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.identifiers import shop_site_of, warehouse_shop_site
-from shelfward.operators.relational import attach, derive
+from shelfward.operators.relational import attach, attach_sparse, derive
 from shelfward.plans.planner import Planner
 from shelfward.sources.folders import staging
 from shelfward.sources.keyed_table import KeyedTable
@@ -51,7 +51,7 @@ class FreightPlan:
 def narrowed(planner: Planner, offers: DataFrame) -> Planner:
     """A planner for just these distinct offers, which drops all others as it reads its inputs."""
     tables = {
-        name: attach(
+        name: attach_sparse(
             derive(planner.inputs[name], shop_site=shop_site), offers, OFFER, "left_semi"
         ).drop("shop_site")
         for name, shop_site in _SHOP_SITES.items()

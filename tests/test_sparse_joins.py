@@ -5,6 +5,9 @@ import pytest
 from shelfward.operators import checks, relational, scenarios
 from shelfward.operators.relational import attach, attach_sparse
 from shelfward.plans import export
+from shelfward.plans.replanning import narrowed
+from shelfward.queries import open_planner
+from shelfward.vocabulary import OFFER
 from tests.builders import values
 from tests.plans import rows_shuffled
 
@@ -61,3 +64,10 @@ def test_only_conflicting_skus_are_shuffled_to_be_listed(items):
     skus = checks.conflicting_skus(conflicts, items, items.selectExpr("*", "true AS credited"))
     assert rows_shuffled(skus, "sku") == 2
     assert values(skus, "sku") == [("S10",), ("S11",)]
+
+
+def test_only_the_offers_to_plan_again_are_shuffled(items, messy_inputs):
+    planner = open_planner(items.sparkSession, messy_inputs)
+    offer = planner.item_settings.select(*OFFER).orderBy(*OFFER).limit(1).localCheckpoint()
+    shares = narrowed(planner, offer).inputs["offer_shares"]
+    assert 0 < rows_shuffled(shares, "sku_share") == shares.count()
