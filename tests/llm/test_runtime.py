@@ -1,3 +1,4 @@
+import sys
 from unittest.mock import Mock
 
 from shelfward.llm import runtime
@@ -32,3 +33,11 @@ def test_garbage_collections_keep_to_their_share_of_the_time(monkeypatch):
         sweeper.sweep(session)
         collections.append(collect.call_count)
     assert collections == [1, 1, 1, 2, 2, 3]
+
+
+def test_freed_native_memory_goes_back_to_the_system_after_a_collection(spark):
+    assert runtime._trim_native_heap in runtime._sweeper._further
+    reports = []
+    runtime._Sweeper(lambda own: reports.append(runtime._trim_native_heap(own))).sweep(spark)
+    (report,) = reports
+    assert sys.platform != "linux" or "Trim native heap" in report
