@@ -49,10 +49,26 @@ def test_the_lines_of_a_template_pass_without_forming_pairs(spark, monkeypatch):
     pairing, find = [], word_sieve._passing
 
     def counted(shared, percent):
-        pairing.extend(values(shared.where("NOT is_lost").groupBy("key").count(), "max(count)"))
+        per_key = shared.where("NOT is_lost").groupBy("key").count()
+        pairing.extend(values(per_key, "coalesce(max(count), 0)"))
         return find(shared, percent)
 
     monkeypatch.setattr(word_sieve, "_passing", counted)
     templated = [f"{prose(0, 20)} {prose(seed, 10)}" for seed in range(1, 501)]
     assert passing(spark, templated) == list(range(500))
     assert pairing[0][0] < 10
+
+
+def test_two_lines_that_share_words_out_of_reach_are_not_joined(spark, monkeypatch):
+    joined, find = set(), word_sieve._passing
+
+    def recorded(shared, percent):
+        joined.update(values(shared.select("doc_id")))
+        return find(shared, percent)
+
+    monkeypatch.setattr(word_sieve, "_passing", recorded)
+    close = [prose(1, 35), f"{prose(1, 35)}!"]
+    longer = [prose(2, 35), f"{prose(4, 2)} {prose(2, 35)} {prose(5, 2)}"]
+    moved = [f"{prose(3, 33)} {prose(6, 2)}", f"{prose(7, 2)} {prose(3, 33)}"]
+    assert passing(spark, close + longer + moved) == [0, 1]
+    assert joined == {(0,), (1,)}
