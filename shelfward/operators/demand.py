weekly_plan_changes_job: hold a task's rows in fewer copies

Symptom: The job spills on large inputs, because tasks of the stages behind each plan keep the same rows in two or three sorts and hash tables at once.
Evidence: On 7,632 items the largest task held 118 MB. On 74,540 items, tasks held 111 MB for the forecast calendar, 52 MB for the settings and 51 MB for the plan.
Fix: One sort now serves both the settings' facts and their labels, and one both the forecast's repeats and its days. Items stream past a hash table of their listings' curves instead of being sorted for that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6821 -> 6344 s, shuffle 13.29 -> 13.30 GB, spill 0.47 -> 0.00 GB, read 7.41 -> 7.46 GB, longest task 98 -> 90 s, peak JVM execution memory of a task 1145 -> 638 MB; at 6 GB of input CPU 31318 -> 27854 s, shuffle 93.92 -> 93.95 GB, spill 3.27 -> 1.80 GB, read 47.86 -> 48.19 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 2303 -> 893 MB; with hot keys, at 1 GB of input CPU 6819 -> 6279 s, shuffle 13.27 -> 13.27 GB, spill 0.55 -> 0.00 GB, read 7.27 -> 7.33 GB, longest task 106 -> 67 s, peak JVM execution memory of a task 1145 -> 638 MB.

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from shelfward.functions.quantities import truncated
 from shelfward.functions.sql import all_present, empty_array, literal, record
 from shelfward.functions.text import segment_length
-from shelfward.operators.relational import attach, derive, derive_once, first_per_key, summarize
+from shelfward.operators.relational import (
+    attach,
+    derive,
+    derive_once,
+    first_per_key,
+    first_wide_row_per_key,
+    summarize,
+)
 from shelfward.vocabulary import ITEM, LISTING
 
 HAS_SHARES = all_present(["style_share", "sku_share"])
@@ -27,14 +34,21 @@ def current_months(forecasts: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def forecast_calendar(months: DataFrame, as_of: date) -> DataFrame:
+def forecast_calendar(months: DataFrame, as_of: date, by_listing: bool = False) -> DataFrame:
     """Lay each listing's months end to end from the run date, as daily rates.
 
     The first row of a repeated month wins. A missing month leaves no gap: later ones move up.
+    Stored months can be taken ``by_listing``: they are counted first, and unless a listing may be
+    too large for a task, one shuffle and one sort serve both to drop repeats and to add up days.
     """
+    keys = [*LISTING, "month"]
+    if by_listing:
+        first = first_wide_row_per_key(months, keys, joined_on=LISTING)
+    else:
+        first = first_per_key(months, keys)
     days_left = f"datediff(last_day(month), greatest(month, {literal(as_of)})) + 1"
     so_far = f"PARTITION BY {', '.join(LISTING)} ORDER BY month ROWS UNBOUNDED PRECEDING"
-    return derive(first_per_key(months, [*LISTING, "month"]), days=days_left).selectExpr(
+    return derive(first, days=days_left).selectExpr(
         *LISTING,
         "month",
         "days",

@@ -42,8 +42,8 @@ def cross_site_labels(shares: DataFrame) -> DataFrame:
 def enrich_shares(shares: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every settings row, repeats included, with its catalog facts and cross-site labels.
 
-    The rows are shuffled once, by SKU. They are counted first, and if a SKU may be too large for a
-    task they take two joins instead, which Spark can split. The result is the same.
+    The rows are shuffled and sorted once, by SKU. They are counted first, and if a SKU may be too
+    large for a task they take two joins instead, which Spark can split. The result is the same.
     """
     enrich = _enriched_by_sku if has_only_small_groups(shares, ["sku"]) else _enriched_by_joins
     enriched = enrich(with_shop_site(shares), catalog)
@@ -120,14 +120,11 @@ def _enriched_by_sku(settings: DataFrame, catalog: DataFrame) -> DataFrame:
     offers = with_catalog_facts(settings.select(*OFFER).distinct().hint("merge"), catalog)
     facts = offers.selectExpr(*OFFER, f"struct({', '.join(CATALOG_FACTS)}) AS _facts")
     per_offer = "OVER (PARTITION BY sku, shop_site, msku)"
-    per_scenario = "OVER (PARTITION BY scenario, sku)"
     described = derive(
         stack(settings, facts).repartition("sku"),
         _offer_facts=f"first(_facts, true) {per_offer}",
     ).where("_facts IS NULL")
-    labels = {
-        name: _label_text(f"{_rankings(column)} {per_scenario}") for name, column in LABELS.items()
-    }
+    labels = {name: _label_text(_rankings_in_scenario(column)) for name, column in LABELS.items()}
     has_key = all_present(["scenario", "sku"])
     return derive(
         described,
@@ -144,8 +141,21 @@ def _enriched_by_joins(settings: DataFrame, catalog: DataFrame) -> DataFrame:
     return attach(described, labels, ["scenario", "sku"], variant="scenario")
 
 
+def _ranking(column: str) -> str:
+    return f"site || '：' || {column}"
+
+
 def _rankings(column: str) -> str:
-    return f"collect_set(site || '：' || {column})"
+    return f"collect_set({_ranking(column)})"
+
+
+def _rankings_in_scenario(column: str) -> str:
+    """The distinct rankings of a row's SKU in the row's scenario, of which there are a handful.
+
+    A window per SKU reuses the order of the one per offer. One per scenario would sort again.
+    """
+    of_sku = f"collect_set(struct(scenario, {_ranking(column)} AS ranking)) OVER (PARTITION BY sku)"
+    return f"filter({of_sku}, ranked -> ranked.scenario = scenario).ranking"
 
 
 def _label_text(rankings: str) -> str:

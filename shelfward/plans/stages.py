@@ -32,7 +32,7 @@ from shelfward.plans.run import Run
 from shelfward.session import concurrently
 from shelfward.sources.folders import staging
 from shelfward.sources.publication import NotPublished, Publication
-from shelfward.vocabulary import LISTING, OFFER, SHIPMENT
+from shelfward.vocabulary import OFFER, SHIPMENT
 
 # The inbound exception tables that planners want next to the plan.
 REPORT_ATTACHMENTS = ("receiving_detail", "overdue_detail", "overdue_summary", "held_lines")
@@ -270,14 +270,17 @@ def _outlook(
     receiving = run.output("inbound").read("receiving_summary")
     movements = supply.published_movements(complete_inbound(run), receiving)
     shares = run.output("parameters").read("shares")
-    calendar = demand.forecast_calendar(gathered(planner.forecast_months, LISTING), run.as_of)
+    calendar = demand.forecast_calendar(planner.forecast_months, run.as_of, by_listing=True)
     if days is not None:
         movements = supply.first_days(movements, run.as_of, days)
         calendar = calendar.where(f"first_day < {days}")
+    # A listing has one curve per scenario, however many items it has. So a task holds just its
+    # curves, and the far more numerous items stream past them without being sorted.
+    curves = demand.listing_curves(calendar, planner.manual_schedules).hint("shuffle_hash")
     return recommendations.item_outlook(
         parameters.item_settings(shares, run.policy, by_offer=True),
         first_per_offer(run.output("inventory").read("position").drop("site")),
         supply.inbound_totals(gathered(movements, OFFER), run.as_of),
-        demand.listing_curves(calendar, planner.manual_schedules),
+        curves,
         *offer_facts,
     )

@@ -12,12 +12,12 @@ def final_plan(rows) -> str:
 
 def shuffles_carrying(rows, column: str) -> int:
     """How many shuffles of the plan move a column of this name."""
-    count, pending = 0, [rows._jdf.queryExecution().executedPlan()]
-    while pending:
-        node = pending.pop()
-        count += node.nodeName() == "Exchange" and column in node.schema().fieldNames()
-        pending += [node.children().apply(n) for n in range(node.children().size())]
-    return count
+    return _nodes_carrying(rows, "Exchange", column)
+
+
+def sorts_carrying(rows, column: str) -> int:
+    """How many sorts of the plan hold a column of this name."""
+    return _nodes_carrying(rows, "Sort", column)
 
 
 def rows_shuffled(rows, column: str) -> int:
@@ -30,3 +30,12 @@ def rows_shuffled(rows, column: str) -> int:
             count += node.metrics().apply("shuffleRecordsWritten").value()
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return count
+
+
+def _nodes_carrying(rows, name: str, column: str) -> int:
+    count, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        count += node.nodeName() == name and column in node.schema().fieldNames()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return count
