@@ -5,10 +5,10 @@ from datetime import date
 
 import pytest
 
-from shelfward.operators import demand, parameters, relational
+from shelfward.operators import backtest, demand, parameters, relational
 from shelfward.plans import stages
 from shelfward.queries import open_planner, trial_run
-from shelfward.vocabulary import ITEM
+from shelfward.vocabulary import ITEM, OFFER
 from tests.builders import TODAY, table, values
 from tests.plans import physical_plan, shuffles_carrying, sorts_carrying
 
@@ -89,3 +89,34 @@ def test_items_are_not_sorted_again_to_meet_their_curves(run, planner):
     assert re.search(r"ShuffledHashJoin .*listing.* LeftOuter, BuildRight", physical_plan(outlook))
     curve = (*ITEM, "curve_days", "string(steps)")
     assert values(outlook, *curve) == values(planner.item_demand, *curve) != []
+
+
+def test_a_backtests_items_meet_what_happened_as_one_finished_table(run, planner, monkeypatch):
+    plans, judge = [], backtest.backtest
+
+    def recorded(outlook):
+        plans.append(physical_plan(outlook))
+        return judge(outlook)
+
+    monkeypatch.setattr(backtest, "backtest", recorded)
+    stages.publish_backtest(run)
+    assert not re.search("fba_stock|shipment_lines|shipment_headers", plans[0])
+    # One join each for the stock, the arrivals and what happened.
+    assert len(re.findall(r"SortMergeJoin \[shop_site#\d+, sku#\d+, msku#\d+\]", plans[0])) == 3
+
+
+def test_a_backtest_keeps_late_units_and_stock_rows_that_lack_each_other(run, monkeypatch):
+    complete = [row[1:] for row in values(stages.publish_backtest(run).read("items"), *ITEM)]
+    only_late, only_stocked, *_ = sorted(set(complete))
+    unnamed, key = (None, None, None), "shop_site string, sku string, msku string"
+    late = run.spark.createDataFrame([(*only_late, 5), (*unnamed, 9)], f"{key}, late_units long")
+    actual = run.spark.createDataFrame(
+        [(*only_stocked, 3, 7.0), (*unnamed, 9, 9.0)],
+        f"{key}, actual_stock long, actual_sales double",
+    )
+    monkeypatch.setattr(backtest, "late_units", lambda *_: late)
+    monkeypatch.setattr(backtest, "actual_figures", lambda *_: actual)
+    items = stages.publish_backtest(run).read("items")
+    figures = {only_late: (5, None), only_stocked: (0, 3)}
+    expected = [(*offer, *figures.get(offer, (0, None))) for offer in sorted(complete)]
+    assert values(items, *OFFER, "late_units", "actual_stock") == expected
