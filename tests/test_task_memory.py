@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from shelfward.operators import backtest, demand, parameters, relational
+from shelfward.operators import backtest, checks, demand, parameters, relational, scenarios
 from shelfward.plans import stages
 from shelfward.queries import open_planner, trial_run
 from shelfward.vocabulary import ITEM, OFFER
@@ -120,3 +120,38 @@ def test_a_backtest_keeps_late_units_and_stock_rows_that_lack_each_other(run, mo
     figures = {only_late: (5, None), only_stocked: (0, 3)}
     expected = [(*offer, *figures.get(offer, (0, None))) for offer in sorted(complete)]
     assert values(items, *OFFER, "late_units", "actual_stock") == expected
+
+
+def compared(spark, *rows):
+    """The comparisons of plan rows given as source row, scenario, MSKU and a figure."""
+    plan = spark.createDataFrame(rows, "source_row int, scenario string, msku string, n int")
+    figures = (f"n AS {column}" for column in scenarios.COMPARED)
+    plan = plan.selectExpr("*", "'A:US' AS shop_site", "string(n) AS owner", *figures)
+    uncounted = spark.createDataFrame(
+        [("A:US", "a", 4, 0), ("A:US", None, 9, 9)],
+        "shop_site string, msku string, uncredited_variance long, held_qty long",
+    )
+    ambiguous = checks.ambiguous_offers(plan).hint("broadcast")
+    return scenarios.compare_scenarios(plan, ambiguous, uncounted)
+
+
+def test_base_rows_are_compared_without_being_sorted(spark, planner):
+    comparisons = compared(spark, (1, "base", "a", 1), (2, "last15", "a", 2))
+    assert sorts_carrying(comparisons, "owner") == 0
+    assert shuffles_carrying(comparisons, "owner") == 1
+    assert len(re.findall(r"ShuffledHashJoin .* BuildRight", physical_plan(comparisons))) == 2
+
+
+def test_comparisons_take_first_rows_and_match_no_missing_key(spark, planner):
+    base = [(1, "base", "a", 1), (2, "base", "a", 2), (3, "base", None, 3)]
+    others = [(5, "last15", "a", 5), (4, "last15", "a", 4), (6, "last30", None, 6)]
+    figures = ("sea", "other_scenario", "sea_other", "uncredited_variance")
+    assert values(compared(spark, *base, *others), *figures) == [
+        (1, "last15", 4, 4),
+        (1, "last30", None, 4),
+        (1, "last60", None, 4),
+        (3, "last15", None, 0),
+        (3, "last30", None, 0),
+        (3, "last60", None, 0),
+    ]
+    assert compared(spark, *others).isEmpty()
